@@ -1,0 +1,42 @@
+"""Find the library's queries by name, and the SQL that states what a query returns."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PACKAGES = (
+    "plans.loads",
+    "plans.lake",
+    "plans.features",
+    "plans.tiers",
+    "plans.students",
+    "plans.traffic",
+    "plans.subjects",
+    "plans.forecasts",
+    "streaming",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of every ``queries`` module. Each takes a session and a folder."""
+    modules = (import_module(f"studylake.{package}.queries") for package in _PACKAGES)
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """DuckDB SQL over the same tables with the same result, or None where that is not fixed."""
+    package = query.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    if not statement.is_file():
+        return None
+    shared = (resources.files("studylake") / "sql" / "shared_inputs.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"

@@ -1,0 +1,88 @@
+"""Starting centers for k-means, found on a small weighted sample of the points.
+
+A good start matters twice: it avoids poor local optima, and it leaves only a few passes over the
+whole table to the distributed fit.
+"""
+
+import numpy as np
+
+_RESTARTS = 16
+_MAX_STEPS = 100
+
+
+def starting_centers(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, along: int | None
+) -> np.ndarray:
+    """The best of several k-means++ starts, each settled on the sample, in sorted order.
+
+    If ``along`` names a coordinate, the best split into ranges of it competes as well. In one
+    dimension that split is the optimum. There must be at least ``k`` distinct points.
+    """
+    random = np.random.default_rng(seed)
+    starts = [_spread_out(points, weights, k, random) for _ in range(_RESTARTS)]
+    if along is not None and len(np.unique(points[:, along])) >= k:
+        starts.insert(0, _best_ranges(points, weights, k, along))
+    settled = [_settle(points, weights, start) for start in starts]
+    best = min(settled, key=lambda centers: weights @ _distances(points, centers).min(axis=1))
+    return best[np.lexsort(best.T[::-1])]
+
+
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    gaps = points[:, None, :] - centers[None, :, :]
+    return np.einsum("pcd,pcd->pc", gaps, gaps)
+
+
+def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    membership = (labels == np.arange(k)[:, None]) * weights
+    return membership @ points / membership.sum(axis=1, keepdims=True)
+
+
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """K-means++ (Arthur and Vassilvitskii, 2007): draw each center far from those before."""
+    chosen: list[int] = []
+    odds = weights
+    for _ in range(k):
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        odds = weights * _distances(points, points[chosen]).min(axis=1)
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Move centers to their points' means until they rest or a cluster would become empty."""
+    labels = _distances(points, centers).argmin(axis=1)
+    for _ in range(_MAX_STEPS):
+        if len(np.unique(labels)) < len(centers):
+            break
+        moved = _means(points, weights, labels, len(centers))
+        previous, labels = labels, _distances(points, moved).argmin(axis=1)
+        if len(np.unique(labels)) == len(centers):
+            centers = moved
+        if np.array_equal(previous, labels):
+            break
+    return centers
+
+
+def _best_ranges(points: np.ndarray, weights: np.ndarray, k: int, along: int) -> np.ndarray:
+    """The means of the ``k`` ranges of one coordinate with the least squared error.
+
+    That split maximizes the sum over ranges of ``|sum of points|^2 / weight``, which dynamic
+    programming over the distinct values finds exactly (Wang and Song, 2011).
+    """
+    levels, level_of = np.unique(points[:, along], return_inverse=True)
+    totals = np.zeros((len(levels) + 1, points.shape[1] + 1))
+    np.add.at(totals, level_of + 1, np.column_stack([weights, points * weights[:, None]]))
+    weight, *sums = (prefix[None, :] - prefix[:, None] for prefix in totals.cumsum(axis=0).T)
+    gain = np.full(weight.shape, -np.inf)
+    np.divide(sum(part**2 for part in sums), weight, out=gain, where=weight > 0)
+
+    best, choices = gain[0], []
+    for _ in range(k - 1):
+        extended = best[:, None] + gain
+        best = extended.max(axis=0)
+        choices.append(extended.argmax(axis=0))
+    cuts = [len(levels)]
+    for choice in reversed(choices):
+        cuts.insert(0, choice[cuts[0]])
+    return _means(points, weights, np.searchsorted(cuts, level_of, side="right"), k)
