@@ -1,0 +1,218 @@
+"""Load, stream and analyze a study site's data on Spark."""
+
+import logging
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
+
+from pyspark.sql import SparkSession
+
+from studylake import feeds
+from studylake.functions.times import TIME_FORMAT
+from studylake.operators.outliers import CENTERS
+from studylake.operators.records import DeclaredSchema
+from studylake.plans.features.accesses import CATEGORY, FEATURE_TABLE, SNAPSHOT_FILES, USER
+from studylake.plans.lake.compaction import TARGET_FILE_BYTES, compact
+from studylake.plans.loads.batch import Destination, run_batch
+from studylake.plans.loads.nightly import run_nightly
+from studylake.plans.tiers.analysis import analyze_usage
+from studylake.registry import all_queries
+from studylake.session import build_session
+from studylake.sources.database import JdbcDatabase
+from studylake.sources.lake import Lake
+from studylake.sources.landing import ExportFolder
+from studylake.streaming.ingest import stream_ingest
+from studylake.streaming.runner import BATCH_INTERVAL, line_stream
+
+# PostgreSQL's usual environment variables, so that no password stands on a command line.
+_CREDENTIALS = {"user": "PGUSER", "password": "PGPASSWORD"}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. A failure is raised, so that a scheduler sees a failing exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("studylake").setLevel(logging.INFO)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+    else:
+        args.run(spark or build_session(f"studylake {args.command}"), args)
+
+
+def _etl(spark: SparkSession, args: Namespace) -> None:
+    """Replace a database table from files of JSON arrays."""
+    options = {"schema": _schema(args), "whole_files": args.whole_files}
+    run_batch("etl", args.source, args.name, _destination(spark, args), **options)
+
+
+def _datalake(spark: SparkSession, args: Namespace) -> None:
+    """Append files of JSON lines to a lake partitioned by date."""
+    options = {"schema": _schema(args), "load_id": args.load_id}
+    run_batch("datalake", args.source, args.name, _destination(spark, args), **options)
+
+
+def _pivot(spark: SparkSession, args: Namespace) -> None:
+    """Count a lake by user and page category into a dated snapshot."""
+    options = {key: vars(args)[key] for key in ("user_column", "category_column", "max_files")}
+    run_batch("pivot", args.source, args.name, _destination(spark, args), **options)
+
+
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Load the five tables and the clicks, then build the feature snapshot."""
+    exports = ExportFolder(spark, args.exports)
+    run_nightly(exports, args.clicks, _destination(spark, args), args.max_files)
+
+
+def _analyze(spark: SparkSession, args: Namespace) -> None:
+    """Fit the usage tiers to a feature snapshot and store the reports."""
+    analyze_usage(_destination(spark, args), args.table, args.seed, args.outlier_center)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a lake's small files as large ones."""
+    compact(Lake(spark, args.path, _schema(args)), args.target_file_bytes)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Stream JSON lines from a folder, a socket or a broker into the lake."""
+    where = (args.lake_root, args.checkpoints, args.run_date)
+    job = stream_ingest(spark, args.name, _schema(args), *where, args.interval, args.drain)
+    job.start(line_stream(spark, args.source, **dict(args.option))).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a query on a folder of tables and show or store its result."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _schema(args: Namespace) -> DeclaredSchema:
+    if args.schema:
+        return DeclaredSchema.from_json(args.schema, args.date_column, args.date_format)
+    feed = feeds.ALL[args.feed]
+    date_column = args.date_column or feed.date_column
+    return replace(feed, date_column=date_column, date_format=args.date_format)
+
+
+def _destination(spark: SparkSession, args: Namespace) -> Destination:
+    given = vars(args)
+    database = None
+    if given.get("jdbc_url"):
+        login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        database = JdbcDatabase(spark, args.jdbc_url, args.db_schema, login, args.connections)
+    run_date = given.get("run_date") or datetime.now(UTC).date()
+    return Destination(spark, run_date, given.get("lake_root"), database)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="studylake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run, *option_groups) -> ArgumentParser:
+        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(added)
+        return added
+
+    etl = command(_etl, _source_options, _schema_options, _database_options)
+    etl.add_argument("--whole-files", action="store_true", help="one array per file, not per line")
+
+    datalake = command(_datalake, _source_options, _schema_options, _lake_options)
+    datalake.add_argument("--load-id", help="a name that makes the load safe to repeat")
+
+    pivot = command(_pivot, _source_options, _snapshot_options, _file_limit_option)
+    pivot.add_argument("--user-column", default=USER)
+    pivot.add_argument("--category-column", default=CATEGORY)
+
+    nightly = command(_nightly, _snapshot_options, _file_limit_option, _database_options)
+    nightly.add_argument("--exports", required=True, help="holds dataset=NAME/export_date=DATE")
+    nightly.add_argument("--clicks", required=True, help="the night's click files")
+
+    analyze = command(_analyze, _snapshot_options, _database_options)
+    analyze.add_argument("--table", default=FEATURE_TABLE, help="the feature snapshot's name")
+    analyze.add_argument("--seed", type=int, default=1)
+    analyze.add_argument("--outlier-center", choices=CENTERS, default="zero")
+
+    compaction = command(_compact, _schema_options)
+    compaction.add_argument("path", help="the lake's folder")
+    compaction.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    command(_stream, _schema_options, _lake_options, _stream_options)
+
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("tables", help="the folder that holds the tables")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
+
+    commands.add_parser("list", help="List the queries.")
+    return parser
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("source", help="the file or folder to read")
+    parser.add_argument("name", help="the name of the table, lake or snapshot to write")
+
+
+def _schema_options(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--schema", help="a JSON object from column to type name")
+    either.add_argument("--feed", choices=feeds.ALL, help="one of the site's declared feeds")
+    parser.add_argument("--date-column", help="the column to parse as a time")
+    parser.add_argument("--date-format", default=TIME_FORMAT, help="its Spark datetime pattern")
+
+
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="the database; log in with PGUSER and PGPASSWORD")
+    parser.add_argument("--db-schema", default=JdbcDatabase.schema)
+    parser.add_argument("--connections", type=int, default=JdbcDatabase.connections)
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake-root", required=True, help="the folder of all lakes and snapshots")
+
+
+def _snapshot_options(parser: ArgumentParser) -> None:
+    _lake_options(parser)
+    parser.add_argument("--run-date", type=date.fromisoformat, help="by default today in UTC")
+
+
+def _file_limit_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--max-files",
+        type=lambda text: int(text) or None,
+        default=SNAPSHOT_FILES,
+        help="the most files in the snapshot; with 0 their number follows its size",
+    )
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", help="the stream's name")
+    parser.add_argument("--checkpoints", required=True, help="the folder of streams' checkpoints")
+    layout = parser.add_mutually_exclusive_group(required=True)
+    layout.add_argument("--run-date", type=date.fromisoformat, help="write to NAME/YYYY/MM/DD")
+    layout.add_argument("--by-event-date", action="store_true", help="partition by rows' own dates")
+    parser.add_argument("--source", default="text", help="text, socket or kafka")
+    parser.add_argument(
+        "--option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of the source, such as path, host or port",
+    )
+    parser.add_argument("--interval", default=BATCH_INTERVAL, help="the time between batches")
+    parser.add_argument("--drain", action="store_true", help="stop once nothing is left to read")
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value

@@ -132,3 +132,5 @@ CLICKS = DeclaredSchema(
 CATALOG_EXPORTS = {"universities": UNIVERSITIES, "courses": COURSES, "subjects": SUBJECTS}
 ACCOUNT_EXPORTS = {"students": STUDENTS, "subscriptions": SUBSCRIPTIONS}
 EXPORTS = {**CATALOG_EXPORTS, **ACCOUNT_EXPORTS}
+
+ALL = {**EXPORTS, "clicks": CLICKS, "sessions": SESSIONS, "follows": FOLLOWS}

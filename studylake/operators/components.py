@@ -7,7 +7,7 @@ joined back rather than taken in a window, so Spark can split the edges of a hub
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.workspace import materialize
+from studylake.workspace import checkpoint, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,32 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     edges = materialize(oriented.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    while not (unsettled := _unsettled_nodes(edges)).isEmpty():
+        edges = _small_star(_large_star(edges, unsettled))
     return edges.toDF("node", "root")
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node that has a smaller one."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-    return materialize(smallest)
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that hang on a smaller ``parent`` and have another edge too. Where there are none,
+    every component is a star around its smallest node."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(
+        F.min("smaller").alias("parent"), F.count(F.lit(1)).alias("edges")
+    )
+    unsettled = nodes.where(F.col("parent").isNotNull() & (F.col("edges") > 1))
+    return materialize(unsettled.drop("edges"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    joined = edges.join(_parents(edges), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+    joined = edges.join(unsettled, F.col("low") == F.col("node"), "left")
+    return checkpoint(joined.select("high", F.coalesce("parent", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    joined = edges.join(_parents(edges), F.col("high") == F.col("node"))
-    child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(child.alias("high"), F.col("parent").alias("low")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that hangs on a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))
-    nodes = ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("node").alias("edges"))
-    return nodes.where((F.col("hangs") == 1) & (F.col("edges") > 1)).isEmpty()
+    spans = edges.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("last"))
+    forks = materialize(spans.where(F.col("parent") < F.col("last")).drop("last"))
+    child = F.when(F.col("low") > F.col("parent"), F.col("low")).otherwise(F.col("high"))
+    moved = edges.join(forks, "high", "left").select(child, F.coalesce("parent", "low"))
+    return materialize(moved.toDF("high", "low").distinct())

@@ -153,14 +153,14 @@ def parse_records(
     verdict = (
         F.when(record.isNotNull() & record[_FAULT].isNull(), SOUND)
         .when(is_blank(line), BLANK)
-        .when(line.rlike(r"\A\s*\{") & F.try_parse_json(line).isNotNull(), MISTYPED)
+        .when(_is_object(line), MISTYPED)
         .otherwise(BROKEN)
     )
-    judged = lines.withColumn("_record", reading).withColumn("_status", verdict)
+    checked = lines.withColumn("_record", reading).withColumn("_status", verdict)
     fields = _typed_fields(record, schema, F.col("_status") != BROKEN)
     if status:
         fields.append(F.col("_status").alias(status))
-    return judged.select(*keep, _unfolded(fields))
+    return checked.select(*keep, _unfolded(fields))
 
 
 def stored_records(
@@ -191,6 +191,19 @@ def array_records(lines: DataFrame, schema: DeclaredSchema, keep: Sequence[str]
     return elements.select(*keep, *_typed_fields(F.col("_record"), schema, F.lit(True)))
 
 
+def undeclared_keys(
+    lines: DataFrame, schema: DeclaredSchema, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row, with ``json_key``, for each top-level key of a line that parsing would drop."""
+    dropped = F.array_except(F.json_object_keys(PAYLOAD), F.lit(list(schema.types)))
+    objects = lines.where(_is_object(F.col(PAYLOAD)))
+    return objects.select(*keep, F.explode(dropped).alias("json_key"))
+
+
+def _is_object(line: Column) -> Column:
+    return line.rlike(r"\A\s*\{") & F.try_parse_json(line).isNotNull()
+
+
 def _typed_fields(record: Column, schema: DeclaredSchema, usable: Column) -> list[Column]:
     fields = []
     for name in schema.row_type.names:

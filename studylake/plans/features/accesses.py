@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylake.functions.columns import column
 from studylake.functions.keys import client_of, student_of
 from studylake.functions.times import midnight
 from studylake.operators.pivot import (
+    Category,
     category_columns,
     distinct_categories,
     pivot_counts,
@@ -81,27 +83,45 @@ def backfill(
 ) -> dict[date, DataFrame]:
     """Rebuild the snapshots of the given run dates, each from the clicks before its midnight.
 
-    The clicks are scanned once and counted by the first snapshot that covers them. Returns the
-    snapshots as stored.
+    The clicks are scanned once, and each user's running totals are kept only for the dates on
+    which they change. A snapshot is then a mere filter. Returns the snapshots as stored.
     """
-    first_run = F.lit(None).cast("date")
-    for run_date in sorted(run_dates, reverse=True):
-        first_run = F.when(F.col("event_at") < midnight(run_date), run_date).otherwise(first_run)
+    dates = sorted(set(run_dates))
+    first_run = F.coalesce(*(F.when(F.col("event_at") < midnight(day), day) for day in dates))
     counts = checkpoint(
-        events.where(F.col("event_at") < midnight(max(run_dates)))
+        events.where(F.col("event_at") < midnight(dates[-1]))
         .groupBy(USER, CATEGORY, first_run.alias("first_run"))
         .count()
     )
+    categories = distinct_categories(counts, CATEGORY)
+    first_seen = dict(counts.groupBy(CATEGORY).agg(F.min("first_run")).collect())
+    totals = checkpoint(_running_totals(counts, categories))
 
-    def rebuild(run_date: date) -> DataFrame:
-        covered = counts.where(F.col("first_run") <= run_date)
-        table = pivot_counts(covered, USER, CATEGORY, TOTAL, weight="count")
-        return snapshots.write(table, run_date, max_files)
+    def rebuild(day: date) -> DataFrame:
+        start, end = F.col("valid_from"), F.col("valid_to")
+        table = totals.where((start <= day) & (end.isNull() | (end > day))).select("features.*")
+        names = category_columns(table)
+        unseen = (names[value] for value, first_run in first_seen.items() if first_run > day)
+        return snapshots.write(table.drop(*unseen), day, max_files)
 
-    dates = sorted(set(run_dates))
     return dict(zip(dates, run_concurrently(events.sparkSession, rebuild, dates)))
 
 
+def _running_totals(counts: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """A user's row of the feature table, as ``features``, for each period in which it holds."""
+    keyed = counts.where(F.col(USER).isNotNull()).withColumn(USER, F.struct(USER, "first_run"))
+    added = pivot_counts(keyed, USER, CATEGORY, TOTAL, categories, weight="count")
+    user, first_run = F.col(USER)[USER], F.col(USER)["first_run"]
+    in_order = Window.partitionBy(user).orderBy(first_run)
+    sums = (F.sum(column(name)).over(in_order) for name in added.columns[1:])
+    row_type = StructType([counts.schema[USER], *added.schema[1:]]).toNullable()
+    return added.select(
+        F.struct(user, *sums).cast(row_type).alias("features"),
+        first_run.alias("valid_from"),
+        F.lead(first_run).over(in_order).alias("valid_to"),
+    )
+
+
 def combine_clients(users: DataFrame) -> DataFrame:
     """Each student's accesses over all clients, with the client that they use most."""
     clients = users.groupBy(

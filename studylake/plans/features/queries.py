@@ -86,6 +86,12 @@ def outlier_users(spark: SparkSession, sf_dir: str, factor: float = 2) -> DataFr
     return split.outliers.withColumn("cutoff", split.limit(TOTAL))
 
 
+def trim_outliers(spark: SparkSession, sf_dir: str, factor: float = 2) -> DataFrame:
+    """The users that segmentation keeps, with the cut-off that they stay within."""
+    split = split_outliers(counted_users(spark, sf_dir, MAIN_FEATURES), [TOTAL], factor)
+    return split.kept.withColumn("cutoff", split.limit(TOTAL))
+
+
 def trim_outliers_multi(
     spark: SparkSession, sf_dir: str, features: Sequence[str] = MAIN_FEATURES, factor: float = 2
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Train, store and judge a model of a yes-or-no outcome within a fixed horizon.
+"""Train, store and evaluate a model of a yes-or-no outcome within a fixed horizon.
 
 The model learns from the students as they stood one horizon before the cut-off. Their outcomes are
 complete at the cut-off, so nothing dated later reaches the model or its scores.
@@ -79,14 +79,14 @@ def score(students: DataFrame, model_path: str) -> DataFrame:
 
 def report_quality(question: Question, scores: DataFrame, cutoff: date) -> Quality:
     """Compare a forecast with the outcomes after the cut-off, and log the result."""
-    judged = checkpoint(question.with_outcome(scores, cutoff))
+    compared = checkpoint(question.with_outcome(scores, cutoff))
     error = F.col("probability") - F.col("label")
-    students, share, mean, squared_error = judged.agg(
+    students, share, mean, squared_error = compared.agg(
         F.count(F.lit(1)), F.avg("label"), F.avg("probability"), F.avg(error * error)
     ).first()
     area = None
     if share not in (None, 0, 1):
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(judged)
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(compared)
     quality = Quality(students, share, mean, squared_error, area)
     log.info("%s", quality)
     return quality

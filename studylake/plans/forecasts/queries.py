@@ -1,4 +1,4 @@
-"""The forecasts, run on a folder of tables at a past cut-off so that they can be judged."""
+"""The forecasts, run on a folder of tables at a past cut-off so that they can be evaluated."""
 
 from datetime import date
 
@@ -9,27 +9,27 @@ from studylake.plans.forecasts.questions import FirstPayment, Inactivity
 from studylake.sources.tables import STORED_RUN_DATE, read_sessions, read_table, read_tables
 from studylake.workspace import checkpoint, materialize, new_folder
 
-LAST_JUDGED_CUTOFF = STORED_RUN_DATE - HORIZON
+BACKTEST_CUTOFF = STORED_RUN_DATE - HORIZON
 
 
 def predict_first_payment(
-    spark: SparkSession, sf_dir: str, cutoff: date = LAST_JUDGED_CUTOFF
+    spark: SparkSession, sf_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
     """The probability that a student who has never paid does so within three weeks."""
     tables = read_tables(spark, sf_dir, "students", "subscriptions", "page_events")
-    return _judged_forecast(spark, FirstPayment(*tables), cutoff)
+    return _backtest(spark, FirstPayment(*tables), cutoff)
 
 
 def predict_inactive_students(
-    spark: SparkSession, sf_dir: str, cutoff: date = LAST_JUDGED_CUTOFF
+    spark: SparkSession, sf_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
     """The probability that a recently active student has no session in the next three weeks."""
     sessions = materialize(read_sessions(spark, sf_dir))
     question = Inactivity(sessions, read_table(spark, sf_dir, "page_events"))
-    return _judged_forecast(spark, question, cutoff)
+    return _backtest(spark, question, cutoff)
 
 
-def _judged_forecast(spark: SparkSession, question: Question, cutoff: date) -> DataFrame:
+def _backtest(spark: SparkSession, question: Question, cutoff: date) -> DataFrame:
     scores = checkpoint(forecast(question, cutoff, new_folder(spark, "model")))
     report_quality(question, scores, cutoff)
     return scores

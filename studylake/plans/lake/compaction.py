@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.times import DATE_PARTS
+from studylake.operators.combine import small_table
 from studylake.plans.lake.counts import count_by_day
 from studylake.sources.files import Files
 from studylake.sources.lake import Lake, lake_day
@@ -79,11 +80,12 @@ def compact_and_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -
 
 
 def _rewrite(lake: Lake, days: list[_Day]) -> None:
+    lake.require_rewritable()
     files = Files(lake.spark)
     expected = {each.day: each.rows for each in days}
     with files.scratch_folder(f"{lake.path}/_compaction") as scratch:
         copy_path = f"{scratch}/copy"
-        numbered = lake.read_days(expected).withColumn(_FILE_NUMBER, _file_number(days))
+        numbered = _with_file_numbers(lake, days)
         numbered.write.parquet(copy_path)
         copy = lake.spark.read.schema(numbered.schema).parquet(copy_path)
         _verify(copy, expected)
@@ -94,14 +96,23 @@ def _rewrite(lake: Lake, days: list[_Day]) -> None:
         files.write_note(lake.compaction_note, "")
 
 
-def _file_number(days: list[_Day]) -> Column:
-    """Deal a day's rows over its files by their position, which copies of a row do not share."""
-    labels = F.lit([str(each.day) for each in days])
-    index = F.array_position(labels, F.coalesce(lake_day().cast("string"), F.lit("None"))) - 1
-    counts = [each.files for each in days]
-    first = F.get(F.lit(list(accumulate(counts, initial=0))), index.cast("int"))
+def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
+    """Deal each day's rows over its files by their position, which copies of a row do not share."""
+    starts = accumulate((each.files for each in days), initial=0)
+    plan = small_table(
+        lake.spark,
+        [(each.day, start, each.files) for each, start in zip(days, starts)],
+        "_day date, _first_file int, _files int",
+    )
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return (first + F.pmod(place, F.get(F.lit(counts), index.cast("int")))).cast("int")
+    number = F.col("_first_file") + F.pmod(_FILE_NUMBER, "_files")
+    return (
+        lake.read_days([each.day for each in days])
+        .withColumn(_FILE_NUMBER, place)
+        .join(F.broadcast(plan), lake_day().eqNullSafe(F.col("_day")))
+        .withColumn(_FILE_NUMBER, number.cast("int"))
+        .drop(*plan.columns)
+    )
 
 
 def _publish(lake: Lake, copy: DataFrame, file_count: int) -> None:
@@ -111,7 +122,7 @@ def _publish(lake: Lake, copy: DataFrame, file_count: int) -> None:
 def _verify(rows: DataFrame, expected: dict[date | None, int]) -> None:
     found = dict(rows.groupBy(lake_day()).count().collect())
     if found != expected:
-        days = sorted(str(day) for day in {*found, *expected} if found.get(day) != expected.get(day))
+        days = sorted({str(day) for day, _ in found.items() ^ expected.items()})
         raise RuntimeError(f"compaction changed the row count of {', '.join(days)}")
 
 

@@ -1,5 +1,6 @@
 """The lake jobs, run on a folder of tables. Each works on a new lake of its own."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ _EVENT_SUMMARY = ("event_uuid", "event_at", "user_key", "page_category")
 
 
 def ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the delivered click files to an empty lake and return its rows as stored."""
+    """Append the click files to an empty lake, with the JSON keys as names, and read it back."""
+    schema = replace(feeds.CLICKS, stored_names={})
     folder = new_folder(spark, "ingest")
     restore_lines(read_table(spark, sf_dir, "event_lines"), f"{folder}/clicks")
     destination = Destination(spark, LATEST_RUN_DATE, f"{folder}/lake")
-    run_batch("datalake", f"{folder}/clicks", "events", destination, schema=feeds.CLICKS)
-    return destination.lake("events", feeds.CLICKS).read()
+    run_batch("datalake", f"{folder}/clicks", "events", destination, schema=schema)
+    return destination.lake("events", schema).read()
 
 
 def quarantine_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,9 +64,9 @@ def erase_removed_students(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one row of each event to a new lake, with the number of copies that it stands for."""
-    lake = _new_lake(spark)
+    lake = replace(_new_lake(spark), extra_columns="copies bigint")
     lake.append(upkeep.drop_copies(read_table(spark, sf_dir, "page_events")))
-    return lake.read(also="copies bigint").select(*_EVENT_SUMMARY, "copies")
+    return lake.read().select(*_EVENT_SUMMARY, "copies")
 
 
 def lake_date_range_counts(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.columns import nulls_last
 from studylake.functions.keys import student_of
+from studylake.functions.times import DATE_PARTS
 from studylake.sources.lake import Lake, lake_day
 from studylake.workspace import checkpoint, materialize
 
@@ -36,8 +37,9 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     affected = before.where(F.col("erased") > 0).collect()
     thinned = [day.event_date for day in affected if day.erased < day.rows]
     if thinned:
+        lake.require_rewritable()
         kept = lake.read_days(thinned).join(students, by_student, "left_anti")
-        lake.replace_days(kept.select(*lake.columns))
+        lake.replace_days(kept.drop(*DATE_PARTS))
     for day in affected:
         if day.erased == day.rows:
             lake.replace_with_nothing(day.event_date)

@@ -46,7 +46,7 @@ def audit_exports(
     """
     export = ["source_table", "dataset", "export_date"]
     is_bad = F.col("records").isNull()
-    judged = checkpoint(
+    checked = checkpoint(
         union_all(
             parse_arrays(lines, schema.for_validation(), keep=lines.columns).select(
                 F.lit(name).alias("source_table"),
@@ -59,9 +59,9 @@ def audit_exports(
             for name, (lines, schema) in sources.items()
         )
     )
-    judged.where(is_bad).drop("records").write.parquet(bad_lines_path, mode="overwrite")
+    checked.where(is_bad).drop("records").write.parquet(bad_lines_path, mode="overwrite")
 
-    sizes = judged.groupBy(*export).agg(
+    sizes = checked.groupBy(*export).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(is_bad).alias("bad_lines"),
         F.zeroifnull(F.sum("records")).alias("record_count"),

@@ -12,8 +12,10 @@ from studylake.operators.combine import union_all
 from studylake.operators.records import DeclaredSchema, drop_blank_lines, parse_records
 from studylake.plans.loads import changes, nightly
 from studylake.plans.loads.batch import Destination
+from studylake.plans.loads.drift import count_undeclared_fields
 from studylake.plans.loads.exports import audit_exports
 from studylake.plans.loads.stored import restore_database
+from studylake.session import run_together
 from studylake.sources.database import Database, new_database
 from studylake.sources.landing import ExportFolder, restore_lines
 from studylake.sources.snapshots import Snapshots
@@ -53,11 +55,13 @@ def nightly_refresh(
     destination = Destination(spark, run_date, f"{folder}/lake", new_database(spark))
     exports = ExportFolder(spark, f"{folder}/exports")
     export_lines = union_all(read_tables(spark, sf_dir, "catalog_export", "account_export"))
-    exports.restore(export_lines, feeds.EXPORTS)
-    restore_lines(read_table(spark, sf_dir, "event_lines"), f"{folder}/clicks")
-    lake = destination.lake(nightly.CLICK_LAKE, feeds.CLICKS)
-    lake.append(read_table(spark, sf_dir, "page_events"))
-
+    clicks, click_lines = read_tables(spark, sf_dir, "page_events", "event_lines")
+    run_together(
+        spark,
+        lambda: destination.lake(nightly.CLICK_LAKE, feeds.CLICKS).append(clicks),
+        lambda: exports.restore(export_lines, feeds.EXPORTS),
+        lambda: restore_lines(click_lines, f"{folder}/clicks"),
+    )
     nightly.run_nightly(exports, f"{folder}/clicks", destination)
     return nightly.count_outputs(destination)
 
@@ -93,6 +97,21 @@ def read_with_declared_schema(
     return parse_records(lines, DeclaredSchema.from_json(declaration), keep=["line_id"])
 
 
+def undeclared_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The JSON keys that the three feeds send and that their declared schemas silently drop."""
+    sources = {
+        "clicks": ("event_lines", feeds.CLICKS),
+        "sessions": ("session_lines", feeds.SESSIONS),
+        "follows": ("follow_lines", feeds.FOLLOWS),
+    }
+    return union_all(
+        count_undeclared_fields(read_table(spark, sf_dir, table), schema).select(
+            F.lit(feed).alias("feed"), "*"
+        )
+        for feed, (table, schema) in sources.items()
+    )
+
+
 def parse_times_with_fraction(
     spark: SparkSession,
     sf_dir: str,

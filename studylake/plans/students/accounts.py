@@ -72,7 +72,9 @@ def check_links(
     return union_all(
         [
             _check_link("student_course", students, courses, "course_id", as_text=True),
-            _check_link("student_university", students, universities, "university_id", as_text=True),
+            _check_link(
+                "student_university", students, universities, "university_id", as_text=True
+            ),
             _check_link("payment_student", subscriptions, students, "student_id"),
             _check_link("event_student", clicks, students, "student_id"),
             _check_link("follow_subject", follows, subjects, "subject_id"),

@@ -6,17 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.plans.features.accesses import (
-    MAIN_FEATURES,
-    TOTAL,
-    count_features,
-    select_features,
-)
+from studylake.plans.features.accesses import MAIN_FEATURES, count_features, select_features
 from studylake.plans.features.inputs import counted_users, store_feature_table
 from studylake.plans.loads.stored import read_for_reports, restore_database
 from studylake.plans.tiers import reports, segmentation
+from studylake.plans.tiers.mixes import segment_by_mix
 from studylake.plans.tiers.model import STORED_TIERS, TierModel
-from studylake.plans.tiers.segmentation import segment
+from studylake.plans.tiers.segmentation import Segmentation, segment
+from studylake.session import run_together
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import STORED_RUN_DATE, read_table, read_tables
 from studylake.workspace import new_folder
@@ -51,7 +48,12 @@ def segment_users_three_features(
 
 def segment_by_category_mix(spark: SparkSession, sf_dir: str, k: int = 4) -> DataFrame:
     """Cluster users by which kinds of pages they read, whatever their amount of use."""
-    return segmentation.segment_by_mix(_feature_table(spark, sf_dir), k)
+    return segment_by_mix(_feature_table(spark, sf_dir), k).assignments()
+
+
+def category_mix_profile(spark: SparkSession, sf_dir: str, k: int = 4) -> DataFrame:
+    """What each segment by kinds of pages stands for: its size and its mean share of each kind."""
+    return segment_by_mix(_feature_table(spark, sf_dir), k).mean_mixes()
 
 
 def choose_tier_count(
@@ -80,14 +82,12 @@ def stored_tier_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_courses_of_frequent_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From clicks to report: the ten courses with most accesses by the learned Frequent tier."""
-    fitted = segment(select_features(_feature_table(spark, sf_dir)))
-    return reports.top_courses_of_frequent_users(fitted, *_students_and_courses(spark, sf_dir))
+    return reports.top_courses_of_frequent_users(*_segments_students_courses(spark, sf_dir))
 
 
 def engagement_by_course(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From clicks to report: each course's accesses by learned tier, in order of name."""
-    fitted = segment(select_features(_feature_table(spark, sf_dir)))
-    return reports.engagement_by_course(fitted, *_students_and_courses(spark, sf_dir))
+    return reports.engagement_by_course(*_segments_students_courses(spark, sf_dir))
 
 
 def top_courses_per_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,9 +130,15 @@ def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_feature_table(spark, sf_dir, max_files=None).read(STORED_RUN_DATE)
 
 
-def _students_and_courses(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    database = restore_database(spark, sf_dir, "students", "courses")
-    return [read_for_reports(database, table) for table in ("students", "courses")]
+def _segments_students_courses(
+    spark: SparkSession, sf_dir: str
+) -> tuple[Segmentation, DataFrame, DataFrame]:
+    fitted, database = run_together(
+        spark,
+        lambda: segment(select_features(_feature_table(spark, sf_dir))),
+        lambda: restore_database(spark, sf_dir, "students", "courses"),
+    )
+    return fitted, read_for_reports(database, "students"), read_for_reports(database, "courses")
 
 
 def _snapshots(spark: SparkSession, name: str) -> Snapshots:

@@ -67,7 +67,8 @@ def _by_learned_tier(
     """Without three tiers their names would mean nothing, and there are no rows."""
     starts = dict(segmentation.tier_profile().select("tier", "min_accesses").collect())
     tiered = segmentation.tiers.tiered(segmentation.split.kept)
-    by_course = accesses_by_course(tiered, students, courses).where(F.lit(set(starts) == set(TIERS)))
+    is_complete = F.lit(set(starts) == set(TIERS))
+    by_course = accesses_by_course(tiered, students, courses).where(is_complete)
     return by_course.select(
         F.col("course_name").alias("Name"),
         *TIERS,

@@ -1,4 +1,4 @@
-"""Learn groups of users from their accesses, and judge how well the groups separate them."""
+"""Learn groups of users from their accesses, and measure how well the groups separate them."""
 
 import logging
 from collections.abc import Sequence
@@ -7,13 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.functions.columns import column
 from studylake.operators import kmeans
 from studylake.operators.combine import small_table, union_all
 from studylake.operators.kmeans import WEIGHT, Clustering, weighted_mean, weighted_points
 from studylake.operators.outliers import OutlierSplit, split_outliers
-from studylake.operators.pivot import category_columns
-from studylake.plans.features.accesses import TOTAL, USER
+from studylake.plans.features.accesses import TOTAL
 from studylake.plans.tiers.model import TierModel
 from studylake.session import run_concurrently
 
@@ -91,33 +89,6 @@ def _leading_feature(features: Sequence[str]) -> str:
     return TOTAL if TOTAL in features else features[-1]
 
 
-def segment_by_mix(table: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
-    """Cluster the users of a stored feature table by each category's share of their accesses.
-
-    ``segment`` numbers the clusters by falling size, and ``distance`` is that from the user's mix
-    to the segment's mean mix.
-    """
-    categories = category_columns(table)
-    shares = {
-        f"share_{index}": column(name) / F.col(TOTAL)
-        for index, name in enumerate(categories.values())
-    }
-    mixes = table.select(USER, TOTAL, *(share.alias(name) for name, share in shares.items()))
-    features = list(shares) or [TOTAL]
-    clustering = kmeans.fit_kmeans(weighted_points(mixes, features), features, k, seed)
-
-    by_size = sorted(clustering.clusters.values(), key=lambda cluster: -cluster.size)
-    for number, cluster in enumerate(by_size):
-        mix = {category: round(share, 3) for category, share in zip(categories, cluster.mean)}
-        log.info("segment %d has %d users and the mean mix %s", number, cluster.size, mix)
-    return mixes.select(
-        USER,
-        TOTAL,
-        clustering.numbered_by(lambda cluster: -cluster.size).alias("segment"),
-        F.sqrt(clustering.squared_distance_to_mean()).alias("distance"),
-    )
-
-
 def compare_tier_counts(users: DataFrame, choices: Sequence[int], seed: int = 1) -> DataFrame:
     """Fit each number of tiers in ``choices`` and mark as ``chosen`` the best by silhouette.
 

@@ -15,17 +15,30 @@ def break_down_traffic(events: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for each of them, in that order, that a row is summed over.
     """
-    # The cube copies each row many times, so the clicks of a visit are merged before it.
-    visits = events.groupBy(*_DIMENSIONS, "user_key", "session_uuid").count()
+    visitor = ["is_user", "id"]
+    sightings = events.selectExpr(
+        *_DIMENSIONS, "stack(2, true, user_key, false, session_uuid) AS (is_user, id)"
+    )
+    # A cube with distinct counts would shuffle each id once per subset. Here an id's combinations
+    # are brought together first, so the subsets are formed and merged without a further shuffle.
+    combinations = sightings.groupBy(*visitor, *_DIMENSIONS).count().repartition(*visitor)
+    subset = F.explode(F.lit(list(range(2 ** len(_DIMENSIONS)))))
+    kept = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(_DIMENSIONS))
+    }
+    is_user, is_known = F.col("is_user"), F.col("id").isNotNull()
     return (
-        visits.cube(*_DIMENSIONS)
+        combinations.withColumn("rolled_up", subset)
+        .withColumns(kept)
+        .groupBy(*visitor, "rolled_up", *_DIMENSIONS)
+        .agg(F.sum("count").alias("count"))
+        .groupBy("rolled_up", *_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("count").alias("accesses"),
-            F.count_distinct("user_key").alias("users"),
-            F.count_distinct("session_uuid").alias("visits"),
+            F.sum(F.when(is_user, F.col("count"))).alias("accesses"),
+            F.count_if(is_user & is_known).alias("users"),
+            F.count_if(~is_user & is_known).alias("visits"),
         )
-        .select("rolled_up", *_DIMENSIONS, "accesses", "users", "visits")
     )
 
 

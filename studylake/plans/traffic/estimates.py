@@ -89,10 +89,12 @@ def heavy_pages(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     page = F.col("page_name")
     pages = events.where(page.isNotNull()).select(page)
-    candidates = pages.stat.freqItems(["page_name"], support=0.5 / one_in).first()[0]
-    listed = page.isin(candidates)
-    counts = pages.groupBy(F.when(listed, page).alias("page_name")).agg(
-        F.count(F.lit(1)).alias("accesses")
+    summary = pages.stat.freqItems(["page_name"], support=0.5 / one_in)
+    candidates = summary.select(F.explode("page_name_freqItems").alias("candidate"))
+    counts = (
+        pages.join(F.broadcast(candidates), page == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("page_name"))
+        .agg(F.count(F.lit(1)).alias("accesses"))
     )
     totalled = counts.withColumn("total_accesses", F.sum("accesses").over(Window.partitionBy()))
     is_heavy = F.col("accesses") * one_in >= F.col("total_accesses")

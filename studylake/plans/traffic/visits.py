@@ -16,14 +16,24 @@ def summarize_visits(events: DataFrame) -> DataFrame:
         "backwards", -epoch_micros(F.col("event_at"))
     )
     sign_in = F.when(F.col("user_key").isNotNull(), F.struct("event_at", "user_key"))
-    return clicks.groupBy("session_uuid").agg(
+    visits = clicks.groupBy("session_uuid").agg(
         F.min(sign_in)["user_key"].alias("user_key"),
-        F.min("event_at").alias("started_at"),
+        F.min(nulls_last("event_at", "page_category")).alias("entry"),
+        F.min(nulls_last("backwards", "page_category")).alias("exit"),
         F.max("event_at").alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("page_name").alias("pages"),
-        F.min(nulls_last("event_at", "page_category"))["page_category"].alias("entry_category"),
-        F.min(nulls_last("backwards", "page_category"))["page_category"].alias("exit_category"),
+    )
+    # Counted apart, since beside a distinct count all of the above would be shuffled once per page.
+    pages = clicks.groupBy("session_uuid").agg(F.count_distinct("page_name").alias("pages"))
+    return visits.join(pages, "session_uuid").select(
+        "session_uuid",
+        "user_key",
+        F.col("entry.event_at").alias("started_at"),
+        "ended_at",
+        "events",
+        "pages",
+        F.col("entry.page_category").alias("entry_category"),
+        F.col("exit.page_category").alias("exit_category"),
     )
 
 

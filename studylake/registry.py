@@ -36,7 +36,10 @@ def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the same tables with the same result, or None where that is not fixed."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_inputs(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_inputs(statement: str) -> str:
+    """A DuckDB statement with the named inputs of ``sql/shared_inputs.sql`` defined for it."""
     shared = (resources.files("studylake") / "sql" / "shared_inputs.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from operator import call
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,10 +22,19 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compiled plans are reused across batches and restarts only if sessions share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LOCAL_SETTINGS = {
+    # By default each operator of each task zeroes a page of up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and resources come from ``spark-submit``."""
@@ -41,7 +51,7 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
     }
-    return build_session(name, {**local, **(settings or {})})
+    return build_session(name, {**_LOCAL_SETTINGS, **local, **(settings or {})})
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -69,3 +79,8 @@ def run_concurrently(
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """:func:`run_concurrently` for jobs of different kinds."""
+    return run_concurrently(spark, call, jobs)

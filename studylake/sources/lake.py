@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studylake.functions.times import DATE_PARTS, add_date_parts
+from studylake.operators.combine import empty_table
 from studylake.operators.records import DeclaredSchema
 from studylake.sources.files import Files
 
@@ -23,33 +24,36 @@ def lake_day() -> Column:
 
 @dataclass(frozen=True)
 class Lake:
-    """The lake of one feed. Rows without a time lie in a partition of their own."""
+    """The lake of one feed. Rows without a time lie in a partition of their own.
+
+    Attributes:
+        extra_columns: In DDL, the columns that a job stores beyond the feed's.
+    """
 
     spark: SparkSession
     path: str
     schema: DeclaredSchema
+    extra_columns: str | None = None
 
     def __post_init__(self) -> None:
         if self.schema.date_column is None:
             raise ValueError("a lake is partitioned by date, so its schema needs a date column")
 
     @property
-    def columns(self) -> list[str]:
+    def row_type(self) -> T.StructType:
         """The stored columns, without the date parts."""
-        return self.schema.stored_type.names
+        extra = T.StructType.fromDDL(self.extra_columns) if self.extra_columns else []
+        return T.StructType([*self.schema.stored_type, *extra])
 
     @property
     def compaction_note(self) -> str:
         """The marker file that is not empty while a compaction replaces days."""
         return f"{self.path}/_compaction/unfinished"
 
-    def read(self, also: str | None = None) -> DataFrame:
-        """All rows, with ``year``, ``month`` and ``day``. ``also`` declares, in DDL, columns that
-        a job stored beyond the feed's."""
-        added = T.StructType.fromDDL(also) if also else []
+    def read(self) -> DataFrame:
+        """All rows, with ``year``, ``month`` and ``day``."""
         parts = [T.StructField(part, T.IntegerType()) for part in DATE_PARTS]
-        schema = T.StructType([*self.schema.stored_type, *added, *parts])
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(T.StructType([*self.row_type, *parts])).parquet(self.path)
 
     def read_range(self, first_day: date, last_day: date) -> DataFrame:
         """The rows from ``first_day`` to ``last_day``. No file of another day is opened."""
@@ -62,7 +66,7 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, each under its own day."""
-        self._require_no_compaction()
+        self._require_writable()
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=DATE_PARTS)
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
@@ -71,7 +75,7 @@ class Lake:
         The files are written aside, marked complete and then moved in. A load that stopped before
         the mark starts over; one that stopped after it moves the files that are left.
         """
-        self._require_no_compaction()
+        self._require_writable()
         files = Files(self.spark)
         staging = f"{self.path}/_loads/{load_id}"
         mark = f"{staging}/_row_count"
@@ -87,26 +91,37 @@ class Lake:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` and leave all other days' files alone."""
-        self._require_no_compaction()
+        self._require_writable()
         self.overwrite_partitions(self._by_day(rows))
 
     def overwrite_partitions(self, laid_out: DataFrame) -> None:
-        """:meth:`replace_days` for rows that have their date parts and their division into tasks."""
+        """:meth:`replace_days` for rows that already have date parts and a division into tasks."""
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=DATE_PARTS)
 
     def replace_with_nothing(self, day: date | None) -> None:
         """Replace one day by no rows, which :meth:`replace_days` has no way to say."""
-        self._require_no_compaction()
+        self._require_writable()
         values = (day.year, day.month, day.day) if day else [_NULL_PARTITION] * len(DATE_PARTS)
         folder = "/".join(f"{part}={value}" for part, value in zip(DATE_PARTS, values))
-        nothing = self.read().drop(*DATE_PARTS).limit(0)
+        nothing = empty_table(self.spark, self.row_type)
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
+    def require_rewritable(self) -> None:
+        """Raise unless rows can be read and written back whole. The lake must hold some rows."""
+        self._require_writable()
+        found = self.spark.read.parquet(self.path).columns
+        undeclared = set(found) - {*self.row_type.names, *DATE_PARTS}
+        if undeclared:
+            raise ValueError(f"rewriting {self.path} would drop its columns {sorted(undeclared)}")
+
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         return add_date_parts(rows, self.schema.stored_date_column).hint("rebalance", *DATE_PARTS)
 
-    def _require_no_compaction(self) -> None:
-        if Files(self.spark).read_note(self.compaction_note):
+    def _require_writable(self) -> None:
+        files = Files(self.spark)
+        if files.read_note(self.compaction_note):
             raise RuntimeError(f"finish the interrupted compaction of {self.path} before writing")
+        if files.exists(f"{self.path}/_spark_metadata"):
+            raise RuntimeError(f"{self.path} is a stream's sink, whose readers ignore other files")

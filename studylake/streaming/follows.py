@@ -42,7 +42,7 @@ class UniqueFollows(StreamJob):
         return self.run.start(writer.foreachBatch(self.table.append))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return self.table.read(self.run.last_batch()).drop("batch")
 
 
 class TrendingSubjects(WindowedJob):

@@ -33,17 +33,17 @@ class FeedHealth(StreamJob):
         )
 
     def start(self, session_lines: DataFrame, follow_lines: DataFrame) -> StreamingQuery:
-        judged = _judge(session_lines, "sessions", feeds.SESSIONS).unionByName(
-            _judge(follow_lines, "follows", feeds.FOLLOWS)
+        checked = _classify(session_lines, "sessions", feeds.SESSIONS).unionByName(
+            _classify(follow_lines, "follows", feeds.FOLLOWS)
         )
-        return self.run.start(judged.writeStream.foreachBatch(self._record))
+        return self.run.start(checked.writeStream.foreachBatch(self._record))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read(self.run.last_batch())
 
-    def _record(self, judged: DataFrame, batch: int) -> None:
+    def _record(self, checked: DataFrame, batch: int) -> None:
         verdict = F.col("verdict")
-        with cached(judged) as lines:
+        with cached(checked) as lines:
             self.quarantine.append(lines.where(verdict == "broken").drop("verdict"), batch)
             counts = lines.groupBy("feed", F.to_date("received_at").alias("received_date")).agg(
                 F.count(F.lit(1)).alias("line_count"),
@@ -52,7 +52,7 @@ class FeedHealth(StreamJob):
             self.counts.add(counts, batch)
 
 
-def _judge(lines: DataFrame, feed: str, schema: DeclaredSchema) -> DataFrame:
+def _classify(lines: DataFrame, feed: str, schema: DeclaredSchema) -> DataFrame:
     keep = ["line_id", "received_at", PAYLOAD]
     records = stored_records(lines, schema.only(schema.date_column), keep, status="line_status")
     time, is_broken = F.col(schema.stored_date_column), F.col("line_status").isin(BLANK, BROKEN)

@@ -50,7 +50,7 @@ class FollowsWithSession(StreamJob):
     def result(self) -> DataFrame:
         """Store the waiting follows with their best session so far, and return all follows."""
         batch = self.run.last_batch()
-        if batch is None:
+        if batch < 0:
             return empty_table(self.run.spark, self.table.schema)
         waiting = self.waiting_after(batch)
         return self.table.complete(_match(waiting, waiting), batch)

@@ -59,13 +59,15 @@ def _cut(archives: tuple[DataFrame, ...], least: int) -> tuple[int, Column]:
     arrival = epoch_micros(F.col("received_at"))
     fractions = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
     arrivals = union_all(lines.select("received_at") for lines in archives)
-    count, quantiles = arrivals.agg(F.count(arrival), F.percentile_approx(arrival, fractions)).first()
+    summary = arrivals.agg(F.count(arrival), F.percentile_approx(arrival, fractions))
+    count, quantiles = summary.first()
     if not count:
         return 1, F.lit(0)
     deliveries = min(max(least, math.ceil(count / _LINES_PER_DELIVERY)), _QUANTILES)
     delivery = F.when(F.lit(False), 0)
     for number in range(1, deliveries):
-        delivery = delivery.when(arrival <= quantiles[number * _QUANTILES // deliveries], number - 1)
+        end = quantiles[number * _QUANTILES // deliveries]
+        delivery = delivery.when(arrival <= end, number - 1)
     return deliveries, delivery.otherwise(deliveries - 1)
 
 

@@ -45,13 +45,23 @@ class StreamRun:
     drain: bool = False
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._claim_checkpoint()
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that the checkpoint records as complete."""
+    def last_batch(self) -> int:
+        """The number of the last batch that the checkpoint records as complete, or -1."""
         commits = Files(self.spark).find(f"{self.checkpoint}/commits", "[0-9]*")
-        return max((int(name) for name in commits if name.isdigit()), default=None)
+        return max((int(name) for name in commits if name.isdigit()), default=-1)
+
+    def _claim_checkpoint(self) -> None:
+        """Resuming into another folder would leave out all lines that the checkpoint has seen."""
+        files, note = Files(self.spark), f"{self.checkpoint}/output_folder"
+        claimed = files.read_note(note)
+        if not claimed:
+            files.write_note(note, self.output)
+        elif claimed != self.output:
+            raise ValueError(f"{self.checkpoint} is the checkpoint of {claimed}, not {self.output}")
 
 
 class StreamJob(ABC):

@@ -90,7 +90,7 @@ class LastSeen(StreamJob):
         return self.run.start(writer)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(self.run.last_batch())
 
 
 class SessionsByCourse(StreamJob):
@@ -116,4 +116,4 @@ class SessionsByCourse(StreamJob):
         self.table.add(counts.drop("student_id"), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(self.run.last_batch())

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.operators.combine import empty_table
-from studylake.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -25,12 +24,12 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """All rows, with the ``batch`` that added each."""
+    def read(self, as_of: int) -> DataFrame:
+        """The rows up to the batch ``as_of``, with the ``batch`` that added each."""
         schema = f"{self.schema}, batch bigint"
-        if not Files(self.spark).exists(self.path):
+        if as_of < 0:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col("batch") <= as_of)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
@@ -53,7 +52,7 @@ class SettlingTable:
         """Store the rows that were provisional after ``batch``; return the table as of then."""
         path = f"{self.path}/provisional"
         provisional.write.parquet(path, mode="overwrite")
-        final = self.final.read().where(F.col("batch") <= batch).drop("batch")
+        final = self.final.read(batch).drop("batch")
         return final.unionByName(self.spark.read.schema(self.schema).parquet(path))
 
 
@@ -78,7 +77,6 @@ class KeyedTable:
         if batch > 0 and batch % self.fold_every == 0:
             versions = self._newest(versions.unionByName(self._versions(batch - 1)))
         versions.write.parquet(self._folder(batch), mode="overwrite")
-        Files(self.spark).write_note(f"{self.path}/_last_batch", str(batch))
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add the values in ``increments`` to those stored under the same keys."""
@@ -91,10 +89,8 @@ class KeyedTable:
         )
         self.upsert(totals.where("changed").drop("changed"), batch)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after its last batch, or after the recent batch ``as_of``."""
-        if as_of is None:
-            as_of = int(Files(self.spark).read_note(f"{self.path}/_last_batch") or -1)
+    def read(self, as_of: int) -> DataFrame:
+        """The table after the batch ``as_of``, which is at most ``fold_every`` batches old."""
         if as_of < 0:
             return empty_table(self.spark, self.schema)
         return self._newest(self._versions(as_of)).drop("batch")

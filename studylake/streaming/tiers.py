@@ -61,7 +61,7 @@ class UserTiers(_RunningTotals):
         self.table.upsert(users.withColumns(tiers), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(self.run.last_batch())
 
 
 class DriftingTiers(_RunningTotals):
@@ -99,7 +99,7 @@ class DriftingTiers(_RunningTotals):
 
     def result(self) -> DataFrame:
         """Each tier's center after each batch."""
-        history = self.history.read()
+        history = self.history.read(self.run.last_batch())
         return history.select("batch", *history.columns[:-1])
 
     def _before(self, batch: int) -> tuple[TierModel, list[float]]:
@@ -107,7 +107,8 @@ class DriftingTiers(_RunningTotals):
             tiers = sorted(self.history.read_batch(batch - 1).collect())
             model = replace(self.model, centers=tuple(tier.center for tier in tiers))
             return model, [tier.weight for tier in tiers]
-        stored = _clusters(self.starting_counts.withColumnRenamed("count_before", TOTAL), self.model)
+        lake_users = self.starting_counts.withColumnRenamed("count_before", TOTAL)
+        stored = _clusters(lake_users, self.model)
         indexes = range(len(self.model.centers))
         return self.model, [stored[index].size if index in stored else 0 for index in indexes]
 

@@ -91,9 +91,9 @@ class WindowedJob(StreamJob):
         return self.run.start(self.aggregate(lines).writeStream.foreachBatch(store))
 
     def result(self) -> DataFrame:
-        """Store the open windows as they stand and return all windows. The stream may be running."""
+        """Store the open windows as they stand and return all windows, even while running."""
         batch = self.run.last_batch()
-        if batch is None:
+        if batch < 0:
             return empty_table(self.run.spark, self.schema)
         state = self.run.spark.read.format("statestore").load(self.run.checkpoint, batchId=batch)
         return self.table.complete(self.finish(self.open_groups(state)), batch)
