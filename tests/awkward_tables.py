@@ -108,7 +108,9 @@ class _Draw(random.Random):
             "user_key": self.user_key(),
             "page_category": self.choice(CATEGORIES),
             "page_name": self.mostly(f"/page/{self.randrange(9)}", [None, "", "/😀"]),
-            "session_uuid": self.mostly(f"v{self.randrange(60) // 20 * self.randrange(30)}", [None]),
+            "session_uuid": self.mostly(
+                f"v{self.randrange(60) // 20 * self.randrange(30)}", [None]
+            ),
             "install_uuid": self.mostly(f"d{self.randrange(12000)}", [None]),
             "marketing_source": self.choice([None, None, "mail", "ads"]),
             "marketing_medium": self.choice([None, "paid", "free"]),

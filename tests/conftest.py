@@ -27,7 +27,7 @@ def generated_tables() -> str:
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    """Enough rows for learned models and sketches to be judged."""
+    """Enough rows for learned models and sketches to be evaluated."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
@@ -45,3 +45,9 @@ def empty_tables(spark, tmp_path_factory) -> str:
 def tables(request) -> str:
     """Each kind of folder in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["generated_tables", "awkward_tables"])
+def filled_tables(request) -> str:
+    """Each folder that has rows in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,16 +1,19 @@
 """Helpers to write tables and to compare results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from studylake.operators.combine import small_table
+from studylake.registry import with_shared_inputs
 from studylake.sources.tables import SCHEMAS, table_path
 
 
@@ -33,7 +36,28 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return run_sql(folder, statement)[1]
+    """The rows of a statement that may use the library's shared SQL inputs."""
+    return run_sql(folder, with_shared_inputs(statement))[1]
+
+
+def lines_of(spark: SparkSession, payloads: Iterable[str]) -> DataFrame:
+    return small_table(spark, [(payload,) for payload in payloads], "payload string")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(function: Callable, number: int) -> Callable:
+    """``function``, except that its call with this number, from 1, raises :class:`Stopped`."""
+    calls = itertools.count(1)
+
+    def stopping(*args, **options):
+        if next(calls) == number:
+            raise Stopped
+        return function(*args, **options)
+
+    return stopping
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from studylake.catalog import all_queries, equivalent_sql
+from studylake.registry import all_queries, equivalent_sql
 from tests.support import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
