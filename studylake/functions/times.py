@@ -35,9 +35,14 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL '{count:d}' SECOND")
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a literal. ``F.lit`` shifts or rejects the ancient dates of broken clocks."""
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
 def midnight(day: date) -> Column:
     """The time at which ``day`` begins."""
-    return F.lit(day).cast("timestamp_ntz")
+    return date_literal(day).cast("timestamp_ntz")
 
 
 def epoch_micros(time: Column) -> Column:

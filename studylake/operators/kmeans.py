@@ -7,7 +7,7 @@ are merged into one weighted point first.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,8 @@ Vector = tuple[float, ...]
 _SEEDING_POINTS = 2048
 # A fit ends when moving the centers would lower the squared error by less than this share.
 _TOLERANCE = 1e-5
+# A later center must be nearer by this share, so that inexact centers such as 10/3 break no ties.
+_TIE_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class Clustering:
 
     def squared_distance_to_mean(self) -> Column:
         """The squared distance from a row to the mean of its cluster."""
-        return F.get(_squared_distances(self.features, self.moved_centers), self.nearest())
+        distances = (_squared_distance(self.features, mean) for mean in self.moved_centers)
+        return F.get(_array(distances), self.nearest())
 
     def silhouette(self) -> Column:
         return silhouette(self.features, self.nearest(), self.clusters)
@@ -92,7 +95,11 @@ def weighted_mean(value: Column) -> Column:
 
 def nearest_center(features: Sequence[str], centers: Sequence[Vector]) -> Column:
     """The position of the center nearest to a row. Ties go to the first."""
-    distances = _squared_distances(features, centers)
+    handicapped = (
+        f"{_squared_distance(features, center)} * {1 + index * _TIE_MARGIN!r}D"
+        for index, center in enumerate(centers)
+    )
+    distances = _array(handicapped)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -102,7 +109,7 @@ def summarize(points: DataFrame, features: Sequence[str], cluster: Column) -> di
     origin = (0.0,) * len(features)
     sums = points.groupBy(cluster.alias("cluster")).agg(
         F.sum(weight).alias("size"),
-        F.sum(weight * _squared_distances(features, [origin])[0]).alias("squares"),
+        F.sum(weight * F.expr(_squared_distance(features, origin))).alias("squares"),
         F.array(*(weighted_mean(column(name)) for name in features)).alias("mean"),
     )
     clusters = {}
@@ -166,7 +173,7 @@ def silhouette(features: Sequence[str], own: Column, clusters: Mapping[int, Clus
     if len(clusters) < 2:
         return score
     to_cluster = {
-        index: _squared_distances(features, [cluster.mean])[0] + cluster.spread
+        index: F.expr(_squared_distance(features, cluster.mean)) + cluster.spread
         for index, cluster in clusters.items()
     }
     for index, cluster in clusters.items():
@@ -214,13 +221,17 @@ def _priority_sample(
     return np.array([point for _, _, point in drawn]), np.array(weights)
 
 
-def _squared_distances(features: Sequence[str], centers: Sequence[Vector]) -> Column:
-    """An array of a row's squared distance to each center."""
-    distances = (
-        " + ".join(f"pow({quoted(name)} - {value!r}D, 2)" for name, value in zip(features, center))
-        for center in centers
-    )
-    return F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
+def _squared_distance(features: Sequence[str], center: Vector) -> str:
+    """SQL for a row's squared distance to a center, summed in halves to keep the tree shallow."""
+    half = len(features) // 2
+    if not half:
+        return f"pow({quoted(features[0])} - {center[0]!r}D, 2)"
+    parts = (slice(half), slice(half, None))
+    return f"({' + '.join(_squared_distance(features[part], center[part]) for part in parts)})"
+
+
+def _array(numbers: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)")
 
 
 def _stable_sum(value: Column) -> Column:

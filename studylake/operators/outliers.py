@@ -22,39 +22,55 @@ class OutlierSplit:
     Under two rows there is no deviation: the limits are None and both parts are empty.
     """
 
-    kept: DataFrame
-    outliers: DataFrame
+    rows: DataFrame
     limits: dict[str, float | None]
 
+    @property
+    def kept(self) -> DataFrame:
+        return self.rows.where(self._within())
+
+    @property
+    def outliers(self) -> DataFrame:
+        return self.rows.where(~self._within())
+
     def limit(self, feature: str) -> Column:
         return F.lit(self.limits[feature]).cast("double")
 
+    def _within(self) -> Column:
+        return reduce(and_, (column(feature) <= self.limit(feature) for feature in self.limits))
+
 
 def split_outliers(
-    rows: DataFrame, features: Sequence[str], factor: float = 2, center: str = "zero"
+    rows: DataFrame,
+    features: Sequence[str],
+    factor: float = 2,
+    center: str = "zero",
+    weight: str | None = None,
 ) -> OutlierSplit:
     """Keep the rows in which no feature exceeds ``center + factor * sample standard deviation``.
 
-    With the center ``"zero"`` the limit suits long-tailed counts. Where values bunch far above
-    zero it would remove nearly everyone; use ``"mean"`` there. ``rows`` is read once here and
-    again by each part, so pass a stored or checkpointed table.
+    ``rows`` is read once here and again by each part, so pass a stored or checkpointed table.
+
+    Args:
+        center: ``"zero"`` suits long-tailed counts. Where values bunch far above zero it would
+            remove nearly everyone; use ``"mean"`` there.
+        weight: A column that says how many rows each row stands for.
     """
     if center not in CENTERS:
         raise ValueError(f"center must be one of {CENTERS}, not {center!r}")
-    moments = rows.agg(*(_moments(rows, feature) for feature in features)).first()
+    times = F.lit(1) if weight is None else column(weight)
+    moments = rows.agg(*(_moments(rows, feature, times) for feature in features)).first()
     limits = {name: _limit(*sums, factor, center) for name, sums in zip(features, moments)}
-    within = reduce(
-        and_, (column(name) <= F.lit(limit).cast("double") for name, limit in limits.items())
-    )
-    return OutlierSplit(rows.where(within), rows.where(~within), limits)
+    return OutlierSplit(rows, limits)
 
 
-def _moments(rows: DataFrame, feature: str) -> Column:
+def _moments(rows: DataFrame, feature: str, times: Column) -> Column:
     """Whole numbers are summed exactly, so that a value right on the limit is kept however the
     rows are partitioned."""
     whole = isinstance(rows.schema[feature].dataType, IntegralType)
     value = column(feature).cast("decimal(19, 0)" if whole else "double")
-    return F.struct(F.count(value), F.sum(value), F.sum(value * value))
+    count = F.zeroifnull(F.sum(F.when(value.isNotNull(), times)))
+    return F.struct(count, F.sum(value * times), F.sum(value * value * times))
 
 
 def _limit(

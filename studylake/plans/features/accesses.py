@@ -79,7 +79,7 @@ def backfill(
     events: DataFrame,
     snapshots: Snapshots,
     run_dates: Sequence[date],
-    max_files: int | None = SNAPSHOT_FILES,
+    max_files: int | None = None,
 ) -> dict[date, DataFrame]:
     """Rebuild the snapshots of the given run dates, each from the clicks before its midnight.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake import feeds
-from studylake.plans.features.accesses import FEATURE_TABLE, SNAPSHOT_FILES, TOTAL, count_features
+from studylake.plans.features.accesses import FEATURE_TABLE, TOTAL, count_features
 from studylake.plans.loads.batch import Destination, run_batch
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import STORED_RUN_DATE, read_table, table_path
@@ -20,7 +20,7 @@ def counted_users(
 
 
 def store_feature_table(
-    spark: SparkSession, folder: str, max_files: int | None = SNAPSHOT_FILES
+    spark: SparkSession, folder: str, max_files: int | None = None
 ) -> Snapshots:
     """Write the whole feature table to a new lake, as the snapshot of ``STORED_RUN_DATE``."""
     destination = Destination(spark, STORED_RUN_DATE, new_folder(spark, "lake"))

@@ -38,15 +38,13 @@ def user_category_features(
     return unpivot_counts(table, CATEGORY, "accesses").select(USER, CATEGORY, "accesses", TOTAL)
 
 
-def incremental_user_features(
-    spark: SparkSession, sf_dir: str, max_files: int | None = SNAPSHOT_FILES
-) -> DataFrame:
+def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make the next snapshot from the last one and the new click lines, and compare the two."""
-    snapshots = store_feature_table(spark, sf_dir, max_files)
+    snapshots = store_feature_table(spark, sf_dir)
     old = snapshots.read(STORED_RUN_DATE)
     fields = feeds.CLICKS.only("studentId_clientType", "Page Category")
     clicks = stored_records(read_table(spark, sf_dir, "event_lines"), fields)
-    new = snapshots.write(accesses.add_clicks(old, clicks), LATEST_RUN_DATE, max_files)
+    new = snapshots.write(accesses.add_clicks(old, clicks), LATEST_RUN_DATE)
     return accesses.compare_tables(old, new)
 
 

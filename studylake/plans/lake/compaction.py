@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.times import DATE_PARTS
+from studylake.functions.times import DATE_PARTS, date_literal
 from studylake.operators.combine import small_table
 from studylake.plans.lake.counts import count_by_day
 from studylake.sources.files import Files
@@ -101,7 +101,7 @@ def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
     starts = accumulate((each.files for each in days), initial=0)
     plan = small_table(
         lake.spark,
-        [(each.day, start, each.files) for each, start in zip(days, starts)],
+        [(date_literal(each.day), start, each.files) for each, start in zip(days, starts)],
         "_day date, _first_file int, _files int",
     )
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")

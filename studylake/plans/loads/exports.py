@@ -1,7 +1,7 @@
 """Validate and read archived exports. An export is all lines of one dataset and export date, and
 one faulty line refuses all of it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +14,14 @@ from studylake.operators.records import PAYLOAD, DeclaredSchema, array_records,
 from studylake.workspace import checkpoint
 
 
+def of_datasets(export_lines: DataFrame, datasets: Iterable[str]) -> DataFrame:
+    """The lines of the named datasets."""
+    return export_lines.where(F.col("dataset").isin(*datasets))
+
+
 def accepted_dates(export_lines: DataFrame, dataset: str, after: date | None = None) -> list[date]:
     """The dates of a dataset's exports that have no faulty line, oldest first."""
-    lines = export_lines.where(F.col("dataset") == dataset)
+    lines = of_datasets(export_lines, [dataset])
     if after is not None:
         lines = lines.where(F.col("export_date") > after)
     arrays = parse_arrays(lines, feeds.EXPORTS[dataset].for_validation(), keep=["export_date"])
@@ -30,7 +35,7 @@ def export_records(
     """The records of the given exports under their stored names, with ``export_date``. Only the
     JSON keys in ``fields`` are read, or all if there are none."""
     schema = feeds.EXPORTS[dataset].only(*fields) if fields else feeds.EXPORTS[dataset]
-    lines = export_lines.where((F.col("dataset") == dataset) & F.col("export_date").isin(*dates))
+    lines = of_datasets(export_lines, [dataset]).where(F.col("export_date").isin(*dates))
     records = array_records(lines, schema, keep=["export_date"])
     return normalize_column_names(records, schema.stored_names)
 

@@ -13,7 +13,7 @@ from studylake.operators.records import DeclaredSchema, drop_blank_lines, parse_
 from studylake.plans.loads import changes, nightly
 from studylake.plans.loads.batch import Destination
 from studylake.plans.loads.drift import count_undeclared_fields
-from studylake.plans.loads.exports import audit_exports
+from studylake.plans.loads.exports import audit_exports, of_datasets
 from studylake.plans.loads.stored import restore_database
 from studylake.session import run_together
 from studylake.sources.database import Database, new_database
@@ -54,15 +54,18 @@ def nightly_refresh(
     folder = new_folder(spark, "nightly")
     destination = Destination(spark, run_date, f"{folder}/lake", new_database(spark))
     exports = ExportFolder(spark, f"{folder}/exports")
-    export_lines = union_all(read_tables(spark, sf_dir, "catalog_export", "account_export"))
+    catalogs, accounts = read_tables(spark, sf_dir, "catalog_export", "account_export")
+    export_lines = of_datasets(catalogs, feeds.CATALOG_EXPORTS).union(
+        of_datasets(accounts, feeds.ACCOUNT_EXPORTS)
+    )
     clicks, click_lines = read_tables(spark, sf_dir, "page_events", "event_lines")
     run_together(
         spark,
         lambda: destination.lake(nightly.CLICK_LAKE, feeds.CLICKS).append(clicks),
-        lambda: exports.restore(export_lines, feeds.EXPORTS),
+        lambda: exports.restore(export_lines),
         lambda: restore_lines(click_lines, f"{folder}/clicks"),
     )
-    nightly.run_nightly(exports, f"{folder}/clicks", destination)
+    nightly.run_nightly(exports, f"{folder}/clicks", destination, max_files=None)
     return nightly.count_outputs(destination)
 
 
@@ -137,7 +140,7 @@ def course_lookup(spark: SparkSession, sf_dir: str, course_id: int = 1199555) ->
 def _load(export_lines: DataFrame, *tables: str) -> Database:
     spark = export_lines.sparkSession
     exports = ExportFolder(spark, new_folder(spark, "exports"))
-    exports.restore(export_lines, tables)
+    exports.restore(of_datasets(export_lines, tables))
     database = new_database(spark)
     nightly.refresh_tables(exports, tables, Destination(spark, LATEST_RUN_DATE, database=database))
     return database

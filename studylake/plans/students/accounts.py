@@ -18,12 +18,18 @@ def with_paying_flag(students: DataFrame, subscriptions: DataFrame) -> DataFrame
     return students.join(payers, "student_id", "left").fillna({"paying": False})
 
 
-def catalog_entries(students: DataFrame, catalog: DataFrame, entity: str, field: str) -> DataFrame:
-    """The distinct pairs of ``student_id`` and a ``field`` of the student's catalog entry, where
-    ``entity`` is ``"course"`` or ``"university"``."""
+def catalog_links(students: DataFrame, entity: str) -> DataFrame:
+    """The distinct pairs of ``student_id`` and the id, as a number, of the student's ``entity``,
+    which is ``"course"`` or ``"university"``."""
     key = f"{entity}_id"
-    listed = students.select("student_id", catalog_id(key).alias(key)).distinct()
-    return listed.join(catalog, key).select("student_id", field).distinct()
+    return students.select("student_id", catalog_id(key).alias(key)).distinct()
+
+
+def catalog_names(students: DataFrame, catalog: DataFrame, entity: str) -> DataFrame:
+    """The distinct pairs of ``student_id`` and the name of the student's ``entity``."""
+    key, name = f"{entity}_id", f"{entity}_name"
+    named = catalog_links(students, entity).join(catalog.select(key, name).distinct(), key)
+    return named.select("student_id", name).distinct()
 
 
 def attach_course(students: DataFrame, courses: DataFrame) -> DataFrame:

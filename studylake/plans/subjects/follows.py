@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studylake.functions.columns import all_present
 from studylake.operators.ranking import top_k_per_group
 from studylake.operators.similarity import similar_items
-from studylake.plans.students.accounts import catalog_entries
+from studylake.plans.students.accounts import catalog_links
 
 
 def distinct_follows(follows: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def top_subjects_per_course(
     follows: DataFrame, students: DataFrame, courses: DataFrame, subjects: DataFrame, k: int = 5
 ) -> DataFrame:
     """The ``k`` catalog subjects with most followers among each course's students."""
-    enrolments = catalog_entries(students, courses, "course", "course_id")
+    enrolments = catalog_links(students, "course").join(courses, "course_id", "left_semi")
     names = subjects.groupBy("subject_id").agg(F.min("subject_name").alias("subject_name"))
     counts = (
         distinct_follows(follows)

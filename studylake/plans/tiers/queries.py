@@ -34,7 +34,7 @@ def segment_users(spark: SparkSession, sf_dir: str, k: int = 3, seed: int = 1) -
 
 def tier_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The learned usage tiers' centers, sizes and spread of accesses."""
-    return segment(counted_users(spark, sf_dir)).tier_profile()
+    return segment(_users(spark, sf_dir)).tier_profile()
 
 
 def segment_users_three_features(
@@ -60,12 +60,12 @@ def choose_tier_count(
     spark: SparkSession, sf_dir: str, choices: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:
     """Check whether three tiers is the right number, by comparing the silhouettes of several."""
-    return segmentation.compare_tier_counts(counted_users(spark, sf_dir), choices)
+    return segmentation.compare_tier_counts(_users(spark, sf_dir), choices)
 
 
 def refit_tier_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refit the tiers from the stored centers and store the new ones for the next run."""
-    return segmentation.refit_tiers(counted_users(spark, sf_dir), _saved_model(spark))
+    return segmentation.refit_tiers(_users(spark, sf_dir), _saved_model(spark))
 
 
 def assign_stored_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return store_feature_table(spark, sf_dir, max_files=None).read(STORED_RUN_DATE)
+    return store_feature_table(spark, sf_dir).read(STORED_RUN_DATE)
 
 
 def _segments_students_courses(

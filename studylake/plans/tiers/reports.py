@@ -19,7 +19,7 @@ from studylake.operators.ranking import (
     with_share,
 )
 from studylake.plans.features.accesses import TOTAL, USER
-from studylake.plans.students.accounts import catalog_entries, student_ids, with_paying_flag
+from studylake.plans.students.accounts import catalog_names, student_ids, with_paying_flag
 from studylake.plans.tiers.model import TIERS, TierModel
 from studylake.plans.tiers.segmentation import Segmentation
 
@@ -81,7 +81,7 @@ def accesses_by_university(
     tiered: DataFrame, students: DataFrame, universities: DataFrame
 ) -> DataFrame:
     """Each university name's students and accesses by tier. A user counts once per name."""
-    names = catalog_entries(students, universities, "university", "university_name")
+    names = catalog_names(students, universities, "university")
     return (
         _by_student(tiered)
         .join(names, "student_id")

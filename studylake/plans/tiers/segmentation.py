@@ -76,13 +76,18 @@ def segment(
 ) -> Segmentation:
     """Set outliers aside and fit k-means to the unscaled features of the other users.
 
-    ``users`` is read several times, so pass a stored or checkpointed table. ``factor`` and
-    ``center`` are those of :func:`split_outliers`.
+    The fit reads ``users`` once. ``factor`` and ``center`` are those of :func:`split_outliers`.
     """
-    split = split_outliers(users, features, factor, center)
-    points = weighted_points(split.kept, features)
-    clustering = kmeans.fit_kmeans(points, features, k, seed, along=_leading_feature(features))
-    return Segmentation(split, points, clustering)
+    points = _split_points(users, features, factor, center)
+    clustering = kmeans.fit_kmeans(points.kept, features, k, seed, _leading_feature(features))
+    return Segmentation(OutlierSplit(users, points.limits), points.kept, clustering)
+
+
+def _split_points(
+    users: DataFrame, features: Sequence[str] = (TOTAL,), factor: float = 2, center: str = "zero"
+) -> OutlierSplit:
+    """The users as weighted points, which are far fewer, divided at the outlier limits."""
+    return split_outliers(weighted_points(users, features), features, factor, center, WEIGHT)
 
 
 def _leading_feature(features: Sequence[str]) -> str:
@@ -94,7 +99,7 @@ def compare_tier_counts(users: DataFrame, choices: Sequence[int], seed: int = 1)
 
     A number is left out if there are fewer distinct counts of accesses.
     """
-    points = weighted_points(split_outliers(users, [TOTAL]).kept, [TOTAL])
+    points = _split_points(users).kept
 
     def score(k: int) -> DataFrame:
         clustering = kmeans.fit_kmeans(points, [TOTAL], k, seed, along=TOTAL)
@@ -130,11 +135,10 @@ def refit_tiers(users: DataFrame, model_path: str, max_passes: int = 20) -> Data
     """
     spark = users.sparkSession
     model = TierModel.load(spark, model_path)
-    split = split_outliers(users, [TOTAL])
-    points = weighted_points(split.kept, [TOTAL])
-    fit = kmeans.refit_kmeans(points, [TOTAL], model.vectors, max_passes)
+    points = _split_points(users)
+    fit = kmeans.refit_kmeans(points.kept, [TOTAL], model.vectors, max_passes)
     centers = tuple(center for (center,) in fit.moved_centers)
-    TierModel(centers, split.limits[TOTAL] or model.cutoff).save(spark, model_path)
+    TierModel(centers, points.limits[TOTAL] or model.cutoff).save(spark, model_path)
 
     sizes = {index: cluster.size for index, cluster in fit.clusters.items()}
     tiers = [

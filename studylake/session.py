@@ -14,11 +14,8 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can only be set when the application starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,17 +26,36 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# These give way to whatever the cluster or the caller sets.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Some streams keep a row of state per user, which is too much for the executors' heaps.
+    _STATE_STORE: f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _LOCAL_SETTINGS = {
     # By default each operator of each task zeroes a page of up to 64 MB, however few its rows.
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    _STATE_STORE: f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in _DEFAULTS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def local_session(

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any, Protocol
 from urllib.parse import urlparse
 
@@ -180,6 +181,7 @@ def _embedded_url(spark: SparkSession) -> str | None:
     folder = urlparse(shared_folder(spark))
     if not is_local(spark) or folder.scheme not in ("", "file"):
         return None
+    Path(folder.path).mkdir(parents=True, exist_ok=True)
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
     return f"jdbc:derby:{folder.path}/derby;create=true"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from studylake.functions.times import DATE_PARTS, add_date_parts
+from studylake.functions.times import DATE_PARTS, add_date_parts, date_literal
 from studylake.operators.combine import empty_table
 from studylake.operators.records import DeclaredSchema
 from studylake.sources.files import Files
@@ -61,7 +61,7 @@ class Lake:
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of the given days, where None stands for the undated rows."""
-        wanted = lake_day().isin([day for day in days if day is not None])
+        wanted = lake_day().isin([date_literal(day) for day in days if day is not None])
         return self.read().where(wanted | lake_day().isNull() if None in days else wanted)
 
     def append(self, rows: DataFrame) -> None:

@@ -1,6 +1,5 @@
 """The folders in which source files arrive, and how to refill them from the archived lines."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,8 +36,7 @@ class ExportFolder:
     def export_path(self, dataset: str, export_date: date) -> str:
         return f"{self.path}/dataset={dataset}/export_date={export_date}"
 
-    def restore(self, export_lines: DataFrame, datasets: Collection[str]) -> None:
-        """Write the archived exports of the given datasets out as text files again."""
-        wanted = export_lines.where(F.col("dataset").isin(*datasets))
-        lines = wanted.select("dataset", "export_date", as_one_line())
+    def restore(self, export_lines: DataFrame) -> None:
+        """Write archived exports out as text files again."""
+        lines = export_lines.select("dataset", "export_date", as_one_line())
         lines.write.partitionBy("dataset", "export_date").text(self.path)

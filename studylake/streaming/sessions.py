@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studylake import feeds
 from studylake.functions.columns import all_present
 from studylake.operators.records import stored_records
-from studylake.plans.students.accounts import catalog_entries
+from studylake.plans.students.accounts import catalog_names
 from studylake.session import overriding
 from studylake.streaming.runner import StreamJob, StreamRun
 from studylake.streaming.tables import KeyedTable
@@ -98,7 +98,7 @@ class SessionsByCourse(StreamJob):
 
     def __init__(self, run: StreamRun, students: DataFrame, courses: DataFrame) -> None:
         super().__init__(run)
-        self.course_names = materialize(catalog_entries(students, courses, "course", "course_name"))
+        self.course_names = materialize(catalog_names(students, courses, "course"))
         schema = "session_date date, course_name string, sessions bigint"
         self.table = KeyedTable(run.spark, run.output, schema, keys=["session_date", "course_name"])
 

@@ -20,30 +20,40 @@ from studylake.streaming.tables import BatchLog, KeyedTable
 
 
 class _RunningTotals(StreamJob):
-    """Adds streamed clicks to the counts that the lake had when the stream first started."""
+    """Adds streamed clicks to the counts that the lake had when the stream first started.
+
+    Those counts are stored once and enter the state with the first batch, as a second source.
+    Later batches thus cost only as much as their own clicks.
+    """
 
     def __init__(self, run: StreamRun, events: DataFrame, model: TierModel) -> None:
         super().__init__(run)
         self.model = model
-        counts = count_features(events).withColumnRenamed(TOTAL, "count_before")
-        path = f"{run.output}/starting_counts"
-        if not Files(run.spark).exists(f"{path}/_SUCCESS"):
-            counts.write.parquet(path, mode="overwrite")
-        self.starting_counts = run.spark.read.schema(counts.schema).parquet(path)
+        self._counts_path = f"{run.output}/starting_counts"
+        counts = count_features(events)
+        if not Files(run.spark).exists(f"{self._counts_path}/_SUCCESS"):
+            counts.write.parquet(self._counts_path, mode="overwrite")
+        self.starting_counts = run.spark.read.schema(counts.schema).parquet(self._counts_path)
 
     @abstractmethod
     def on_change(self, users: DataFrame, batch: int) -> None:
         """Take the users who clicked in a batch, with ``count_before`` and their new total."""
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        def add_starting_counts(streamed: DataFrame, batch: int) -> None:
-            users = streamed.join(self.starting_counts, USER, "left").fillna({"count_before": 0})
-            total = (F.col("count_before") + F.col("count")).alias(TOTAL)
-            self.on_change(users.select(USER, "count_before", total), batch)
-
-        clicks = stored_records(lines, feeds.CLICKS.only("studentId_clientType"))
-        writer = clicks.where(all_present(USER)).groupBy(USER).count().writeStream
-        return self.run.start(writer.outputMode("update").foreachBatch(add_starting_counts))
+        reader = self.run.spark.readStream.schema(self.starting_counts.schema)
+        stored = reader.parquet(self._counts_path).withColumn("count_before", F.col(TOTAL))
+        clicks = (
+            stored_records(lines, feeds.CLICKS.only("studentId_clientType"))
+            .where(all_present(USER))
+            .withColumns({TOTAL: F.lit(1), "count_before": F.lit(0)})
+        )
+        users = (
+            stored.unionByName(clicks)
+            .groupBy(USER)
+            .agg(F.sum("count_before").alias("count_before"), F.sum(TOTAL).alias(TOTAL))
+            .where(F.col(TOTAL) > F.col("count_before"))
+        )
+        return self.run.start(users.writeStream.outputMode("update").foreachBatch(self.on_change))
 
 
 class UserTiers(_RunningTotals):
@@ -107,8 +117,7 @@ class DriftingTiers(_RunningTotals):
             tiers = sorted(self.history.read_batch(batch - 1).collect())
             model = replace(self.model, centers=tuple(tier.center for tier in tiers))
             return model, [tier.weight for tier in tiers]
-        lake_users = self.starting_counts.withColumnRenamed("count_before", TOTAL)
-        stored = _clusters(lake_users, self.model)
+        stored = _clusters(self.starting_counts, self.model)
         indexes = range(len(self.model.centers))
         return self.model, [stored[index].size if index in stored else 0 for index in indexes]
 

@@ -19,12 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="studylake-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="studylake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return f"{folder.rstrip('/')}/studylake-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

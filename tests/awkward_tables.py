@@ -27,7 +27,10 @@ DAYS = [
     *(datetime(2024, 2, day) for day in (1, 12, 26)),
     *(datetime(2024, 3, day) for day in (1, 4, 10, 11)),
 ]
-FAR_DAYS = [datetime(1970, 1, 1), datetime(2020, 12, 2), datetime(2036, 2, 7)]
+FAR_DAYS = [
+    *[datetime(1, 1, 3), datetime(1582, 10, 10), datetime(1970, 1, 1)],
+    *[datetime(2020, 12, 2), datetime(2036, 2, 7), datetime(9999, 12, 28)],
+]
 SECONDS = [-1801, -1, 0, 0, 1, 600, 1800, 1801, 3600, 5400, 7200, 9000]
 DELAYS = [0, 0, 0, 0.5, 30, 1800, 3600, 3600.001, -3600, -3600.001, 86400, 86401, -86400]
 BAD_TIMES = [
@@ -108,9 +111,7 @@ class _Draw(random.Random):
             "user_key": self.user_key(),
             "page_category": self.choice(CATEGORIES),
             "page_name": self.mostly(f"/page/{self.randrange(9)}", [None, "", "/😀"]),
-            "session_uuid": self.mostly(
-                f"v{self.randrange(60) // 20 * self.randrange(30)}", [None]
-            ),
+            "session_uuid": self.mostly(f"v{max(self.randrange(-20, 40), 0)}", [None]),
             "install_uuid": self.mostly(f"d{self.randrange(12000)}", [None]),
             "marketing_source": self.choice([None, None, "mail", "ads"]),
             "marketing_medium": self.choice([None, "paid", "free"]),

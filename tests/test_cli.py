@@ -7,7 +7,6 @@ from itertools import product
 
 import pytest
 
-from studylake import feeds
 from studylake.cli import main
 from studylake.operators.combine import union_all
 from studylake.plans.tiers.model import TierModel
@@ -56,7 +55,7 @@ def test_datalake_compact_and_pivot_with_a_callers_columns(spark, run, tmp_path)
 
 def test_nightly_then_analyze(spark, run, database, generated_tables, tmp_path):
     exports = union_all(read_tables(spark, generated_tables, "catalog_export", "account_export"))
-    ExportFolder(spark, f"{tmp_path}/exports").restore(exports, feeds.EXPORTS)
+    ExportFolder(spark, f"{tmp_path}/exports").restore(exports)
     restore_lines(read_table(spark, generated_tables, "event_lines"), f"{tmp_path}/clicks")
     where = f"--lake-root {tmp_path} --run-date 2024-03-11 {login(database)}"
     run(f"nightly --exports {tmp_path}/exports --clicks {tmp_path}/clicks {where}")

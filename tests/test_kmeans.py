@@ -6,7 +6,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from studylake.operators.kmeans import fit_kmeans, refit_kmeans, weighted_mean, weighted_points
+from studylake.operators.kmeans import (
+    fit_kmeans,
+    nearest_center,
+    refit_kmeans,
+    weighted_mean,
+    weighted_points,
+)
 from studylake.operators.seeding import starting_centers
 from tests import brute_force
 
@@ -53,3 +59,9 @@ def test_refit_gives_ties_to_the_lower_center_and_leaves_an_empty_one(spark):
     points = weighted_points(spark.createDataFrame([(2,), (10,), (11,)], "n int"), ["n"])
     fit = refit_kmeans(points, ["n"], [(4,), (16,), (38,)], max_passes=1)
     assert fit.moved_centers == ((6.0,), (11.0,), (38.0,))
+
+
+def test_a_tie_between_inexact_centers_goes_to_the_lower(spark):
+    pairs = [[(low / 7,), ((140 - low) / 7,)] for low in range(1, 70)]
+    ten = spark.range(10, 11).select(*(nearest_center(["id"], centers) for centers in pairs))
+    assert set(ten.first()) == {0}

@@ -99,7 +99,7 @@ def test_a_stopped_night_ends_like_an_unbroken_one(
     spark, generated_tables, destination, tmp_path, monkeypatch, caplog, stage
 ):
     exports, clicks = ExportFolder(spark, str(tmp_path / "exports")), str(tmp_path / "clicks")
-    exports.restore(read_table(spark, generated_tables, "account_export"), feeds.EXPORTS)
+    exports.restore(read_table(spark, generated_tables, "account_export"))
     restore_lines(read_table(spark, generated_tables, "event_lines"), clicks)
 
     monkeypatch.setitem(MODES, stage, stop_at_call(MODES[stage], 1))

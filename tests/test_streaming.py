@@ -13,6 +13,7 @@ from studylake import feeds
 from studylake.operators.combine import small_table
 from studylake.plans.tiers.model import STORED_TIERS, TierModel
 from studylake.registry import equivalent_sql
+from studylake.session import overriding
 from studylake.sources.tables import SCHEMAS, read_table, read_tables
 from studylake.streaming import queries
 from studylake.streaming.follows import TrendingSubjects, UniqueFollows
@@ -103,6 +104,14 @@ def test_state_holds_only_the_recent_past(spark, generated_tables, job_class, ta
     assert 0 < spark.read.format("statestore").load(job.run.checkpoint).count() < lines.count() / 10
 
 
+@pytest.mark.parametrize("query", [queries.stream_sessions_per_hour, queries.stream_study_periods])
+def test_open_windows_are_read_from_rocksdb_as_well(spark, generated_tables, query):
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    _, expected = run_sql(generated_tables, equivalent_sql(query))
+    with overriding(spark, "spark.sql.streaming.stateStore.providerClass", rocksdb):
+        assert_same_rows(query(spark, generated_tables), expected)
+
+
 def test_lines_stop_waiting_for_a_match(spark, generated_tables):
     job = FollowsWithSession(draining_run(spark))
     replay(job, *read_tables(spark, generated_tables, "follow_lines", "session_lines"))
