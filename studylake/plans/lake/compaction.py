@@ -80,7 +80,8 @@ def compact_and_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -
 
 
 def _rewrite(lake: Lake, days: list[_Day]) -> None:
-    lake.require_rewritable()
+    lake.require_writable()
+    lake.require_declared_columns()
     files = Files(lake.spark)
     expected = {each.day: each.rows for each in days}
     with files.scratch_folder(f"{lake.path}/_compaction") as scratch:

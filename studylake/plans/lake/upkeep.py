@@ -37,7 +37,7 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     affected = before.where(F.col("erased") > 0).collect()
     thinned = [day.event_date for day in affected if day.erased < day.rows]
     if thinned:
-        lake.require_rewritable()
+        lake.require_declared_columns()
         kept = lake.read_days(thinned).join(students, by_student, "left_anti")
         lake.replace_days(kept.drop(*DATE_PARTS))
     for day in affected:

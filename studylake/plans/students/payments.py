@@ -31,6 +31,7 @@ def count_by_month_and_plan(subscriptions: DataFrame) -> DataFrame:
             F.min("payment_date").alias("earliest"),
         )
     )
+    # By now a student has one row per month and plan, however many payments they made.
     is_first = F.col("earliest") == F.min("earliest").over(Window.partitionBy("student_id"))
     return (
         by_payer.withColumn("is_first", is_first)

@@ -66,7 +66,7 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, each under its own day."""
-        self._require_writable()
+        self.require_writable()
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=DATE_PARTS)
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
@@ -75,7 +75,7 @@ class Lake:
         The files are written aside, marked complete and then moved in. A load that stopped before
         the mark starts over; one that stopped after it moves the files that are left.
         """
-        self._require_writable()
+        self.require_writable()
         files = Files(self.spark)
         staging = f"{self.path}/_loads/{load_id}"
         mark = f"{staging}/_row_count"
@@ -91,7 +91,7 @@ class Lake:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` and leave all other days' files alone."""
-        self._require_writable()
+        self.require_writable()
         self.overwrite_partitions(self._by_day(rows))
 
     def overwrite_partitions(self, laid_out: DataFrame) -> None:
@@ -101,27 +101,29 @@ class Lake:
 
     def replace_with_nothing(self, day: date | None) -> None:
         """Replace one day by no rows, which :meth:`replace_days` has no way to say."""
-        self._require_writable()
+        self.require_writable()
         values = (day.year, day.month, day.day) if day else [_NULL_PARTITION] * len(DATE_PARTS)
         folder = "/".join(f"{part}={value}" for part, value in zip(DATE_PARTS, values))
         nothing = empty_table(self.spark, self.row_type)
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
-    def require_rewritable(self) -> None:
-        """Raise unless rows can be read and written back whole. The lake must hold some rows."""
-        self._require_writable()
+    def require_declared_columns(self) -> None:
+        """Raise if the files have columns that the schema lacks. It is then not this lake's schema,
+        and a rewrite would drop them."""
+        if not Files(self.spark).find(self.path, "year=*"):
+            return
         found = self.spark.read.parquet(self.path).columns
-        undeclared = set(found) - {*self.row_type.names, *DATE_PARTS}
-        if undeclared:
-            raise ValueError(f"rewriting {self.path} would drop its columns {sorted(undeclared)}")
+        if lost := sorted(set(found) - {*self.row_type.names, *DATE_PARTS}):
+            raise ValueError(f"the schema given for {self.path} would drop its columns {lost}")
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        return add_date_parts(rows, self.schema.stored_date_column).hint("rebalance", *DATE_PARTS)
-
-    def _require_writable(self) -> None:
+    def require_writable(self) -> None:
+        """Raise if rows written now would later be lost or never be seen."""
         files = Files(self.spark)
         if files.read_note(self.compaction_note):
             raise RuntimeError(f"finish the interrupted compaction of {self.path} before writing")
         if files.exists(f"{self.path}/_spark_metadata"):
             raise RuntimeError(f"{self.path} is a stream's sink, whose readers ignore other files")
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small day one file and splits a large day over many tasks.
+        return add_date_parts(rows, self.schema.stored_date_column).hint("rebalance", *DATE_PARTS)

@@ -17,8 +17,8 @@ TRACKING_START = date(2023, 12, 25)
 STORED_RUN_DATE = date(2024, 3, 4)
 LATEST_RUN_DATE = date(2024, 3, 11)
 
-_EXPORT_LINES = "line_id bigint, dataset string, export_date date, payload string"
-_STREAM_LINES = "line_id bigint, received_at timestamp_ntz, payload string"
+EXPORT_LINES = "line_id bigint, dataset string, export_date date, payload string"
+STREAM_LINES = "line_id bigint, received_at timestamp_ntz, payload string"
 
 SCHEMAS = {
     "universities": "university_id bigint, university_name string",
@@ -27,11 +27,11 @@ SCHEMAS = {
     "students": feeds.STUDENTS.stored_type,
     "subscriptions": feeds.SUBSCRIPTIONS.stored_type,
     "page_events": feeds.CLICKS.stored_type,
-    "catalog_export": _EXPORT_LINES,
-    "account_export": _EXPORT_LINES,
+    "catalog_export": EXPORT_LINES,
+    "account_export": EXPORT_LINES,
     "event_lines": "line_id bigint, received_at timestamp_ntz, file_name string, payload string",
-    "session_lines": _STREAM_LINES,
-    "follow_lines": _STREAM_LINES,
+    "session_lines": STREAM_LINES,
+    "follow_lines": STREAM_LINES,
 }
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake import feeds
 from studylake.operators.records import DeclaredSchema
 from studylake.plans.lake.counts import count_users_by_day
-from studylake.plans.tiers.model import STORED_TIERS
 from studylake.sources.tables import LATEST_RUN_DATE, read_table, read_tables
 from studylake.streaming.follows import TrendingSubjects, UniqueFollows
 from studylake.streaming.health import FeedHealth
@@ -86,13 +85,13 @@ def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_user_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users' totals and stored tiers as clicks arrive, starting from the lake's counts."""
     events, lines = read_tables(spark, sf_dir, "page_events", "event_lines")
-    return replay(UserTiers(draining_run(spark), events, STORED_TIERS), lines)
+    return replay(UserTiers(draining_run(spark), events), lines)
 
 
 def stream_adapt_tier_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tier centers after each batch, as they drift with the click stream."""
     events, lines = read_tables(spark, sf_dir, "page_events", "event_lines")
-    return replay(DriftingTiers(draining_run(spark), events, STORED_TIERS), lines)
+    return replay(DriftingTiers(draining_run(spark), events), lines)
 
 
 def _ingest(

@@ -13,7 +13,7 @@ from studylake.functions.times import epoch_micros
 from studylake.operators.combine import union_all
 from studylake.sources.files import Files
 from studylake.sources.landing import as_one_line
-from studylake.streaming.runner import StreamJob, StreamRun, line_stream
+from studylake.streaming.runner import StreamJob, StreamRun, archive_stream, line_stream
 from studylake.workspace import new_folder
 
 # A batch's groups all enter the state before any is evicted, so a long archive is cut finer.
@@ -79,5 +79,4 @@ def _prepare(lines: DataFrame, folder: str, as_text: bool) -> DataFrame:
         lines.select("delivery", as_one_line()).write.partitionBy("delivery").text(pending)
         return line_stream(spark, "text", path=inbox)
     lines.write.partitionBy("delivery").parquet(pending)
-    reader = spark.readStream.schema(lines.drop("delivery").schema)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return archive_stream(spark, inbox)

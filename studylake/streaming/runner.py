@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studylake.operators.records import PAYLOAD
 from studylake.sources.files import Files
+from studylake.sources.tables import STREAM_LINES
 
 BATCH_INTERVAL = "1 minute"
 
@@ -29,6 +30,11 @@ def line_stream(spark: SparkSession, source: str = "text", **options: str) -> Da
     return reader.load().select(F.col("value").cast("string").alias(PAYLOAD))
 
 
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with ``line_id`` and ``received_at``, from Parquet files that arrive in a folder."""
+    return spark.readStream.schema(STREAM_LINES).parquet(folder, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One stream's output folder, checkpoint and pace.
@@ -76,4 +82,4 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored table."""
+        """Store whatever rows are still unfinished, and return the stored table."""

@@ -13,7 +13,7 @@ from studylake.operators.combine import small_table
 from studylake.operators.kmeans import WEIGHT, Cluster, summarize
 from studylake.operators.records import stored_records
 from studylake.plans.features.accesses import TOTAL, USER, count_features
-from studylake.plans.tiers.model import TierModel
+from studylake.plans.tiers.model import STORED_TIERS, TierModel
 from studylake.sources.files import Files
 from studylake.streaming.runner import StreamJob, StreamRun
 from studylake.streaming.tables import BatchLog, KeyedTable
@@ -59,7 +59,7 @@ class _RunningTotals(StreamJob):
 class UserTiers(_RunningTotals):
     """Each streamed user's total and tier, beside those that they started with."""
 
-    def __init__(self, run: StreamRun, events: DataFrame, model: TierModel) -> None:
+    def __init__(self, run: StreamRun, events: DataFrame, model: TierModel = STORED_TIERS) -> None:
         super().__init__(run, events, model)
         schema = (
             f"{USER} string, count_before bigint, tier_before string, {TOTAL} bigint, tier string"
@@ -83,7 +83,7 @@ class DriftingTiers(_RunningTotals):
     """
 
     def __init__(
-        self, run: StreamRun, events: DataFrame, model: TierModel, decay: float = 0.9
+        self, run: StreamRun, events: DataFrame, model: TierModel = STORED_TIERS, decay: float = 0.9
     ) -> None:
         if not 0 <= decay <= 1:
             raise ValueError(f"decay must lie between 0 and 1, not {decay}")

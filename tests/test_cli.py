@@ -1,5 +1,6 @@
 """The command line, from files to stored outputs. The JSON written here is made up."""
 
+import json
 import shlex
 from collections import Counter
 from datetime import datetime
@@ -9,11 +10,14 @@ import pytest
 
 from studylake.cli import main
 from studylake.operators.combine import union_all
+from studylake.plans.features.queries import trim_outliers_multi
 from studylake.plans.tiers.model import TierModel
+from studylake.registry import equivalent_sql
 from studylake.sources.database import new_database
 from studylake.sources.landing import ExportFolder, restore_lines
-from studylake.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, data_files, sql_rows
+from studylake.sources.tables import read_table, read_tables, table_path
+from studylake.streaming.queries import stream_sessions_per_hour
+from tests.support import assert_same_rows, data_files, run_sql, sql_rows
 
 
 @pytest.fixture
@@ -91,11 +95,54 @@ def test_stream_drains_a_folder(spark, run, tmp_path):
     assert_same_rows(stored.select("subject_id", "day"), [(7, 9)])
 
 
-def test_query_stores_a_result_and_is_listed(spark, run, generated_tables, tmp_path, capsys):
-    run(f"query preview_user_features {generated_tables} --output {tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+def test_upkeep_commands_work_on_the_callers_lake(spark, run, generated_tables, tmp_path):
+    lake, lines = f"{tmp_path}/events", table_path(generated_tables, "event_lines")
+
+    def count(rows: str) -> int:
+        return sql_rows(generated_tables, f"SELECT count(*) FROM ({rows})")[0][0]
+
+    run(f"screen {lake} {lines} --quarantine {tmp_path}/aside --load-id first")
+    aside = spark.read.parquet(f"{tmp_path}/aside/first").count()
+    assert spark.read.parquet(lake).count() + aside == count("FROM delivered_clicks")
+
+    run(f"merge {lake} {lines}")
+    ids = spark.read.parquet(lake).select("event_uuid").distinct()
+    assert ids.count() == count("SELECT DISTINCT event_uuid FROM delivered_clicks")
+
+    gone = "SELECT min(student_id) FROM students ANTI JOIN exported_students USING (student_id)"
+    students = ["stays", sql_rows(generated_tables, gone)[0][0]]
+    clicks = ({"at": "1960-01-01 10:00:00", "studentId_clientType": key} for key in students)
+    (tmp_path / "old.json").write_text("\n".join(map(json.dumps, clicks)))
+    days = "--first-day 1960-01-01 --last-day 1960-01-01"
+    run(f"reload {lake} {tmp_path}/old.json --feed clicks {days}")
+    run(f"erase {lake} {generated_tables}")
+    run(f"backfill {lake} 1960-01-02 --lake-root {tmp_path}")
+    snapshot = spark.read.parquet(f"{tmp_path}/user_categories/1960/01/02")
+    assert_same_rows(snapshot, [("stays", 1, 1)])
+
+
+def test_live_keeps_a_table_and_asks_for_its_inputs(spark, run, generated_tables, tmp_path):
+    read_table(spark, generated_tables, "session_lines").write.parquet(f"{tmp_path}/in")
+    where = f"--lake-root {tmp_path} --checkpoints {tmp_path}/checkpoints --sessions {tmp_path}/in"
+    run(f"live sessions_per_hour {where} --drain")
+    stored = spark.read.parquet(f"{tmp_path}/sessions_per_hour", recursiveFileLookup=True)
+    assert_same_rows(stored, run_sql(generated_tables, equivalent_sql(stream_sessions_per_hour))[1])
+    with pytest.raises(ValueError, match="needs --tables"):
+        run(f"live sessions_by_course {where}")
+
+
+def test_query_takes_parameters_and_stores_its_result(spark, run, generated_tables, tmp_path):
+    settings = "--set features=arquivo,disciplina --set factor=0.5"
+    run(f"query trim_outliers_multi {generated_tables} {settings} --output {tmp_path}/out")
+    expected = trim_outliers_multi(spark, generated_tables, ["arquivo", "disciplina"], 0.5)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    with pytest.raises(ValueError, match="colour"):
+        run(f"query trim_outliers_multi {generated_tables} --set colour=red")
+
+
+def test_list_shows_parameters_and_purposes(run, capsys):
     run("list")
-    assert "preview_user_features: The main features" in capsys.readouterr().out
+    assert "preview_user_features(rows): The main features" in capsys.readouterr().out
 
 
 def test_an_unknown_command_fails(run):
