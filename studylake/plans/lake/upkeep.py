@@ -44,6 +44,8 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
         if day.erased == day.rows:
             lake.replace_with_nothing(day.event_date)
     log.info("erased %d rows on %d days", sum(day.erased for day in affected), len(affected))
+    for folder in lake.leftovers():
+        log.warning("%s is left from a stopped job and may still hold erased clicks", folder)
 
     remaining = lake.read().select(event_date, F.lit(1).alias("kept"), F.lit(0).alias("erased"))
     return (

@@ -1,5 +1,6 @@
 """A Parquet table partitioned by the year, month and day of each row's own time."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -75,6 +76,8 @@ class Lake:
         The files are written aside, marked complete and then moved in. A load that stopped before
         the mark starts over; one that stopped after it moves the files that are left.
         """
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
+            raise ValueError(f"a load id must be a plain folder name, not {load_id!r}")
         self.require_writable()
         files = Files(self.spark)
         staging = f"{self.path}/_loads/{load_id}"
@@ -107,6 +110,13 @@ class Lake:
         nothing = empty_table(self.spark, self.row_type)
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
+    def leftovers(self) -> list[str]:
+        """The folders in which stopped loads and compactions have left rows that readers miss."""
+        files = Files(self.spark)
+        patterns = ("_compaction/*/copy", "_loads/*/_temporary", "_loads/*/*/*/*/*.parquet")
+        found = (name.split("/") for pattern in patterns for name in files.find(self.path, pattern))
+        return sorted({f"{self.path}/{kind}/{run}" for kind, run, *_ in found})
+
     def require_declared_columns(self) -> None:
         """Raise if the files have columns that the schema lacks. It is then not this lake's schema,
         and a rewrite would drop them."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.times import epoch_micros
 from studylake.operators.combine import union_all
+from studylake.session import overriding
 from studylake.sources.files import Files
 from studylake.sources.landing import as_one_line
 from studylake.streaming.runner import StreamJob, StreamRun, archive_stream, line_stream
@@ -19,6 +20,8 @@ from studylake.workspace import new_folder
 # A batch's groups all enter the state before any is evicted, so a long archive is cut finer.
 _LINES_PER_DELIVERY = 500_000_000
 _QUANTILES = 1000
+_LINES_PER_PARTITION = 100_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def draining_run(spark: SparkSession) -> StreamRun:
@@ -39,36 +42,49 @@ def replay(
     if not job.run.drain:
         raise ValueError("only a job that drains can be replayed")
     spark = job.run.spark
-    files = Files(spark)
-    deliveries, delivery = _cut(archives, deliveries)
+    line_count, ends = _cut(archives, deliveries)
+    earlier = (F.when(_arrival() <= end, number) for number, end in enumerate(ends))
+    delivery = F.coalesce(*earlier, F.lit(len(ends)))
     folders = [new_folder(spark, "replay") for _ in archives]
     streams = [
         _prepare(lines.withColumn("delivery", delivery), folder, as_text)
         for lines, folder in zip(archives, folders)
     ]
-    for number in range(deliveries):
+    for number in range(len(ends) + 1):
         for folder in folders:
-            if files.exists(f"{folder}/pending/delivery={number}"):
-                files.move(f"{folder}/pending/delivery={number}", f"{folder}/inbox/{number}")
-        job.start(*streams).awaitTermination()
+            _deliver(Files(spark), folder, number)
+        with overriding(spark, _PARTITIONS, str(_state_partitions(spark, line_count))):
+            stream = job.start(*streams)
+        stream.awaitTermination()
     return job.result()
 
 
-def _cut(archives: tuple[DataFrame, ...], least: int) -> tuple[int, Column]:
-    """How many deliveries of about equal size to make, and which one a line belongs to."""
-    arrival = epoch_micros(F.col("received_at"))
+def _arrival() -> Column:
+    return epoch_micros(F.col("received_at"))
+
+
+def _cut(archives: tuple[DataFrame, ...], least: int) -> tuple[int, list[int]]:
+    """The number of lines, and the arrival at which each delivery but the last ends."""
     fractions = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
-    arrivals = union_all(lines.select("received_at") for lines in archives)
-    summary = arrivals.agg(F.count(arrival), F.percentile_approx(arrival, fractions))
-    count, quantiles = summary.first()
+    arrivals = union_all(lines.select(_arrival().alias("arrival")) for lines in archives)
+    count, quantiles = arrivals.agg(F.count("*"), F.percentile_approx("arrival", fractions)).first()
     if not count:
-        return 1, F.lit(0)
+        return 0, []
     deliveries = min(max(least, math.ceil(count / _LINES_PER_DELIVERY)), _QUANTILES)
-    delivery = F.when(F.lit(False), 0)
-    for number in range(1, deliveries):
-        end = quantiles[number * _QUANTILES // deliveries]
-        delivery = delivery.when(arrival <= end, number - 1)
-    return deliveries, delivery.otherwise(deliveries - 1)
+    return count, [quantiles[number * _QUANTILES // deliveries] for number in range(1, deliveries)]
+
+
+def _state_partitions(spark: SparkSession, line_count: int) -> int:
+    """Spark cannot merge small partitions of state, and commits each one in every batch. A short
+    archive therefore gets fewer than the session's number, but at least one per core."""
+    wanted = max(spark.sparkContext.defaultParallelism, line_count // _LINES_PER_PARTITION)
+    return min(wanted, int(spark.conf.get(_PARTITIONS)))
+
+
+def _deliver(files: Files, folder: str, number: int) -> None:
+    pending = f"{folder}/pending/delivery={number}"
+    if files.exists(pending):
+        files.move(pending, f"{folder}/inbox/{number}")
 
 
 def _prepare(lines: DataFrame, folder: str, as_text: bool) -> DataFrame:

@@ -57,6 +57,12 @@ def test_a_stopped_load_is_finished_without_doubling(lake, clicks, monkeypatch,
     assert lake.read().count() == 2 * clicks.count()
 
 
+@pytest.mark.parametrize("load_id", ["", "..", "a/../..", "day=1", "*"])
+def test_a_load_id_cannot_point_outside_its_own_folder(lake, clicks, load_id):
+    with pytest.raises(ValueError, match="plain folder name"):
+        lake.append_once(clicks, load_id)
+
+
 def test_a_date_range_opens_no_file_of_another_day(lake, clicks):
     lake.append(clicks)
     for path in data_files(lake.path):
@@ -108,6 +114,19 @@ def test_erasing_rewrites_only_affected_days_and_can_empty_one(spark, lake):
     assert data_files(lake.path) == files
 
 
+def test_erasing_warns_of_rows_left_by_stopped_jobs(spark, fragmented, clicks, monkeypatch, caplog):
+    fragmented.append_once(clicks, "finished")
+    monkeypatch.setattr(Files, "move", stop_at_call(Files.move, 1))
+    monkeypatch.setattr(compaction, "_verify", stop_at_call(compaction._verify, 1))
+    with pytest.raises(Stopped):
+        fragmented.append_once(clicks, "halfway")
+    with pytest.raises(Stopped):
+        compaction.compact(fragmented)
+    upkeep.erase_students(fragmented, small_table(spark, [("s0",)], "student_id string"))
+    assert "_loads/halfway is left" in caplog.text
+    assert caplog.text.count("is left from a stopped job") == 2
+
+
 def test_dropping_copies_keeps_whole_rows_and_needs_no_second_run(clicks):
     kept = upkeep.drop_copies(clicks).drop("copies")
     assert set(kept.collect()) <= set(clicks.collect())
