@@ -1,6 +1,7 @@
 """Load, stream and analyze a study site's data on Spark."""
 
 import logging
+import os
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -22,6 +23,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("studylake").setLevel(logging.INFO)
     if args.needs_spark:
-        args.run(spark or build_session(f"studylake {args.command}"), args)
+        args.run(spark or _start_session(args.command), args)
     else:
         args.run()
+
+
+def _start_session(command: str) -> SparkSession:
+    # Without spark-submit the JVM starts from here and runs the tasks too, so it needs their zone.
+    os.environ["TZ"] = "UTC"
+    return build_session(f"studylake {command}")

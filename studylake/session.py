@@ -17,6 +17,8 @@ _MAX_CONCURRENT_JOBS = 8
 # These can only be set when the application starts.
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # JDBC converts times by the zone of the JVM that runs the task.
+    "spark.executorEnv.TZ": "UTC",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Compiled plans are reused across batches and restarts only if sessions share a class loader.
@@ -42,7 +44,9 @@ _DEFAULTS = {
 _LOCAL_SETTINGS = {
     # By default each operator of each task zeroes a page of up to 64 MB, however few its rows.
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Duser.timezone=UTC -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    ),
     _STATE_STORE: f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
 }
 

@@ -57,6 +57,10 @@ class JdbcDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def __post_init__(self) -> None:
+        if self.spark._jvm.java.util.TimeZone.getDefault().observesDaylightTime():
+            log.warning("JDBC shifts times near a clock change; run Spark's JVMs with TZ=UTC")
+
     def create_schema(self) -> None:
         self._execute(f"CREATE SCHEMA {_identifier(self.schema)}")
 

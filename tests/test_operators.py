@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from studylake.operators import similarity
 from studylake.operators.components import connected_components
 from studylake.operators.outliers import split_outliers
 from studylake.operators.pivot import category_columns, pivot_counts, unpivot_counts
@@ -125,3 +126,18 @@ def test_similarity_is_exact_with_members_who_hold_nearly_everything(spark):
         if len(a & b) >= 2
     ]
     assert_same_rows(similar_items(spark.createDataFrame(links, "m int, i int")), expected)
+
+
+def test_a_member_with_half_of_all_rows_makes_no_pairs(spark, monkeypatch):
+    candidates, count_pairs = [], similarity._count_pairs
+
+    def counting(links):
+        candidates.append(count_pairs(links))
+        return candidates[-1]
+
+    monkeypatch.setattr(similarity, "_count_pairs", counting)
+    items = spark.range(20_000)
+    links = items.selectExpr("-1", "id").union(items.selectExpr("id div 2", "id"))
+    found = similar_items(links).groupBy("shared", "similarity").count()
+    assert_same_rows(found, [(2, 1.0, 20_000)])
+    assert candidates[0].count() == 10_000

@@ -1,5 +1,7 @@
 """Typing JSON by a declared schema. The lines here are made up, and many are broken on purpose."""
 
+import json
+import random
 from datetime import datetime
 
 import pytest
@@ -41,6 +43,33 @@ def test_each_kind_of_line_gives_its_values_and_status(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == cases
 
 
+def test_randomly_damaged_lines_read_as_in_pythons_parser(spark):
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def read(line: str) -> tuple:
+        try:
+            record, _ = json.JSONDecoder(parse_constant=refuse).raw_decode(line.lstrip())
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return None, None, None, False
+        i, d, b = map(record.get, "idb")
+        number = float(d) if type(d) in (int, float) else None
+        return i if type(i) is int else None, number, b if type(b) is bool else None, True
+
+    draw, lines = random.Random(1), set()
+    while len(lines) < 20_000:
+        text = list('{"i":12,"x":{"i":[1,"}"]},"s":"a\\u00e9\\"b","d":-1.5,"b":true}')
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text))
+            text[place : place + draw.randint(0, 2)] = draw.choice(["", *'{}[]",:\\ \t0e.-/u'])
+        lines.add("".join(text))
+    table = spark.createDataFrame([(line,) for line in lines], "payload string")
+    for row in parse_records(table, SCHEMA, keep=["payload"], status="status").collect():
+        assert (row.i, row.d, row.b, row.status != "broken") == read(row.payload), row.payload
+
+
 def test_blank_lines_are_dropped_and_others_stay(spark):
     kept = drop_blank_lines(lines_of(spark, ["", " \t", " x", "{"]))
     assert [row.payload for row in kept.collect()] == [" x", "{"]
