@@ -18,7 +18,8 @@ def similar_items(memberships: DataFrame) -> DataFrame:
     Candidates come from a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Of two shared
     members, the less busy one is the busiest member of neither item. So each item's busiest member
     can be left out of the pairing without losing a pair, and a member who holds nearly everything
-    makes no pairs at all. Those left out are then counted by a lookup.
+    makes no pairs at all. Those left out are then counted by a lookup. Several very busy members
+    do share many pairs, all of which are results; that work is spread over tasks in blocks.
     """
     links = memberships.toDF("member", "item")
     loads = materialize(links.groupBy("member").agg(F.count(F.lit(1)).alias("load")))

@@ -47,7 +47,7 @@ def audit_exports(
 
     Args:
         sources: For each source table's name, its lines and the schema that they must fit.
-        bad_lines_path: Where the faulty lines are kept for inspection.
+        bad_lines_path: A new folder in which the faulty lines are kept for inspection.
     """
     export = ["source_table", "dataset", "export_date"]
     is_bad = F.col("records").isNull()
@@ -64,7 +64,7 @@ def audit_exports(
             for name, (lines, schema) in sources.items()
         )
     )
-    checked.where(is_bad).drop("records").write.parquet(bad_lines_path, mode="overwrite")
+    checked.where(is_bad).drop("records").write.parquet(bad_lines_path)
 
     sizes = checked.groupBy(*export).agg(
         F.count(F.lit(1)).alias("line_count"),
