@@ -175,11 +175,14 @@ def parse_arrays(lines: DataFrame, schema: DeclaredSchema, keep: Sequence[str] =
 
     ``records`` is null if the line is anything else or holds a value of the wrong type.
     """
-    # Spark reports faults only for objects, so the array is read as the one field of an object.
-    wrapped = F.concat(F.lit('{"records":'), PAYLOAD, F.lit("}"))
-    wrapper = T.StructType().add("records", T.ArrayType(schema.json_type)).add(_FAULT, "string")
-    records = F.col("_line.records")
-    sound = F.col("_line")[_FAULT].isNull() & F.forall(records, lambda each: each.isNotNull())
+    # Spark reports faults only for objects, so the array is read as a field of one. The field
+    # after it shows that no stray bracket in the line has closed that object early.
+    wrapped = F.concat(F.lit('{"records":'), PAYLOAD, F.lit(',"complete":true}'))
+    wrapper = T.StructType().add("records", T.ArrayType(schema.json_type))
+    wrapper = wrapper.add("complete", "boolean").add(_FAULT, "string")
+    line, records = F.col("_line"), F.col("_line.records")
+    all_objects = F.forall(records, lambda each: each.isNotNull())
+    sound = line[_FAULT].isNull() & line["complete"] & all_objects
     parsed = lines.withColumn("_line", F.from_json(wrapped, wrapper, _STRICT_JSON))
     return parsed.select(*keep, _unfolded([F.when(sound, records).alias("records")]))
 

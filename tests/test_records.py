@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from studylake import feeds
 from studylake.operators.records import (
     DeclaredSchema,
     array_records,
@@ -43,31 +44,48 @@ def test_each_kind_of_line_gives_its_values_and_status(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == cases
 
 
-def test_randomly_damaged_lines_read_as_in_pythons_parser(spark):
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
-
-    def read(line: str) -> tuple:
-        try:
-            record, _ = json.JSONDecoder(parse_constant=refuse).raw_decode(line.lstrip())
-        except ValueError:
-            record = None
-        if not isinstance(record, dict):
-            return None, None, None, False
-        i, d, b = map(record.get, "idb")
-        number = float(d) if type(d) in (int, float) else None
-        return i if type(i) is int else None, number, b if type(b) is bool else None, True
-
+def damaged(line: str, count: int = 20_000) -> list[tuple[str]]:
+    """Different copies of a line, each with a few characters added, changed or lost."""
     draw, lines = random.Random(1), set()
-    while len(lines) < 20_000:
-        text = list('{"i":12,"x":{"i":[1,"}"]},"s":"a\\u00e9\\"b","d":-1.5,"b":true}')
+    while len(lines) < count:
+        text = list(line)
         for _ in range(draw.randint(1, 3)):
             place = draw.randrange(len(text))
             text[place : place + draw.randint(0, 2)] = draw.choice(["", *'{}[]",:\\ \t0e.-/u'])
         lines.add("".join(text))
-    table = spark.createDataFrame([(line,) for line in lines], "payload string")
-    for row in parse_records(table, SCHEMA, keep=["payload"], status="status").collect():
-        assert (row.i, row.d, row.b, row.status != "broken") == read(row.payload), row.payload
+    return [(each,) for each in lines]
+
+
+def leading_json(line: str) -> tuple[object, str]:
+    """The JSON value that a line begins with, or None, and the text after it."""
+    try:
+        value, end = json.JSONDecoder().raw_decode(line.strip())
+    except ValueError:
+        return None, ""
+    return value, line.strip()[end:]
+
+
+def test_damaged_objects_read_as_in_pythons_parser(spark):
+    line = '{"i":12,"x":{"i":[1,"}"]},"s":"a\\u00e9\\"b","d":-1.5,"b":true}'
+    lines = spark.createDataFrame(damaged(line), "payload string")
+    for row in parse_records(lines, SCHEMA, keep=["payload"], status="status").collect():
+        record, _ = leading_json(row.payload)
+        assert (row.status != "broken") == isinstance(record, dict), row.payload
+        for name, kinds in {"i": [int], "d": [int, float], "b": [bool]}.items():
+            value = record.get(name) if isinstance(record, dict) else None
+            assert row[name] == (value if type(value) in kinds else None), row.payload
+
+
+@pytest.mark.parametrize("schema", [feeds.COURSES, feeds.COURSES.for_validation()])
+def test_damaged_arrays_are_refused_as_by_pythons_parser(spark, schema):
+    line = '[{"Id":12,"Name":"a\\u00e9\\"b"},{},{"x":[1,"]"],"Id":null}]'
+    lines = spark.createDataFrame(damaged(line), "payload string")
+    for row in parse_arrays(lines, schema, keep=["payload"]).collect():
+        array, rest = leading_json(row.payload)
+        fits = isinstance(array, list) and all(
+            isinstance(each, dict) and type(each.get("Id")) in (int, type(None)) for each in array
+        )
+        assert (row.records is not None) == (fits and not rest), row.payload
 
 
 def test_blank_lines_are_dropped_and_others_stay(spark):
