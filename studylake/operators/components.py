@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-No step adds edges, and a chain of n nodes folds in about log n steps. Minima are aggregated and
-joined back rather than taken in a window, so Spark can split the edges of a hub over many tasks.
+No step adds edges, and a chain of n nodes folds in about log n steps. The edges of a hub are
+spread over many tasks in both. Each pair of steps writes one table and removes the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.workspace import checkpoint, materialize
+from studylake.operators.skew import HOT_KEY_ROWS, hot_keys, look_up
+from studylake.workspace import Scratch, cached
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.where(one != other).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    edges = materialize(oriented.distinct())
-    while not (unsettled := _unsettled_nodes(edges)).isEmpty():
-        edges = _small_star(_large_star(edges, unsettled))
-    return edges.toDF("node", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.write(oriented.distinct())
+        while True:
+            with cached(_unsettled_nodes(edges)) as unsettled:
+                most_edges = unsettled.agg(F.max("edges")).first()[0]
+                if most_edges is None:
+                    return scratch.keep(edges).toDF("node", "root")
+                has_hubs = most_edges >= HOT_KEY_ROWS
+                lifted = _large_star(edges, unsettled, has_hubs)
+                folded = scratch.write(_small_star(lifted, unsettled, has_hubs))
+            scratch.drop(edges)
+            edges = folded
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
@@ -28,22 +37,33 @@ def _unsettled_nodes(edges: DataFrame) -> DataFrame:
     every component is a star around its smallest node."""
     ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
     nodes = ends.groupBy("node").agg(
-        F.min("smaller").alias("parent"), F.count(F.lit(1)).alias("edges")
+        F.min("smaller").alias("parent"),
+        F.count("smaller").alias("parents"),
+        F.count(F.lit(1)).alias("edges"),
     )
-    unsettled = nodes.where(F.col("parent").isNotNull() & (F.col("edges") > 1))
-    return materialize(unsettled.drop("edges"))
+    return nodes.where(F.col("parent").isNotNull() & (F.col("edges") > 1))
 
 
-def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame, has_hubs: bool) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    joined = edges.join(unsettled, F.col("low") == F.col("node"), "left")
-    return checkpoint(joined.select("high", F.coalesce("parent", "low").alias("low")))
+    parents = unsettled.select(F.col("node").alias("low"), "parent", "edges")
+    if has_hubs:
+        joined = look_up(edges, parents, "low", weight="edges", spread_by="high")
+    else:
+        joined = edges.join(parents, "low", "left")
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
-    spans = edges.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("last"))
-    forks = materialize(spans.where(F.col("parent") < F.col("last")).drop("last"))
+def _small_star(edges: DataFrame, unsettled: DataFrame, has_hubs: bool) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them.
+
+    A hub's neighbours are folded in separate lots, which leaves it an edge for each lot.
+    """
+    lot = ["high"]
+    if has_hubs:
+        hubs = hot_keys(unsettled, "node", "parents").select(F.col("node").alias("high"), "parents")
+        edges = edges.join(hubs, "high", "left")
+        lot.append(F.pmod(F.xxhash64("low"), F.ceil(F.col("parents") / HOT_KEY_ROWS)))
+    folded = edges.withColumn("parent", F.min("low").over(Window.partitionBy(*lot)))
     child = F.when(F.col("low") > F.col("parent"), F.col("low")).otherwise(F.col("high"))
-    moved = edges.join(forks, "high", "left").select(child, F.coalesce("parent", "low"))
-    return materialize(moved.toDF("high", "low").distinct())
+    return folded.select(child.alias("high"), F.col("parent").alias("low")).distinct()

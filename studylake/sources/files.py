@@ -63,11 +63,19 @@ class Files:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """``path`` with the scheme and host of the file system that Spark would use for it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def write_note(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

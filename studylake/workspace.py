@@ -6,11 +6,15 @@ Everything kept here can be read by every executor and outlives the loss of any
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.session import is_local
+from studylake.session import is_local, overriding
+from studylake.sources.files import Files
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +56,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that hold the steps of one job, and are removed when its block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so the job needs the disk of
+    its largest step and not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        for table in list(self._folders):
+            self.drop(table)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read from a new table."""
+        spark, removal = self._spark, ExitStack()
+        folder = removal.enter_context(Files(spark).scratch_folder(shared_folder(spark)))
+        with overriding(spark, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(f"{folder}/rows")
+        table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[table] = removal
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table that nothing will read again."""
+        self._folders.pop(table).close()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because the job's result reads it."""
+        del self._folders[table]
+        return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. This leaves no files behind, which suits the
