@@ -56,6 +56,16 @@ def time_slot(time: Column, width_seconds: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
+def slot_start(slot: Column, width_seconds: int) -> Column:
+    """The time at which a :func:`time_slot` begins."""
+    return F.timestamp_add("MICROSECOND", slot * (width_seconds * MICROS_PER_SECOND), _epoch())
+
+
+def whole_seconds(time: Column) -> Column:
+    """``time`` without its fraction of a second."""
+    return slot_start(time_slot(time, 1), 1)
+
+
 def to_instant(time: Column) -> Column:
     """A UTC time as Spark's zoned ``timestamp``, the only type that watermarks accept."""
     return F.timestamp_micros(epoch_micros(time))

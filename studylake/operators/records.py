@@ -194,6 +194,13 @@ def array_records(lines: DataFrame, schema: DeclaredSchema, keep: Sequence[str]
     return elements.select(*keep, *_typed_fields(F.col("_record"), schema, F.lit(True)))
 
 
+def field_texts(line: Column, schema: DeclaredSchema) -> Column:
+    """A struct of a line's declared fields as text, whatever their types. Only a field that is
+    absent or JSON null is null."""
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.types])
+    return F.from_json(line, texts, _STRICT_JSON)
+
+
 def undeclared_keys(
     lines: DataFrame, schema: DeclaredSchema, keep: Sequence[str] = ()
 ) -> DataFrame:

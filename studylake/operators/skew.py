@@ -5,6 +5,8 @@ of them are broadcast, whatever the size of the data, and their rows are dealt o
 Every other key is light, or holds less than one part in ``MAX_HOT_KEYS`` of the rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,38 @@ def look_up(
     """Left-join ``rows`` to ``lookup``, which has one row per ``key``.
 
     ``weight`` is the column of ``lookup`` that says how many rows have the key. Rows of hot keys
-    are answered from a broadcast and pass the shuffle by ``spread_by``, which should vary within a
-    key. ``lookup`` is read twice, so it should be stored or end in an aggregation.
+    are answered from a broadcast. They and those with a null key pass the shuffle by ``spread_by``,
+    which should vary within a key. ``lookup`` is read twice, so it should be stored or aggregated.
     """
+    # Equal numbers of different types have different hashes.
+    lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
     values = [name for name in lookup.columns if name != key]
     hot = hot_keys(lookup, key, weight).select(key, F.struct(*values).alias("_hot"))
     cold = lookup.select(key, F.xxhash64(key).alias("_route"), F.struct(*values).alias("_cold"))
-    route = F.xxhash64(key, F.when(F.col("_hot").isNotNull(), F.xxhash64(spread_by)))
+    is_answered = F.col("_hot").isNotNull() | F.col(key).isNull()
+    route = F.xxhash64(key, F.when(is_answered, F.xxhash64(spread_by)))
     routed = rows.join(hot, key, "left").withColumn("_route", route)
     found = F.coalesce("_hot", "_cold")
     return routed.join(cold, [key, "_route"], "left").select(
         *rows.columns, *(found[name].alias(name) for name in values)
     )
+
+
+def count_and_look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """:func:`look_up` where the keys have not been counted. ``rows`` is read twice."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return look_up(rows, counts.join(lookup, key, "left"), key, "_rows", spread_by).drop("_rows")
+
+
+def join_in_blocks(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], blocks: str, spread_by: str
+) -> DataFrame:
+    """Join tables that both have many rows for some keys. A key's ``rows`` are dealt into as many
+    blocks as the column ``blocks`` of both tables says, and its ``others`` are sent to each."""
+    dealt = rows.withColumn(blocks, F.pmod(F.xxhash64(spread_by), blocks))
+    copied = others.withColumn(
+        blocks, F.explode(F.sequence(F.lit(0), F.col(blocks).cast("long") - 1))
+    )
+    # The join puts out far more than it takes in, so its tasks must not be merged by input size.
+    tasks, keys = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, blocks]
+    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys).drop(blocks)

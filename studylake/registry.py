@@ -34,7 +34,8 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the same tables with the same result, or None where that is not fixed."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_inputs(statement.read_text("utf-8")) if statement.is_file() else None
 

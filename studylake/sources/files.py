@@ -1,7 +1,8 @@
 """Lines of text, and small file operations on whatever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from studylake.operators.records import PAYLOAD
 
+# A rename waits on the file system, and on an object store it is a copy.
+_CONCURRENT_MOVES = 32
+
 
 def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """The lines of a file or folder, in the column ``payload``.
@@ -52,14 +56,22 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, source: str, target: str, names: Iterable[str]) -> None:
+        """Move the named paths under one folder to the same names under another, side by side."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), names))
+
     def read_note(self, path: str) -> str:
         """The text of a small marker file, or empty if there is none."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         if not system.exists(location):
-            return ""
+            return b""
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -88,3 +100,26 @@ class Files:
         system.mkdirs(location)
         yield path
         system.delete(location, True)
+
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """A new path to write to, which takes the place of ``path`` if the block ends well.
+
+        What was at ``path`` is not deleted. It goes to ``_replaced`` beside it, for you to expire.
+        """
+        parent, _, name = self.qualified(path).rpartition("/")
+        run = uuid.uuid4().hex
+        draft, retired = f"{parent}/_draft-{run}", f"{parent}/_replaced/{name}-{run}"
+        system, location = self._locate(draft)
+        system.mkdirs(location)
+        try:
+            yield f"{draft}/{name}"
+            if self.exists(path):
+                self.move(path, retired)
+            self.move(f"{draft}/{name}", path)
+        except BaseException:
+            if self.exists(retired) and not self.exists(path):
+                self.move(retired, path)
+            raise
+        finally:
+            system.delete(location, True)

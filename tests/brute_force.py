@@ -1,8 +1,6 @@
 """Slow and plain versions of the clustering measures."""
 
-import math
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 
@@ -16,21 +14,17 @@ def squared_error(points: Sequence, labels: Sequence) -> float:
 def least_error_of_ranges(points: Sequence, k: int) -> float:
     """The least squared error of any split into ``k`` ranges of the last coordinate."""
     points = np.array(points, dtype=float).reshape(len(points), -1)
-    levels = sorted(set(points[:, -1]))
-
-    @cache
-    def error(start: int, end: int) -> float:
-        inside = points[(points[:, -1] >= levels[start]) & (points[:, -1] <= levels[end - 1])]
-        return ((inside - inside.mean(axis=0)) ** 2).sum()
-
-    @cache
-    def best(start: int, ranges: int) -> float:
-        if ranges == 1:
-            return error(start, len(levels))
-        cuts = range(start + 1, len(levels))
-        return min((error(start, cut) + best(cut, ranges - 1) for cut in cuts), default=math.inf)
-
-    return best(0, k)
+    points = points[np.argsort(points[:, -1])]
+    cuts = np.append(np.unique(points[:, -1], return_index=True)[1], len(points))
+    sums = np.vstack([0 * points[:1], points.cumsum(axis=0)])[cuts]
+    squares = np.append(0, (points**2).sum(axis=1).cumsum())[cuts]
+
+    best = np.full((k + 1, len(cuts)), np.inf)
+    best[0, 0] = 0
+    for end in range(1, len(cuts)):
+        explained = ((sums[end] - sums[:end]) ** 2).sum(axis=1) / (cuts[end] - cuts[:end])
+        best[1:, end] = (best[:-1, :end] + squares[end] - squares[:end] - explained).min(axis=1)
+    return best[k, -1]
 
 
 def silhouette(points: Sequence, labels: Sequence) -> float:

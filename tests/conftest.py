@@ -20,6 +20,16 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def unaided(spark) -> SparkSession:
+    """A session in which Spark itself neither broadcasts a table nor splits a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(scope="session")
 def generated_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -1,7 +1,9 @@
 """Helpers to write tables and to compare results."""
 
 import itertools
+import json
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from studylake.operators.combine import small_table
 from studylake.registry import with_shared_inputs
 from studylake.sources.tables import SCHEMAS, table_path
+from studylake.workspace import shared_folder
 
 
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
@@ -79,6 +82,18 @@ def data_files(folder: str | Path) -> set[Path]:
     }
 
 
+def newest_report(spark: SparkSession, name: str) -> dict:
+    """The figures that a query has last stored under this name in a folder of its own."""
+    stored = Path(shared_folder(spark).removeprefix("file:")).glob(f"*/_reports/{name}/*.json")
+    return json.loads(max(stored, key=lambda path: path.name).read_text())
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of their last stage has."""
+    sizes = Counter(task for task, *_ in rows.selectExpr("spark_partition_id()", "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after running, with the choices that Spark made on the way."""
     rows.collect()
