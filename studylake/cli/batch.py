@@ -15,6 +15,7 @@ from studylake.sources.landing import ExportFolder
 def add_commands(commands: Commands) -> None:
     etl = commands.add("etl", _etl, _source, options.schema, options.database)
     etl.add_argument("--whole-files", action="store_true", help="one array per file, not per line")
+    etl.add_argument("--lake-root", help="the folder under which to store the load's report")
 
     datalake = commands.add("datalake", _datalake, _source, options.schema, options.lake_root)
     datalake.add_argument("--load-id", help="a name that makes the load safe to repeat")

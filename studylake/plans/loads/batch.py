@@ -25,6 +25,7 @@ from studylake.plans.features.accesses import CATEGORY, SNAPSHOT_FILES, TOTAL, U
 from studylake.sources.database import Database
 from studylake.sources.files import read_lines
 from studylake.sources.lake import Lake
+from studylake.sources.reports import Reports
 from studylake.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,16 @@ class Destination:
     def snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.spark, self._root(), name)
 
+    def reports(self) -> Reports:
+        return Reports(self.spark, self._root())
+
+    def report(self, name: str, **figures: object) -> None:
+        """Store figures about the output ``name`` under the lake root, or without one log them."""
+        if self.lake_root is None:
+            log.info("%s: %s", name, figures)
+        else:
+            self.reports().add(name, run_date=self.run_date, **figures)
+
     def _root(self) -> str:
         if self.lake_root is None:
             raise ValueError("this job needs a lake root")
@@ -82,6 +93,7 @@ def load_table(
         .first()
     )
     if bad_lines:
+        destination.report(name, mode="etl", source=source, refused_lines=bad_lines)
         raise ExportRefused(f"{source} has {bad_lines} faulty line(s); {name} is unchanged")
     destination.tables().replace(name, array_records(lines, schema), row_count)
     return row_count
@@ -96,8 +108,8 @@ def load_lake(
 ) -> int:
     """Append each non-blank line in ``source`` to the lake ``name``, broken ones as null rows.
 
-    A load with a ``load_id`` can be repeated or resumed without adding anything twice. Without
-    one, every call appends.
+    A load with a ``load_id`` can be repeated or resumed without adding anything twice, and is
+    refused if its lines have changed meanwhile. Without one, every call appends.
     """
     rows = stored_records(drop_blank_lines(read_lines(destination.spark, source)), schema)
     return destination.lake(name, schema).append_once(rows, load_id or uuid.uuid4().hex)
@@ -130,5 +142,5 @@ def run_batch(mode: str, source: str, name: str, destination: Destination, **opt
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; use {', '.join(MODES)}")
     row_count = MODES[mode](source, name, destination, **options)
-    log.info("%s stored %d rows in %s", mode, row_count, name)
+    destination.report(name, mode=mode, source=source, rows=row_count)
     return row_count

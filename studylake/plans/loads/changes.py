@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studylake.operators.combine import empty_table
 from studylake.plans.loads.batch import Destination
-from studylake.plans.loads.exports import accepted_dates, export_records
+from studylake.plans.loads.exports import accepted_dates, export_identity, export_records
 from studylake.sources.snapshots import Snapshots
 
 _DETAILS = (
@@ -51,15 +51,20 @@ def upsert_students(
     """Merge the newest accepted export into the stored students and return the list of changes.
 
     The list and the merged table become the snapshots ``student_changes`` and ``students``.
-    Without an accepted export nothing is written and the list is empty.
+    Nothing is written if the newest of those came from this very export, so its list of changes
+    stays. Without an accepted export nothing is written either, and the list is empty.
     """
     newest = accepted_dates(export_lines, "students")[-1:]
     changes = compare_students(stored, export_records(export_lines, "students", newest))
     if not newest:
         return changes.limit(0)
+    students = destination.snapshots("students")
+    export = export_identity(export_lines, "students", newest[0])
+    if export in map(students.note, students.dates()[-1:]):
+        return changes
     changes = destination.snapshots("student_changes").write(changes, destination.run_date)
     merged = changes.where(F.col("change_type") != "deleted").drop("change_type")
-    destination.snapshots("students").write(merged, destination.run_date)
+    students.write(merged, destination.run_date, note=export)
     return changes
 
 

@@ -1,9 +1,14 @@
 """Notice when a feed drifts away from its declared schema."""
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.operators.records import DeclaredSchema, undeclared_keys
+from studylake.functions.times import parse_time
+from studylake.operators.records import PAYLOAD, DeclaredSchema, undeclared_keys
+
+_USUAL_DAYS = 7
 
 
 def count_undeclared_fields(lines: DataFrame, schema: DeclaredSchema) -> DataFrame:
@@ -21,3 +26,59 @@ def count_undeclared_fields(lines: DataFrame, schema: DeclaredSchema) -> DataFra
         )
         .withColumn("resembles", F.try_element_at(by_lower_case, F.lower("json_key")))
     )
+
+
+def field_drift(lines: DataFrame, schema: DeclaredSchema, threshold: float = 0.02) -> DataFrame:
+    """For each day of arrival and declared field, in how many ``records`` the field is ``missing``,
+    ``mistyped`` or ``sound``. Only lines that are JSON objects are records.
+
+    ``usual_share`` is the sound share of the seven days before. A field has ``drifted`` if the
+    day's share differs from it by more than ``threshold``, which is decided in whole numbers.
+    """
+    fields = F.try_variant_get(F.try_parse_json(PAYLOAD), "$", "map<string, variant>")
+    day = F.to_date("received_at").alias("received_date")
+    # Unlike a filter, a generator does not make Spark parse the line a second time.
+    records = lines.select(day, F.explode(F.array_compact(F.array(fields))).alias("fields"))
+    declared = F.map_from_arrays(
+        F.lit(list(schema.types)), F.lit([kind.lower() for kind in schema.types.values()])
+    )
+    values = records.select("*", F.explode(declared).alias("field", "declared"))
+    values = values.withColumn("value", F.try_element_at("fields", "field"))
+    found = values.withColumn("found", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")))
+    counts = found.groupBy("received_date", "field").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("found") == "VOID").alias("missing"),
+        F.count_if(_is_sound(schema.date_format)).alias("sound"),
+    )
+
+    by_day = Window.partitionBy("field").orderBy(F.unix_date("received_date"))
+    sound, total = F.col("sound"), F.col("records")
+    usual_sound, usual_total = (
+        F.sum(count).over(by_day.rangeBetween(-_USUAL_DAYS, -1)) for count in (sound, total)
+    )
+    top, bottom = Fraction(str(threshold)).as_integer_ratio()
+    wide_sound, wide_total = (count.cast("decimal(38, 0)") for count in (sound, total))
+    gap = F.abs(wide_sound * usual_total - wide_total * usual_sound)
+    return counts.select(
+        *("received_date", "field", "records", "missing"),
+        (total - F.col("missing") - sound).alias("mistyped"),
+        sound,
+        (usual_sound / usual_total).alias("usual_share"),
+        F.coalesce(gap * bottom > wide_total * usual_total * top, F.lit(False)).alias("drifted"),
+    )
+
+
+def _is_sound(time_format: str) -> Column:
+    """Whether ``value``, in which Spark has ``found`` some type, is of the ``declared`` one."""
+    declared, found = F.col("declared"), F.col("found")
+    text = F.when(found == "STRING", F.try_variant_get("value", "$", "string"))
+    number = F.when(found == "BIGINT", F.try_variant_get("value", "$", "int"))
+    # Whole numbers beyond 64 bits are found as decimals of at least 19 digits.
+    is_text = found.isin("STRING", "BIGINT") | found.rlike(r"\ADECIMAL\((19|[23]\d),0\)")
+    return (
+        F.when(declared == "string", is_text)
+        .when(declared == "integer", number.isNotNull())
+        .when(declared == "double", found.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"))
+        .when(declared == "boolean", found == "BOOLEAN")
+        .otherwise(parse_time(text, time_format).isNotNull())
+    )

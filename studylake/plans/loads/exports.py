@@ -29,6 +29,13 @@ def accepted_dates(export_lines: DataFrame, dataset: str, after: date | None = N
     return sorted(export_date for export_date, accepted in verdicts.collect() if accepted)
 
 
+def export_identity(export_lines: DataFrame, dataset: str, export_date: date) -> str:
+    """An export's date and a checksum of its lines, which tells it from a corrected one."""
+    lines = of_datasets(export_lines, [dataset]).where(F.col("export_date") == export_date)
+    checksum = lines.agg(F.sum(F.xxhash64(PAYLOAD).cast("decimal(20, 0)"))).first()[0]
+    return f"{export_date} {checksum}"
+
+
 def export_records(
     export_lines: DataFrame, dataset: str, dates: Sequence[date], fields: Sequence[str] = ()
 ) -> DataFrame:

@@ -55,7 +55,8 @@ def run_nightly(
     """Run all stages for the destination's run date. Any failure but a refused export stops it.
 
     To resume a stopped run, start it again with the same run date: tables and snapshot are
-    replaced anyway, and the clicks are appended once per run date.
+    replaced anyway, and the clicks are appended once per run date. If click files have come since
+    they were, the run fails rather than lose them; load those by mode ``datalake``.
     """
     refresh_tables(exports, ["students", *feeds.CATALOG_EXPORTS], destination)
     load_newest_export(exports, "subscriptions", destination)

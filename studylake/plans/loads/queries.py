@@ -12,7 +12,7 @@ from studylake.operators.combine import union_all
 from studylake.operators.records import DeclaredSchema, drop_blank_lines, parse_records
 from studylake.plans.loads import changes, nightly
 from studylake.plans.loads.batch import Destination
-from studylake.plans.loads.drift import count_undeclared_fields
+from studylake.plans.loads.drift import count_undeclared_fields, field_drift
 from studylake.plans.loads.exports import audit_exports, of_datasets
 from studylake.plans.loads.stored import restore_database
 from studylake.session import run_together
@@ -27,6 +27,12 @@ CLICK_SAMPLE_FIELDS = """{
     "at": "timestamp", "os_ver": "string", "score": "double"
 }"""
 
+_STREAMED_FEEDS = {
+    "clicks": ("event_lines", feeds.CLICKS),
+    "sessions": ("session_lines", feeds.SESSIONS),
+    "follows": ("follow_lines", feeds.FOLLOWS),
+}
+
 
 def load_catalog_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace universities, courses and subjects from their exports and return them as stored."""
@@ -102,19 +108,25 @@ def read_with_declared_schema(
 
 def undeclared_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON keys that the three feeds send and that their declared schemas silently drop."""
-    sources = {
-        "clicks": ("event_lines", feeds.CLICKS),
-        "sessions": ("session_lines", feeds.SESSIONS),
-        "follows": ("follow_lines", feeds.FOLLOWS),
-    }
     return union_all(
         count_undeclared_fields(read_table(spark, sf_dir, table), schema).select(
             F.lit(feed).alias("feed"), "*"
         )
-        for feed, (table, schema) in sources.items()
+        for feed, (table, schema) in _STREAMED_FEEDS.items()
     )
 
 
+def feed_schema_drift(spark: SparkSession, sf_dir: str, threshold: float = 0.02) -> DataFrame:
+    """Each feed's declared fields by day: how often they are missing or mistyped, and any drift."""
+    report = union_all(
+        field_drift(read_table(spark, sf_dir, table), schema, threshold).select(
+            F.lit(feed).alias("feed"), "*"
+        )
+        for feed, (table, schema) in _STREAMED_FEEDS.items()
+    )
+    return Snapshots(spark, new_folder(spark, "lake"), "field_drift").write(report, LATEST_RUN_DATE)
+
+
 def parse_times_with_fraction(
     spark: SparkSession,
     sf_dir: str,
@@ -133,14 +145,16 @@ def parse_times_with_fraction(
 
 def course_lookup(spark: SparkSession, sf_dir: str, course_id: int = 1199555) -> DataFrame:
     """Look up a course by id. The database applies the filter."""
-    courses = restore_database(spark, sf_dir, "courses").read("courses")
-    return courses.where(F.col("Id") == course_id).select(F.col("Id").alias("CId"), "Name")
+    courses = restore_database(spark, sf_dir, "courses").look_up("courses", "Id", course_id)
+    return courses.select(F.col("Id").alias("CId"), "Name")
 
 
 def _load(export_lines: DataFrame, *tables: str) -> Database:
     spark = export_lines.sparkSession
     exports = ExportFolder(spark, new_folder(spark, "exports"))
     exports.restore(of_datasets(export_lines, tables))
-    database = new_database(spark)
-    nightly.refresh_tables(exports, tables, Destination(spark, LATEST_RUN_DATE, database=database))
-    return database
+    destination = Destination(
+        spark, LATEST_RUN_DATE, new_folder(spark, "lake"), new_database(spark)
+    )
+    nightly.refresh_tables(exports, tables, destination)
+    return destination.tables()

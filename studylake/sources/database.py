@@ -6,13 +6,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 from typing import Any, Protocol
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from studylake.functions.columns import column
 from studylake.session import is_local
 from studylake.sources.files import Files
 from studylake.workspace import new_folder, shared_folder
@@ -21,11 +22,8 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.studylake.jdbc.url"
 
-# Rows are dealt evenly over the values of one added column, so that any table can be read over
-# several connections, whatever its own columns hold.
-_SLICE = "load_slice"
-_SLICES = 1024
-_ROWS_PER_CONNECTION = 50_000
+# The types by whose ranges a table can be split, and how JDBC writes a value of each.
+_SPLIT_LITERALS = {"int": "{}", "bigint": "{}", "timestamp_ntz": "{{ts '{}'}}"}
 _WRITE_ATTEMPTS = 3
 
 
@@ -38,8 +36,12 @@ class Database(Protocol):
     def read(self, table: str) -> DataFrame:
         """The table's rows. Filters and column choices are pushed to the storage."""
 
+    def look_up(self, table: str, name: str, value: object) -> DataFrame:
+        """The few rows whose column ``name`` has the value."""
+
     def replace(self, table: str, rows: DataFrame, row_count: int | None = None) -> None:
-        """Make ``rows`` the table's content. Pass ``row_count`` if it is already known."""
+        """Make ``rows`` the table's content, or leave it as it was if that fails. Pass
+        ``row_count`` if it is already known."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,7 @@ class JdbcDatabase:
     Attributes:
         properties: JDBC connection properties, such as ``user`` and ``password``.
         connections: The most connections that one read or write opens.
+        rows_per_connection: The fewest rows that are worth a connection of their own.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class JdbcDatabase:
     schema: str = "public"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_connection: int = 50_000
 
     def __post_init__(self) -> None:
         if self.spark._jvm.java.util.TimeZone.getDefault().observesDaylightTime():
@@ -75,12 +79,20 @@ class JdbcDatabase:
         return False
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options(table))
-        rows = reader.load()
-        if _SLICE not in rows.columns:
-            return rows
-        bounds = {"partitionColumn": _SLICE, "lowerBound": 0, "upperBound": _SLICES}
-        return reader.options(**bounds, numPartitions=self.connections).load().drop(_SLICE)
+        """A large table is read in ranges of equal size of its first whole-number or time column,
+        which :meth:`replace` has indexed. Any other is read over one connection."""
+        whole = self._over_one_connection(table)
+        split = _split_column(whole)
+        ranges = self._ranges(table, *split) if split else []
+        if len(ranges) < 2:
+            return whole
+        options = self._options(table)
+        return self.spark.read.jdbc(
+            self.url, options["dbtable"], predicates=ranges, properties=options
+        )
+
+    def look_up(self, table: str, name: str, value: object) -> DataFrame:
+        return self._over_one_connection(table).where(column(name) == value)
 
     def replace(self, table: str, rows: DataFrame, row_count: int | None = None) -> None:
         """Fill a staging table, check it, and swap it in by one transaction. Readers see the old
@@ -88,6 +100,9 @@ class JdbcDatabase:
         staging = f"{table}_loading"
         self._fill(staging, rows, rows.count() if row_count is None else row_count)
         old_name, new_name = self._qualified(staging), _identifier(table)
+        if split := _split_column(rows):
+            index = _identifier(f"split_{uuid.uuid4().hex}")
+            self._execute(f"CREATE INDEX {index} ON {old_name} ({split[0]})")
         if self.url.startswith("jdbc:derby:"):
             rename = f"RENAME TABLE {old_name} TO {new_name}"
         else:
@@ -98,22 +113,44 @@ class JdbcDatabase:
     def _fill(self, table: str, rows: DataFrame, row_count: int) -> None:
         """A task whose executor is lost just after its commit runs again and doubles its rows.
         The count shows that, and the table is then filled afresh."""
-        writers = max(1, min(self.connections, math.ceil(row_count / _ROWS_PER_CONNECTION)))
-        dealt = (F.monotonically_increasing_id() % _SLICES).cast("int")
-        sliced = rows.repartition(writers).withColumn(_SLICE, dealt)
+        dealt = rows.repartition(self._connections_for(row_count))
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.save(format="jdbc", mode="overwrite", **self._options(table))
+            dealt.write.save(format="jdbc", mode="overwrite", **self._options(table))
             written = self._count(table)
             if written == row_count:
                 return
             log.warning("%s holds %d rows instead of %d", table, written, row_count)
         raise RuntimeError(f"could not write exactly {row_count} rows to {table}")
 
+    def _over_one_connection(self, table: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self._options(table))
+
+    def _connections_for(self, row_count: int) -> int:
+        return max(1, min(self.connections, math.ceil(row_count / self.rows_per_connection)))
+
+    def _ranges(self, table: str, split: str, literal: str) -> list[str]:
+        """Conditions that between them select each row once, cut at quantiles from the index."""
+        present = f"FROM {self._qualified(table)} WHERE {split} IS NOT NULL"
+        count = int(self._value(f"SELECT COUNT(*) {present}"))
+        parts = self._connections_for(count)
+        in_order = f"SELECT {split} {present} ORDER BY {split}"
+        quantiles = (
+            self._value(f"{in_order} OFFSET {count * part // parts} ROWS FETCH FIRST 1 ROW ONLY")
+            for part in range(1, parts)
+        )
+        if not (cuts := [literal.format(value) for value in dict.fromkeys(quantiles)]):
+            return []
+        inner = (f"{split} >= {low} AND {split} < {high}" for low, high in pairwise(cuts))
+        return [f"{split} < {cuts[0]} OR {split} IS NULL", *inner, f"{split} >= {cuts[-1]}"]
+
     def _count(self, table: str) -> int:
+        return int(self._value(f"SELECT COUNT(*) FROM {self._qualified(table)}"))
+
+    def _value(self, query: str) -> str:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._qualified(table)}")
+            result = statement.executeQuery(query)
             result.next()
-            return result.getLong(1)
+            return result.getString(1)
 
     def _execute(self, *commands: str) -> None:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
@@ -162,8 +199,15 @@ class ParquetDatabase:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
+    def look_up(self, table: str, name: str, value: object) -> DataFrame:
+        return self.read(table).where(column(name) == value)
+
     def replace(self, table: str, rows: DataFrame, row_count: int | None = None) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", mode="overwrite")
+        with Files(self.spark).replacing(f"{self.folder}/{table}") as draft:
+            rows.write.parquet(draft)
+            written = self.spark.read.schema(rows.schema).parquet(draft)
+            if row_count is not None and written.count() != row_count:
+                raise RuntimeError(f"could not write exactly {row_count} rows to {table}")
 
 
 def new_database(spark: SparkSession) -> Database:
@@ -175,6 +219,7 @@ def new_database(spark: SparkSession) -> Database:
     """
     url = spark.conf.get(URL_SETTING, None) or _embedded_url(spark)
     if url is None:
+        log.warning("%s is not set, so this run's tables are Parquet folders", URL_SETTING)
         return ParquetDatabase(spark, new_folder(spark, "database"))
     database = JdbcDatabase(spark, url, schema=f"run_{uuid.uuid4().hex}")
     database.create_schema()
@@ -190,5 +235,11 @@ def _embedded_url(spark: SparkSession) -> str | None:
     return f"jdbc:derby:{folder.path}/derby;create=true"
 
 
+def _split_column(rows: DataFrame) -> tuple[str, str] | None:
+    """The first column that ranges can be taken of, in SQL, and the form of its literals."""
+    usable = ((name, kind) for name, kind in rows.dtypes if kind in _SPLIT_LITERALS)
+    return next(((_identifier(name), _SPLIT_LITERALS[kind]) for name, kind in usable), None)
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake.sources.files import Files
 
 
-def dated_path(root: str, name: str, run_date: date) -> str:
-    return f"{root}/{name}/{run_date.isoformat().replace('-', '/')}"
+def dated_path(folder: str, run_date: date) -> str:
+    return f"{folder}/{run_date.isoformat().replace('-', '/')}"
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Snapshots:
     name: str
 
     def path(self, run_date: date) -> str:
-        return dated_path(self.root, self.name, run_date)
+        return dated_path(f"{self.root}/{self.name}", run_date)
 
     def dates(self) -> list[date]:
         """The run dates that have a complete snapshot, oldest first."""
@@ -31,13 +31,22 @@ class Snapshots:
     def read(self, run_date: date) -> DataFrame:
         return self.spark.read.parquet(self.path(run_date))
 
-    def write(self, rows: DataFrame, run_date: date, max_files: int | None = None) -> DataFrame:
-        """Replace the snapshot of ``run_date`` and no other, and return it as stored.
+    def note(self, run_date: date) -> str:
+        """The note that a snapshot was written with."""
+        return Files(self.spark).read_note(f"{self.path(run_date)}/_note")
+
+    def write(
+        self, rows: DataFrame, run_date: date, max_files: int | None = None, note: str = ""
+    ) -> DataFrame:
+        """Replace the snapshot of ``run_date`` and no other, and return it as stored. If the write
+        fails, the snapshot stays as it was.
 
         ``max_files`` limits the writing tasks only, not those that compute the rows. Without it,
         the number of files follows the size of the data.
         """
-        path = self.path(run_date)
-        laid_out = rows if max_files is None else rows.repartition(max_files)
-        laid_out.write.parquet(path, mode="overwrite")
+        files, path = Files(self.spark), self.path(run_date)
+        with files.replacing(path) as draft:
+            (rows if max_files is None else rows.repartition(max_files)).write.parquet(draft)
+            if note:
+                files.write_note(f"{draft}/_note", note)
         return self.spark.read.schema(rows.schema).parquet(path)

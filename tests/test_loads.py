@@ -1,5 +1,6 @@
 """Table loads, the nightly run and student changes. The exports here are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,14 @@ from studylake.sources import database as databases
 from studylake.sources.database import JdbcDatabase, ParquetDatabase, new_database
 from studylake.sources.landing import ExportFolder, restore_lines
 from studylake.sources.tables import read_table, read_tables
-from tests.support import Stopped, assert_same_rows, data_files, sql_rows, stop_at_call
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    executed_plan,
+    sql_rows,
+    stop_at_call,
+)
 
 RUN_DATE = date(2024, 3, 11)
 
@@ -42,6 +50,14 @@ def test_an_export_replaces_the_table_unless_it_is_faulty(spark, tmp_path, in_pa
     assert_same_rows(database.read("courses"), [(1, "Law"), (1, None)])
 
 
+def test_loads_and_refusals_are_reported(destination, tmp_path):
+    load_courses(destination, tmp_path / "courses.json", '[{"Id":1},{"Id":2}]')
+    with pytest.raises(ExportRefused):
+        load_courses(destination, tmp_path / "courses.json", "[")
+    loaded, refused = destination.reports().read("courses")
+    assert (loaded["run_date"], loaded["rows"], refused["refused_lines"]) == ("2024-03-11", 2, 1)
+
+
 def test_a_pretty_printed_export_needs_whole_files(destination, tmp_path):
     file, text = tmp_path / "courses.json", '[\n  {"Id": 1}\n]\n'
     with pytest.raises(ExportRefused):
@@ -54,8 +70,9 @@ def test_an_unknown_mode_is_rejected(destination):
         run_batch("upload", "anywhere", "courses", destination)
 
 
-def test_a_write_that_fails_or_miscounts_leaves_the_old_table(spark):
-    database = new_database(spark)
+@pytest.mark.parametrize("in_parquet", [False, True])
+def test_a_write_that_fails_or_miscounts_leaves_the_old_table(spark, tmp_path, in_parquet):
+    database = ParquetDatabase(spark, str(tmp_path / "db")) if in_parquet else new_database(spark)
     database.replace("numbers", spark.range(3))
     with pytest.raises(RuntimeError, match="exactly 4 rows"):
         database.replace("numbers", spark.range(5), row_count=4)
@@ -67,7 +84,7 @@ def test_a_write_that_fails_or_miscounts_leaves_the_old_table(spark):
 
 def test_rows_doubled_by_a_repeated_task_are_written_afresh(spark, monkeypatch):
     database, count = new_database(spark), JdbcDatabase._count
-    repeats = ["INSERT INTO {} VALUES (1, 0)"]
+    repeats = ["INSERT INTO {} VALUES (1)"]
 
     def count_after_repeat(self, table):
         while repeats:
@@ -80,17 +97,34 @@ def test_rows_doubled_by_a_repeated_task_are_written_afresh(spark, monkeypatch):
     assert_same_rows(database.read("numbers"), spark.range(3))
 
 
-def test_a_table_is_read_evenly_over_all_connections(spark):
-    database = new_database(spark)
-    database.replace("equal_rows", spark.range(8192).select(F.lit("same").alias("text")))
-    sizes = database.read("equal_rows").groupBy(F.spark_partition_id()).count()
-    assert [size for _, size in sizes.collect()] == [1024] * 8
+@pytest.mark.parametrize(
+    "kind", ["id * id * id", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id * id)"]
+)
+def test_a_table_has_only_its_own_columns_and_is_read_evenly(spark, kind):
+    database = replace(new_database(spark), rows_per_connection=100)
+    rows = spark.range(803).selectExpr("'same' AS text", f"if(id < 800, {kind}, NULL) AS Value")
+    database.replace("uneven", rows)
+    assert spark.read.jdbc(database.url, f'"{database.schema}"."uneven"').columns == rows.columns
+    assert_same_rows(database.read("uneven"), rows)
+    sizes = database.read("uneven").groupBy(F.spark_partition_id()).count()
+    assert sorted(size for _, size in sizes.collect()) == [*[100] * 7, 103]
 
 
-def test_a_cluster_without_a_database_gets_the_same_rows(spark, generated_tables, monkeypatch):
+def test_a_lookup_uses_one_connection(spark):
+    database = replace(new_database(spark), rows_per_connection=10)
+    database.replace("numbers", spark.range(100))
+    found = database.look_up("numbers", "id", 7)
+    assert "[numPartitions=1]" in executed_plan(found)
+    assert_same_rows(found, [(7,)])
+
+
+def test_a_cluster_without_a_database_gets_the_same_rows(
+    spark, generated_tables, monkeypatch, caplog
+):
     through_jdbc = load_students(spark, generated_tables)
     monkeypatch.setattr(databases, "is_local", lambda spark: False)
     assert isinstance(new_database(spark), ParquetDatabase)
+    assert "tables are Parquet folders" in caplog.text
     assert_same_rows(load_students(spark, generated_tables), through_jdbc)
 
 
@@ -141,6 +175,11 @@ def test_merging_the_same_export_again_changes_nothing(spark, filled_tables, des
     second = changes.upsert_students(merged, exports, destination).collect()
     assert {row.change_type for row in second} == {"unchanged"}
     assert_same_rows(destination.snapshots("students").read(RUN_DATE), remaining)
+    assert_same_rows(destination.snapshots("student_changes").read(RUN_DATE), first)
+
+    corrected = exports.withColumn("payload", F.replace("payload", F.lit('"Id"'), F.lit('"No"')))
+    changes.upsert_students(merged, corrected, destination)
+    assert destination.snapshots("students").read(RUN_DATE).isEmpty()
 
 
 def test_without_an_accepted_export_no_student_changes(spark, generated_tables, destination):
