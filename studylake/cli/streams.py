@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 from studylake.cli import options
 from studylake.cli.options import Commands, schema_from
 from studylake.sources.tables import read_tables
+from studylake.streaming.drift import DriftingTiers
 from studylake.streaming.follows import TrendingSubjects, UniqueFollows
 from studylake.streaming.health import FeedHealth
 from studylake.streaming.ingest import stream_ingest
 from studylake.streaming.matching import FollowsWithSession
 from studylake.streaming.runner import BATCH_INTERVAL, StreamRun, archive_stream, line_stream
 from studylake.streaming.sessions import HourlySessions, LastSeen, SessionsByCourse, StudyPeriods
-from studylake.streaming.tiers import DriftingTiers, UserTiers
+from studylake.streaming.tiers import UserTiers
 
 # Each live job with the streams and the stored tables that it reads.
 _LIVE_JOBS = {

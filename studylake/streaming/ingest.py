@@ -1,6 +1,6 @@
 """Stream JSON lines into the lake, each exactly once across restarts."""
 
-from dataclasses import replace
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +13,43 @@ from studylake.operators.records import (
     parse_records,
     stored_records,
 )
+from studylake.sources.files import Files
 from studylake.sources.lake import Lake
 from studylake.sources.snapshots import dated_path
 from studylake.streaming.runner import BATCH_INTERVAL, StreamJob, StreamRun
 
 
 class FolderIngest(StreamJob):
-    """Appends one row per line to one folder. A blank or broken line gives a row of nulls."""
+    """Appends one row per line to the folder of a run date. A blank or broken line gives a row of
+    nulls. The same stream may be resumed under a later date.
 
-    def __init__(self, run: StreamRun, schema: DeclaredSchema) -> None:
+    A batch is written aside, marked with the folder that it belongs to, and then moved there. One
+    that was cut off after its mark is finished in that folder, whichever run resumes it.
+    """
+
+    def __init__(self, run: StreamRun, schema: DeclaredSchema, run_date: date) -> None:
         super().__init__(run)
         self.schema = schema
+        self.folder = dated_path(run.output, run_date)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        writer = parse_records(lines, self.schema).writeStream.format("parquet")
-        return self.run.start(writer.option("path", self.run.output))
+        writer = parse_records(lines, self.schema).writeStream.foreachBatch(self._append)
+        return self.run.start(writer, layout=" by run date")
 
     def result(self) -> DataFrame:
-        return self.run.spark.read.schema(self.schema.row_type).parquet(self.run.output)
+        """The rows of this run date."""
+        Files(self.run.spark).make_folder(self.folder)
+        return self.run.spark.read.schema(self.schema.row_type).parquet(self.folder)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        files, staging = Files(self.run.spark), f"{self.run.output}/_batch"
+        identity = [self.run.stream_id(), batch]
+        mark = json.loads(files.read_note(f"{staging}/_mark") or "{}")
+        if mark.get("batch") != identity:
+            rows.write.parquet(staging, mode="overwrite")
+            mark = {"batch": identity, "folder": self.folder}
+            files.write_note(f"{staging}/_mark", json.dumps(mark))
+        files.move_all(staging, mark["folder"], files.find(staging, "*.parquet"))
 
 
 class EventDateIngest(StreamJob):
@@ -62,10 +81,10 @@ def stream_ingest(
 ) -> StreamJob:
     """The streaming entry point: the job that writes the stream ``name`` under the lake root.
 
-    With a ``run_date`` all rows go to ``<name>/YYYY/MM/DD``, and a restart must give the same
-    date. Without one they are partitioned by their own date. Each name has its own checkpoint.
+    With a ``run_date`` the rows of this run go to ``<name>/YYYY/MM/DD``, and a restart may give a
+    later one. Without one they are partitioned by their own date. Each name has its own checkpoint.
     """
     run = StreamRun(spark, f"{lake_root}/{name}", f"{checkpoint_root}/{name}", interval, drain)
     if run_date is None:
         return EventDateIngest(run, schema)
-    return FolderIngest(replace(run, output=dated_path(lake_root, name, run_date)), schema)
+    return FolderIngest(run, schema, run_date)

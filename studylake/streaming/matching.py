@@ -10,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studylake import feeds
 from studylake.functions.columns import all_present
-from studylake.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros
+from studylake.functions.times import DAY, MICROS_PER_SECOND, MINUTE, epoch_micros
 from studylake.operators.combine import empty_table
 from studylake.operators.sequences import as_of_join
 from studylake.streaming.runner import StreamJob, StreamRun
-from studylake.streaming.tables import SettlingTable
+from studylake.streaming.tables import CarriedState, SettlingTable
 from studylake.streaming.windows import CLOCK_TOLERANCE, timely_records
 from studylake.workspace import cached
 
 _SESSION_REACH = 30 * MINUTE
+_OWN_TIMES = ("followed_at", "started_at")
+_LONG_AGO = -(2**62)
 _WAITING = (
     "received_at timestamp_ntz, line_id bigint, student_id string, "
     "followed_at timestamp_ntz, subject_id int, started_at timestamp_ntz, client string"
@@ -29,11 +31,15 @@ class FollowsWithSession(StreamJob):
     """Gives each timely follow the student's latest timely session of the 30 minutes before it.
 
     A follow waits until no such session can arrive any more, and a session until no follow can
-    need it. Each stream's latest arrival is its clock, so either may lag behind the other.
+    need it. Each stream's latest arrival is its clock, so either may lag behind the other, by up
+    to ``max_lag_seconds``. Beyond that the other's clock carries it along, so that a silent stream
+    makes nothing pile up. A line that then comes too late to be matched stops the job.
     """
 
-    def __init__(self, run: StreamRun) -> None:
+    def __init__(self, run: StreamRun, max_lag_seconds: int = DAY) -> None:
         super().__init__(run)
+        self.max_lag_seconds = max_lag_seconds
+        self._waiting = CarriedState(run.spark, f"{run.output}/waiting", _WAITING)
         schema = (
             "line_id bigint, student_id string, subject_id int, followed_at timestamp_ntz, "
             "session_started_at timestamp_ntz, client string"
@@ -57,30 +63,34 @@ class FollowsWithSession(StreamJob):
 
     def waiting_after(self, batch: int) -> DataFrame:
         """The lines held back by the last batch or the one before it."""
-        return self.run.spark.read.schema(_WAITING).parquet(self._waiting_path(batch))
+        return self._waiting.rows(batch)
 
     def _settle(self, arrived: DataFrame, batch: int) -> None:
-        known = self.waiting_after(batch - 1).unionByName(arrived) if batch else arrived
-        with cached(known) as lines:
-            follows_from, sessions_from = _earliest_to_come(lines)
-            needed_from = min(follows_from, sessions_from) - _SESSION_REACH * MICROS_PER_SECOND
-            is_settled = epoch_micros(F.col("followed_at")) < sessions_from
+        before = self._waiting.note(batch - 1) or dict.fromkeys(_OWN_TIMES, _LONG_AGO)
+        with cached(arrived):
+            to_come = self._earliest_to_come(arrived, before)
+            lines = self.waiting_after(batch - 1).unionByName(arrived)
+            needed_from = min(to_come.values()) - _SESSION_REACH * MICROS_PER_SECOND
+            is_settled = epoch_micros(F.col("followed_at")) < to_come["started_at"]
             is_needed = epoch_micros(F.col("started_at")) >= needed_from
             self.table.final.append(_match(lines.where(is_settled), lines), batch)
-            waiting = lines.where(~is_settled | is_needed)
-            waiting.write.parquet(self._waiting_path(batch), mode="overwrite")
-
-    def _waiting_path(self, batch: int) -> str:
-        # Two folders take turns, so a batch that is delivered again finds its input intact.
-        return f"{self.run.output}/waiting-{batch % 2}"
-
-
-def _earliest_to_come(lines: DataFrame) -> list[int]:
-    """The earliest time, in microseconds, that a future follow and a future session can have."""
-    arrival = epoch_micros(F.col("received_at"))
-    clocks = (F.max(F.when(all_present(time), arrival)) for time in ("followed_at", "started_at"))
-    tolerance, long_ago = CLOCK_TOLERANCE * MICROS_PER_SECOND, -(2**62)
-    return [long_ago if now is None else now - tolerance for now in lines.agg(*clocks).first()]
+            self._waiting.store(lines.where(~is_settled | is_needed), batch)
+        self._waiting.store_note(to_come, batch)
+
+    def _earliest_to_come(self, arrived: DataFrame, before: dict[str, int]) -> dict[str, int]:
+        """The earliest own time, in microseconds, that a future line of each stream can have."""
+        stream = F.when(all_present("followed_at"), "followed_at").otherwise("started_at")
+        own_time = epoch_micros(F.coalesce(*_OWN_TIMES))
+        arrival = epoch_micros(F.col("received_at"))
+        extremes = arrived.groupBy(stream).agg(F.min(own_time), F.max(arrival))
+        to_come = dict(before)
+        for time, first, clock in extremes.collect():
+            if first < before[time]:
+                late = (before[time] - first) / MICROS_PER_SECOND
+                raise ValueError(f"a line with {time} came {late:.0f} s too late to be matched")
+            to_come[time] = max(before[time], clock - CLOCK_TOLERANCE * MICROS_PER_SECOND)
+        carried = max(to_come.values()) - self.max_lag_seconds * MICROS_PER_SECOND
+        return {time: max(own, carried) for time, own in to_come.items()}
 
 
 def _match(follow_side: DataFrame, session_side: DataFrame) -> DataFrame:

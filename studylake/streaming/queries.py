@@ -3,21 +3,26 @@
 Every replay stops after a part of the lines and resumes from its checkpoint.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studylake import feeds
+from studylake.functions.times import midnight
+from studylake.operators.combine import union_all
 from studylake.operators.records import DeclaredSchema
 from studylake.plans.lake.counts import count_users_by_day
-from studylake.sources.tables import LATEST_RUN_DATE, read_table, read_tables
+from studylake.sources.tables import LATEST_RUN_DATE, TRACKING_START, read_table, read_tables
+from studylake.streaming.drift import DriftingTiers
 from studylake.streaming.follows import TrendingSubjects, UniqueFollows
 from studylake.streaming.health import FeedHealth
 from studylake.streaming.ingest import stream_ingest
 from studylake.streaming.matching import FollowsWithSession
-from studylake.streaming.replay import draining_run, replay
+from studylake.streaming.replay import deliver, draining_run, replay
 from studylake.streaming.sessions import HourlySessions, LastSeen, SessionsByCourse, StudyPeriods
-from studylake.streaming.tiers import DriftingTiers, UserTiers
+from studylake.streaming.tiers import UserTiers
 from studylake.workspace import new_folder
 
 
@@ -33,6 +38,27 @@ def stream_follows_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _ingest(lines, "student_follow_subject", feeds.FOLLOWS, LATEST_RUN_DATE)
 
 
+def stream_resume_on_later_day(
+    spark: SparkSession,
+    sf_dir: str,
+    run_dates: Sequence[date] = (TRACKING_START, date(2024, 2, 1), LATEST_RUN_DATE),
+    stops: Sequence[date] = (date(2024, 1, 31), date(2024, 3, 9)),
+) -> DataFrame:
+    """Stream the session lines in several runs, each into the folder of its own date."""
+    roots = new_folder(spark, "lake"), new_folder(spark, "checkpoints")
+    jobs = {
+        day: stream_ingest(spark, "sessions", feeds.SESSIONS, *roots, day, drain=True)
+        for day in run_dates
+    }
+    taken = [F.col("received_at") < midnight(stop) for stop in stops]
+    deliveries = deliver([read_table(spark, sf_dir, "session_lines")], taken, as_text=True)
+    for day, streams in zip(run_dates, deliveries, strict=True):
+        jobs[day].start(*streams).awaitTermination()
+    return union_all(
+        job.result().select(F.lit(day).alias("run_date"), "*") for day, job in jobs.items()
+    )
+
+
 def stream_events_by_event_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the click files into the lake under each event's own date and count each day."""
     lines = read_table(spark, sf_dir, "event_lines")
@@ -89,7 +115,7 @@ def stream_user_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_adapt_tier_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tier centers after each batch, as they drift with the click stream."""
+    """The tier centers after each day, as they drift with the click stream."""
     events, lines = read_tables(spark, sf_dir, "page_events", "event_lines")
     return replay(DriftingTiers(draining_run(spark), events), lines)
 

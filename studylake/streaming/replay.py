@@ -4,7 +4,7 @@ The lines are cut by time of arrival into deliveries. Each is moved into the fol
 watches, and the job is started from its checkpoint, drained and stopped again.
 """
 
-import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,6 @@ from studylake.sources.landing import as_one_line
 from studylake.streaming.runner import StreamJob, StreamRun, archive_stream, line_stream
 from studylake.workspace import new_folder
 
-# A batch's groups all enter the state before any is evicted, so a long archive is cut finer.
-_LINES_PER_DELIVERY = 500_000_000
-_QUANTILES = 1000
 _LINES_PER_PARTITION = 100_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -36,42 +33,50 @@ def replay(
     """Feed the archives to a draining job in order of ``received_at`` and return its result.
 
     Args:
-        deliveries: The least number of deliveries.
+        deliveries: How many parts of about equal size to cut. It changes no result, but all groups
+            of a part are in the state at once, so cut a long archive finely.
         as_text: Deliver the bare lines as text files, instead of all columns as Parquet.
     """
     if not job.run.drain:
         raise ValueError("only a job that drains can be replayed")
     spark = job.run.spark
     line_count, ends = _cut(archives, deliveries)
-    earlier = (F.when(_arrival() <= end, number) for number, end in enumerate(ends))
-    delivery = F.coalesce(*earlier, F.lit(len(ends)))
+    for streams in deliver(archives, [_arrival() <= end for end in ends], as_text):
+        with overriding(spark, _PARTITIONS, str(_state_partitions(spark, line_count))):
+            stream = job.start(*streams)
+        stream.awaitTermination()
+    return job.result()
+
+
+def deliver(
+    archives: Sequence[DataFrame], stops: Sequence[Column], as_text: bool = False
+) -> Iterator[list[DataFrame]]:
+    """Make a stream of each archive, and yield them after each delivery. The lines that meet the
+    first of the conditions ``stops`` come first, and those that meet none come last."""
+    spark = archives[0].sparkSession
+    earlier = (F.when(stop, number) for number, stop in enumerate(stops))
+    delivery = F.coalesce(*earlier, F.lit(len(stops)))
     folders = [new_folder(spark, "replay") for _ in archives]
     streams = [
         _prepare(lines.withColumn("delivery", delivery), folder, as_text)
         for lines, folder in zip(archives, folders)
     ]
-    for number in range(len(ends) + 1):
+    for number in range(len(stops) + 1):
         for folder in folders:
             _deliver(Files(spark), folder, number)
-        with overriding(spark, _PARTITIONS, str(_state_partitions(spark, line_count))):
-            stream = job.start(*streams)
-        stream.awaitTermination()
-    return job.result()
+        yield streams
 
 
 def _arrival() -> Column:
     return epoch_micros(F.col("received_at"))
 
 
-def _cut(archives: tuple[DataFrame, ...], least: int) -> tuple[int, list[int]]:
+def _cut(archives: Sequence[DataFrame], deliveries: int) -> tuple[int, list[int]]:
     """The number of lines, and the arrival at which each delivery but the last ends."""
-    fractions = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
+    fractions = [number / deliveries for number in range(deliveries)]
     arrivals = union_all(lines.select(_arrival().alias("arrival")) for lines in archives)
     count, quantiles = arrivals.agg(F.count("*"), F.percentile_approx("arrival", fractions)).first()
-    if not count:
-        return 0, []
-    deliveries = min(max(least, math.ceil(count / _LINES_PER_DELIVERY)), _QUANTILES)
-    return count, [quantiles[number * _QUANTILES // deliveries] for number in range(1, deliveries)]
+    return count, (quantiles or [])[1:]
 
 
 def _state_partitions(spark: SparkSession, line_count: int) -> int:

@@ -1,5 +1,6 @@
 """Where streams of lines come from, and how a streaming job is run."""
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -50,8 +51,9 @@ class StreamRun:
     interval: str = BATCH_INTERVAL
     drain: bool = False
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        self._claim_checkpoint()
+    def start(self, writer: DataStreamWriter, layout: str = "") -> StreamingQuery:
+        """Start a stream. Its checkpoint is tied to the output folder and its ``layout``."""
+        self._claim_checkpoint(self.output + layout)
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -60,14 +62,18 @@ class StreamRun:
         commits = Files(self.spark).find(f"{self.checkpoint}/commits", "[0-9]*")
         return max((int(name) for name in commits if name.isdigit()), default=-1)
 
-    def _claim_checkpoint(self) -> None:
+    def stream_id(self) -> str:
+        """The id that a started stream keeps for as long as it has its checkpoint."""
+        return json.loads(Files(self.spark).read_note(f"{self.checkpoint}/metadata"))["id"]
+
+    def _claim_checkpoint(self, output: str) -> None:
         """Resuming into another folder would leave out all lines that the checkpoint has seen."""
         files, note = Files(self.spark), f"{self.checkpoint}/output_folder"
         claimed = files.read_note(note)
         if not claimed:
-            files.write_note(note, self.output)
-        elif claimed != self.output:
-            raise ValueError(f"{self.checkpoint} is the checkpoint of {claimed}, not {self.output}")
+            files.write_note(note, output)
+        elif claimed != output:
+            raise ValueError(f"{self.checkpoint} is the checkpoint of {claimed}, not {output}")
 
 
 class StreamJob(ABC):

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studylake import feeds
 from studylake.functions.columns import all_present
+from studylake.operators.membership import probably_among
 from studylake.operators.records import stored_records
 from studylake.plans.students.accounts import catalog_names
 from studylake.session import overriding
 from studylake.streaming.runner import StreamJob, StreamRun
 from studylake.streaming.tables import KeyedTable
 from studylake.streaming.windows import EVENT_TIME, WindowedJob, own_time, watermarked_records
-from studylake.workspace import materialize
+from studylake.workspace import cached, materialize
 
 _WHO_AND_WHEN = feeds.SESSIONS.only("StudentId", "SessionStartTime")
 
@@ -90,7 +91,7 @@ class LastSeen(StreamJob):
         return self.run.start(writer)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.run.last_batch())
+        return self.table.read()
 
 
 class SessionsByCourse(StreamJob):
@@ -108,12 +109,10 @@ class SessionsByCourse(StreamJob):
 
     def _count(self, starts: DataFrame, batch: int) -> None:
         # A stream cannot aggregate twice, so counting by student ahead of the join happens here.
-        counts = (
-            starts.groupBy("student_id", F.to_date("started_at").alias("session_date"))
-            .agg(F.count(F.lit(1)).alias("sessions"))
-            .join(self.course_names, "student_id")
-        )
-        self.table.add(counts.drop("student_id"), batch)
+        days = starts.groupBy("student_id", F.to_date("started_at").alias("session_date"))
+        with cached(days.agg(F.count(F.lit(1)).alias("sessions"))) as counts:
+            names = probably_among(self.course_names, counts, ["student_id"])
+            self.table.add(counts.join(names, "student_id").drop("student_id"), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.run.last_batch())
+        return self.table.read()

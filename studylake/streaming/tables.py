@@ -1,16 +1,25 @@
 """Parquet tables that a stream writes batch by batch.
 
-After a failure Spark delivers the last batch again. Every write here replaces a folder that is
-named after its batch, so doing it twice changes nothing.
+After a failure Spark delivers the last batch again. Every write here starts from what the batch
+before it left, and replaces its own earlier attempt, so doing it twice changes nothing.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.operators.combine import empty_table
+from studylake.operators.membership import probably_among
+from studylake.sources.files import Files
+from studylake.workspace import cached
+
+# A keyed table can be read as of so many batches, which gives a reader that long to finish.
+_KEPT_COMMITS = 8
 
 
 @dataclass(frozen=True)
@@ -31,9 +40,6 @@ class BatchLog:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).where(F.col("batch") <= as_of)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
-
 
 @dataclass(frozen=True)
 class SettlingTable:
@@ -56,53 +62,120 @@ class SettlingTable:
         return final.unionByName(self.spark.read.schema(self.schema).parquet(path))
 
 
+@dataclass(frozen=True)
+class CarriedState:
+    """A few rows and a note that each batch leaves for the next. Two folders take turns, so a batch
+    that is delivered again finds its input intact."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def rows(self, batch: int) -> DataFrame:
+        if batch < 0:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}-{batch % 2}")
+
+    def note(self, batch: int) -> dict:
+        if batch < 0:
+            return {}
+        return json.loads(Files(self.spark).read_note(f"{self.path}-{batch % 2}/_note"))
+
+    def store(self, rows: DataFrame, batch: int) -> DataFrame:
+        rows.write.parquet(f"{self.path}-{batch % 2}", mode="overwrite")
+        return self.rows(batch)
+
+    def store_note(self, note: dict, batch: int) -> None:
+        """Call this after :meth:`store`."""
+        Files(self.spark).write_note(f"{self.path}-{batch % 2}/_note", json.dumps(note))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which batches upsert into.
 
-    A batch writes only the rows that it changes, and reading takes each key's newest row. Every
-    ``fold_every`` batches the whole table is written instead, which makes older folders obsolete.
-    Their names are used again, so neither storage nor the cost of reading grows with time.
+    A batch writes the rows that it changes as a new part, and reading takes each key's newest row.
+    An older part is folded into the new one only when the changes since have grown to half its
+    size. A row is thus rewritten a logarithmic number of times, and there are as few parts.
+
+    A commit file in the table lists its parts, so :meth:`open` needs neither job nor checkpoint.
+    Folders that no recent commit lists are used again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    fold_every: int = 20
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        if not (commits := _commits(spark, path)):
+            raise FileNotFoundError(f"there is no keyed table at {path}")
+        return cls(spark, path, commits[max(commits)]["schema"], commits[max(commits)]["keys"])
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which has at most one row per key."""
-        versions = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        if batch > 0 and batch % self.fold_every == 0:
-            versions = self._newest(versions.unionByName(self._versions(batch - 1)))
-        versions.write.parquet(self._folder(batch), mode="overwrite")
+        commits = _commits(self.spark, self.path)
+        if max(commits, default=-1) not in (batch - 1, batch):
+            raise ValueError(f"batch {batch} does not follow the last one of {self.path}")
+        parts = list(commits[batch - 1]["parts"]) if batch else []
+        taken = {name for commit in commits.values() for name, _ in commit["parts"]}
+        name = next(f"part-{number}" for number in count() if f"part-{number}" not in taken)
+
+        with cached(rows.withColumn("batch", F.lit(batch).cast("bigint"))) as changes:
+            size, folded = changes.count(), []
+            while parts and parts[-1][1] <= 2 * size:
+                folded.append(parts.pop())
+                size += folded[-1][1]
+            if folded:
+                merged = self._newest(self._versions(folded).unionByName(changes))
+                merged.write.parquet(f"{self.path}/{name}", mode="overwrite")
+                size = self._versions([(name, size)]).count()
+            elif size:
+                changes.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        parts += [(name, size)] if size else []
+        commit = {"batch": batch, "schema": self.schema, "keys": list(self.keys), "parts": parts}
+        note = f"{self.path}/_commits/{batch % _KEPT_COMMITS}.json"
+        Files(self.spark).write_note(note, json.dumps(commit))
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Add the values in ``increments`` to those stored under the same keys."""
-        stored = self.read(as_of=batch - 1).withColumn("changed", F.lit(False))
-        sums = (F.sum(name).alias(name) for name in increments.columns if name not in self.keys)
-        totals = (
-            stored.unionByName(increments.withColumn("changed", F.lit(True)))
-            .groupBy(*self.keys)
-            .agg(*sums, F.max("changed").alias("changed"))
-        )
-        self.upsert(totals.where("changed").drop("changed"), batch)
-
-    def read(self, as_of: int) -> DataFrame:
-        """The table after the batch ``as_of``, which is at most ``fold_every`` batches old."""
-        if as_of < 0:
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
+        with cached(increments.groupBy(*self.keys).agg(*sums)) as added:
+            stored = self.read(as_of=batch - 1, near=added).withColumn("changed", F.lit(False))
+            totals = (
+                stored.unionByName(added.withColumn("changed", F.lit(True)))
+                .groupBy(*self.keys)
+                .agg(*sums, F.max("changed").alias("changed"))
+            )
+            self.upsert(totals.where("changed").drop("changed"), batch)
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after the recent batch ``as_of``.
+
+        With ``near``, only the keys of that table and a few others get past the scan.
+        """
+        commits = _commits(self.spark, self.path)
+        batch = max(commits, default=-1) if as_of is None else as_of
+        if batch < 0 or not commits[batch]["parts"]:
             return empty_table(self.spark, self.schema)
-        return self._newest(self._versions(as_of)).drop("batch")
+        versions = self._versions(commits[batch]["parts"])
+        if near is not None:
+            versions = probably_among(versions, near, self.keys)
+        return (self._newest(versions) if commits[batch]["parts"][1:] else versions).drop("batch")
 
-    def _versions(self, batch: int) -> DataFrame:
-        since_fold = range(batch - batch % self.fold_every, batch + 1)
+    def _versions(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        return reader.parquet(*map(self._folder, since_fold))
+        return reader.parquet(*(f"{self.path}/{name}" for name, _ in parts))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), "batch").alias("newest")
         return versions.groupBy(*self.keys).agg(newest).select("newest.*")
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/slot-{batch % (2 * self.fold_every)}"
+
+def _commits(spark: SparkSession, path: str) -> dict[int, dict]:
+    """A keyed table's recent commits by batch. One that is just being written is passed over."""
+    files = Files(spark)
+    notes = (files.read_note(f"{path}/{name}") for name in files.find(path, "_commits/*.json"))
+    commits = (json.loads(note) for note in notes if note.endswith("]}"))
+    return {commit["batch"]: commit for commit in commits}

@@ -1,7 +1,4 @@
-"""Keep users' totals, their tiers and the tier centers current as clicks arrive."""
-
-from abc import abstractmethod
-from dataclasses import replace
+"""Keep users' totals and their tiers current as clicks arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,119 +6,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studylake import feeds
 from studylake.functions.columns import all_present
-from studylake.operators.combine import small_table
-from studylake.operators.kmeans import WEIGHT, Cluster, summarize
 from studylake.operators.records import stored_records
 from studylake.plans.features.accesses import TOTAL, USER, count_features
 from studylake.plans.tiers.model import STORED_TIERS, TierModel
 from studylake.sources.files import Files
 from studylake.streaming.runner import StreamJob, StreamRun
-from studylake.streaming.tables import BatchLog, KeyedTable
+from studylake.streaming.tables import KeyedTable
+
 
+def starting_counts(run: StreamRun, events: DataFrame) -> str:
+    """The folder with each user's total in the lake when the stream first started."""
+    path = f"{run.output}/starting_counts"
+    if not Files(run.spark).exists(f"{path}/_SUCCESS"):
+        count_features(events).write.parquet(path, mode="overwrite")
+    return path
 
-class _RunningTotals(StreamJob):
-    """Adds streamed clicks to the counts that the lake had when the stream first started.
 
-    Those counts are stored once and enter the state with the first batch, as a second source.
-    Later batches thus cost only as much as their own clicks.
+class UserTiers(StreamJob):
+    """Each streamed user's total and tier, beside those that they started with.
+
+    The lake's counts enter the state with the first batch, as a second source. Later batches thus
+    cost only as much as their own clicks.
     """
 
-    def __init__(self, run: StreamRun, events: DataFrame, model: TierModel) -> None:
+    def __init__(self, run: StreamRun, events: DataFrame, model: TierModel = STORED_TIERS) -> None:
         super().__init__(run)
         self.model = model
-        self._counts_path = f"{run.output}/starting_counts"
-        counts = count_features(events)
-        if not Files(run.spark).exists(f"{self._counts_path}/_SUCCESS"):
-            counts.write.parquet(self._counts_path, mode="overwrite")
-        self.starting_counts = run.spark.read.schema(counts.schema).parquet(self._counts_path)
-
-    @abstractmethod
-    def on_change(self, users: DataFrame, batch: int) -> None:
-        """Take the users who clicked in a batch, with ``count_before`` and their new total."""
+        self._counts_path = starting_counts(run, events)
+        schema = (
+            f"{USER} string, count_before bigint, tier_before string, {TOTAL} bigint, tier string"
+        )
+        self.table = KeyedTable(run.spark, f"{run.output}/users", schema, keys=[USER])
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        reader = self.run.spark.readStream.schema(self.starting_counts.schema)
+        reader = self.run.spark.readStream.schema(f"{USER} string, {TOTAL} bigint")
         stored = reader.parquet(self._counts_path).withColumn("count_before", F.col(TOTAL))
         clicks = (
             stored_records(lines, feeds.CLICKS.only("studentId_clientType"))
             .where(all_present(USER))
             .withColumns({TOTAL: F.lit(1), "count_before": F.lit(0)})
         )
+        tiers = {"tier_before": self.model.tier("count_before"), "tier": self.model.tier()}
         users = (
             stored.unionByName(clicks)
             .groupBy(USER)
             .agg(F.sum("count_before").alias("count_before"), F.sum(TOTAL).alias(TOTAL))
             .where(F.col(TOTAL) > F.col("count_before"))
+            .withColumns(tiers)
         )
-        return self.run.start(users.writeStream.outputMode("update").foreachBatch(self.on_change))
-
-
-class UserTiers(_RunningTotals):
-    """Each streamed user's total and tier, beside those that they started with."""
-
-    def __init__(self, run: StreamRun, events: DataFrame, model: TierModel = STORED_TIERS) -> None:
-        super().__init__(run, events, model)
-        schema = (
-            f"{USER} string, count_before bigint, tier_before string, {TOTAL} bigint, tier string"
-        )
-        self.table = KeyedTable(run.spark, f"{run.output}/users", schema, keys=[USER])
-
-    def on_change(self, users: DataFrame, batch: int) -> None:
-        tiers = {"tier_before": self.model.tier("count_before"), "tier": self.model.tier()}
-        self.table.upsert(users.withColumns(tiers), batch)
+        writer = users.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return self.run.start(writer)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.run.last_batch())
-
-
-class DriftingTiers(_RunningTotals):
-    """Mini-batch k-means: each batch pulls a center toward the totals of its active users.
-
-    A center's ``weight`` is the number of users behind it, first those of the lake. It shrinks by
-    ``decay`` with every batch, so old usage fades. Unlike the other jobs, this one depends by its
-    nature on where batches are cut. The current model is kept at ``model_path`` for scoring.
-    """
-
-    def __init__(
-        self, run: StreamRun, events: DataFrame, model: TierModel = STORED_TIERS, decay: float = 0.9
-    ) -> None:
-        if not 0 <= decay <= 1:
-            raise ValueError(f"decay must lie between 0 and 1, not {decay}")
-        super().__init__(run, events, model)
-        self.decay = decay
-        self.model_path = f"{run.output}/tiers.json"
-        schema = "prediction int, tier string, center double, weight double, active_users bigint"
-        self.history = BatchLog(run.spark, f"{run.output}/centers", schema)
-
-    def on_change(self, users: DataFrame, batch: int) -> None:
-        model, weights = self._before(batch)
-        active = _clusters(users, model)
-        tiers = []
-        for index, (name, center) in enumerate(zip(model.names, model.centers)):
-            size = active[index].size if index in active else 0
-            weight = weights[index] * self.decay + size
-            if size:
-                center += (active[index].mean[0] - center) * size / weight
-            tiers.append((index, name, center, weight, size))
-        self.history.append(small_table(self.run.spark, tiers, self.history.schema), batch)
-        centers = tuple(center for _, _, center, _, _ in tiers)
-        replace(model, centers=centers).save(self.run.spark, self.model_path)
-
-    def result(self) -> DataFrame:
-        """Each tier's center after each batch."""
-        history = self.history.read(self.run.last_batch())
-        return history.select("batch", *history.columns[:-1])
-
-    def _before(self, batch: int) -> tuple[TierModel, list[float]]:
-        if batch:
-            tiers = sorted(self.history.read_batch(batch - 1).collect())
-            model = replace(self.model, centers=tuple(tier.center for tier in tiers))
-            return model, [tier.weight for tier in tiers]
-        stored = _clusters(self.starting_counts, self.model)
-        indexes = range(len(self.model.centers))
-        return self.model, [stored[index].size if index in stored else 0 for index in indexes]
-
-
-def _clusters(users: DataFrame, model: TierModel) -> dict[int, Cluster]:
-    points = model.tiered(users).withColumn(WEIGHT, F.lit(1))
-    return summarize(points, [TOTAL], model.prediction())
+        return self.table.read()

@@ -14,18 +14,19 @@ from studylake.operators.combine import small_table
 from studylake.plans.tiers.model import STORED_TIERS, TierModel
 from studylake.registry import equivalent_sql
 from studylake.session import overriding
+from studylake.sources.files import Files
 from studylake.sources.tables import SCHEMAS, read_table, read_tables
 from studylake.streaming import queries
+from studylake.streaming.drift import DriftingTiers
 from studylake.streaming.follows import TrendingSubjects, UniqueFollows
 from studylake.streaming.health import FeedHealth
 from studylake.streaming.ingest import stream_ingest
 from studylake.streaming.matching import FollowsWithSession
-from studylake.streaming.replay import draining_run, replay
+from studylake.streaming.replay import deliver, draining_run, replay
 from studylake.streaming.runner import line_stream
-from studylake.streaming.sessions import HourlySessions, StudyPeriods
+from studylake.streaming.sessions import HourlySessions, LastSeen, StudyPeriods
 from studylake.streaming.tables import KeyedTable
-from studylake.streaming.tiers import DriftingTiers
-from tests.support import Stopped, assert_same_rows, data_files, run_sql, sql_rows
+from tests.support import Stopped, assert_same_rows, data_files, run_sql, sql_rows, stop_at_call
 
 NOON = datetime(2024, 3, 1, 12)
 BATCH_WRITING_QUERIES = [
@@ -136,6 +137,33 @@ def test_a_match_survives_one_stream_lagging_far_behind(spark, tmp_path, lagging
     assert_same_rows(matches, [(at(-500), None), (at(30), at(0)), (at(900), None)])
 
 
+@pytest.mark.parametrize("silent", ["follow_lines", "session_lines"])
+def test_lines_do_not_pile_up_while_one_stream_is_silent(spark, generated_tables, silent):
+    lines = {
+        name: read_table(spark, generated_tables, name)
+        for name in ("follow_lines", "session_lines")
+    }
+    lines[silent] = lines[silent].where("received_at < '2024-01-08'")
+    job = FollowsWithSession(draining_run(spark))
+    matched = replay(job, *lines.values(), deliveries=4)
+    statement = equivalent_sql(queries.stream_follows_with_session)
+    cut_short = statement.replace(
+        f"FROM {silent}", f"FROM {silent} WHERE received_at < '2024-01-08'"
+    )
+    assert_same_rows(matched, run_sql(generated_tables, cut_short)[1])
+    oldest = job.waiting_after(job.run.last_batch()).agg(F.min("received_at")).first()[0]
+    assert oldest.date() >= date(2024, 3, 9)
+
+
+def test_a_line_too_late_to_be_matched_stops_the_job(spark):
+    follows = timed_lines(spark, "FollowDate", (30, 30), (5000, 5000))
+    sessions = timed_lines(spark, "SessionStartTime", (10, 10))
+    job = FollowsWithSession(draining_run(spark))
+    with pytest.raises(StreamingQueryException, match="too late to be matched"):
+        for streams in deliver([follows, sessions], [F.col("line_id") > 10]):
+            job.start(*streams).awaitTermination()
+
+
 def test_the_latest_possible_line_still_joins_two_periods(spark):
     lines = timed_lines(spark, "SessionStartTime", (0, 0), (60, 60), (149, 89), (30, 90))
     periods = replay(StudyPeriods(draining_run(spark)), lines, deliveries=4)
@@ -157,13 +185,32 @@ def test_open_windows_can_be_read_while_the_stream_runs(spark, tmp_path):
 
 def test_a_keyed_table_stays_right_and_bounded_over_many_folds(spark, tmp_path):
     schema = "key string, n bigint"
-    table, totals = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=2), {}
-    for batch, keys in enumerate([["a", None], ["b"], [], ["a"], [None], ["c"], ["c", "c"]]):
-        for _ in range(2):
+    table, totals = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
+    for batch, keys in enumerate([["a", None], ["b"], [], ["a"], [None], ["c"], ["c", "c"]] * 2):
+        for _ in range(1 + batch % 2):
             table.add(small_table(spark, [(key, 1) for key in keys], schema), batch)
         totals |= {key: totals.get(key, 0) + keys.count(key) for key in keys}
         assert_same_rows(table.read(batch), totals.items())
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list(tmp_path.glob("part-*"))) <= 9
+
+
+def test_small_batches_leave_a_large_table_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(spark.range(1000).selectExpr("id", "1L AS n"), 0)
+    large = data_files(tmp_path)
+    for batch in range(1, 12):
+        table.upsert(spark.range(batch, batch + 2).selectExpr("id", "2L AS n"), batch)
+    assert large < data_files(tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - large)).count() < 100
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 988), (2, 12)])
+    assert_same_rows(table.read(near=spark.range(2)), [(0, 1), (1, 2)])
+
+
+def test_a_live_table_is_read_without_its_job(spark, generated_tables):
+    job = LastSeen(draining_run(spark))
+    replay(job, read_table(spark, generated_tables, "session_lines"), deliveries=3)
+    _, expected = run_sql(generated_tables, equivalent_sql(queries.stream_student_last_seen))
+    assert_same_rows(KeyedTable.open(spark, job.run.output).read(), expected)
 
 
 def test_broken_lines_are_quarantined_unchanged(spark, awkward_tables):
@@ -174,19 +221,28 @@ def test_broken_lines_are_quarantined_unchanged(spark, awkward_tables):
     assert_same_rows(stored, sql_rows(awkward_tables, f"{broken} AND feed <> 'clicks'"))
 
 
-def test_centers_drift_toward_the_totals_of_active_users(spark):
-    events = small_table(spark, [("old",)] * 4, "user_key string")
-    click = json.dumps({"studentId_clientType": "old"})
-    rows = [(n, at(0 if n < 6 else 1), click) for n in range(10)]
+def test_centers_drift_with_each_user_counted_once(spark):
+    events = small_table(spark, [("busy",)] * 4 + [("idle",)], "user_key string")
+    click = json.dumps({"studentId_clientType": "busy"})
+    rows = [(n, at(n if n < 3 else 2 * 24 * 60), click) for n in range(10)]
     job = DriftingTiers(draining_run(spark), events, STORED_TIERS, decay=0.5)
-    history = replay(job, spark.createDataFrame(rows, SCHEMAS["session_lines"]))
+    history = replay(job, spark.createDataFrame(rows, SCHEMAS["session_lines"]), deliveries=5)
+    first, third = datetime(2024, 3, 1), datetime(2024, 3, 3)
     expected = [
-        *[(0, 0, "Infrequent", 8, 1.5, 1), (0, 1, "Moderated", 16, 0, 0)],
-        *[(1, 0, "Infrequent", 8, 0.75, 0), (1, 1, "Moderated", 14, 1, 1)],
-        *[(0, 2, "Frequent", 38, 0, 0), (1, 2, "Frequent", 38, 0, 0)],
+        *[(first, 0, "Infrequent", (7 + 0.5) / 1.5, 1.5), (first, 1, "Moderated", 16, 0)],
+        *[(third, 0, "Infrequent", 1, 0.125), (third, 1, "Moderated", 14, 1)],
+        *[(first, 2, "Frequent", 38, 0), (third, 2, "Frequent", 38, 0)],
     ]
     assert_same_rows(history, expected)
-    assert TierModel.load(spark, job.model_path).centers == (8, 14, 38)
+    assert TierModel.load(spark, job.model_path).centers == (1, 14, 38)
+
+
+def test_drifting_centers_do_not_depend_on_the_batches(spark, generated_tables, empty_tables):
+    events, lines = read_tables(spark, generated_tables, "page_events", "event_lines")
+    in_fourteen = replay(DriftingTiers(draining_run(spark), events), lines, deliveries=14)
+    assert in_fourteen.count() >= 7 * 3
+    assert_same_rows(in_fourteen, queries.stream_adapt_tier_model(spark, generated_tables))
+    assert queries.stream_adapt_tier_model(spark, empty_tables).isEmpty()
 
 
 def test_the_endless_ingest_resumes_where_it_was_stopped(spark, tmp_path):
@@ -202,9 +258,34 @@ def test_the_endless_ingest_resumes_where_it_was_stopped(spark, tmp_path):
     assert_same_rows(job.result().select("StudentId"), [("a",), ("b",), (None,), (None,)])
     assert data_files(roots[0]) == data_files(tmp_path / "lake/sessions/2024/03/01")
 
-    next_day = stream_ingest(spark, "sessions", feeds.SESSIONS, *roots, date(2024, 3, 2))
+    by_event_date = stream_ingest(spark, "sessions", feeds.SESSIONS, *roots)
     with pytest.raises(ValueError, match="is the checkpoint of"):
-        next_day.start(line_stream(spark, path=str(inbox)))
+        by_event_date.start(line_stream(spark, path=str(inbox)))
+
+
+@pytest.mark.parametrize(("step", "call", "day"), [("write_note", 2, 2), ("move", 2, 1)])
+def test_a_batch_that_is_cut_off_is_resumed_on_a_later_day(
+    spark, tmp_path, monkeypatch, step, call, day
+):
+    inbox, roots = tmp_path / "inbox", (str(tmp_path / "lake"), str(tmp_path / "checkpoints"))
+    inbox.mkdir()
+
+    def run_on(run_day: int, *students: str) -> None:
+        for student in students:
+            (inbox / f"{student}.json").write_text(json.dumps({"StudentId": student}))
+        job = stream_ingest(spark, "s", feeds.SESSIONS, *roots, date(2024, 3, run_day), drain=True)
+        job.start(line_stream(spark, path=str(inbox))).awaitTermination()
+
+    monkeypatch.setattr(Files, step, stop_at_call(getattr(Files, step), call))
+    with pytest.raises(StreamingQueryException, match=Stopped.__name__):
+        run_on(1, "a", "b", "c")
+    run_on(2, "d")
+    stored = [
+        (int(folder.name), row.StudentId)
+        for folder in (tmp_path / "lake/s/2024/03").iterdir()
+        for row in spark.read.parquet(str(folder)).collect()
+    ]
+    assert_same_rows(stored, [(day, "a"), (day, "b"), (day, "c"), (2, "d")])
 
 
 def test_batch_jobs_may_not_write_into_a_streams_lake(spark, generated_tables, tmp_path):
