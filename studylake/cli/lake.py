@@ -11,6 +11,7 @@ from studylake.cli.options import Commands, schema_from
 from studylake.plans.features.accesses import FEATURE_TABLE, backfill
 from studylake.plans.lake.compaction import TARGET_FILE_BYTES, compact
 from studylake.plans.lake.ingest import load_with_quarantine, merge_new_events, reload_days
+from studylake.plans.lake.repair import TIME_FORMATS, replay_quarantine
 from studylake.plans.lake.upkeep import erase_students
 from studylake.plans.loads.changes import removed_students
 from studylake.sources.files import read_lines
@@ -27,6 +28,10 @@ def add_commands(commands: Commands) -> None:
     screen.add_argument("--quarantine", required=True, help="the folder for faulty lines")
     screen.add_argument("--load-id", required=True, help="a name that makes it safe to repeat")
 
+    repair = commands.add("repair", _repair, _lake)
+    repair.add_argument("quarantine", help="the folder of one load's faulty lines")
+    repair.add_argument("--time-formats", nargs="+", default=TIME_FORMATS, help="those to accept")
+
     commands.add("merge", _merge, _lake).add_argument("lines", help=_ARCHIVED_CLICKS)
 
     reload = commands.add("reload", _reload, _lake, options.schema)
@@ -54,6 +59,11 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     load_with_quarantine(lines, _click_lake(spark, args), args.quarantine, args.load_id)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Add the quarantined lines that can be repaired to the lake."""
+    replay_quarantine(_click_lake(spark, args), args.quarantine, args.time_formats)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Insert the clicks whose event id the lake lacks."""
     merge_new_events(spark.read.parquet(args.lines), _click_lake(spark, args))

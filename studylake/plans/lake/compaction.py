@@ -1,8 +1,9 @@
 """Rewrite the small files that frequent appends leave in the lake as few large ones."""
 
+import json
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.times import DATE_PARTS, date_literal
-from studylake.operators.combine import small_table
+from studylake.operators.combine import empty_table, small_table
 from studylake.plans.lake.counts import count_by_day
 from studylake.sources.files import Files
 from studylake.sources.lake import Lake, lake_day
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _FILE_NUMBER = "target_file_number"
+_IS_FIRST = "first_of_day"
+_STAGED = f"*/new/{{_temporary,{_IS_FIRST}=*}}"
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,11 @@ class _Day:
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each day that has more files than its size needs. Returns the prior inventory.
 
-    The days are first copied aside and counted, and only a verified copy replaces them. The copy
-    stays until the lake is verified too, so the next call can finish a compaction that stopped
-    midway. Until then the lake refuses other writes. Nothing else may write during a compaction.
+    The new files are written aside and counted, and only then do they replace the old ones. The
+    next call finishes a compaction that stopped midway; until then the lake refuses other writes.
+    Nothing else may write during a compaction.
     """
-    _finish_interrupted(lake)
+    finish_interrupted(lake)
     inventory = checkpoint(take_inventory(lake))
     days = []
     for day, rows, files, size in inventory.select(lake_day(), "rows", "files", "bytes").collect():
@@ -48,7 +51,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
             days.append(_Day(day, rows, needed))
     if days:
         _rewrite(lake, days)
-    log.info("compacted %d days of %s", len(days), lake.path)
+    lake.reports.add("compaction", days=len(days), files=sum(each.files for each in days))
     return inventory
 
 
@@ -79,22 +82,41 @@ def compact_and_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -
     )
 
 
+def finish_interrupted(lake: Lake) -> None:
+    """Finish a compaction that had begun to replace days, and leave no rows in the staging folders
+    of any stopped one."""
+    files = Files(lake.spark)
+    if note := files.read_note(lake.compaction_note):
+        log.warning("finishing an interrupted compaction of %s", lake.path)
+        _publish(lake, **json.loads(note))
+    for run in {name.split("/")[0] for name in files.find(f"{lake.path}/_compaction", _STAGED)}:
+        nothing = empty_table(lake.spark, lake.read().schema)
+        _stage(nothing.withColumn(_IS_FIRST, F.lit(True)), f"{lake.path}/_compaction/{run}/new")
+
+
 def _rewrite(lake: Lake, days: list[_Day]) -> None:
-    lake.require_writable()
     lake.require_declared_columns()
+    lake.declare()
     files = Files(lake.spark)
-    expected = {each.day: each.rows for each in days}
+    expected = {str(each.day or ""): each.rows for each in days}
     with files.scratch_folder(f"{lake.path}/_compaction") as scratch:
-        copy_path = f"{scratch}/copy"
-        numbered = _with_file_numbers(lake, days)
-        numbered.write.parquet(copy_path)
-        copy = lake.spark.read.schema(numbered.schema).parquet(copy_path)
-        _verify(copy, expected)
+        staging, numbered = f"{scratch}/new", _with_file_numbers(lake, days)
+        laid_out = numbered.repartitionById(sum(each.files for each in days), _FILE_NUMBER)
+        _stage(laid_out.drop(_FILE_NUMBER), staging)
+        _verify(_read_staged(lake, staging), expected)
+        files.write_note(
+            lake.compaction_note, json.dumps({"staging": staging, "expected": expected})
+        )
+        _publish(lake, staging, expected)
+
 
-        files.write_note(lake.compaction_note, copy_path)
-        _publish(lake, copy, sum(each.files for each in days))
-        _verify(lake.read_days(expected), expected)
-        files.write_note(lake.compaction_note, "")
+def _stage(laid_out: DataFrame, staging: str) -> None:
+    writer = laid_out.write.option("partitionOverwriteMode", "static")
+    writer.parquet(staging, mode="overwrite", partitionBy=[_IS_FIRST, *DATE_PARTS])
+
+
+def _read_staged(lake: Lake, folder: str) -> DataFrame:
+    return replace(lake, path=folder).read()
 
 
 def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
@@ -112,26 +134,32 @@ def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
         .withColumn(_FILE_NUMBER, place)
         .join(F.broadcast(plan), lake_day().eqNullSafe(F.col("_day")))
         .withColumn(_FILE_NUMBER, number.cast("int"))
+        .withColumn(_IS_FIRST, F.col(_FILE_NUMBER) == F.col("_first_file"))
         .drop(*plan.columns)
     )
 
 
-def _publish(lake: Lake, copy: DataFrame, file_count: int) -> None:
-    lake.overwrite_partitions(copy.repartitionById(file_count, _FILE_NUMBER).drop(_FILE_NUMBER))
+def _publish(lake: Lake, staging: str, expected: dict[str, int]) -> None:
+    """Replace each day by its first new file, and move its other files in beside that.
+
+    The library deletes no data itself, so the first step is Spark's partition overwrite. It is the
+    only one that writes rows again, at most one file of a day however large the day is.
+    """
+    files = Files(lake.spark)
+    if not files.exists(f"{staging}/_days_replaced"):
+        first_files = _read_staged(lake, f"{staging}/{_IS_FIRST}=true")
+        lake.overwrite_partitions(first_files.repartition(len(expected), *DATE_PARTS))
+        files.write_note(f"{staging}/_days_replaced", "")
+    lake.move_in(f"{staging}/{_IS_FIRST}=false")
+    _verify(
+        lake.read_days([date.fromisoformat(day) if day else None for day in expected]), expected
+    )
+    files.write_note(lake.compaction_note, "")
 
 
-def _verify(rows: DataFrame, expected: dict[date | None, int]) -> None:
-    found = dict(rows.groupBy(lake_day()).count().collect())
+def _verify(rows: DataFrame, expected: dict[str, int]) -> None:
+    """``expected`` has each day's rows under its date, and the undated ones under empty text."""
+    found = {str(day or ""): count for day, count in rows.groupBy(lake_day()).count().collect()}
     if found != expected:
-        days = sorted({str(day) for day, _ in found.items() ^ expected.items()})
+        days = sorted({day or "no date" for day, _ in found.items() ^ expected.items()})
         raise RuntimeError(f"compaction changed the row count of {', '.join(days)}")
-
-
-def _finish_interrupted(lake: Lake) -> None:
-    files = Files(lake.spark)
-    copy_path = files.read_note(lake.compaction_note)
-    if copy_path:
-        copy = lake.spark.read.parquet(copy_path)
-        _publish(lake, copy, copy.agg(F.max(_FILE_NUMBER)).first()[0] + 1)
-        files.write_note(lake.compaction_note, "")
-        log.warning("finished an interrupted compaction; %s is no longer needed", copy_path)

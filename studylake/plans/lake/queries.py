@@ -1,13 +1,18 @@
 """The lake jobs, run on a folder of tables. Each works on a new lake of its own."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studylake import feeds
+from studylake.functions.times import DATE_PARTS, add_date_parts
 from studylake.operators.profiling import profile_columns
-from studylake.plans.lake import counts, ingest, upkeep
+from studylake.operators.records import drop_blank_lines, stored_records
+from studylake.plans.lake import counts, ingest, repair, upkeep
 from studylake.plans.loads.batch import Destination, run_batch
 from studylake.plans.loads.changes import removed_students
 from studylake.sources.lake import Lake
@@ -17,6 +22,16 @@ from studylake.workspace import new_folder
 
 _EVENT_SUMMARY = ("event_uuid", "event_at", "user_key", "page_category")
 
+# Two declarations of the clicks: from before campaigns were tracked, and from after carriers were
+# given up and amounts got their cents.
+EARLIER_CLICK_FIELDS = json.dumps(
+    {name: kind for name, kind in feeds.CLICKS.types.items() if name != "marketing_campaign"}
+)
+LATER_CLICK_FIELDS = json.dumps(
+    {name: kind for name, kind in feeds.CLICKS.types.items() if name != "carrier"}
+    | {"clv_total": "double"}
+)
+
 
 def ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the click files to an empty lake, with the JSON keys as names, and read it back."""
@@ -35,6 +50,41 @@ def quarantine_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.load_with_quarantine(lines, _new_lake(spark), quarantine, load_id)
 
 
+def replay_quarantined_events(
+    spark: SparkSession, sf_dir: str, time_formats: Sequence[str] = repair.TIME_FORMATS
+) -> DataFrame:
+    """Repair the quarantined click lines that can be repaired, and add them to the lake once."""
+    lake, quarantine = _new_lake(spark), new_folder(spark, "quarantine")
+    load_id = f"delivery-{LATEST_RUN_DATE}"
+    ingest.load_with_quarantine(read_table(spark, sf_dir, "event_lines"), lake, quarantine, load_id)
+    return repair.replay_quarantine(lake, f"{quarantine}/{load_id}", time_formats).select(
+        *("line_id", "recovered", "event_uuid", "event_at", "user_key"),
+        *("clv_total", "nth", "device_new"),
+    )
+
+
+def evolve_lake_schema(
+    spark: SparkSession,
+    sf_dir: str,
+    earlier: str = EARLIER_CLICK_FIELDS,
+    later: str = LATER_CLICK_FIELDS,
+) -> DataFrame:
+    """Append the click lines under a changed declaration, and count old and new rows together."""
+    old, new = (replace(feeds.CLICKS, types=json.loads(fields)) for fields in (earlier, later))
+    lake = replace(_new_lake(spark), schema=old)
+    events, lines = read_tables(spark, sf_dir, "page_events", "event_lines")
+    lake.append(events.select(old.stored_type.names))
+    replace(lake, schema=new).append(stored_records(drop_blank_lines(lines), new))
+
+    stored = add_date_parts(spark.read.parquet(lake.path).drop(*DATE_PARTS), "event_at")
+    return stored.groupBy(*DATE_PARTS).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("marketing_campaign").alias("with_campaign"),
+        F.count("carrier").alias("with_carrier"),
+        F.sum("clv_total").alias("clv_sum"),
+    )
+
+
 def reload_lake_days(
     spark: SparkSession,
     sf_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studylake.functions.columns import nulls_last
 from studylake.functions.keys import student_of
 from studylake.functions.times import DATE_PARTS
+from studylake.plans.lake.compaction import finish_interrupted
 from studylake.sources.lake import Lake, lake_day
 from studylake.workspace import checkpoint, materialize
 
@@ -20,6 +21,7 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     Only days that hold such clicks are rewritten. Returns ``rows_kept``, counted from the lake
     afterwards, and ``rows_erased`` for each ``event_date`` that the lake had.
     """
+    finish_interrupted(lake)
     students = materialize(students)
     by_student = student_of("user_key") == F.col("student_id")
     event_date = lake_day().alias("event_date")
@@ -43,7 +45,7 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     for day in affected:
         if day.erased == day.rows:
             lake.replace_with_nothing(day.event_date)
-    log.info("erased %d rows on %d days", sum(day.erased for day in affected), len(affected))
+    lake.reports.add("erasure", rows=sum(day.erased for day in affected), days=len(affected))
     for folder in lake.leftovers():
         log.warning("%s is left from a stopped job and may still hold erased clicks", folder)
 

@@ -1,5 +1,6 @@
 """A Parquet table partitioned by the year, month and day of each row's own time."""
 
+import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -9,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from studylake.functions.columns import column, require_distinct_names
 from studylake.functions.times import DATE_PARTS, add_date_parts, date_literal
 from studylake.operators.combine import empty_table
 from studylake.operators.records import DeclaredSchema
 from studylake.sources.files import Files
+from studylake.sources.reports import Reports
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DAY_FOLDERS = "year=*/month=*/day=*"
 
 
 def lake_day() -> Column:
@@ -27,6 +31,8 @@ def lake_day() -> Column:
 class Lake:
     """The lake of one feed. Rows without a time lie in a partition of their own.
 
+    The feed's declaration may change from one write to the next, as :meth:`declare` says.
+
     Attributes:
         extra_columns: In DDL, the columns that a job stores beyond the feed's.
     """
@@ -51,6 +57,10 @@ class Lake:
         """The marker file that is not empty while a compaction replaces days."""
         return f"{self.path}/_compaction/unfinished"
 
+    @property
+    def reports(self) -> Reports:
+        return Reports(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows, with ``year``, ``month`` and ``day``."""
         parts = [T.StructField(part, T.IntegerType()) for part in DATE_PARTS]
@@ -67,7 +77,7 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, each under its own day."""
-        self.require_writable()
+        self.declare()
         self._by_day(rows).write.parquet(self.path, mode="append", partitionBy=DATE_PARTS)
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
@@ -75,26 +85,67 @@ class Lake:
 
         The files are written aside, marked complete and then moved in. A load that stopped before
         the mark starts over; one that stopped after it moves the files that are left.
+
+        Raises:
+            ValueError: The load has been made with other rows. These need an id of their own.
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
             raise ValueError(f"a load id must be a plain folder name, not {load_id!r}")
-        self.require_writable()
+        self.declare()
         files = Files(self.spark)
         staging = f"{self.path}/_loads/{load_id}"
-        mark = f"{staging}/_row_count"
-        if not files.read_note(mark):
+        if mark := files.read_note(f"{staging}/_content"):
+            content, given = json.loads(mark), _content(rows)
+            if given != content:
+                counts = f"{content['rows']} rows, and these {given['rows']} are not the same"
+                raise ValueError(f"the load {load_id!r} has been made with {counts}")
+        else:
             laid_out = self._by_day(rows)
             writer = laid_out.write.option("partitionOverwriteMode", "static")
             writer.parquet(staging, mode="overwrite", partitionBy=DATE_PARTS)
-            staged = self.spark.read.schema(laid_out.schema).parquet(staging)
-            files.write_note(mark, str(staged.count()))
-        for name in files.find(staging, "year=*/month=*/day=*/*.parquet"):
-            files.move(f"{staging}/{name}", f"{self.path}/{name}")
-        return int(files.read_note(mark))
+            content = _content(self.spark.read.schema(laid_out.schema).parquet(staging))
+            files.write_note(f"{staging}/_content", json.dumps(content))
+        self.move_in(staging)
+        return content["rows"]
+
+    def move_in(self, staging: str) -> None:
+        """Move files that are laid out like the lake into it: new days as whole folders, and the
+        files of the others side by side. After a stop, do it again."""
+        files = Files(self.spark)
+        new_days = set(files.find(staging, _DAY_FOLDERS)) - set(files.find(self.path, _DAY_FOLDERS))
+        files.move_all(staging, self.path, sorted(new_days))
+        files.move_all(staging, self.path, files.find(staging, f"{_DAY_FOLDERS}/*.parquet"))
+
+    def declare(self) -> None:
+        """Record the schema's columns beside those of earlier writes. No data file is touched.
+
+        Columns may come and go, and an integer may become a double. ``spark.read.parquet(path)``
+        then gives every column, null in the rows that were stored without it.
+
+        Raises:
+            ValueError: A column has a type that its stored values cannot take.
+        """
+        self.require_writable()
+        stored = self._stored_type()
+        types = {field.name: field.dataType for field in stored}
+        for field in self.row_type:
+            old, new = types.get(field.name, field.dataType), field.dataType
+            if old != new and (old, new) != (T.IntegerType(), T.DoubleType()):
+                change = f"{old.simpleString()} and cannot become {new.simpleString()}"
+                raise ValueError(f"column {field.name!r} of {self.path} is stored as {change}")
+            types[field.name] = new
+        require_distinct_names(types)
+        columns = T.StructType([T.StructField(*field) for field in types.items()])
+        files, has_changed = Files(self.spark), columns != stored
+        is_mixed = stored.names and (has_changed or len(stored) > len(self.row_type))
+        if is_mixed and (has_changed or not files.exists(f"{self.path}/_common_metadata")):
+            self._write_summary(columns)
+        if has_changed:
+            files.write_note(f"{self.path}/_columns.json", columns.json())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in ``rows`` and leave all other days' files alone."""
-        self.require_writable()
+        self.declare()
         self.overwrite_partitions(self._by_day(rows))
 
     def overwrite_partitions(self, laid_out: DataFrame) -> None:
@@ -111,19 +162,16 @@ class Lake:
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def leftovers(self) -> list[str]:
-        """The folders in which stopped loads and compactions have left rows that readers miss."""
+        """The folders in which stopped loads have left rows that readers miss."""
         files = Files(self.spark)
-        patterns = ("_compaction/*/copy", "_loads/*/_temporary", "_loads/*/*/*/*/*.parquet")
+        patterns = ("_loads/*/_temporary", f"_loads/*/{_DAY_FOLDERS}/*.parquet")
         found = (name.split("/") for pattern in patterns for name in files.find(self.path, pattern))
         return sorted({f"{self.path}/{kind}/{run}" for kind, run, *_ in found})
 
     def require_declared_columns(self) -> None:
         """Raise if the files have columns that the schema lacks. It is then not this lake's schema,
         and a rewrite would drop them."""
-        if not Files(self.spark).find(self.path, "year=*"):
-            return
-        found = self.spark.read.parquet(self.path).columns
-        if lost := sorted(set(found) - {*self.row_type.names, *DATE_PARTS}):
+        if lost := sorted(set(self._stored_type().names) - set(self.row_type.names)):
             raise ValueError(f"the schema given for {self.path} would drop its columns {lost}")
 
     def require_writable(self) -> None:
@@ -134,6 +182,30 @@ class Lake:
         if files.exists(f"{self.path}/_spark_metadata"):
             raise RuntimeError(f"{self.path} is a stream's sink, whose readers ignore other files")
 
+    def _stored_type(self) -> T.StructType:
+        """Every column that was ever declared. A lake that has no record of them is looked at."""
+        files = Files(self.spark)
+        if noted := files.read_note(f"{self.path}/_columns.json"):
+            return T.StructType.fromJson(json.loads(noted))
+        if files.find(self.path, "year=*"):
+            return self.spark.read.parquet(self.path).drop(*DATE_PARTS).schema
+        return T.StructType()
+
+    def _write_summary(self, columns: T.StructType) -> None:
+        """Parquet readers take a folder's schema from this file rather than from any data file."""
+        files = Files(self.spark)
+        with files.scratch_folder(f"{self.path}/_loads") as scratch:
+            empty_table(self.spark, columns).write.parquet(scratch, mode="append")
+            footer = files.read_bytes(f"{scratch}/{files.find(scratch, '*.parquet')[0]}")
+            files.write_bytes(f"{self.path}/_common_metadata", footer)
+
     def _by_day(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         return add_date_parts(rows, self.schema.stored_date_column).hint("rebalance", *DATE_PARTS)
+
+
+def _content(rows: DataFrame) -> dict[str, int]:
+    """The number of rows, and a checksum that does not depend on their order."""
+    hashes = F.xxhash64(*map(column, rows.drop(*DATE_PARTS).columns)).cast("decimal(20, 0)")
+    count, checksum = rows.agg(F.count(F.lit(1)), F.sum(hashes)).first()
+    return {"rows": count, "checksum": int(checksum or 0)}

@@ -3,16 +3,19 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from studylake import feeds
 from studylake.operators.combine import empty_table, small_table
-from studylake.plans.lake import compaction, ingest, upkeep
+from studylake.operators.records import DeclaredSchema
+from studylake.plans.lake import compaction, ingest, repair, upkeep
 from studylake.sources.files import Files
 from studylake.sources.lake import Lake
-from studylake.sources.tables import read_table
+from studylake.sources.reports import Reports
+from studylake.sources.tables import STREAM_LINES, read_table
 from tests.support import Stopped, assert_same_rows, data_files, stop_at_call
 
 
@@ -46,7 +49,7 @@ def files_per_day(lake: Lake) -> Counter:
     return Counter(path.parent for path in data_files(lake.path))
 
 
-@pytest.mark.parametrize(("step", "call"), [("write_note", 1), ("move", 1), ("move", 5)])
+@pytest.mark.parametrize(("step", "call"), [("write_note", 2), ("move", 1), ("move", 5)])
 def test_a_stopped_load_is_finished_without_doubling(lake, clicks, monkeypatch, step, call):
     monkeypatch.setattr(Files, step, stop_at_call(getattr(Files, step), call))
     with pytest.raises(Stopped):
@@ -57,6 +60,22 @@ def test_a_stopped_load_is_finished_without_doubling(lake, clicks, monkeypatch,
     assert lake.read().count() == 2 * clicks.count()
 
 
+def test_other_rows_under_a_used_load_id_are_refused(lake, clicks):
+    lake.append_once(clicks, "monday")
+    for other in (clicks.union(clicks.limit(1)), clicks.withColumn("nth", F.lit(9))):
+        with pytest.raises(ValueError, match="not the same"):
+            lake.append_once(other, "monday")
+    assert_same_rows(rows_of(lake), clicks)
+
+
+def test_new_days_move_in_as_folders(lake, clicks, monkeypatch):
+    moved, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda *args: (moved.append(args[2]), move(*args)))
+    lake.append(clicks.where("year(event_at) = 2036"))
+    lake.append_once(clicks, "monday")
+    assert {path.endswith(".parquet") == ("year=2036" in path) for path in moved} == {True}
+
+
 @pytest.mark.parametrize("load_id", ["", "..", "a/../..", "day=1", "*"])
 def test_a_load_id_cannot_point_outside_its_own_folder(lake, clicks, load_id):
     with pytest.raises(ValueError, match="plain folder name"):
@@ -80,6 +99,7 @@ def test_reloading_leaves_the_files_of_other_days(lake, clicks, lines):
     left_out = ingest.reload_days(lines, lake, day, day)
     assert others < data_files(lake.path)
     assert left_out + lake.read_range(day, day).count() == lines.count()
+    assert lake.reports.read("reload")[0]["not_written"] == left_out
 
 
 def test_a_second_merge_inserts_nothing(lake, clicks, lines):
@@ -91,6 +111,18 @@ def test_a_second_merge_inserts_nothing(lake, clicks, lines):
     assert lake.read().count() == clicks.count() + inserted
 
 
+def test_a_merge_reports_the_lines_that_it_skipped(spark, lake):
+    lake.append(small_table(spark, [("old", None)], "event_uuid string, event_at timestamp_ntz"))
+    payloads = ['{"uuid":"old"}', '{"uuid":"new"}', '{"uuid":"new"}', "{}", "ping", ""]
+    rows = [(number, None, payload) for number, payload in enumerate(payloads)]
+    for _ in range(2):
+        ingest.merge_new_events(small_table(spark, rows, STREAM_LINES), lake)
+    assert [[*run.items()] for run in lake.reports.read("merge")] == [
+        [("inserted", 1), ("skipped", 5)],
+        [("inserted", 0), ("skipped", 6)],
+    ]
+
+
 def test_sound_lines_reach_the_lake_once_and_all_have_a_time(lake, lines, tmp_path):
     for _ in range(2):
         quarantine = ingest.load_with_quarantine(lines, lake, str(tmp_path / "aside"), "monday")
@@ -99,6 +131,50 @@ def test_sound_lines_reach_the_lake_once_and_all_have_a_time(lake, lines, tmp_pa
     assert lake.read_days([None]).isEmpty()
 
 
+@pytest.mark.parametrize(("owner", "step"), [(Lake, "move_in"), (Reports, "add")])
+def test_a_stopped_or_repeated_replay_adds_no_line_twice(
+    spark, lake, lines, tmp_path, monkeypatch, owner, step
+):
+    root, folder = str(tmp_path / "aside"), str(tmp_path / "aside/monday")
+    faulty = ingest.load_with_quarantine(lines, lake, root, "monday")
+    before, sound = faulty.collect(), lake.read().count()
+    mended = {
+        row.line_id for row in repair.repair_lines(faulty, lake.schema).collect() if row.recovered
+    }
+
+    monkeypatch.setattr(owner, step, stop_at_call(getattr(owner, step), 1))
+    with pytest.raises(Stopped):
+        repair.replay_quarantine(lake, folder, time_formats=[])
+    assert repair.replay_quarantine(lake, folder).where("recovered").count() == len(mended) > 0
+    ingest.load_with_quarantine(lines, lake, root, "monday")
+    assert repair.replay_quarantine(lake, folder).where("recovered").isEmpty()
+
+    assert_same_rows(
+        spark.read.parquet(folder), [row for row in before if row.line_id not in mended]
+    )
+    [report] = Reports(spark, folder).read("lines")
+    assert lake.read().count() == sound + len(mended) == report["loaded"]
+    assert lake.read_days([None]).isEmpty()
+
+
+def test_a_declaration_may_widen_but_not_narrow_a_column(spark, lake):
+    def append(values: tuple, **types: str) -> None:
+        schema = DeclaredSchema({"at": "timestamp", **types}, "at")
+        rows = small_table(spark, [("2024-01-01", *values)], schema.stored_type)
+        replace(lake, schema=schema).append(rows)
+
+    append((7, "gone"), amount="integer", note="string")
+    old_files = data_files(lake.path)
+    append((0.5, True), amount="double", flag="boolean")
+    files = data_files(lake.path)
+    for name in ("note", "amount"):
+        with pytest.raises(ValueError, match=f"column '{name}'"):
+            append((1,), **{name: "integer"})
+    assert old_files < files == data_files(lake.path)
+    stored = spark.read.parquet(lake.path).select("amount", "note", "flag")
+    assert_same_rows(stored, [(7.0, "gone", None), (0.5, None, True)])
+
+
 def test_erasing_rewrites_only_affected_days_and_can_empty_one(spark, lake):
     days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
     keys = [["stays@site"], ["gone@site", "Gone@site", None], ["gone@phone", "gone"], ["gone@"]]
@@ -114,7 +190,9 @@ def test_erasing_rewrites_only_affected_days_and_can_empty_one(spark, lake):
     assert data_files(lake.path) == files
 
 
-def test_erasing_warns_of_rows_left_by_stopped_jobs(spark, fragmented, clicks, monkeypatch, caplog):
+def test_erasing_clears_stopped_compactions_and_warns_of_stopped_loads(
+    spark, fragmented, clicks, monkeypatch, caplog
+):
     fragmented.append_once(clicks, "finished")
     monkeypatch.setattr(Files, "move", stop_at_call(Files.move, 1))
     monkeypatch.setattr(compaction, "_verify", stop_at_call(compaction._verify, 1))
@@ -124,7 +202,8 @@ def test_erasing_warns_of_rows_left_by_stopped_jobs(spark, fragmented, clicks, m
         compaction.compact(fragmented)
     upkeep.erase_students(fragmented, small_table(spark, [("s0",)], "student_id string"))
     assert "_loads/halfway is left" in caplog.text
-    assert caplog.text.count("is left from a stopped job") == 2
+    assert caplog.text.count("is left from a stopped job") == 1
+    assert not list(Path(fragmented.path, "_compaction").rglob("*.parquet"))
 
 
 def test_dropping_copies_keeps_whole_rows_and_needs_no_second_run(clicks):
@@ -160,6 +239,25 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(fragmented, clicks, monke
     compaction.compact(fragmented)
     assert_same_rows(rows_of(fragmented), clicks.union(clicks))
     assert set(files_per_day(fragmented).values()) == {1}
+    assert not list(Path(fragmented.path, "_compaction").rglob("*.parquet"))
+
+
+def test_a_large_day_is_moved_into_place_even_after_a_stop(spark, lake, monkeypatch):
+    for _ in range(3):
+        rows = spark.range(100, numPartitions=4).selectExpr(
+            "TIMESTAMP_NTZ '2024-01-01' AS event_at"
+        )
+        rows.write.parquet(f"{lake.path}/year=2024/month=1/day=1", mode="append")
+    target = sum(path.stat().st_size for path in data_files(lake.path)) // 4 + 1
+    monkeypatch.setattr(Files, "move", stop_at_call(Files.move, 2))
+    with pytest.raises(Stopped):
+        compaction.compact(lake, target)
+    waiting = {
+        path.name for path in Path(lake.path).glob("_compaction/*/*/*=false/*/*/*/*.parquet")
+    }
+    compaction.finish_interrupted(lake)
+    names = {path.name for path in data_files(lake.path)}
+    assert (len(waiting), len(names), lake.read().count()) == (1, 4, 300) and waiting < names
 
 
 def test_a_day_that_was_half_replaced_is_restored(spark, fragmented, clicks, monkeypatch):

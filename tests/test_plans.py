@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from studylake import feeds
 from studylake.plans.features import queries as features
 from studylake.plans.lake import queries as lake
+from studylake.plans.lake.ingest import unknown_to
 from studylake.plans.loads import queries as loads
 from studylake.plans.students import queries as students
 from studylake.plans.students.accounts import attach_course
@@ -84,3 +85,12 @@ def test_a_large_day_is_written_by_many_tasks(cramped, generated_tables, tmp_pat
     one_day = clicks.withColumn("event_at", F.expr("TIMESTAMP_NTZ '2024-01-01'"))
     Lake(cramped, str(tmp_path), feeds.CLICKS).append(one_day)
     assert len(data_files(tmp_path)) == 8
+
+
+def test_the_lakes_ids_are_filtered_before_their_shuffle(cramped, generated_tables, tmp_path):
+    clicks = read_table(cramped, generated_tables, "page_events")
+    stored = Lake(cramped, str(tmp_path), feeds.CLICKS)
+    stored.append(clicks.where("day(event_at) = 1"))
+    delivered = clicks.where("minute(event_at) = 1").select("event_uuid")
+    above_the_lake = executed_plan(unknown_to(stored, delivered)).split("FileScan")[1]
+    assert "LeftSemi" in above_the_lake.split("Exchange hashpartitioning")[-1]
