@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from studylake.cli import options
 from studylake.cli.options import Commands, destination_from
 from studylake.operators.outliers import CENTERS
-from studylake.plans.features.accesses import FEATURE_TABLE
+from studylake.plans.features.accesses import FEATURE_TABLE, TOTAL
 from studylake.plans.tiers.analysis import analyze_usage
 from studylake.registry import Query, all_queries
 
@@ -19,6 +19,8 @@ def add_commands(commands: Commands) -> None:
     shared = (options.lake_root, options.run_date, options.database)
     analyze = commands.add("analyze", _analyze, *shared)
     analyze.add_argument("--table", default=FEATURE_TABLE, help="the feature snapshot's name")
+    analyze.add_argument("--features", nargs="+", default=[TOTAL], help="the columns to cluster by")
+    analyze.add_argument("--k", type=int, default=3, help="the number of tiers")
     analyze.add_argument("--seed", type=int, default=1)
     analyze.add_argument("--outlier-center", choices=CENTERS, default="zero")
 
@@ -33,7 +35,8 @@ def add_commands(commands: Commands) -> None:
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Fit the usage tiers to a feature snapshot and store the reports."""
-    analyze_usage(destination_from(spark, args), args.table, args.seed, args.outlier_center)
+    fit = (args.features, args.k, args.seed, args.outlier_center)
+    analyze_usage(destination_from(spark, args), args.table, *fit)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -3,30 +3,36 @@
 MLlib's estimator cannot start from stored centers, and its result changes with the partitioning
 of its input. Usage tiers must mean the same from night to night, so each of Lloyd's passes is one
 aggregation here, with sums that do not depend on the order of the rows. Rows with equal features
-are merged into one weighted point first.
+are merged into one weighted point first. Only centers and the sums of clusters are collected.
 """
 
+import json
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.columns import column, quoted
-from studylake.operators.seeding import starting_centers
 from studylake.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 WEIGHT = "point_weight"
 
 Vector = tuple[float, ...]
 
-_SEEDING_POINTS = 2048
-# A fit ends when moving the centers would lower the squared error by less than this share.
+# A fit has settled when moving the centers would lower the squared error by less than a share of
+# it. All restarts run to the first of these shares, and the best of them on to the second.
+_RESTART_TOLERANCE = 3e-3
 _TOLERANCE = 1e-5
 # A later center must be nearer by this share, so that inexact centers such as 10/3 break no ties.
 _TIE_MARGIN = 1e-12
+# Decimals add up to the same in any order; doubles do not.
+_EXACT = "decimal(38, 15)"
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,12 @@ class Clustering:
         """The sum of squared distances from the points to their cluster's mean."""
         return sum(cluster.size * cluster.spread for cluster in self.clusters.values())
 
+    @property
+    def separation(self) -> float:
+        """A constant of the points less the squared error. Unlike that, it is the same to the last
+        digit in every run."""
+        return sum(each.size * math.hypot(*each.mean) ** 2 for each in self.clusters.values())
+
     def nearest(self) -> Column:
         return nearest_center(self.features, self.centers)
 
@@ -90,41 +102,31 @@ def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def weighted_mean(value: Column) -> Column:
     """The aggregate mean of ``value`` over weighted points; null if there is no value."""
-    return F.try_divide(_stable_sum(value * F.col(WEIGHT)), F.sum(WEIGHT))
+    return F.try_divide(F.sum((value * F.col(WEIGHT)).cast(_EXACT)).cast("double"), F.sum(WEIGHT))
 
 
 def nearest_center(features: Sequence[str], centers: Sequence[Vector]) -> Column:
     """The position of the center nearest to a row. Ties go to the first."""
-    handicapped = (
-        f"{_squared_distance(features, center)} * {1 + index * _TIE_MARGIN!r}D"
-        for index, center in enumerate(centers)
-    )
-    distances = _array(handicapped)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return _first_smallest(_squared_distance(features, center) for center in centers)
 
 
 def summarize(points: DataFrame, features: Sequence[str], cluster: Column) -> dict[int, Cluster]:
     """Sum up the weighted points by ``cluster``, an expression with a few small whole values."""
-    weight = F.col(WEIGHT)
-    origin = (0.0,) * len(features)
-    sums = points.groupBy(cluster.alias("cluster")).agg(
-        F.sum(weight).alias("size"),
-        F.sum(weight * F.expr(_squared_distance(features, origin))).alias("squares"),
-        F.array(*(weighted_mean(column(name)) for name in features)).alias("mean"),
-    )
-    clusters = {}
-    for row in sorted(sums.collect()):
-        spread = row.squares / row.size - sum(value * value for value in row.mean)
-        clusters[row.cluster] = Cluster(row.size, tuple(row.mean), max(spread, 0.0))
-    return clusters
+    assigned = _with_moments(points, features).withColumns({"fit": F.lit(0), "cluster": cluster})
+    return _sum_clusters(assigned, len(features))[0]
 
 
 def refit_kmeans(
     points: DataFrame, features: Sequence[str], centers: Sequence[Vector], max_passes: int = 20
 ) -> Clustering:
     """Run Lloyd's algorithm from the given centers until a pass moves none of them."""
-    for clustering in _passes(points, features, centers, max_passes):
-        if clustering.moved_centers == clustering.centers:
+    if max_passes < 1:
+        raise ValueError(f"a fit needs at least one pass, not {max_passes}")
+    prepared = _with_moments(points, features)
+    centers = tuple(tuple(map(float, center)) for center in centers)
+    for number in range(1, max_passes + 1):
+        [clustering] = _lloyd_pass(prepared, features, [centers], number)
+        if (centers := clustering.moved_centers) == clustering.centers:
             break
     return clustering
 
@@ -135,31 +137,42 @@ def fit_kmeans(
     k: int,
     seed: int,
     along: str | None = None,
-    max_passes: int = 50,
+    restarts: int = 8,
+    max_passes: int = 100,
 ) -> Clustering:
     """Cluster weighted points into ``k`` non-empty clusters, or one per point if they are fewer.
 
-    A sample only picks the starting centers; the fit itself covers every point. The result depends
-    on the points and the seed alone. With a single feature the centers are in rising order.
+    Each restart is seeded by k-means++ (Arthur and Vassilvitskii, 2007) from all points, and all
+    restarts share their passes. The result depends on the points and the seed alone. A fit that
+    ends before it has settled, at ``max_passes`` or because a cluster would empty, logs a warning.
 
     Args:
-        along: A feature whose best split into ranges is tried as a start.
+        along: The feature by which the centers rise, by default the first. Ties go by the others.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    sample, weights = _priority_sample(points, features, seed)
-    if not len(sample):
+    if min(k, restarts, max_passes) < 1:
+        raise ValueError("a fit needs at least one cluster, one start and one pass")
+    if not (starts := _draw_centers(points, features, k, seed, restarts)):
         return Clustering(tuple(features), (), {}, 0)
-    axis = None if along is None else list(features).index(along)
-    start = starting_centers(sample, weights, min(k, len(sample)), seed, axis)
-
-    passes = _passes(points, features, start.tolist(), max_passes)
-    best = next(passes)
-    while not _has_settled(best):
-        following = next(passes, None)
-        if following is None or len(following.clusters) < len(best.clusters):
-            break
-        best = following
+    prepared, axis = _with_moments(points, features), list(features).index(along or features[0])
+
+    def advance(sets: Iterable[Sequence[Vector]], number: int) -> list[Clustering]:
+        in_order = [tuple(sorted(centers, key=lambda at: (at[axis], at))) for centers in sets]
+        return _lloyd_pass(prepared, features, in_order, number)
+
+    def settle(fits: list[Clustering], tolerance: float) -> Clustering:
+        ended = []
+        while True:
+            moving = [f for f in fits if f.passes < max_passes and not _has_settled(f, tolerance)]
+            ended += [fit for fit in fits if fit not in moving]
+            if not moving:
+                return max(ended, key=lambda fit: fit.separation)
+            moved = advance((fit.moved_centers for fit in moving), moving[0].passes + 1)
+            fits = [fit for fit in moved if len(fit.clusters) == len(fit.centers)]
+            ended += [before for before, after in zip(moving, moved) if after not in fits]
+
+    best = settle([settle(advance(starts, 1), _RESTART_TOLERANCE)], _TOLERANCE)
+    if not _has_settled(best, _TOLERANCE):
+        log.warning("k-means with k=%d has not settled after %d passes", k, best.passes)
     return best
 
 
@@ -186,54 +199,103 @@ def silhouette(features: Sequence[str], own: Column, clusters: Mapping[int, Clus
     return score
 
 
-def _passes(
-    points: DataFrame, features: Sequence[str], start: Sequence[Sequence[float]], max_passes: int
-) -> Iterator[Clustering]:
-    if max_passes < 1:
-        raise ValueError(f"a fit needs at least one pass, not {max_passes}")
-    centers = tuple(tuple(map(float, center)) for center in start)
-    for number in range(1, max_passes + 1):
-        clusters = summarize(points, features, nearest_center(features, centers))
-        clustering = Clustering(tuple(features), centers, clusters, number)
-        yield clustering
-        centers = clustering.moved_centers
+def _draw_centers(
+    points: DataFrame, features: Sequence[str], k: int, seed: int, restarts: int
+) -> list[list[Vector]]:
+    """For each restart, ``k`` points drawn in turn in proportion to their weight times the squared
+    distance from those drawn before. Every point gets an exponential waiting time at that rate,
+    from a hash, and the first to come is the one drawn."""
+    point = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)"
+    drawn: list[list[Vector]] = [[] for _ in range(restarts)]
+    for count in range(k):
+        distances = ", ".join(_distances_to_own(features, count)) or "1"
+        uniform = f"((xxhash64({seed}L, fit, {count}, point) >>> 12) + 0.5D) / {2**52}"
+        waits = _for_each_fit(points, drawn).selectExpr(
+            "fit", f"{point} AS point", f"{WEIGHT} * array_min(array({distances})) AS rate"
+        )
+        first = F.expr(f"min_by(point, -ln({uniform}) / rate)")
+        winners = waits.where("rate > 0").groupBy("fit").agg(first).collect()
+        if not winners:
+            break
+        for fit, center in winners:
+            drawn[fit].append(tuple(center))
+    return [centers for centers in drawn if centers]
+
+
+def _lloyd_pass(
+    prepared: DataFrame, features: Sequence[str], fits: Sequence[tuple[Vector, ...]], number: int
+) -> list[Clustering]:
+    """Give every point to its nearest center in each of several sets, in one aggregation."""
+    nearest = _first_smallest(_distances_to_own(features, len(fits[0])))
+    sums = _sum_clusters(
+        _for_each_fit(prepared, fits).withColumn("cluster", nearest), len(features)
+    )
+    return [Clustering(tuple(features), own, sums[fit], number) for fit, own in enumerate(fits)]
+
 
+def _for_each_fit(points: DataFrame, fits: Sequence[Sequence[Vector]]) -> DataFrame:
+    """Each point once for every ``fit``, with the coordinates of its ``centers`` in one array.
+    As data and not code they let every pass use the plan that the first one compiled."""
+    flat = json.dumps([[value for center in centers for value in center] for centers in fits])
+    return points.selectExpr(
+        "*", f"posexplode(from_json('{flat}', 'array<array<double>>')) AS (fit, centers)"
+    )
+
+
+def _distances_to_own(features: Sequence[str], count: int) -> list[str]:
+    width = len(features)
+    centers = ([f"centers[{at * width + axis}]" for axis in range(width)] for at in range(count))
+    return [_squared_distance(features, center) for center in centers]
+
+
+def _with_moments(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add each point's terms of the sums that describe a cluster."""
+    terms = (
+        f"CAST({quoted(name)} * {WEIGHT} AS {_EXACT}) AS moment_{axis}"
+        for axis, name in enumerate(features)
+    )
+    squares = _squared_distance(features, (0.0,) * len(features))
+    return points.selectExpr("*", *terms, f"{WEIGHT} * {squares} AS second_moment")
+
+
+def _sum_clusters(assigned: DataFrame, width: int) -> dict[int, dict[int, Cluster]]:
+    """The clusters of each ``fit``, from points with their moments and ``cluster``."""
+    totals = ", ".join(f"double(sum(moment_{axis}))" for axis in range(width))
+    sums = F.expr(f"struct(sum({WEIGHT}), sum(second_moment), array({totals}))")
+    fits = defaultdict(dict)
+    rows = assigned.groupBy("fit", "cluster").agg(sums).collect()
+    for fit, cluster, (size, squares, moments) in sorted(rows):
+        mean = tuple(moment / size for moment in moments)
+        spread = squares / size - sum(value * value for value in mean)
+        fits[fit][cluster] = Cluster(size, mean, max(spread, 0.0))
+    return fits
 
-def _has_settled(clustering: Clustering) -> bool:
+
+def _has_settled(clustering: Clustering, tolerance: float) -> bool:
     gain = sum(
         cluster.size * math.dist(cluster.mean, clustering.centers[index]) ** 2
         for index, cluster in clustering.clusters.items()
     )
-    return gain <= _TOLERANCE * clustering.squared_error
-
+    return gain <= tolerance * clustering.squared_error + _TIE_MARGIN**2
 
-def _priority_sample(
-    points: DataFrame, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``_SEEDING_POINTS`` points, with weights that stand for all points without bias
-    (Duffield, Lund and Thorup, 2007). If there are no more than that, it is the whole set."""
-    values = [column(name).cast("double") for name in features]
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(2**52)) + 1) / 2**52
-    ranked = points.select((F.col(WEIGHT) / uniform).alias("priority"), WEIGHT, F.array(*values))
-    drawn = ranked.orderBy(F.desc("priority")).limit(_SEEDING_POINTS + 1).collect()
-    threshold = drawn.pop().priority if len(drawn) > _SEEDING_POINTS else 0.0
-    weights = [max(float(weight), threshold) for _, weight, _ in drawn]
-    return np.array([point for _, _, point in drawn]), np.array(weights)
 
-
-def _squared_distance(features: Sequence[str], center: Vector) -> str:
-    """SQL for a row's squared distance to a center, summed in halves to keep the tree shallow."""
+def _squared_distance(features: Sequence[str], center: Sequence[float | str]) -> str:
+    """SQL for a row's squared distance to a center of numbers or of SQL, summed in halves to keep
+    the tree shallow."""
     half = len(features) // 2
     if not half:
-        return f"pow({quoted(features[0])} - {center[0]!r}D, 2)"
+        coordinate = center[0] if isinstance(center[0], str) else f"{center[0]!r}D"
+        return f"pow({quoted(features[0])} - {coordinate}, 2)"
     parts = (slice(half), slice(half, None))
     return f"({' + '.join(_squared_distance(features[part], center[part]) for part in parts)})"
 
 
-def _array(numbers: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)")
+def _first_smallest(distances: Iterable[str]) -> Column:
+    handicapped = _array(
+        f"{distance} * {1 + index * _TIE_MARGIN!r}D" for index, distance in enumerate(distances)
+    )
+    return (F.array_position(handicapped, F.array_min(handicapped)) - 1).cast("int")
 
 
-def _stable_sum(value: Column) -> Column:
-    # Decimals add up to the same in any order; doubles do not.
-    return F.sum(value.cast("decimal(38, 15)")).cast("double")
+def _array(numbers: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)")

@@ -1,37 +1,81 @@
 """The usage analysis as one job that follows the nightly run."""
 
-from studylake.plans.features.accesses import FEATURE_TABLE, select_features
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studylake.operators.combine import small_table
+from studylake.operators.ranking import top_k
+from studylake.plans.features.accesses import FEATURE_TABLE, TOTAL, select_features
 from studylake.plans.loads.batch import Destination
 from studylake.plans.loads.stored import read_for_reports
-from studylake.plans.tiers.reports import engagement_by_course, top_courses_of_frequent_users
+from studylake.plans.tiers.model import tier_names
+from studylake.plans.tiers.reports import accesses_by_course
 from studylake.plans.tiers.segmentation import Segmentation, segment
+from studylake.session import run_concurrently
+from studylake.sources.database import Database
+from studylake.workspace import checkpoint
+
+_PROFILE = "prediction int, tier string, center array<double>, users bigint"
 
 
 def analyze_usage(
-    destination: Destination, table: str = FEATURE_TABLE, seed: int = 1, center: str = "zero"
+    destination: Destination,
+    table: str = FEATURE_TABLE,
+    features: Sequence[str] = (TOTAL,),
+    k: int = 3,
+    seed: int = 1,
+    center: str = "zero",
 ) -> Segmentation:
-    """Fit the three usage tiers to the run date's feature snapshot and store what follows.
+    """Fit ``k`` tiers to the named columns of the run date's feature snapshot, and store what
+    follows from that one fit. Tiers are numbered by rising total accesses.
 
-    Writes the snapshots ``user_tiers``, ``outlier_users`` and ``tier_profile``, and the model as
+    Writes the snapshots ``user_tiers``, ``outlier_users`` and ``tier_profile``, and reports the
+    centers and the silhouette. A fit to the total alone is also saved for scoring, as
     ``tiers.json`` in the snapshot folder ``tier_model``. With a database it also writes
-    ``top_courses`` and ``engagement_by_course``.
+    ``engagement_by_course``, the same in long form as ``course_clusters``, and the highest tier's
+    ``top_courses``. These three have no rows unless the users make ``k`` tiers.
     """
-    run_date = destination.run_date
-    users = select_features(destination.snapshots(table).read(run_date))
-    fitted = segment(users, seed=seed, center=center)
-    fitted.report()
+    spark, run_date, names = destination.spark, destination.run_date, tier_names(k)
+    wanted = list(dict.fromkeys([*features, TOTAL]))
+    users = select_features(destination.snapshots(table).read(run_date), wanted)
+    fitted = segment(users, features, k, seed, center=center)
+    fitted.report(destination.reports())
+
+    clustering = fitted.clustering
+    profile = [
+        (index, names[index], list(point), clustering.clusters[index].size)
+        for index, point in enumerate(clustering.centers)
+    ]
+    tiered = fitted.split.kept.withColumn("prediction", clustering.nearest())
     outputs = {
-        "user_tiers": fitted.tiers.score(fitted.split.kept),
+        "user_tiers": tiered.withColumn("tier", F.get(F.lit(list(names)), "prediction")),
         "outlier_users": fitted.split.outliers,
-        "tier_profile": fitted.tier_profile(),
+        "tier_profile": small_table(spark, profile, _PROFILE),
     }
     if destination.database is not None:
-        students = read_for_reports(destination.database, "students")
-        courses = read_for_reports(destination.database, "courses")
-        outputs["top_courses"] = top_courses_of_frequent_users(fitted, students, courses)
-        outputs["engagement_by_course"] = engagement_by_course(fitted, students, courses)
-    for name, rows in outputs.items():
-        destination.snapshots(name).write(rows, run_date)
-    model_folder = destination.snapshots("tier_model").path(run_date)
-    fitted.tiers.save(destination.spark, f"{model_folder}/tiers.json")
+        complete = outputs["user_tiers"].where(F.lit(len(profile) == k))
+        outputs |= _course_reports(complete, outputs["tier_profile"], names, destination.database)
+    run_concurrently(
+        spark, lambda name: destination.snapshots(name).write(outputs[name], run_date), outputs
+    )
+    if clustering.features == (TOTAL,):
+        fitted.tiers.save(spark, f"{destination.snapshots('tier_model').path(run_date)}/tiers.json")
     return fitted
+
+
+def _course_reports(
+    tiered: DataFrame, profile: DataFrame, names: Sequence[str], database: Database
+) -> dict[str, DataFrame]:
+    students, courses = (read_for_reports(database, table) for table in ("students", "courses"))
+    wide = checkpoint(accesses_by_course(tiered, students, courses, names).toDF("Name", *names))
+    highest = wide.select("Name", F.col(names[-1]).alias("count")).where("count > 0")
+    long = wide.select("Name", F.posexplode(F.array(*names)).alias("prediction", "accesses"))
+    return {
+        "engagement_by_course": wide.orderBy("Name"),
+        "top_courses": top_k(highest, [F.desc("count"), F.asc_nulls_last("Name")], 10),
+        "course_clusters": long.join(F.broadcast(profile), "prediction").select(
+            *long.columns, "center", F.col("users").alias("cluster_users")
+        ),
+    }

@@ -1,6 +1,5 @@
 """Cluster users by their mix: each page category's share of their accesses."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,7 @@ from studylake.operators.combine import small_table
 from studylake.operators.kmeans import Cluster, Clustering, fit_kmeans, weighted_points
 from studylake.operators.pivot import Category, category_columns
 from studylake.plans.features.accesses import TOTAL, USER
-
-log = logging.getLogger(__name__)
+from studylake.sources.reports import Reports
 
 
 @dataclass(frozen=True)
@@ -46,9 +44,14 @@ class MixSegments:
         schema = "segment int, page_category string, users bigint, mean_share double"
         return small_table(self.mixes.sparkSession, rows, schema)
 
+    def report(self, reports: Reports) -> None:
+        """Store each segment's number of users and its mean mix, in the order of the categories."""
+        segments = [{"users": each.size, "mean_mix": each.mean} for each in self.segments]
+        reports.add("mix_segments", categories=self.categories, segments=segments)
+
 
 def segment_by_mix(table: DataFrame, k: int = 4, seed: int = 1) -> MixSegments:
-    """Fit k-means to the mixes of all users in a stored feature table, and log the mean mixes."""
+    """Fit k-means to the mixes of all users in a stored feature table."""
     columns = category_columns(table)
     shares = {
         f"share_{index}": column(name) / F.col(TOTAL) for index, name in enumerate(columns.values())
@@ -57,11 +60,7 @@ def segment_by_mix(table: DataFrame, k: int = 4, seed: int = 1) -> MixSegments:
     # Only a table without rows has no categories, and any feature will do for it.
     features = list(shares) or [TOTAL]
     clustering = fit_kmeans(weighted_points(mixes, features), features, k, seed)
-    fitted = MixSegments(mixes, list(columns), clustering)
-    for number, segment in enumerate(fitted.segments):
-        mix = {category: round(share, 3) for category, share in zip(columns, segment.mean)}
-        log.info("segment %d has %d users and the mean mix %s", number, segment.size, mix)
-    return fitted
+    return MixSegments(mixes, list(columns), clustering)
 
 
 def _largest_first(cluster: Cluster) -> int:

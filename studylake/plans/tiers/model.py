@@ -15,6 +15,11 @@ OUTLIER = "Outlier"
 ABSENT = "Absent"
 
 
+def tier_names(count: int) -> tuple[str, ...]:
+    """The names of so many tiers, lowest first. More than three are numbered instead."""
+    return TIERS[:count] if count <= len(TIERS) else tuple(f"Tier {n}" for n in range(count))
+
+
 @dataclass(frozen=True)
 class TierModel:
     """Gives a count of accesses to the nearest of the rising ``centers``, ties to the lower."""
@@ -39,9 +44,7 @@ class TierModel:
 
     @property
     def names(self) -> tuple[str, ...]:
-        """The tiers' names, lowest first. More than three are numbered instead."""
-        count = len(self.centers)
-        return TIERS[:count] if count <= len(TIERS) else tuple(f"Tier {n}" for n in range(count))
+        return tier_names(len(self.centers))
 
     @property
     def vectors(self) -> list[Vector]:

@@ -6,14 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.plans.features.accesses import MAIN_FEATURES, count_features, select_features
+from studylake.plans.features.accesses import (
+    MAIN_FEATURES,
+    SUBJECT_PAGES,
+    TOTAL,
+    count_features,
+    select_features,
+)
 from studylake.plans.features.inputs import counted_users, store_feature_table
+from studylake.plans.loads.batch import Destination
 from studylake.plans.loads.stored import read_for_reports, restore_database
 from studylake.plans.tiers import reports, segmentation
+from studylake.plans.tiers.analysis import analyze_usage
 from studylake.plans.tiers.mixes import segment_by_mix
 from studylake.plans.tiers.model import STORED_TIERS, TierModel
 from studylake.plans.tiers.segmentation import Segmentation, segment
 from studylake.session import run_together
+from studylake.sources.reports import Reports
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import STORED_RUN_DATE, read_table, read_tables
 from studylake.workspace import new_folder
@@ -22,12 +31,17 @@ from studylake.workspace import new_folder
 def segment_users(spark: SparkSession, sf_dir: str, k: int = 3, seed: int = 1) -> DataFrame:
     """Set outliers aside, cluster the other users into usage tiers, and score the clustering."""
     fitted = segment(select_features(_feature_table(spark, sf_dir)), k=k, seed=seed)
-    _snapshots(spark, "outlier_users").write(fitted.split.outliers, STORED_RUN_DATE)
+    outliers = _snapshots(spark, "outlier_users")
+    silhouette, _ = run_together(
+        spark,
+        lambda: fitted.report(Reports(spark, outliers.root)),
+        lambda: outliers.write(fitted.split.outliers, STORED_RUN_DATE),
+    )
     return fitted.assignments().withColumns(
         {
             "tier": fitted.tiers.tier(),
             "center": fitted.tiers.center(),
-            "silhouette": F.lit(fitted.report()).cast("double"),
+            "silhouette": F.lit(silhouette).cast("double"),
         }
     )
 
@@ -42,13 +56,15 @@ def segment_users_three_features(
 ) -> DataFrame:
     """Cluster users into three groups by several counts of accesses together."""
     fitted = segment(counted_users(spark, sf_dir, features), features)
-    fitted.report()
+    fitted.report(Reports(spark, new_folder(spark, "lake")))
     return fitted.assignments()
 
 
 def segment_by_category_mix(spark: SparkSession, sf_dir: str, k: int = 4) -> DataFrame:
     """Cluster users by which kinds of pages they read, whatever their amount of use."""
-    return segment_by_mix(_feature_table(spark, sf_dir), k).assignments()
+    fitted = segment_by_mix(_feature_table(spark, sf_dir), k)
+    fitted.report(Reports(spark, new_folder(spark, "lake")))
+    return fitted.assignments()
 
 
 def category_mix_profile(spark: SparkSession, sf_dir: str, k: int = 4) -> DataFrame:
@@ -90,6 +106,24 @@ def engagement_by_course(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.engagement_by_course(*_segments_students_courses(spark, sf_dir))
 
 
+def analyze_chosen_features(
+    spark: SparkSession,
+    sf_dir: str,
+    features: Sequence[str] = (SUBJECT_PAGES, TOTAL),
+    k: int = 4,
+    seed: int = 1,
+) -> DataFrame:
+    """The whole analysis with a caller's features and clusters: accesses by course and cluster."""
+    snapshots, database = run_together(
+        spark,
+        lambda: store_feature_table(spark, sf_dir),
+        lambda: restore_database(spark, sf_dir, "students", "courses"),
+    )
+    destination = Destination(spark, STORED_RUN_DATE, snapshots.root, database)
+    analyze_usage(destination, snapshots.name, features, k, seed)
+    return destination.snapshots("course_clusters").read(STORED_RUN_DATE)
+
+
 def top_courses_per_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten courses with most accesses in each stored tier."""
     tiered = STORED_TIERS.tiered(_users(spark, sf_dir))

@@ -4,6 +4,7 @@ Both sides of every join are aggregated first, so that neither a student with ma
 course with many students loads one task.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ from studylake.plans.tiers.model import TIERS, TierModel
 from studylake.plans.tiers.segmentation import Segmentation
 
 
-def accesses_by_course(tiered: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+def accesses_by_course(
+    tiered: DataFrame, students: DataFrame, courses: DataFrame, tiers: Sequence[str] = TIERS
+) -> DataFrame:
     """One row per ``course_name`` with users, and a column of summed accesses for each tier.
 
     Every matching combination of user, student row and course row counts, so repeated rows
@@ -32,8 +35,9 @@ def accesses_by_course(tiered: DataFrame, students: DataFrame, courses: DataFram
     """
     enrolments = students.groupBy("student_id", catalog_id("course_id").alias("course_id")).count()
     listings = courses.groupBy("course_id", "course_name").count()
-    multiplied = [F.sum(F.col(tier) * F.col("count")).alias(tier) for tier in TIERS]
-    by_id = _by_student(tiered).join(enrolments, "student_id").groupBy("course_id").agg(*multiplied)
+    multiplied = [F.sum(F.col(tier) * F.col("count")).alias(tier) for tier in tiers]
+    enrolled = _by_student(tiered, tiers).join(enrolments, "student_id")
+    by_id = enrolled.groupBy("course_id").agg(*multiplied)
     return by_id.join(listings, "course_id").groupBy("course_name").agg(*multiplied)
 
 
@@ -90,11 +94,11 @@ def accesses_by_university(
     )
 
 
-def _by_student(tiered: DataFrame) -> DataFrame:
+def _by_student(tiered: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
     def accesses_in(tier: str) -> Column:
         return F.sum(F.when(F.col("tier") == tier, F.col(TOTAL)).otherwise(0)).alias(tier)
 
-    return tiered.groupBy(student_of(USER).alias("student_id")).agg(*map(accesses_in, TIERS))
+    return tiered.groupBy(student_of(USER).alias("student_id")).agg(*map(accesses_in, tiers))
 
 
 def paying_share_by_tier(

@@ -1,6 +1,5 @@
 """Learn groups of users from their accesses, and measure how well the groups separate them."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +13,7 @@ from studylake.operators.outliers import OutlierSplit, split_outliers
 from studylake.plans.features.accesses import TOTAL
 from studylake.plans.tiers.model import TierModel
 from studylake.session import run_concurrently
-
-log = logging.getLogger(__name__)
+from studylake.sources.reports import Reports
 
 # Figures are reported to this many decimals, short of where the order of additions shows.
 _DECIMALS = 12
@@ -44,11 +42,12 @@ class Segmentation:
         prediction = self.clustering.numbered_by(lambda cluster: cluster.mean[axis])
         return self.split.kept.withColumn("prediction", prediction)
 
-    def report(self) -> float | None:
-        """Log the centers and the mean silhouette, and return the silhouette."""
+    def report(self, reports: Reports) -> float | None:
+        """Store the centers and the mean silhouette, and return the silhouette."""
         score = F.round(weighted_mean(self.clustering.silhouette()), _DECIMALS)
         silhouette = self.points.agg(score).first()[0]
-        log.info("centers %s, silhouette %s", self.clustering.centers, silhouette)
+        features, centers = self.clustering.features, self.clustering.centers
+        reports.add("segmentation", features=features, centers=centers, silhouette=silhouette)
         return silhouette
 
     def tier_profile(self) -> DataFrame:

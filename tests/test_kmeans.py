@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 
+from studylake.operators import kmeans
 from studylake.operators.kmeans import (
     fit_kmeans,
     nearest_center,
@@ -13,7 +14,6 @@ from studylake.operators.kmeans import (
     weighted_mean,
     weighted_points,
 )
-from studylake.operators.seeding import starting_centers
 from tests import brute_force
 
 FEATURES = ["x", "y.z"]
@@ -21,19 +21,62 @@ FEATURES = ["x", "y.z"]
 
 @pytest.fixture(scope="module")
 def cloud(spark):
-    """More distinct points than the seeding sample holds, some of them negative."""
+    """Thousands of distinct points, some of them negative."""
     points = np.random.default_rng(1).lognormal(size=(6000, 2)).round(2) - 1
     return spark.createDataFrame(points.tolist(), "x double, `y.z` double")
 
 
-@pytest.mark.parametrize("seed", range(10))
-def test_seeding_finds_the_optimum_in_one_dimension(seed):
-    values = np.random.default_rng(seed).pareto(1.2, size=300).round()
-    levels, weights = np.unique(values, return_counts=True)
-    k = 2 + seed % 5
-    centers = starting_centers(levels[:, None], weights.astype(float), k, seed, along=0)
-    error = ((values[:, None] - centers.T) ** 2).min(axis=1).sum()
-    assert error == pytest.approx(brute_force.least_error_of_ranges(values, k))
+def fit_to(spark, values: np.ndarray, k: int, **options):
+    assert len(np.unique(values, axis=0)) > 10_000
+    features = [f"x{axis}" for axis in range(values.shape[1])]
+    points = weighted_points(spark.createDataFrame(values.tolist(), features), features)
+    return fit_kmeans(points, features, k, seed=1, **options)
+
+
+@pytest.mark.parametrize(("k", "bound"), [(2, 1.5), (3, 1.25), (6, 1.5)])
+def test_a_fit_to_one_feature_is_near_the_optimum(spark, k, bound):
+    values = np.random.default_rng(k).pareto(2.5, size=(12_000, 1)).round(5)
+    fit = fit_to(spark, values, k)
+    assert fit.squared_error <= bound * brute_force.least_error_of_ranges(values, k)
+    assert list(fit.centers) == sorted(fit.centers) and len(fit.clusters) == k
+
+
+def test_a_fit_to_three_features_is_near_the_best_ranges_of_their_total(spark):
+    parts = np.random.default_rng(1).exponential(300, size=(12_000, 3)).round()
+    values = np.column_stack([parts[:, :2], parts.sum(axis=1)])
+    fit = fit_to(spark, values, 3, along="x2")
+    assert fit.squared_error <= 1.25 * brute_force.least_error_of_ranges(values, 3)
+
+
+def test_mixes_lie_nearest_to_their_own_mean_and_only_sums_are_collected(spark, monkeypatch):
+    frame, sizes = type(spark.range(1)), []
+    collect = frame.collect
+
+    def counting_collect(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(frame, "collect", counting_collect)
+    mixes = np.random.default_rng(1).dirichlet([3, 2, 1, 1, 0.5, 0.2], size=12_000)
+    fit = fit_to(spark, mixes, 4, restarts=8)
+    own, nearest = (
+        np.linalg.norm(mixes[:, None] - np.array(centers), axis=2).argmin(axis=1)
+        for centers in (fit.centers, fit.moved_centers)
+    )
+    assert (own == nearest).mean() >= 0.98
+    assert max(sizes) == 4 * 8
+
+
+def test_a_fit_that_is_cut_short_says_so(cloud, caplog):
+    fit_kmeans(weighted_points(cloud, FEATURES), FEATURES, 4, seed=1, max_passes=1)
+    assert "has not settled after 1 passes" in caplog.text
+
+
+def test_a_fit_ends_before_a_cluster_would_empty(spark, monkeypatch, caplog):
+    values = [(0.0,), *[(4.9,)] * 50, (9.0,), (19.0,), *[(20.1,)] * 50, (30.0,)]
+    monkeypatch.setattr(kmeans, "_draw_centers", lambda *_: [[(0.0,), (10.0,), (30.0,)]])
+    fit = fit_kmeans(weighted_points(spark.createDataFrame(values, "x double"), ["x"]), ["x"], 3, 1)
+    assert len(fit.clusters) == 3 and "has not settled" in caplog.text
 
 
 def test_fit_is_as_good_as_mllib_and_has_its_silhouette(cloud):

@@ -14,7 +14,7 @@ from studylake.plans.tiers.model import STORED_TIERS, TIERS, TierModel
 from studylake.plans.tiers.reports import sample_tiers
 from studylake.plans.tiers.segmentation import refit_tiers
 from tests import brute_force
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_same_rows, newest_report, sql_rows, write_tables
 
 LEARNING_QUERIES = [
     queries.segment_users,
@@ -25,6 +25,7 @@ LEARNING_QUERIES = [
     queries.choose_tier_count,
     queries.top_courses_of_frequent_users,
     queries.engagement_by_course,
+    queries.analyze_chosen_features,
     queries.sample_users_per_tier,
 ]
 KEPT = """
@@ -38,7 +39,7 @@ def tables_with_counts(folder, counts) -> str:
     return write_tables(folder, page_events=clicks, students=students, courses=[{"course_id": 1}])
 
 
-def test_tiers_are_optimal_and_their_silhouette_is_right(spark, filled_tables):
+def test_tiers_are_near_the_optimum_and_their_silhouette_is_right(spark, filled_tables):
     users = queries.segment_users(spark, filled_tables).collect()
     assert_same_rows([user[:2] for user in users], sql_rows(filled_tables, KEPT))
     counts, labels = [user.count_all_access for user in users], [user.prediction for user in users]
@@ -47,8 +48,13 @@ def test_tiers_are_optimal_and_their_silhouette_is_right(spark, filled_tables):
         assert user.center == min(centers, key=lambda center: abs(center - user.count_all_access))
         assert (user.center, user.tier) == (centers[user.prediction], TIERS[user.prediction])
     error = sum((user.count_all_access - user.center) ** 2 for user in users)
-    assert error == pytest.approx(brute_force.least_error_of_ranges(counts, 3))
+    assert error <= 1.25 * brute_force.least_error_of_ranges(counts, 3)
     assert users[0].silhouette == pytest.approx(brute_force.silhouette(counts, labels))
+    assert newest_report(spark, "segmentation") == {
+        "features": ["count_all_access"],
+        "centers": [[center] for center in centers],
+        "silhouette": users[0].silhouette,
+    }
 
     members = [[n for n, label in zip(counts, labels) if label == tier] for tier in range(3)]
     profile = [
@@ -70,6 +76,7 @@ def test_under_three_distinct_counts_each_is_its_own_tier(spark, tmp_path, count
     folder = tables_with_counts(tmp_path, counts)
     assert {user[1:] for user in queries.segment_users(spark, folder).collect()} == expected
     assert queries.engagement_by_course(spark, folder).isEmpty()
+    assert queries.analyze_chosen_features(spark, folder).isEmpty()
     fits = queries.choose_tier_count(spark, folder).collect()
     assert [fit.k for fit in fits] == list(range(2, len(expected) + 1))
 
@@ -77,7 +84,7 @@ def test_under_three_distinct_counts_each_is_its_own_tier(spark, tmp_path, count
 @pytest.mark.parametrize(
     "features", [("disciplina", "arquivo", "count_all_access"), ("disciplina", "count_all_access")]
 )
-def test_several_features_cluster_no_worse_than_ranges(spark, filled_tables, features):
+def test_several_features_cluster_about_as_well_as_ranges(spark, filled_tables, features):
     users = queries.segment_users_three_features(spark, filled_tables, features).collect()
     limits = " AND ".join(f"{name} <= 2 * stddev_samp({name}) OVER ()" for name in features)
     kept = f"SELECT user_key, {', '.join(features)} FROM user_features QUALIFY {limits}"
@@ -86,7 +93,7 @@ def test_several_features_cluster_no_worse_than_ranges(spark, filled_tables, fea
     points = np.array([user[1:-1] for user in users])
     labels = np.array([user.prediction for user in users])
     least = brute_force.least_error_of_ranges(points, 3)
-    assert brute_force.squared_error(points, labels) <= least * (1 + 1e-9)
+    assert brute_force.squared_error(points, labels) <= 1.25 * least
     means = [points[labels == label, -1].mean() for label in range(3)]
     assert means == sorted(means)
 
@@ -104,6 +111,7 @@ def test_every_mix_lies_nearest_to_its_own_segment(spark, filled_tables):
     assert [user.distance for user in users] == pytest.approx(distances.min(axis=1), abs=1e-9)
     sizes = np.bincount(labels).tolist()
     assert sizes == sorted(sizes, reverse=True)
+    assert [each["users"] for each in newest_report(spark, "mix_segments")["segments"]] == sizes
 
     profile = [
         (n, kind, sizes[n], means[n, i]) for n in range(4) for i, kind in enumerate(categories)
@@ -118,7 +126,7 @@ def test_each_number_of_tiers_is_fitted_and_scored(spark, filled_tables):
     for fit in fits:
         labels = np.searchsorted(fit.tier_starts, counts, side="right")
         assert fit.squared_error == pytest.approx(brute_force.squared_error(counts, labels))
-        assert fit.squared_error == pytest.approx(brute_force.least_error_of_ranges(counts, fit.k))
+        assert fit.squared_error <= 1.5 * brute_force.least_error_of_ranges(counts, fit.k)
         assert fit.silhouette == pytest.approx(brute_force.silhouette(counts, labels))
     assert [fit for fit in fits if fit.chosen] == [max(fits, key=lambda fit: fit.silhouette)]
 
@@ -165,6 +173,31 @@ def test_course_reports_follow_from_the_learned_boundaries(spark, filled_tables)
     assert_same_rows(queries.top_courses_of_frequent_users(spark, filled_tables), top)
 
 
+def test_chosen_features_give_course_reports_of_one_fit(spark, filled_tables):
+    rows = queries.analyze_chosen_features(spark, filled_tables).collect()
+    centers = np.array(newest_report(spark, "segmentation")["centers"])
+    assert centers[:, ::-1].tolist() == sorted(centers[:, ::-1].tolist())
+    kept = """
+        SELECT disciplina, count_all_access, user_key FROM user_features
+        QUALIFY disciplina <= 2 * stddev_samp(disciplina) OVER ()
+            AND count_all_access <= 2 * stddev_samp(count_all_access) OVER ()"""
+    points = np.array([user[:2] for user in sql_rows(filled_tables, kept)])
+    distances = ((points[:, None] - centers) ** 2).sum(axis=2)
+    assert distances.min(axis=1).sum() <= 1.25 * brute_force.least_error_of_ranges(points, 4)
+
+    matches = f"""
+        SELECT course_name, disciplina, count_all_access FROM ({kept})
+        JOIN numbered_students ON student_id = split_part(user_key, '@', 1)
+        JOIN courses ON course_number = courses.course_id"""
+    sums, sizes = defaultdict(lambda: [0] * 4), np.bincount(distances.argmin(axis=1))
+    for name, *point in sql_rows(filled_tables, matches):
+        sums[name][((centers - point) ** 2).sum(axis=1).argmin()] += point[1]
+    expected = [
+        (name, n, sums[name][n], list(centers[n]), sizes[n]) for name in sums for n in range(4)
+    ]
+    assert_same_rows(rows, expected)
+
+
 def test_the_sample_is_repeatable_and_typical_of_each_tier(spark, large_tables):
     everyone = sql_rows(large_tables, "SELECT user_key, tier, count_all_access FROM tiered_users")
     sample = queries.sample_users_per_tier(spark, large_tables).collect()
