@@ -21,32 +21,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.write(oriented.distinct())
         while True:
-            with cached(_unsettled_nodes(edges)) as unsettled:
-                most_edges = unsettled.agg(F.max("edges")).first()[0]
-                if most_edges is None:
+            with cached(_busy_nodes(edges)) as nodes:
+                unsettled, most_edges = nodes.agg(F.count("parent"), F.max("edges")).first()
+                if not unsettled:
                     return scratch.keep(edges).toDF("node", "root")
                 has_hubs = most_edges >= HOT_KEY_ROWS
-                lifted = _large_star(edges, unsettled, has_hubs)
-                folded = scratch.write(_small_star(lifted, unsettled, has_hubs))
+                lifted = _large_star(edges, nodes, has_hubs)
+                folded = scratch.write(_small_star(lifted, nodes, has_hubs))
             scratch.drop(edges)
             edges = folded
 
 
-def _unsettled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes that hang on a smaller ``parent`` and have another edge too. Where there are none,
-    every component is a star around its smallest node."""
+def _busy_nodes(edges: DataFrame) -> DataFrame:
+    """The hubs, and the nodes that hang on a smaller ``parent`` and have another edge too. Where
+    none of them has a parent, every component is a star around its smallest node."""
     ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
     nodes = ends.groupBy("node").agg(
         F.min("smaller").alias("parent"),
         F.count("smaller").alias("parents"),
         F.count(F.lit(1)).alias("edges"),
     )
-    return nodes.where(F.col("parent").isNotNull() & (F.col("edges") > 1))
+    return nodes.where(f"(parent IS NOT NULL AND edges > 1) OR edges >= {HOT_KEY_ROWS}")
 
 
-def _large_star(edges: DataFrame, unsettled: DataFrame, has_hubs: bool) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    parents = unsettled.select(F.col("node").alias("low"), "parent", "edges")
+    parents = nodes.select(F.col("node").alias("low"), "parent", "edges")
     if has_hubs:
         joined = look_up(edges, parents, "low", weight="edges", spread_by="high")
     else:
@@ -54,14 +54,14 @@ def _large_star(edges: DataFrame, unsettled: DataFrame, has_hubs: bool) -> DataF
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, unsettled: DataFrame, has_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them.
 
     A hub's neighbours are folded in separate lots, which leaves it an edge for each lot.
     """
     lot = ["high"]
     if has_hubs:
-        hubs = hot_keys(unsettled, "node", "parents").select(F.col("node").alias("high"), "parents")
+        hubs = hot_keys(nodes, "node", "parents").select(F.col("node").alias("high"), "parents")
         edges = edges.join(hubs, "high", "left")
         lot.append(F.pmod(F.xxhash64("low"), F.ceil(F.col("parents") / HOT_KEY_ROWS)))
     folded = edges.withColumn("parent", F.min("low").over(Window.partitionBy(*lot)))

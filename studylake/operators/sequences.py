@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.columns import all_present
-from studylake.functions.times import MINUTE, seconds, time_slot
+from studylake.functions.times import seconds, time_slot
+from studylake.workspace import materialize
 
 
 def sessionize(events: DataFrame, key: str, time: str, label: str, gap_seconds: int) -> DataFrame:
@@ -46,20 +47,20 @@ def sessionize(events: DataFrame, key: str, time: str, label: str, gap_seconds:
 
 
 def count_transitions(
-    events: DataFrame,
-    key: str,
-    time: str,
-    state: str,
-    tie_break: Sequence[str] = (),
-    slot_seconds: int = 10 * MINUTE,
+    events: DataFrame, key: str, time: str, state: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Count how often one non-null ``state`` directly follows another within a key.
 
     Rows are ordered by ``time``, then by ``tie_break`` with nulls last. Returns ``from_state``,
-    ``to_state`` and ``transitions``. The slot width affects only how the work is divided.
+    ``to_state`` and ``transitions``. The slots here are ranges of equal size of the whole order,
+    so that even a key whose clock is stuck is split.
     """
-    in_slot = Window.partitionBy(key, "slot").orderBy(time, *map(F.asc_nulls_last, tie_break))
-    steps = events.withColumn("slot", time_slot(F.col(time), slot_seconds)).select(
+    order = [time, *map(F.asc_nulls_last, tie_break)]
+    # The ranges come from a sample. Stored, they stay the same when a task is run again.
+    ranges = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(ranges, key, *order)
+    in_slot = Window.partitionBy(key, "slot").orderBy(*order)
+    steps = materialize(ranged.withColumn("slot", F.spark_partition_id())).select(
         key,
         "slot",
         F.lag(state).over(in_slot).alias("previous"),

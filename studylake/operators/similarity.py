@@ -1,66 +1,90 @@
-"""Exact Jaccard similarity between items, by the members that they share."""
+"""Exact Jaccard similarity between items, by the members that they share.
+
+Pairing a member's n items costs n squared, so the busiest members are kept out of that. Each item
+has a *mask* with a bit for each of them, and two masks say how many of them two items share.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.workspace import checkpoint, materialize
+from studylake.operators.ranking import RANKING, top_k, top_k_per_group
+from studylake.operators.skew import join_in_blocks, look_up
+from studylake.workspace import checkpoint
 
-# A member's items are paired in blocks of about this many, each block under its own join key.
+# A member's items are paired in blocks of about this many. One with more counts as busy.
 _BLOCK_SIZE = 128
+_MASK_BITS = 64
 
 
-def similar_items(memberships: DataFrame) -> DataFrame:
-    """Every ordered pair of items that share at least two members.
+def similar_items(memberships: DataFrame, best: int | None = None) -> DataFrame:
+    """Every ordered pair of items that share at least two members: ``item``, ``other``, ``shared``
+    and ``similarity``. With ``best``, only so many for each item, with their ``ranking``; ties go
+    to the smaller ``other``.
 
     ``memberships`` has two non-null columns, member and item, and no repeated row. It is read
-    twice, so pass a checkpointed table. Returns ``item``, ``other``, ``shared`` and ``similarity``.
+    several times, so pass a checkpointed table.
 
-    Candidates come from a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Of two shared
-    members, the less busy one is the busiest member of neither item. So each item's busiest member
-    can be left out of the pairing without losing a pair, and a member who holds nearly everything
-    makes no pairs at all. Those left out are then counted by a lookup. Several very busy members
-    do share many pairs, all of which are results; that work is spread over tasks in blocks.
+    Two items that share only busy members must have two of them each, so one busy member makes no
+    pairs. Of items with one mask, the smallest are then the most similar to any other, so for
+    ``best`` several busy members need be paired only with those few.
     """
     links = memberships.toDF("member", "item")
-    loads = materialize(links.groupBy("member").agg(F.count(F.lit(1)).alias("load")))
-    loaded = checkpoint(links.join(loads, "member"))
-    items = materialize(
-        loaded.groupBy("item")
-        .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("load", "member")).alias("busiest"))
-        .where(F.col("size") >= 2)
-    )
-    prefixes = loaded.join(items, "item").where(F.col("member") != F.col("busiest.member"))
-    candidates = _count_pairs(prefixes.select("member", "item", "load").where(F.col("load") > 1))
+    loads = links.groupBy("member").agg(F.count(F.lit(1)).alias("load"))
+    busy = top_k(loads.where(F.col("load") > _BLOCK_SIZE), [F.desc("load"), "member"], _MASK_BITS)
+    bits = busy.selectExpr("member", f"shiftleft(1L, {RANKING} - 1) AS bit")
+    loaded = look_up(links, loads, "member", weight="load", spread_by="item")
+    loaded = checkpoint(loaded.join(F.broadcast(bits), "member", "left").fillna({"bit": 0}))
 
-    # Only the less busy of the two members left out can hold both items.
-    busiest, other_busiest = F.col("busiest"), F.col("other_busiest")
-    doubtful_item = F.when(busiest < other_busiest, F.col("other")).otherwise(F.col("item"))
-    held = links.select("member", F.col("item").alias("doubtful_item"), F.lit(1).alias("holds"))
-    pairs = (
-        candidates.join(items, "item")
-        .join(items.toDF("other", "other_size", "other_busiest"), "other")
-        .withColumn("member", F.least(busiest, other_busiest)["member"])
-        .withColumn("doubtful_item", doubtful_item)
-        .join(held, ["member", "doubtful_item"], "left")
-        .withColumn("shared", F.col("count") + F.coalesce("holds", F.lit(0)))
-        .where(F.col("shared") >= 2)
+    items = loaded.groupBy("item").agg(F.expr("count(*) AS size"), F.bit_or("bit").alias("mask"))
+    described = checkpoint(
+        look_up(loaded.where("load > 1"), items, "item", weight="size", spread_by="member").where(
+            "size >= 2 AND (bit = 0 OR bit_count(mask) >= 2)"
+        )
     )
-    either = F.col("size") + F.col("other_size") - F.col("shared")
+    partners = described
+    if best is not None:
+        order = ["size", "item"]
+        smallest = top_k_per_group(described.where("bit != 0"), ["member", "mask"], order, best + 1)
+        partners = described.where("bit = 0").unionByName(smallest.drop(RANKING))
+
+    pairs = _count_pairs(described, partners).where("shared >= 2")
     both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
-    return pairs.select(both_ways, "shared", (F.col("shared") / either).alias("similarity"))
+    similar = pairs.select(both_ways, "shared", F.expr("shared / (sizes - shared) AS similarity"))
+    if best is None:
+        return similar
+    return top_k_per_group(similar, ["item"], [F.desc("similarity"), "other"], best)
+
+
+def _count_pairs(links: DataFrame, partners: DataFrame) -> DataFrame:
+    """For each two items of a member, the smaller first, their summed ``sizes`` and ``shared``."""
+    blocks = F.ceil(F.col("load") / _BLOCK_SIZE).alias("blocks")
+    others = partners.select("member", blocks, F.struct("item", "size", "mask").alias("other"))
+    paired = join_in_blocks(links.select("*", blocks), others, ["member"], "blocks", "item")
+    return (
+        paired.where("item < other.item OR (item > other.item AND bit != 0)")
+        .groupBy(
+            F.least("item", "other.item").alias("item"),
+            F.greatest("item", "other.item").alias("other"),
+            F.expr("size + other.size AS sizes"),
+        )
+        .agg(F.expr("count_if(bit = 0) + max(bit_count(mask & other.mask)) AS shared"))
+    )
 
 
-def _count_pairs(links: DataFrame) -> DataFrame:
-    """For each two items, the smaller first, the ``count`` of members that hold both."""
-    blocks = F.ceil(F.col("load") / _BLOCK_SIZE)
-    left = links.select("member", F.pmod(F.xxhash64("item"), blocks).alias("block"), "item")
-    right = links.select(
-        "member",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("item").alias("other"),
+def equal_items(memberships: DataFrame, among: DataFrame, listed: int) -> DataFrame:
+    """One row for each set of items that have exactly the same members: the smallest as ``item``,
+    the numbers of ``members`` and ``items``, and the ``listed`` smallest as ``first_items``.
+
+    Only the items in the one column of ``among`` count. Sets of members are compared by their size
+    and a 128-bit hash.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1))
+    members = F.struct(F.count(F.lit(1)).alias("count"), *hashes).alias("members")
+    items = memberships.toDF("member", "item").groupBy("item").agg(members)
+    items = items.join(among.toDF("item"), "item", "left_semi")
+    first = top_k_per_group(items, ["members"], ["item"], listed).groupBy("members")
+    return (
+        first.agg(F.sort_array(F.collect_list("item")).alias("first_items"))
+        .join(items.groupBy("members").agg(F.count(F.lit(1)).alias("items")), "members")
+        .selectExpr("first_items[0] AS item", "members.count AS members", "items", "first_items")
     )
-    # The join puts out far more than it takes in, so its tasks must not be merged by input size.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["member", "block"]
-    paired = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-    return paired.where(F.col("item") < F.col("other")).groupBy("item", "other").count()

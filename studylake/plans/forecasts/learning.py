@@ -5,7 +5,7 @@ complete at the cut-off, so nothing dated later reaches the model or its scores.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from typing import Protocol
 
@@ -17,12 +17,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studylake.sources.files import Files
+from studylake.sources.reports import Reports
 from studylake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 HORIZON = timedelta(days=21)
 
+_CONSTANT = "constant_probability"
 _REGULARIZATION = 0.01
 # Probabilities keep this many decimals, short of where the order of the training rows shows.
 _DECIMALS = 6
@@ -51,15 +54,16 @@ class Quality:
 
 def forecast(question: Question, cutoff: date, model_path: str) -> DataFrame:
     """Fit a logistic regression, save it, and return each student's ``probability`` by its loaded
-    copy. Without past examples of both outcomes everyone gets their smoothed share instead."""
+    copy. Without past examples of both outcomes the model is just their smoothed share."""
     past = cutoff - HORIZON
     examples = checkpoint(question.with_outcome(question.features(past), past))
     students = question.features(cutoff)
     size, positives = examples.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
-        log.warning("%d of %d past examples are positive; no model was fitted", positives, size)
-        share = F.lit((positives + 1) / (size + 2))
-        return students.select("student_id", share.alias("probability"))
+        log.warning("%d of %d past examples are positive; the model is a constant", positives, size)
+        share = (positives + 1) / (size + 2)
+        Files(students.sparkSession).write_note(f"{model_path}/{_CONSTANT}", repr(share))
+        return score(students, model_path)
 
     inputs = [name for name in students.columns if name != "student_id"]
     stages = [
@@ -72,13 +76,17 @@ def forecast(question: Question, cutoff: date, model_path: str) -> DataFrame:
 
 def score(students: DataFrame, model_path: str) -> DataFrame:
     """Each student's ``probability`` by a saved model."""
+    if constant := Files(students.sparkSession).read_note(f"{model_path}/{_CONSTANT}"):
+        return students.select("student_id", F.lit(float(constant)).alias("probability"))
     probability = F.round(vector_to_array("probability")[1], _DECIMALS)
     scored = PipelineModel.load(model_path).transform(students)
     return scored.select("student_id", probability.alias("probability"))
 
 
-def report_quality(question: Question, scores: DataFrame, cutoff: date) -> Quality:
-    """Compare a forecast with the outcomes after the cut-off, and log the result."""
+def report_quality(
+    question: Question, scores: DataFrame, cutoff: date, reports: Reports
+) -> Quality:
+    """Compare a forecast with the outcomes after the cut-off, and store the result."""
     compared = checkpoint(question.with_outcome(scores, cutoff))
     error = F.col("probability") - F.col("label")
     students, share, mean, squared_error = compared.agg(
@@ -88,5 +96,5 @@ def report_quality(question: Question, scores: DataFrame, cutoff: date) -> Quali
     if share not in (None, 0, 1):
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(compared)
     quality = Quality(students, share, mean, squared_error, area)
-    log.info("%s", quality)
+    reports.add("forecast_quality", cutoff=cutoff, **asdict(quality))
     return quality

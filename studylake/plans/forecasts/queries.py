@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.plans.forecasts.learning import HORIZON, Question, forecast, report_quality
 from studylake.plans.forecasts.questions import FirstPayment, Inactivity
+from studylake.sources.reports import Reports
 from studylake.sources.tables import STORED_RUN_DATE, read_sessions, read_table, read_tables
 from studylake.workspace import checkpoint, materialize, new_folder
 
@@ -30,6 +31,7 @@ def predict_inactive_students(
 
 
 def _backtest(spark: SparkSession, question: Question, cutoff: date) -> DataFrame:
-    scores = checkpoint(forecast(question, cutoff, new_folder(spark, "model")))
-    report_quality(question, scores, cutoff)
+    model_path = new_folder(spark, "model")
+    scores = checkpoint(forecast(question, cutoff, model_path))
+    report_quality(question, scores, cutoff, Reports(spark, model_path))
     return scores

@@ -35,6 +35,5 @@ def top_subjects_per_course(
 def nearest_subjects(pairs: DataFrame, k: int = 5) -> DataFrame:
     """For each subject, the ``k`` others with the most similar followers, of those that share at
     least two. ``pairs`` is a checkpointed result of :func:`distinct_follows`."""
-    names = ("subject_id", "other_subject_id", "shared_students", "similarity")
-    similar = similar_items(pairs).toDF(*names)
-    return top_k_per_group(similar, ["subject_id"], [F.desc("similarity"), "other_subject_id"], k)
+    names = ("subject_id", "ranking", "other_subject_id", "shared_students", "similarity")
+    return similar_items(pairs, best=k).toDF(*names)

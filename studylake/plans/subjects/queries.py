@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.plans.subjects import follows, suggestions
+from studylake.sources.reports import Reports
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import read_follows, read_table, read_tables
 from studylake.workspace import checkpoint, new_folder
@@ -28,6 +29,7 @@ def recommend_subjects(
     """Learn from the follows before a cut-off which ten subjects to suggest to each student."""
     dated = read_follows(spark, sf_dir, dated=True)
     best = suggestions.suggest_subjects(dated, read_table(spark, sf_dir, "subjects"), cutoff)
-    stored = Snapshots(spark, new_folder(spark, "lake"), "suggested_subjects").write(best, cutoff)
-    suggestions.report_hits(stored, dated, cutoff)
+    snapshots = Snapshots(spark, new_folder(spark, "lake"), "suggested_subjects")
+    stored = snapshots.write(best, cutoff)
+    suggestions.report_hits(stored, dated, cutoff, Reports(spark, snapshots.root))
     return stored

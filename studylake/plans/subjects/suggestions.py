@@ -1,11 +1,12 @@
 """Suggest subjects by item-based collaborative filtering (Deshpande and Karypis, 2004).
 
-The model keeps each subject's nearest neighbours. A subject's score for a student is the sum of
-its similarities as a neighbour of what the student follows, plus the share of all students who
-follow it. The share decides for students about whom the neighbours say little.
+A subject's score for a student is the sum of its similarities to all that the student follows, plus
+the share of all students who follow it. The share decides where the similarities say little.
+
+Subjects with the same followers are followed together and score alike, so the smallest stands for
+them all until the suggestions are listed.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,59 +14,73 @@ from pyspark.sql import functions as F
 
 from studylake.functions.times import midnight
 from studylake.operators.ranking import number_rows, top_k_per_group
-from studylake.plans.subjects.follows import distinct_follows, nearest_subjects
+from studylake.operators.similarity import equal_items, similar_items
+from studylake.operators.skew import HOT_KEY_ROWS, count_and_look_up, join_in_blocks
+from studylake.plans.subjects.follows import distinct_follows
+from studylake.sources.reports import Reports
 from studylake.workspace import checkpoint, materialize
 
-log = logging.getLogger(__name__)
-
 # Similarities are added as whole billionths, so that a score does not depend on their order.
 _VOTE_SCALE = 10**9
 
 
 def suggest_subjects(
-    follows: DataFrame, subjects: DataFrame, cutoff: date, count: int = 10, neighbours: int = 30
+    follows: DataFrame, subjects: DataFrame, cutoff: date, count: int = 10
 ) -> DataFrame:
     """The ``count`` best subjects that each student does not follow yet, with their ``score``.
 
     Only follows of catalog subjects dated before the cut-off are used.
     """
     earlier = distinct_follows(follows.where(F.col("followed_at") < midnight(cutoff)))
-    widened = earlier.withColumn("subject_id", F.col("subject_id").cast("bigint"))
-    known = widened.join(subjects, "subject_id", "left_semi")
-    pairs = checkpoint(known.select("student_id", "subject_id"))
-
-    loads = checkpoint(pairs.groupBy("student_id").count())
-    share = (F.count(F.lit(1)) / max(loads.count(), 1)).alias("share")
-    shares = pairs.groupBy("subject_id").agg(share)
-    popular = materialize(number_rows(shares, [F.desc("share"), "subject_id"], "place"))
-    model = materialize(
-        nearest_subjects(pairs, neighbours)
-        .select(
-            F.col("subject_id").alias("followed_id"),
-            F.col("other_subject_id").alias("subject_id"),
-            (F.col("similarity") * _VOTE_SCALE).cast("bigint").alias("votes"),
-        )
-        .join(popular.drop("place"), "subject_id")
-    )
+    pairs = checkpoint(earlier.selectExpr("student_id", "bigint(subject_id) AS item"))
+    groups = materialize(equal_items(pairs, subjects.select("subject_id"), listed=count))
+    sizes = groups.select("item", "members")
+    held = checkpoint(count_and_look_up(pairs, sizes, "item", spread_by="student_id").dropna())
+    loads = held.groupBy("student_id").count()
 
-    voted = pairs.toDF("student_id", "followed_id").join(model, "followed_id").drop("followed_id")
-    # No subject without votes can rank unless it is among this many of the most followed.
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    fallback = loads.select("student_id", places).join(popular, "place").drop("place")
-    score = F.zeroifnull(F.sum("votes")) / _VOTE_SCALE + F.max("share")
+    score = F.zeroifnull(F.sum("votes")) / _VOTE_SCALE + F.max("members") / max(loads.count(), 1)
     scored = (
-        voted.unionByName(fallback, allowMissingColumns=True)
-        .unionByName(pairs.withColumn("followed", F.lit(True)), allowMissingColumns=True)
-        .groupBy("student_id", "subject_id")
+        _votes(held, groups)
+        .unionByName(_most_followed(loads, sizes, count), allowMissingColumns=True)
+        .unionByName(held.withColumn("followed", F.lit(True)), allowMissingColumns=True)
+        .groupBy("student_id", "item")
         .agg(score.alias("score"), F.max("followed").alias("followed"))
-        .where(F.col("followed").isNull())
-        .drop("followed")
+        .where("followed IS NULL")
     )
-    return top_k_per_group(scored, ["student_id"], [F.desc("score"), "subject_id"], count)
+    best = checkpoint(top_k_per_group(scored, ["student_id"], [F.desc("score"), "item"], count))
+    listed = count_and_look_up(best, groups, "item", spread_by="student_id").select(
+        "student_id", F.explode("first_items").alias("subject_id"), "score"
+    )
+    return top_k_per_group(listed, ["student_id"], [F.desc("score"), "subject_id"], count)
+
+
+def _votes(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """What each followed subject gives to each similar one, for every student who follows it."""
+    blocks = F.ceil(F.col("members") / HOT_KEY_ROWS).alias("blocks")
+    votes = (F.col("similarity") * _VOTE_SCALE).cast("bigint") * F.col("items")
+    model = (
+        similar_items(held.select("student_id", "item"))
+        .join(groups, "item")
+        .select("item", blocks, "other", votes.alias("votes"))
+        .join(groups.selectExpr("item AS other", "members"), "other")
+    )
+    voters = held.select("student_id", "item", blocks)
+    voted = join_in_blocks(voters, model, ["item"], "blocks", spread_by="student_id")
+    return voted.selectExpr("student_id", "other AS item", "members", "votes")
+
+
+def _most_followed(loads: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """For each student, all subjects that could rank without votes: the most followed ones, as many
+    as the student follows and ``count`` more."""
+    popular = number_rows(sizes, [F.desc("members"), "item"], "place")
+    places = loads.selectExpr("student_id", f"explode(sequence(1, count + {count})) AS place")
+    return count_and_look_up(places, popular, "place", "student_id").dropna().drop("place")
 
 
-def report_hits(suggestions: DataFrame, follows: DataFrame, cutoff: date) -> float | None:
-    """Log and return the share of students who followed a suggestion from the cut-off on."""
+def report_hits(
+    suggestions: DataFrame, follows: DataFrame, cutoff: date, reports: Reports
+) -> float | None:
+    """Store and return the share of students who followed a suggestion from the cut-off on."""
     later = distinct_follows(follows.where(F.col("followed_at") >= midnight(cutoff)))
     taken = later.withColumn("taker", F.col("student_id"))
     students, hit = (
@@ -74,5 +89,5 @@ def report_hits(suggestions: DataFrame, follows: DataFrame, cutoff: date) -> flo
         .first()
     )
     share = hit / students if students else None
-    log.info("%d of %d students followed a suggestion, a share of %s", hit, students, share)
+    reports.add("suggestion_hits", cutoff=cutoff, students=students, hit=hit, share=share)
     return share

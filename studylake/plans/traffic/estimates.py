@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from studylake.functions.columns import all_present
 from studylake.functions.times import month_start, week_start
-from studylake.operators.pivot import distinct_categories
+from studylake.operators.skew import join_in_blocks
 from studylake.workspace import checkpoint
 
 # Sketches of 2^14 entries have a standard error below 1%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_BLOCK = 64
 # Quantiles are off by at most one part in this many of the sorted values.
 _QUANTILE_ACCURACY = 10_000
 
@@ -64,13 +65,12 @@ def category_overlap(events: DataFrame) -> DataFrame:
         .groupBy("page_category")
         .agg(F.theta_sketch_agg(_user_hash(), _SKETCH_BITS))
     )
-    names = F.lit(distinct_categories(audiences, "page_category")).cast("array<string>")
-    pairs = (
-        audiences.toDF("category_a", "sketch_a")
-        .withColumn("category_b", F.explode(names))
-        .where(F.col("category_a") < F.col("category_b"))
-        .join(audiences.toDF("category_b", "sketch_b"), "category_b")
+    blocks = audiences.count() // _SKETCHES_PER_BLOCK + 1
+    one, other = (
+        audiences.toDF(f"category_{side}", f"sketch_{side}").withColumn("blocks", F.lit(blocks))
+        for side in "ab"
     )
+    pairs = join_in_blocks(one, other, [], "blocks", "category_a").where("category_a < category_b")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select(

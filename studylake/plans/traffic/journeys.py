@@ -8,8 +8,9 @@ from studylake.functions.keys import student_of
 from studylake.functions.times import DAY
 from studylake.operators.components import connected_components
 from studylake.operators.sequences import as_of_join, first_after
+from studylake.operators.skew import look_up
 from studylake.plans.features.accesses import FILE_PAGES, SUBJECT_PAGES
-from studylake.workspace import checkpoint, materialize
+from studylake.workspace import checkpoint
 
 _MARKETING = ("marketing_source", "marketing_medium", "marketing_campaign")
 
@@ -61,11 +62,12 @@ def link_accounts(events: DataFrame) -> DataFrame:
         .agg(F.min("student_id").alias("first_student"), F.count(F.lit(1)).alias("students"))
         .where(F.col("students") > 1)
     )
-    links = on_device.join(materialize(shared_devices), "install_uuid")
+    links = look_up(on_device, shared_devices, "install_uuid", "students", spread_by="student_id")
     members = connected_components(links.select("student_id", "first_student"))
 
-    sizes = materialize(members.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("size")))
-    grouped = members.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
+    sizes = members.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("size"))
+    sized = look_up(members, sizes, "root", weight="size", spread_by="node")
+    grouped = sized.unionByName(sizes.withColumn("node", F.col("root")))
     students = uses.select("student_id").distinct()
     return students.join(grouped, F.col("student_id") == F.col("node"), "left").select(
         "student_id",

@@ -1,7 +1,9 @@
 """Forecasts and suggestions beat simple rules on held-out weeks, and never see those weeks."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -9,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from studylake.functions.times import midnight
-from studylake.plans.forecasts.learning import forecast, report_quality
+from studylake.plans.forecasts.learning import forecast, report_quality, score
 from studylake.plans.forecasts.queries import predict_first_payment, predict_inactive_students
 from studylake.plans.forecasts.questions import FirstPayment, Inactivity
 from studylake.plans.subjects.queries import recommend_subjects
-from studylake.plans.subjects.suggestions import report_hits, suggest_subjects
+from studylake.plans.subjects.suggestions import suggest_subjects
+from studylake.sources.reports import Reports
 from studylake.sources.tables import read_follows, read_sessions, read_table, read_tables
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, newest_report, sql_rows
 
 FORECAST_CUTOFF = date(2024, 2, 12)
 SUGGESTION_CUTOFF = date(2024, 2, 26)
@@ -94,14 +97,27 @@ def test_later_and_undated_rows_do_not_change_a_forecast(spark, generated_tables
         assert_same_rows(scores, query(spark, generated_tables))
 
 
-def test_reported_quality_equals_a_direct_computation(spark, generated_tables):
+def test_a_constant_model_is_saved_and_loaded_too(spark, generated_tables, tmp_path):
+    students, payments, events = read_tables(
+        spark, generated_tables, "students", "subscriptions", "page_events"
+    )
+    scores = forecast(
+        FirstPayment(students, payments.limit(0), events), FORECAST_CUTOFF, str(tmp_path)
+    )
+    assert 0 < scores.first().probability < 0.01
+    assert_same_rows(score(scores, str(tmp_path)), scores)
+
+
+def test_reported_quality_equals_a_direct_computation(spark, generated_tables, tmp_path):
     students, rule, outcomes = map(np.array, zip(*sql_rows(generated_tables, ACTIVE)))
     guesses = -1 / rule
     rows = list(zip(students.tolist(), guesses.tolist()))
     scores = spark.createDataFrame(rows, "student_id string, probability double")
     events = read_table(spark, generated_tables, "page_events")
     question = Inactivity(read_sessions(spark, generated_tables), events)
-    quality = report_quality(question, scores, FORECAST_CUTOFF)
+    reports = Reports(spark, str(tmp_path))
+    quality = report_quality(question, scores, FORECAST_CUTOFF, reports)
+    assert reports.read("forecast_quality") == [{"cutoff": "2024-02-12", **vars(quality)}]
     assert quality.area_under_roc == pytest.approx(area_under_roc(guesses, outcomes))
     assert quality.mean_squared_error == pytest.approx(((guesses - outcomes) ** 2).mean())
 
@@ -120,6 +136,34 @@ def test_every_student_gets_ten_new_subjects_or_all_that_remain(spark, tables):
         assert rows == sorted(rows, key=lambda row: (-row.score, row.subject_id))
 
 
+def test_scores_add_up_every_similarity(spark):
+    draw = random.Random(1)
+    own = {f"s{n}": set(draw.sample(range(60), draw.randint(1, 25))) for n in range(40)}
+    own |= {f"busy{n}": {n, *range(100, 1600 + 40 * n)} for n in range(3)}
+    own |= {"part": {100, 101}, "nearly all": set(range(3, 1680)) - set(range(60, 100))}
+    holders = defaultdict(set)
+    for student, subjects in own.items():
+        for subject in subjects:
+            holders[subject].add(student)
+
+    @cache
+    def plain_score(student: str, fans: frozenset) -> float:
+        others = (holders[subject] for subject in own[student])
+        alike = (len(fans & them) / len(fans | them) for them in others if len(fans & them) > 1)
+        return sum(int(value * 10**9) for value in alike) / 10**9 + len(fans) / len(own)
+
+    expected = []
+    for student, subjects in own.items():
+        new = holders.keys() - subjects
+        best = sorted((-plain_score(student, frozenset(holders[one])), one) for one in new)[:10]
+        expected += [(student, n, one, -negated) for n, (negated, one) in enumerate(best, start=1)]
+    pairs = [(student, subject) for student, subjects in own.items() for subject in subjects]
+    follows = spark.createDataFrame(pairs, "student_id string, subject_id int")
+    dated = follows.withColumn("followed_at", midnight(FORECAST_CUTOFF))
+    catalog = spark.range(2000).toDF("subject_id")
+    assert_same_rows(suggest_subjects(dated, catalog, SUGGESTION_CUTOFF), expected)
+
+
 def test_suggestions_hit_more_students_than_the_most_followed_subjects(spark, large_tables):
     earlier, later = followed(large_tables, "<"), followed(large_tables, ">=")
     followers = Counter(subject for own in earlier.values() for subject in own)
@@ -131,8 +175,7 @@ def test_suggestions_hit_more_students_than_the_most_followed_subjects(spark, la
     suggestions = recommend_subjects(spark, large_tables)
     hit = {student for student, _, subject, _ in suggestions.collect() if subject in later[student]}
     assert len(hit) > hit_by_popularity
-    follows = read_follows(spark, large_tables, dated=True)
-    assert report_hits(suggestions, follows, SUGGESTION_CUTOFF) == len(hit) / len(earlier)
+    assert newest_report(spark, "suggestion_hits")["share"] == len(hit) / len(earlier)
 
 
 def test_later_follows_do_not_change_the_suggestions(spark, generated_tables):

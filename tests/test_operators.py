@@ -125,14 +125,19 @@ def test_similarity_is_exact_with_members_who_hold_nearly_everything(spark):
         for (one, a), (other, b) in itertools.permutations(holders.items(), 2)
         if len(a & b) >= 2
     ]
-    assert_same_rows(similar_items(spark.createDataFrame(links, "m int, i int")), expected)
+    table, best = spark.createDataFrame(links, "m int, i int"), []
+    assert_same_rows(similar_items(table), expected)
+    in_order = sorted(expected, key=lambda pair: (pair[0], -pair[3], pair[1]))
+    for item, pairs in itertools.groupby(in_order, key=lambda pair: pair[0]):
+        best += [(item, ranking, *pair[1:]) for ranking, pair in zip(range(1, 6), pairs)]
+    assert_same_rows(similar_items(table, best=5), best)
 
 
 def test_a_member_with_half_of_all_rows_makes_no_pairs(spark, monkeypatch):
     candidates, count_pairs = [], similarity._count_pairs
 
-    def counting(links):
-        candidates.append(count_pairs(links))
+    def counting(*links):
+        candidates.append(count_pairs(*links))
         return candidates[-1]
 
     monkeypatch.setattr(similarity, "_count_pairs", counting)
