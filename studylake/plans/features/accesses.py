@@ -44,13 +44,19 @@ def count_features(events: DataFrame, features: Sequence[str] = (TOTAL,)) -> Dat
 
 
 def select_features(table: DataFrame, features: Sequence[str] = (TOTAL,)) -> DataFrame:
-    """The same from a stored feature table. A category that the table lacks counts 0."""
-    names = {**category_columns(table), TOTAL: TOTAL}
+    """The same from a stored feature table, whatever wrote it.
+
+    A column stands for the category that it records, or else for its name. A category that the
+    table lacks counts 0, but it must have the total. Users are in ``user_key`` or the first column.
+    """
+    recorded = category_columns(table)
+    plain = {name: name for name in table.columns if name not in recorded.values()}
+    names = {**plain, **recorded, TOTAL: TOTAL}
     counts = (
         (column(names[name]) if name in names else F.lit(0)).cast("bigint").alias(name)
         for name in features
     )
-    return table.select(column(table.columns[0]).alias(USER), *counts)
+    return table.select(column(plain.get(USER, table.columns[0])).alias(USER), *counts)
 
 
 def nonzero_counts(table: DataFrame, name: str = "accesses") -> DataFrame:
@@ -66,6 +72,14 @@ def add_clicks(table: DataFrame, clicks: DataFrame) -> DataFrame:
     return pivot_counts(counts, USER, CATEGORY, TOTAL, categories, weight="accesses")
 
 
+def update_snapshot(snapshots: Snapshots, clicks: DataFrame, run_date: date) -> DataFrame:
+    """Make the snapshot of ``run_date`` from the last one before it and the clicks since. A rerun
+    starts from that same snapshot, so it adds nothing twice."""
+    if not (earlier := [day for day in snapshots.dates() if day < run_date]):
+        raise FileNotFoundError(f"{snapshots.name} has no snapshot before {run_date}")
+    return snapshots.write(add_clicks(snapshots.read(earlier[-1]), clicks), run_date)
+
+
 def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each user's accesses by category in the new feature table, beside those in the old."""
     before = nonzero_counts(old, "accesses_before").drop(TOTAL)

@@ -22,7 +22,10 @@ from studylake.plans.features.accesses import (
     USER,
     count_features,
 )
+from studylake.plans.features.guests import attribute_guests
 from studylake.plans.features.inputs import counted_users, store_feature_table
+from studylake.plans.features.shifts import feature_shifts, plain_feature_table
+from studylake.session import run_concurrently
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import LATEST_RUN_DATE, STORED_RUN_DATE, read_table
 from studylake.workspace import new_folder
@@ -42,12 +45,29 @@ def incremental_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make the next snapshot from the last one and the new click lines, and compare the two."""
     snapshots = store_feature_table(spark, sf_dir)
     old = snapshots.read(STORED_RUN_DATE)
-    fields = feeds.CLICKS.only("studentId_clientType", "Page Category")
-    clicks = stored_records(read_table(spark, sf_dir, "event_lines"), fields)
-    new = snapshots.write(accesses.add_clicks(old, clicks), LATEST_RUN_DATE)
+    new = accesses.update_snapshot(snapshots, _delivered_clicks(spark, sf_dir), LATEST_RUN_DATE)
     return accesses.compare_tables(old, new)
 
 
+def compare_feature_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which features have shifted from the stored clicks to those with the new lines added."""
+    stored = read_table(spark, sf_dir, "page_events").select(USER, CATEGORY)
+    with_new = stored.unionByName(_delivered_clicks(spark, sf_dir))
+    clicks = {STORED_RUN_DATE: stored, LATEST_RUN_DATE: with_new}
+    snapshots = Snapshots(spark, new_folder(spark, "lake"), FEATURE_TABLE)
+    run_concurrently(
+        spark, lambda day: snapshots.write(plain_feature_table(clicks[day]), day), clicks
+    )
+    shifts = feature_shifts(*map(snapshots.read, clicks))
+    return Snapshots(spark, snapshots.root, "feature_shifts").write(shifts, LATEST_RUN_DATE)
+
+
+def attribute_guest_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give guests' clicks to the user of their visit or device, and rebuild the features."""
+    events = read_table(spark, sf_dir, "page_events")
+    return attribute_guests(events, new_folder(spark, "lake"), STORED_RUN_DATE)
+
+
 def backfill_feature_snapshots(
     spark: SparkSession, sf_dir: str, run_dates: Sequence[date] = LAST_TEN_MONDAYS
 ) -> DataFrame:
@@ -108,3 +128,8 @@ def trim_outliers_around_mean(
 def accesses_per_student(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each student's accesses over all clients, with the client that they use most."""
     return accesses.combine_clients(count_features(read_table(spark, sf_dir, "page_events")))
+
+
+def _delivered_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    fields = feeds.CLICKS.only("studentId_clientType", "Page Category")
+    return stored_records(read_table(spark, sf_dir, "event_lines"), fields)

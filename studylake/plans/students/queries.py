@@ -4,7 +4,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.functions.keys import student_of
 from studylake.plans.students import accounts, activity, payments
+from studylake.plans.students.mart import Activity, ActivityMart
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import (
     LATEST_RUN_DATE,
@@ -94,3 +96,19 @@ def weekly_retention(
     """The share of each registration week's students who have a session in each later week."""
     students, sessions = read_table(spark, sf_dir, "students"), read_sessions(spark, sf_dir)
     return activity.weekly_retention(students, sessions, first_day, last_day)
+
+
+def build_activity_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the star schema of daily activity by course and university, and return its facts."""
+    clicks, paid = read_tables(spark, sf_dir, "page_events", "subscriptions")
+    session_lines, follow_lines = read_tables(spark, sf_dir, "session_lines", "follow_lines")
+    sessions, follows = read_sessions(spark, sf_dir), read_follows(spark, sf_dir, dated=True)
+    activities = {
+        "accesses": Activity(clicks, clicks.select(student_of("user_key"), "event_at")),
+        "sessions": Activity(session_lines, sessions.select("student_id", "started_at")),
+        "follows": Activity(follow_lines, follows.select("student_id", "followed_at")),
+        "payments": Activity(paid, paid.select("student_id", "payment_date")),
+    }
+    mart = ActivityMart(spark, f"{new_folder(spark, 'lake')}/activity_mart")
+    mart.rebuild(activities, *read_tables(spark, sf_dir, "students", "courses", "universities"))
+    return mart.named_facts()

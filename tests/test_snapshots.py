@@ -6,8 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from studylake.functions.times import midnight
+from studylake.operators.combine import small_table
 from studylake.operators.pivot import pivot_counts, unpivot_counts
-from studylake.plans.features.accesses import CATEGORY, TOTAL, USER, add_clicks, backfill
+from studylake.plans.features.accesses import (
+    CATEGORY,
+    MAIN_FEATURES,
+    TOTAL,
+    USER,
+    add_clicks,
+    backfill,
+    select_features,
+    update_snapshot,
+)
+from studylake.plans.features.shifts import feature_shifts, plain_feature_table
 from studylake.sources.snapshots import Snapshots
 from studylake.sources.tables import read_table
 from tests.support import assert_same_rows, data_files
@@ -39,6 +50,46 @@ def test_a_rerun_replaces_its_own_date_within_the_file_limit(spark, snapshots, t
     assert len(data_files(tmp_path / "user_categories/2024/03/04")) == 3
 
 
+def test_a_failed_write_leaves_the_snapshot(spark, snapshots):
+    snapshots.write(spark.range(5), LATE)
+    with pytest.raises(Exception, match="lost"):
+        snapshots.write(spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull()), LATE)
+    assert_same_rows(snapshots.read(LATE), spark.range(5))
+
+
+def test_a_table_without_metadata_is_read_by_its_column_names(spark):
+    columns = "arquivo int, count_all_access int, user_key string, disciplina int"
+    table = small_table(spark, [(2, 9, "u", 5)], columns)
+    assert_same_rows(select_features(table, [*MAIN_FEATURES, "absent"]), [("u", 5, 2, 9, 0)])
+
+
+def test_plain_tables_are_compared_by_exact_names(spark, snapshots):
+    clicks = [("u", " A.b "), ("u", "a.b"), ("u", ""), ("v", "É x"), ("v", "User_Key"), (None, "z")]
+    plain = plain_feature_table(small_table(spark, clicks, "user_key string, page_category string"))
+    snapshots.write(plain, EARLY)
+    old = snapshots.read(EARLY)
+    assert old.columns == [USER, "a.b", "é x", TOTAL]
+    assert not any(field.metadata for field in old.schema)
+
+    new = small_table(spark, [(3, 1, "u", 2)], f"{TOTAL} int, `É X` int, {USER} string, `a.b` int")
+    expected = [
+        *[("a.b", False, 1.0, 2.0, 0.5), ("é x", False, 0.5, 0.0, 0.5)],
+        *[("É X", True, 0.0, 1.0, 1.0), (TOTAL, False, 2.5, 3.0, 0.5)],
+    ]
+    assert_same_rows(feature_shifts(old, new), expected)
+
+
+def test_a_rerun_of_an_update_adds_no_click_twice(spark, snapshots):
+    def some(*rows):
+        return small_table(spark, rows, "user_key string, page_category string")
+
+    snapshots.write(pivot_counts(some(("u", "a")), USER, CATEGORY, TOTAL), EARLY)
+    for _ in range(2):
+        update_snapshot(snapshots, some(("u", "a"), ("v", "b")), LATE)
+    assert_same_rows(snapshots.read(LATE), [("u", 2, 0, 2), ("v", 0, 1, 1)])
+    assert_same_rows(snapshots.read(EARLY), [("u", 1, 1)])
+
+
 def test_adding_clicks_equals_a_full_rebuild(snapshots, clicks):
     is_new = F.col(CATEGORY).eqNullSafe("arquivo") | F.col("platform").isNull()
     old = snapshots.write(pivot_counts(clicks.where(~is_new), USER, CATEGORY, TOTAL), EARLY)
