@@ -1,5 +1,5 @@
 """Operators that turn raw documents and web pages into training data for language models.
 
 Nothing else in the library imports this package. Unlike the rest, most of it runs Python on the
-executors, which need NumPy, pandas, PyArrow, regex and xxhash; the code itself is sent to them.
+executors, which need NumPy, pandas, PyArrow and xxhash; the code itself is sent to them.
 """

@@ -16,16 +16,23 @@ from studylake.llm.tasks import add_columns
 
 
 def encode(
-    documents: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids"
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    text: str = "text",
+    output: str = "token_ids",
+    verify: bool = False,
 ) -> DataFrame:
-    """Add each text's ids. A null text has none, and no special tokens are put in."""
+    """Add each text's ids. A null text has none, and no special tokens are put in. With ``verify``
+    the ids are also decoded, and the job fails unless that gives the text back."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    return add_columns(
-        documents,
-        text,
-        lambda texts: [encode_texts(shared.value, texts)],
-        f"{quoted(output)} array<int>",
-    )
+
+    def compute(texts: pa.Array) -> list:
+        ids = encode_texts(shared.value, texts)
+        if verify and decode_ids(shared.value, ids) != texts.to_pylist():
+            raise ValueError(f"{shared.value.version} does not decode what it has encoded")
+        return [ids]
+
+    return add_columns(documents, text, compute, f"{quoted(output)} array<int>")
 
 
 def decode(

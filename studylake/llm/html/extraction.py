@@ -71,17 +71,27 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTE
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
-    """Leave out what is marked as an advert, a notice, a form and so on. A mark does not count if
-    it covers a title and nearly all text, as does a form around the whole page."""
+    """Leave out what is marked as an advert, a notice, a form and so on.
+
+    If that leaves no title and no article element, a mark may be wrong. One is ignored that covers
+    a title and far more text than is left, like a form around the whole page. Failing that, the
+    title of a header within a container is kept.
+    """
+    clear = [line for line in lines if not line.element.mark]
+    titles = [line for line in lines if line.element.is_title]
+    if not titles or any(line.element.is_title or line.element.article for line in clear):
+        return clear
     lengths = Counter()
     for line in lines:
-        lengths[line.element.doubt] += line.length
-    tolerated = min((line.element.doubt for line in lines if line.element.is_title), default=0)
-    if lengths[tolerated] < 4 * lengths[0] or any(
-        line.element.article and not line.element.doubt for line in lines
-    ):
-        tolerated = 0
-    return [line for line in lines if line.element.doubt <= tolerated]
+        lengths[line.element.mark] += line.length
+    title = max(reversed(titles), key=lambda line: lengths[line.element.mark])
+    mark = title.element.mark
+    if mark.tag != "header" and lengths[mark] > 4 * lengths[None]:
+        return [line for line in lines if line.element.mark in (None, mark)]
+    heads_a_container = mark.tag == "header" and not mark.box.is_root
+    return [
+        line for line in lines if not line.element.mark or (line is title and heads_a_container)
+    ]
 
 
 def _stretches(lines: list[Line], window: int, surge: int) -> Iterator[Stretch]:

@@ -62,7 +62,7 @@ class Element:
     """An element, with what it inherits from those around it.
 
     ``style`` is equal for containers with the same tags and classes all the way from the root.
-    ``doubt`` counts the elements, up to this one, that are marked as furniture.
+    ``mark`` is the innermost element, up to this one, that is marked as furniture.
     """
 
     tag: str
@@ -71,7 +71,8 @@ class Element:
     article: Self | None = None
     style: int = 0
     has_class: bool = False
-    doubt: int = 0
+    mark: Self | None = None
+    in_content: bool = False
     is_hidden: bool = False
     is_link: bool = False
     is_title: bool = False
@@ -88,16 +89,17 @@ class Element:
         naming = {} if tag in ("html", "body") else dict(_NAMING.findall(attributes))
         names = {word.lower() for word in _NAME_WORD.findall(" ".join(naming.values()))}
         is_header = tag == "header" or names - {"site", "page"} == {"header"}
-        is_page_header = is_header and not self.article
-        is_doubtful = tag == "form" or is_page_header or not names.isdisjoint(_FURNITURE_NAMES)
+        is_page_header = is_header and not self.in_content
+        is_marked = tag == "form" or is_page_header or not names.isdisjoint(_FURNITURE_NAMES)
         child = Element(
             tag,
             self.box,
             article=self.article,
-            doubt=self.doubt + is_doubtful,
+            mark=self.mark,
+            in_content=self.in_content or tag in ("article", "main", "section"),
             is_hidden=self.is_hidden
             or tag in _FURNITURE
-            or (is_doubtful and tag not in _BLOCKS)
+            or (is_marked and tag not in _BLOCKS)
             or bool(attributes and _HIDDEN.search(attributes)),
             is_link=self.is_link or (tag == "a" and "href" in attributes.lower()),
             is_title=self.is_title or tag == "h1",
@@ -107,6 +109,8 @@ class Element:
             child.style = hash((self.box.style, tag.replace("th", "td"), naming.get("class")))
         if tag == "article":
             child.article = child
+        if is_marked:
+            child.mark = child
         return child
 
 

@@ -29,7 +29,7 @@ from studylake.llm.jaccard.sketches import ShingleSets, similar_rows
 from studylake.llm.repeats import shared_rows, surplus
 from studylake.llm.tasks import Batches, map_batches, slices
 from studylake.operators.components import connected_components
-from studylake.operators.skew import look_up
+from studylake.operators.skew import count_and_look_up, look_up
 from studylake.workspace import Scratch
 
 _SETS = "id long, size long, digest binary"
@@ -239,7 +239,5 @@ def _tile_groups(tiles: DataFrame, texts: DataFrame) -> GroupedData:
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each ``class`` by its root."""
-    weights = rows.groupBy("class").agg(F.count("*").alias("weight"))
-    moved = weights.join(roots.toDF("class", "root"), "class")
-    found = look_up(rows, moved, "class", weight="weight", spread_by="id")
+    found = count_and_look_up(rows, roots.toDF("class", "root"), "class", spread_by="id")
     return found.withColumn("class", F.coalesce("root", "class")).select(rows.columns)

@@ -48,7 +48,7 @@ _USUAL_FORMS = {
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}|[0-9a-f]{4}(?::[0-9a-f]{0,4}){3,7}",
     "card": r"\d{4}([ .-]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ .-]?)\d{6}\2\d{5}",
     "phone": r"\+.+|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}",
-    "national_id": r"\d{3}-\d\d-\d{4}",
+    "ssn": r"\d{3}-\d\d-\d{4}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2}.*",
     "secret": r"(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}|(?=.*[A-Z])(?=(?:\D*\d){2})\w{20,}",
     "address": r"\d{1,4}(?: \w+){1,3} (?:Street|Avenue|Road|Lane|Boulevard|Drive)",
@@ -91,10 +91,10 @@ _CUES = {
     "ip": {"ip", "ipv", "host", "client", "login", "address"},
     "card": {"card", "visa", "mastercard", "amex", "karte", "kreditkarte", "carte", "tarjeta"},
     "phone": {"phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"},
-    "national_id": {"ssn", "social", "security", "taxpayer"},
+    "ssn": {"ssn", "social", "security", "taxpayer"},
     "iban": {"iban", "account", "konto", "compte", "cuenta"},
     "secret": {"token", "key", "secret", "password", "bearer", "apikey", "passwort"},
-    "birth_date": {"born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"},
+    "birthdate": {"born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"},
     "address": {"address", "lives", "living", "resides", "adresse", "dirección"},
     "name": {"mr", "mrs", "ms", "dr", "prof", "dear", "name", "herr", "frau", "mme", "señor"},
 }
@@ -171,7 +171,7 @@ def _check_iban(value: str) -> int:
     return FOR if int(number) % 97 == 1 else AGAINST
 
 
-def _check_national_id(value: str) -> int:
+def _check_ssn(value: str) -> int:
     return AGAINST if re.match(r"000|666|9|...00|.....0000", digits_of(value)) else ABSTAIN
 
 
@@ -179,7 +179,7 @@ _CHECKS: dict[str, Callable[[str], int]] = {
     "ip": _check_ip,
     "card": lambda value: FOR if passes_luhn(digits_of(value)) else AGAINST,
     "phone": lambda value: ABSTAIN if 7 <= len(digits_of(value)) <= 15 else AGAINST,
-    "national_id": _check_national_id,
+    "ssn": _check_ssn,
     "iban": _check_iban,
     "secret": lambda value: ABSTAIN if _WORD.search(value) else AGAINST,
 }

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "secret", "birth_date", "address", "name")
+KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "birthdate", "address", "name")
 
 
 class Span(NamedTuple):
@@ -34,10 +34,10 @@ _NEAR_DIGITS = {
     "ip": r"(?<![\w:.])(?=[0-9a-f:]*\d)(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])",
     "card": r"(?<![\w.+-])\d(?:[ .-]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.+-])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\w)",
-    "national_id": r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])",
+    "ssn": r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "secret": r"(?<![\w/+-])(?=[\w/+-]{16})(?=[A-Za-z_/+-]{0,127}+\d)[\w/+-]{16,128}+(?![\w/+-])",
-    "birth_date": r"\b(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b",
+    "birthdate": r"\b(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b",
     "address": r"\b\d{1,5}(?: [A-Z][a-z]{1,20}){2,4}\b",
 }
 _NEAR_DIGIT_PATTERNS = {kind: re.compile(shape, re.ASCII) for kind, shape in _NEAR_DIGITS.items()}

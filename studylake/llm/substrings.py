@@ -137,9 +137,8 @@ def _anchors(cover: Cover, batches: Batches) -> Iterator[list]:
         )
         covered = cover.holds(starts)
         rows, starts = rows[covered], starts[covered]
-        keys = window_hashes(
-            words.hashes(), words.first[rows] + starts, cover.anchor
-        ).view(np.int64)
+        places = words.first[rows] + starts
+        keys = window_hashes(words.hashes(), places, cover.anchor).view(np.int64)
         yield [keys, batch["id"].take(rows), starts.astype(np.int32), surplus(keys)]
 
 

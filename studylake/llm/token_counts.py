@@ -111,9 +111,9 @@ class TokenLedger:
         """The log's entry for a batch, or its newest one."""
         wanted = "*" if batch_id is None else quote(batch_id, safe="")
         found = self._files.find(f"{self._folder}/log", f"*+{wanted}.json")
-        return json.loads(
-            self._files.read_note(f"{self._folder}/log/{found[-1]}")
-        ) if found else None
+        if not found:
+            return None
+        return json.loads(self._files.read_note(f"{self._folder}/log/{found[-1]}"))
 
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.schema(_TOTALS).parquet(f"{self._folder}/totals/{name}")

@@ -86,9 +86,8 @@ def test_odd_repeated_and_long_texts_come_back(spark, library, tokenizer):
     rows = by_id(decode(encode(documents, tokenizer), tokenizer, output="back"))
     for number, text in enumerate(texts):
         assert rows[number].token_ids == library.encode(text or "", add_special_tokens=False).ids
-        assert (
-            rows[number].text, rows[number].back, rows[number].argument
-        ) == (text, text or "", None)
+        row = rows[number]
+        assert (row.text, row.back, row.argument) == (text, text or "", None)
     assert encode(documents_of(spark, []), tokenizer).collect() == []
 
 

@@ -48,9 +48,7 @@ def test_large_sets_are_estimated_within_sampling_error(spark):
 
 def test_texts_without_words_are_like_each_other_only(spark):
     pairs = [(None, " "), ("", "word"), ("word", None), ("Two words", "two\nWORDS")]
-    assert [
-        tuple(row) for row in estimates(spark, pairs, 64)
-    ] == [(1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)]
+    assert estimates(spark, pairs, 64) == [(1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1)]
 
 
 def test_the_sketches_of_parts_merge_to_that_of_the_whole(spark):

@@ -54,6 +54,9 @@ LAYOUTS = {
         <div class="footer">{note}</div></form>""",
     "misleading_wrapper": """<p>Skip</p><div class="has-sidebar"><div>{title}{start}{end}</div>
         <div class="sidebar">{note}</div></div>""",
+    "header_in_main": "<main><header>{title}</header>{start}{end}</main><footer>{note}</footer>",
+    "header_in_post": """<header>{note}</header><div><header>{title}</header>{start}{end}</div>
+        <div id="comments">{talk}{talk}</div>""",
     "comments_as_articles": """<div class="post">{title}{start}{end}</div>
         <div><article><p>{note}</p></article></div>""",
     "flat": """<ul>{links}</ul>{title}{start}<form><p>{note}</p><input></form>{end}

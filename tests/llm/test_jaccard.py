@@ -84,9 +84,8 @@ def test_prefixes_link_at_the_threshold_and_not_below(spark):
             texts += [" ".join(words), " ".join(words[: common + 4]).upper()]
     expected = plain_components(dict(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS])))
     assert [expected[number][2] for number in range(4)] == [0, 0, 2, 3]
-    assert as_tuples(
-        JaccardJoin().components(documents_of(spark, [*texts, *ODD_TEXTS * 2]))
-    ) == expected
+    found = JaccardJoin().components(documents_of(spark, [*texts, *ODD_TEXTS * 2]))
+    assert as_tuples(found) == expected
 
 
 @pytest.mark.parametrize("lot_documents", [3, 512])
@@ -105,9 +104,8 @@ def test_links_are_all_similar_pairs_of_different_sets(spark, percent, width):
     texts = [*family(1, 80, 40, 9), *family(2, 9, 12, 2), None, ""]
     sets = {number: shingles(text, width) for number, text in enumerate(texts)}
     first = {n: min(m for m in sets if sets[m] == sets[n]) if sets[n] else n for n in sets}
-    members, pairs = JaccardJoin(
-        percent / 100, width, lot_documents=8
-    ).links(documents_of(spark, texts))
+    join = JaccardJoin(percent / 100, width, lot_documents=8)
+    members, pairs = join.links(documents_of(spark, texts))
     assert {row.doc_id: row.representative_id for row in members.collect()} == first
     expected = all_links({number: sets[number] for number in first.values()}, percent)
     assert sorted(map(tuple, pairs.collect())) == sorted(

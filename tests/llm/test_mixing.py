@@ -37,9 +37,8 @@ def assert_meets_targets(rows, tolerance):
     for name, target in plain_targets(sizes).items():
         assert {row.source_size for row in sources[name]} == {sizes[name]}
         assert all(row.target == pytest.approx(target) for row in sources[name])
-        assert abs(
-            sum(row.taken for row in sources[name]) - target
-        ) <= tolerance(sources[name]) + 1e-6
+        taken = sum(row.taken for row in sources[name])
+        assert abs(taken - target) <= tolerance(sources[name]) + 1e-6
 
 
 @settings(deadline=None)
@@ -111,9 +110,8 @@ def test_the_choice_follows_the_seed_and_not_the_partitions(spark):
 def test_named_weights_and_given_token_counts(spark):
     rows = [(number, ["code", "web", None, "spam"][number % 4], 10) for number in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, n int")
-    mixed = Mixture(
-        {"code": 8, "web": 1, None: 1}, share=1, max_epochs=3, tokens="n"
-    ).apply(documents)
+    weights = {"code": 8, "web": 1, None: 1}
+    mixed = Mixture(weights, share=1, max_epochs=3, tokens="n").apply(documents)
     assert dict(mixed.groupBy("source").count().collect()) == {"code": 300, "web": 50, None: 50}
 
 

@@ -116,9 +116,8 @@ def test_long_runs_take_linear_time(unit):
 def test_reliabilities_are_recovered_from_votes_alone():
     draw, true_rates = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65, 0.6])
     truth = np.where(draw.random((40_000, 1)) < 0.5, 1, -1)
-    votes = np.where(
-        draw.random((40_000, 5)) < true_rates, truth, -truth
-    ) * (draw.random((40_000, 5)) < 0.7)
+    opinions = np.where(draw.random((40_000, 5)) < true_rates, truth, -truth)
+    votes = opinions * (draw.random((40_000, 5)) < 0.7)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     found = estimate_reliabilities(np.zeros(len(counts), int), patterns, counts)
     assert found[0] == pytest.approx(true_rates, abs=0.02)
@@ -160,9 +159,8 @@ def test_redaction_leaves_everything_else_alone(spark, classifier):
 def test_an_empty_table_trains_a_classifier_that_keeps_to_the_rules(spark):
     untrained = train_classifier(documents_of(spark, []))
     assert redact(documents_of(spark, []), untrained).collect() == []
-    assert redact(
-        documents_of(spark, ["Dr. Jane Doe, a@b.c"]), untrained
-    ).first().text == "Dr. Jane Doe, [EMAIL]"
+    redacted = redact(documents_of(spark, ["Dr. Jane Doe, a@b.c"]), untrained)
+    assert redacted.first().text == "Dr. Jane Doe, [EMAIL]"
 
 
 def test_the_corpus(spark, generated_tables):
@@ -173,6 +171,5 @@ def test_the_corpus(spark, generated_tables):
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(base)
         assert set(base) <= set(row.spans.split(","))
         assert re.search("[0-9@]", text) or not row.spans
-        assert row.spans.count("secret") >= len(
-            re.findall('token = "[0-9a-f]{40}"', text)
-        ) - row.n_card
+        keys = re.findall('token = "[0-9a-f]{40}"', text)
+        assert row.spans.count("secret") >= len(keys) - row.n_card

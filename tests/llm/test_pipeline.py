@@ -61,8 +61,7 @@ def test_the_mix_repeats_documents_and_every_row_is_encoded(after):
 
 @pytest.mark.parametrize("count", [0, 40])
 def test_a_whole_run(spark, tmp_path, count):
-    documents_of(
-        spark, [prose(seed, 50) for seed in range(count)] * 2
-    ).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = documents_of(spark, [prose(seed, 50) for seed in range(count)] * 2)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sum(len(words_of(row.text)) for row in rows) == count * 75

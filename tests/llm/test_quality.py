@@ -86,9 +86,7 @@ def test_clashing_columns_repeated_rows_and_empty_tables(spark):
         rows, "doc_id long, text string, lang string, KEPT string, verdict string"
     )
     assert [tuple(row) for row in keep_good_documents(documents).collect()] == rows
-    assert [
-        (row.kept, row.verdict) for row in judge_quality(documents).collect()
-    ] == [(True, "also mine")] * 2
+    assert judge_quality(documents).select("kept", "verdict").collect() == [(True, "also mine")] * 2
     assert judge_quality(documents.where(F.lit(False))).collect() == []
 
 

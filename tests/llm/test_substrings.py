@@ -70,9 +70,8 @@ def test_rows_without_an_id_or_with_the_same_one(spark):
     rows = [(None, text), (None, text), (1, text), (1, text), (2, text), (2, other), (3, other)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     clashing = documents.selectExpr("*", "'mine' AS key", "'old' AS n_removed", "0 AS source")
-    found = remove_repeated_passages(clashing).select(
-        "doc_id", "text", "n_removed", "key"
-    ).collect()
+    cleaned = remove_repeated_passages(clashing)
+    found = cleaned.select("doc_id", "text", "n_removed", "key").collect()
     expected = [(*row, removed, "mine") for row, removed in zip(rows, [0, 0, 0, 0, 30, 0, 30])]
     assert Counter(map(tuple, found)) == Counter(expected)
 

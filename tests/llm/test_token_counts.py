@@ -37,9 +37,8 @@ def test_texts_are_counted_as_the_library_counts_them(spark):
             documents_of(spark, texts).selectExpr("*", "'old' AS n_tokens"), load_tokenizer()
         )
     )
-    assert [
-        rows[number].n_tokens for number in range(len(texts))
-    ] == [len(library.encode(text or "").ids) for text in texts]
+    for number, text in enumerate(texts):
+        assert rows[number].n_tokens == len(library.encode(text or "").ids)
     assert rows[0].tokenizer_version.startswith("byte_bpe_50k@")
 
 
@@ -83,9 +82,8 @@ def test_a_batch_counts_once_and_its_id_is_not_reused(ledger, counts):
 def test_empty_ledgers_batches_and_groups(ledger, counts):
     row = (None, None, None, 3)
     assert totals_of(ledger) == {}
-    assert ledger.commit(
-        "nothing", inserts(counts())
-    ) and not ledger.commit("nothing", inserts(counts()))
+    assert ledger.commit("nothing", inserts(counts()))
+    assert not ledger.commit("nothing", inserts(counts()))
     ledger.commit("in", inserts(counts(row)))
     ledger.commit("out", deletes(counts(row)))
     with pytest.raises(ValueError, match="never counted"):

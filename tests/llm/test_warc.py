@@ -66,9 +66,8 @@ def test_odd_pages_come_back_and_large_payloads_are_stored_once(spark, tmp_path)
     assert Counter((row.page_id, row.url, row.payload.decode()) for row in back) == Counter(
         (page_id, url, html or "") for page_id, url, html in rows
     )
-    assert {
-        (row.page_id, row.refers_to) for row in back if row.record_type == "revisit"
-    } == {(1, 9), (None, 9)}
+    revisits = {(row.page_id, row.refers_to) for row in back if row.record_type == "revisit"}
+    assert revisits == {(1, 9), (None, 9)}
     for row in back:
         assert (row.payload_bytes, row.payload_digest) == (
             len(row.payload), hashlib.sha1(row.payload).hexdigest()
