@@ -43,8 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, in place of any columns of those names."""
-    return encode(docs, load_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids`` and ``n_tokens`` to every row, in place of any columns of those names, and
+    check that the ids decode to the text."""
+    encoded = encode(docs, load_tokenizer(), verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
