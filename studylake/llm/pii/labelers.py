@@ -46,7 +46,7 @@ Labeler = Callable[[Mention], int]
 _USUAL_FORMS = {
     "email": r".+(?:\.|dot\W+)[A-Za-z]{2,12}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}|[0-9a-f]{4}(?::[0-9a-f]{0,4}){3,7}",
-    "card": r"\d{4}([ .-]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ .-]?)\d{6}\2\d{5}",
+    "card": r"\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}([ .-])\d{6}\2\d{5}",
     "phone": r"\+.+|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2}.*",
@@ -165,6 +165,13 @@ def _check_ip(value: str) -> int:
     return AGAINST if address.is_loopback or address.is_unspecified else FOR
 
 
+def _check_card(value: str) -> int:
+    # One in ten of all numbers passes, and few cards are as short as a book number or a time.
+    if not passes_luhn(digits := digits_of(value)):
+        return AGAINST
+    return FOR if len(digits) >= 15 else ABSTAIN
+
+
 def _check_iban(value: str) -> int:
     compact = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
@@ -177,7 +184,7 @@ def _check_ssn(value: str) -> int:
 
 _CHECKS: dict[str, Callable[[str], int]] = {
     "ip": _check_ip,
-    "card": lambda value: FOR if passes_luhn(digits_of(value)) else AGAINST,
+    "card": _check_card,
     "phone": lambda value: ABSTAIN if 7 <= len(digits_of(value)) <= 15 else AGAINST,
     "ssn": _check_ssn,
     "iban": _check_iban,

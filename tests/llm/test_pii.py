@@ -63,12 +63,14 @@ def planted(seed):
         ("api token:", f"{draw.getrandbits(160):040x}", True),
         ("write to", f"user{number(2)} [at] example [dot] com", True),
         ("IBAN", "DE89 3704 0044 0532 0130 00", True),
+        ("amex", "3782 822463 10005", True),
         ("born on", f"19{number(2)}-03-1{number(1)}", True),
         ("lives at", f"{number(2)} Maple Street", True),
         ("said Dr.", name, True),
         ("met", name, True),
         ("see commit", f"{draw.getrandbits(160):040x}", False),
         ("order", number(9), False),
+        ("", "9000000000000000", False),
         ("published on", f"19{number(2)}-03-1{number(1)}", False),
         ("from", f"19{number(2)}-20{number(2)}", False),
         ("visit", "Golden Gate", False),
