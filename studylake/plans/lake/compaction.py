@@ -23,7 +23,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _FILE_NUMBER = "target_file_number"
 _IS_FIRST = "first_of_day"
-_STAGED = f"*/new/{{_temporary,{_IS_FIRST}=*}}"
+_TO_REPLACE = "_to_replace"
 
 
 @dataclass(frozen=True)
@@ -83,40 +83,33 @@ def compact_and_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -
 
 
 def finish_interrupted(lake: Lake) -> None:
-    """Finish a compaction that had begun to replace days, and leave no rows in the staging folders
-    of any stopped one."""
-    files = Files(lake.spark)
-    if note := files.read_note(lake.compaction_note):
+    """Finish a compaction that stopped after it had begun to replace days, if there is one."""
+    if note := Files(lake.spark).read_note(lake.compaction_note):
         log.warning("finishing an interrupted compaction of %s", lake.path)
-        _publish(lake, **json.loads(note))
-    for run in {name.split("/")[0] for name in files.find(f"{lake.path}/_compaction", _STAGED)}:
-        nothing = empty_table(lake.spark, lake.read().schema)
-        _stage(nothing.withColumn(_IS_FIRST, F.lit(True)), f"{lake.path}/_compaction/{run}/new")
+        _publish(lake, json.loads(note))
 
 
 def _rewrite(lake: Lake, days: list[_Day]) -> None:
     lake.require_declared_columns()
     lake.declare()
-    files = Files(lake.spark)
     expected = {str(each.day or ""): each.rows for each in days}
-    with files.scratch_folder(f"{lake.path}/_compaction") as scratch:
-        staging, numbered = f"{scratch}/new", _with_file_numbers(lake, days)
-        laid_out = numbered.repartitionById(sum(each.files for each in days), _FILE_NUMBER)
-        _stage(laid_out.drop(_FILE_NUMBER), staging)
-        _verify(_read_staged(lake, staging), expected)
-        files.write_note(
-            lake.compaction_note, json.dumps({"staging": staging, "expected": expected})
-        )
-        _publish(lake, staging, expected)
-
-
-def _stage(laid_out: DataFrame, staging: str) -> None:
-    writer = laid_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(staging, mode="overwrite", partitionBy=[_IS_FIRST, *DATE_PARTS])
+    numbered = _with_file_numbers(lake, days)
+    laid_out = numbered.repartitionById(sum(each.files for each in days), _FILE_NUMBER)
+    _stage(lake, laid_out.drop(_FILE_NUMBER))
+    _verify(_staged(lake).read(), expected)
+    files = Files(lake.spark)
+    files.write_note(_staged(lake, _TO_REPLACE).path, "the days still have their old files")
+    files.write_note(lake.compaction_note, json.dumps(expected))
+    _publish(lake, expected)
 
 
-def _read_staged(lake: Lake, folder: str) -> DataFrame:
-    return replace(lake, path=folder).read()
+def _staged(lake: Lake, part: str = "") -> Lake:
+    return replace(lake, path=f"{lake.path}/_compaction/new/{part}")
+
+
+def _stage(lake: Lake, laid_out: DataFrame) -> None:
+    writer = laid_out.write.option("partitionOverwriteMode", "static")
+    writer.parquet(_staged(lake).path, mode="overwrite", partitionBy=[_IS_FIRST, *DATE_PARTS])
 
 
 def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
@@ -139,21 +132,22 @@ def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
     )
 
 
-def _publish(lake: Lake, staging: str, expected: dict[str, int]) -> None:
-    """Replace each day by its first new file, and move its other files in beside that.
+def _publish(lake: Lake, expected: dict[str, int]) -> None:
+    """Replace each day by its first new file, move its other files in beside that, and count them.
+    This ends with no row in the staging folder, however often it has to be resumed.
 
     The library deletes no data itself, so the first step is Spark's partition overwrite. It is the
     only one that writes rows again, at most one file of a day however large the day is.
     """
-    files = Files(lake.spark)
-    if not files.exists(f"{staging}/_days_replaced"):
-        first_files = _read_staged(lake, f"{staging}/{_IS_FIRST}=true")
-        lake.overwrite_partitions(first_files.repartition(len(expected), *DATE_PARTS))
-        files.write_note(f"{staging}/_days_replaced", "")
-    lake.move_in(f"{staging}/{_IS_FIRST}=false")
-    _verify(
-        lake.read_days([date.fromisoformat(day) if day else None for day in expected]), expected
-    )
+    files, to_replace = Files(lake.spark), _staged(lake, _TO_REPLACE).path
+    if files.read_note(to_replace):
+        first_files = _staged(lake, f"{_IS_FIRST}=true").read()
+        lake.overwrite_partitions(first_files.repartition(*DATE_PARTS))
+        files.write_note(to_replace, "")
+    lake.move_in(_staged(lake, f"{_IS_FIRST}=false").path)
+    days = [date.fromisoformat(day) if day else None for day in expected]
+    _verify(lake.read_days(days), expected)
+    _stage(lake, empty_table(lake.spark, lake.read().schema).withColumn(_IS_FIRST, F.lit(True)))
     files.write_note(lake.compaction_note, "")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from studylake.functions.columns import all_present
 from studylake.functions.keys import catalog_id
 from studylake.operators.combine import union_all
+from studylake.operators.skew import look_up
 from studylake.session import run_concurrently
 from studylake.sources.files import Files
 from studylake.sources.reports import Reports
@@ -90,11 +91,14 @@ def _one_name_per_id(catalog: DataFrame, entity: str) -> DataFrame:
 
 def _one_enrolment_per_id(students: DataFrame, catalogs: list[DataFrame]) -> DataFrame:
     """Each student's greatest pair of course and university. Ids that no catalog has are null."""
-    rows = students.where(all_present("student_id"))
+    stated = F.struct(*(catalog_id(key).alias(key) for key in _CATALOG_KEYS)).alias("stated")
+    rows = students.where(all_present("student_id")).select("student_id", stated)
+    pairs = rows.groupBy("stated").count()
     for key, catalog in zip(_CATALOG_KEYS, catalogs):
-        stated = rows.withColumn("stated", catalog_id(key)).drop(key)
-        rows = stated.join(catalog.select(key), F.col("stated") == F.col(key), "left")
-    greatest = rows.groupBy("student_id").agg(F.max(F.struct(*_CATALOG_KEYS)).alias("pair"))
+        pairs = pairs.join(catalog.select(key), F.col("stated")[key] == F.col(key), "left")
+    known = pairs.select("stated", "count", F.struct(*_CATALOG_KEYS).alias("pair"))
+    checked = look_up(rows, known, "stated", weight="count", spread_by="student_id")
+    greatest = checked.groupBy("student_id").agg(F.max("pair").alias("pair"))
     return greatest.select("student_id", "pair.*")
 
 

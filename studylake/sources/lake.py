@@ -162,9 +162,10 @@ class Lake:
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def leftovers(self) -> list[str]:
-        """The folders in which stopped loads have left rows that readers miss."""
+        """The folders in which stopped loads and compactions have left rows that readers miss."""
         files = Files(self.spark)
-        patterns = ("_loads/*/_temporary", f"_loads/*/{_DAY_FOLDERS}/*.parquet")
+        staged = (f"{run}/{_DAY_FOLDERS}/*.parquet" for run in ("_loads/*", "_compaction/*/*"))
+        patterns = ("_loads/*/_temporary", "_compaction/*/_temporary", *staged)
         found = (name.split("/") for pattern in patterns for name in files.find(self.path, pattern))
         return sorted({f"{self.path}/{kind}/{run}" for kind, run, *_ in found})
 

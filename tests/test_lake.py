@@ -190,9 +190,7 @@ def test_erasing_rewrites_only_affected_days_and_can_empty_one(spark, lake):
     assert data_files(lake.path) == files
 
 
-def test_erasing_clears_stopped_compactions_and_warns_of_stopped_loads(
-    spark, fragmented, clicks, monkeypatch, caplog
-):
+def test_erasing_warns_of_rows_left_by_stopped_jobs(spark, fragmented, clicks, monkeypatch, caplog):
     fragmented.append_once(clicks, "finished")
     monkeypatch.setattr(Files, "move", stop_at_call(Files.move, 1))
     monkeypatch.setattr(compaction, "_verify", stop_at_call(compaction._verify, 1))
@@ -202,8 +200,7 @@ def test_erasing_clears_stopped_compactions_and_warns_of_stopped_loads(
         compaction.compact(fragmented)
     upkeep.erase_students(fragmented, small_table(spark, [("s0",)], "student_id string"))
     assert "_loads/halfway is left" in caplog.text
-    assert caplog.text.count("is left from a stopped job") == 1
-    assert not list(Path(fragmented.path, "_compaction").rglob("*.parquet"))
+    assert caplog.text.count("is left from a stopped job") == 2
 
 
 def test_dropping_copies_keeps_whole_rows_and_needs_no_second_run(clicks):
@@ -253,7 +250,7 @@ def test_a_large_day_is_moved_into_place_even_after_a_stop(spark, lake, monkeypa
     with pytest.raises(Stopped):
         compaction.compact(lake, target)
     waiting = {
-        path.name for path in Path(lake.path).glob("_compaction/*/*/*=false/*/*/*/*.parquet")
+        path.name for path in Path(lake.path).glob("_compaction/*/*=false/*/*/*/*.parquet")
     }
     compaction.finish_interrupted(lake)
     names = {path.name for path in data_files(lake.path)}
