@@ -19,7 +19,17 @@ from functools import cached_property
 from typing import Self
 
 _START = 0
-_NO_TOKEN = -1
+
+
+@dataclass(frozen=True, slots=True)
+class _Arc:
+    """A token's place in the table. ``shorter`` has the longest other label that begins its own."""
+
+    token: int
+    length: int
+    column: int
+    next_row: array
+    shorter: Self | None
 
 
 @dataclass(frozen=True)
@@ -50,53 +60,42 @@ class TokenAutomaton:
             gadgets.add(left, right, merged)
         return cls(labels, gadgets.target, *gadgets.table())
 
-    def step(self, state: int, token: int) -> int | None:
-        """The state after ``token``, or None if there is no such arc."""
-        lacks_it = bisect_right(self.rows[state], self.columns[token]) & 1
-        return None if lacks_it else self.targets[token]
-
     def encode(self, word: bytes) -> list[int]:
         """The path that spells ``word``. Longer labels are tried first, and dead ends are undone.
         One path at most reaches any byte, so the time is linear in the length of the word."""
-        labels, (_, _, shorter) = self.labels, self._label_index
-        path: list[int] = []
-        place, token = 0, self._longest_label(word, 0)
+        trie, longest_label = self._label_trie
+        path: list[_Arc] = []
+        place, row = 0, self.rows[_START]
         while place < len(word):
-            if token == _NO_TOKEN:
-                undone = path.pop()
-                place -= len(labels[undone])
-                token = shorter[undone]
-            elif self.step(self.targets[path[-1]] if path else _START, token) is None:
-                token = shorter[token]
-            else:
-                path.append(token)
-                place += len(labels[token])
-                token = self._longest_label(word, place)
-        return path
-
-    def _longest_label(self, word: bytes, start: int) -> int:
-        branches, longest, _ = self._label_index
-        node = 0
-        for byte in memoryview(word)[start:]:
-            if (child := branches.get(node << 8 | byte)) is None:
-                break
-            node = child
-        return longest[node]
+            node = trie
+            for byte in word[place : place + longest_label]:
+                if byte not in node:
+                    break
+                node = node[byte]
+            arc = node[None]
+            while arc is None or bisect_right(row, arc.column) & 1:
+                if arc is None:
+                    arc = path.pop()
+                    place -= arc.length
+                    row = path[-1].next_row if path else self.rows[_START]
+                arc = arc.shorter
+            path.append(arc)
+            place += arc.length
+            row = arc.next_row
+        return [arc.token for arc in path]
 
     @cached_property
-    def _label_index(self) -> tuple[dict[int, int], list[int], dict[int, int]]:
-        """A trie of the labels, the longest token on the way to each of its nodes, and for each
-        token the longest other one that it begins with."""
-        branches, longest, shorter = {}, [_NO_TOKEN], {}
+    def _label_trie(self) -> tuple[dict, int]:
+        """The labels as nested dictionaries by byte, and their greatest length. Under None, a node
+        has the arc with the longest label on the way to it."""
+        trie: dict = {None: None}
         for token in sorted(self.targets, key=lambda token: len(self.labels[token])):
-            node = 0
-            for byte in self.labels[token]:
-                child = branches.setdefault(node << 8 | byte, len(longest))
-                if child == len(longest):
-                    longest.append(longest[node])
-                node = child
-            shorter[token], longest[node] = longest[node], token
-        return branches, longest, shorter
+            node, label = trie, self.labels[token]
+            for byte in label:
+                node = node.setdefault(byte, {None: node[None]})
+            next_row = self.rows[self.targets[token]]
+            node[None] = _Arc(token, len(label), self.columns[token], next_row, node[None])
+        return trie, max(map(len, self.labels))
 
 
 class _Gadgets:

@@ -23,7 +23,8 @@ _LONGEST_REMEMBERED = 64
 
 
 class _EncodedWords(dict[str, bytes]):
-    """The ids of the words met lately, since few words make up most of any text."""
+    """The ids of words met before. When it is full the later half goes, as the words that make up
+    most of any text are the first to be met."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         self._automaton = automaton
@@ -32,7 +33,8 @@ class _EncodedWords(dict[str, bytes]):
         path = self._automaton.encode(word.encode())
         ids = struct.pack(f"<{len(path)}I", *path)
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(_REMEMBERED_WORDS // 2):
+                self.popitem()
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
