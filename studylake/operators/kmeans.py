@@ -25,14 +25,16 @@ WEIGHT = "point_weight"
 
 Vector = tuple[float, ...]
 
-# A fit has settled when moving the centers would lower the squared error by less than a share of
-# it. All restarts run to the first of these shares, and the best of them on to the second.
-_RESTART_TOLERANCE = 3e-3
+# All restarts make so many passes, and then only the best goes on.
+_TRIAL_PASSES = 2
+# A fit has settled when moving the centers would lower the squared error by less than this share.
 _TOLERANCE = 1e-5
 # A later center must be nearer by this share, so that inexact centers such as 10/3 break no ties.
 _TIE_MARGIN = 1e-12
 # Decimals add up to the same in any order; doubles do not.
 _EXACT = "decimal(38, 15)"
+# The squared distance between the arrays ``point`` and ``center``.
+_TO_CENTER = "aggregate(zip_with(point, center, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b)"
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,9 @@ class Clustering:
 
 def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each distinct combination of the features once, with its number of rows as ``WEIGHT``."""
-    return checkpoint(rows.groupBy(*map(column, features)).agg(F.count(F.lit(1)).alias(WEIGHT)))
+    points = checkpoint(rows.groupBy(*map(column, features)).agg(F.count(F.lit(1)).alias(WEIGHT)))
+    # This moves nothing. But if the points fill one partition, Spark now knows not to shuffle them.
+    return points.coalesce(max(points.rdd.getNumPartitions(), 1))
 
 
 def weighted_mean(value: Column) -> Column:
@@ -107,7 +111,12 @@ def weighted_mean(value: Column) -> Column:
 
 def nearest_center(features: Sequence[str], centers: Sequence[Vector]) -> Column:
     """The position of the center nearest to a row. Ties go to the first."""
-    return _first_smallest(_squared_distance(features, center) for center in centers)
+    handicapped = (
+        f"{_squared_distance(features, center)} * {1 + index * _TIE_MARGIN!r}D"
+        for index, center in enumerate(centers)
+    )
+    distances = _array(handicapped)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def summarize(points: DataFrame, features: Sequence[str], cluster: Column) -> dict[int, Cluster]:
@@ -137,7 +146,7 @@ def fit_kmeans(
     k: int,
     seed: int,
     along: str | None = None,
-    restarts: int = 8,
+    restarts: int = 16,
     max_passes: int = 100,
 ) -> Clustering:
     """Cluster weighted points into ``k`` non-empty clusters, or one per point if they are fewer.
@@ -151,28 +160,23 @@ def fit_kmeans(
     """
     if min(k, restarts, max_passes) < 1:
         raise ValueError("a fit needs at least one cluster, one start and one pass")
-    if not (starts := _draw_centers(points, features, k, seed, restarts)):
-        return Clustering(tuple(features), (), {}, 0)
     prepared, axis = _with_moments(points, features), list(features).index(along or features[0])
+    if not (starts := _draw_centers(prepared, k, seed, restarts)):
+        return Clustering(tuple(features), (), {}, 0)
 
     def advance(sets: Iterable[Sequence[Vector]], number: int) -> list[Clustering]:
         in_order = [tuple(sorted(centers, key=lambda at: (at[axis], at))) for centers in sets]
         return _lloyd_pass(prepared, features, in_order, number)
 
-    def settle(fits: list[Clustering], tolerance: float) -> Clustering:
-        ended = []
-        while True:
-            moving = [f for f in fits if f.passes < max_passes and not _has_settled(f, tolerance)]
-            ended += [fit for fit in fits if fit not in moving]
-            if not moving:
-                return max(ended, key=lambda fit: fit.separation)
-            moved = advance((fit.moved_centers for fit in moving), moving[0].passes + 1)
-            fits = [fit for fit in moved if len(fit.clusters) == len(fit.centers)]
-            ended += [before for before, after in zip(moving, moved) if after not in fits]
-
-    best = settle([settle(advance(starts, 1), _RESTART_TOLERANCE)], _TOLERANCE)
-    if not _has_settled(best, _TOLERANCE):
+    fits = advance(starts, 1)
+    while not _has_settled(best := max(fits, key=lambda fit: fit.separation)):
+        going_on = fits if best.passes < _TRIAL_PASSES else [best]
+        if best.passes < max_passes:
+            moved = advance((fit.moved_centers for fit in going_on), best.passes + 1)
+            if fits := [fit for fit in moved if len(fit.clusters) == len(fit.centers)]:
+                continue
         log.warning("k-means with k=%d has not settled after %d passes", k, best.passes)
+        break
     return best
 
 
@@ -199,22 +203,17 @@ def silhouette(features: Sequence[str], own: Column, clusters: Mapping[int, Clus
     return score
 
 
-def _draw_centers(
-    points: DataFrame, features: Sequence[str], k: int, seed: int, restarts: int
-) -> list[list[Vector]]:
+def _draw_centers(prepared: DataFrame, k: int, seed: int, restarts: int) -> list[list[Vector]]:
     """For each restart, ``k`` points drawn in turn in proportion to their weight times the squared
     distance from those drawn before. Every point gets an exponential waiting time at that rate,
     from a hash, and the first to come is the one drawn."""
-    point = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)"
     drawn: list[list[Vector]] = [[] for _ in range(restarts)]
+    gap = f"coalesce(array_min(transform(centers, center -> {_TO_CENTER})), 1)"
     for count in range(k):
-        distances = ", ".join(_distances_to_own(features, count)) or "1"
         uniform = f"((xxhash64({seed}L, fit, {count}, point) >>> 12) + 0.5D) / {2**52}"
-        waits = _for_each_fit(points, drawn).selectExpr(
-            "fit", f"{point} AS point", f"{WEIGHT} * array_min(array({distances})) AS rate"
-        )
-        first = F.expr(f"min_by(point, -ln({uniform}) / rate)")
-        winners = waits.where("rate > 0").groupBy("fit").agg(first).collect()
+        waits = _for_each_fit(prepared, drawn).selectExpr("*", f"{WEIGHT} * {gap} AS rate")
+        first = F.expr(f"min_by(point, try_divide(-ln({uniform}), rate)) AS winner")
+        winners = waits.groupBy("fit").agg(first).where("winner IS NOT NULL").collect()
         if not winners:
             break
         for fit, center in winners:
@@ -226,36 +225,28 @@ def _lloyd_pass(
     prepared: DataFrame, features: Sequence[str], fits: Sequence[tuple[Vector, ...]], number: int
 ) -> list[Clustering]:
     """Give every point to its nearest center in each of several sets, in one aggregation."""
-    nearest = _first_smallest(_distances_to_own(features, len(fits[0])))
-    sums = _sum_clusters(
-        _for_each_fit(prepared, fits).withColumn("cluster", nearest), len(features)
-    )
+    handicapped = f"({_TO_CENTER} * (1 + place * {_TIE_MARGIN}D) AS distance, place AS place)"
+    nearest = f"array_min(transform(centers, (center, place) -> {handicapped})).place AS cluster"
+    sums = _sum_clusters(_for_each_fit(prepared, fits).selectExpr("*", nearest), len(features))
     return [Clustering(tuple(features), own, sums[fit], number) for fit, own in enumerate(fits)]
 
 
 def _for_each_fit(points: DataFrame, fits: Sequence[Sequence[Vector]]) -> DataFrame:
-    """Each point once for every ``fit``, with the coordinates of its ``centers`` in one array.
-    As data and not code they let every pass use the plan that the first one compiled."""
-    flat = json.dumps([[value for center in centers for value in center] for centers in fits])
-    return points.selectExpr(
-        "*", f"posexplode(from_json('{flat}', 'array<array<double>>')) AS (fit, centers)"
-    )
-
-
-def _distances_to_own(features: Sequence[str], count: int) -> list[str]:
-    width = len(features)
-    centers = ([f"centers[{at * width + axis}]" for axis in range(width)] for at in range(count))
-    return [_squared_distance(features, center) for center in centers]
+    """Each point once for every ``fit``, with its ``centers``. As data and not code they let every
+    pass use the plan that the first one compiled."""
+    listed = f"from_json('{json.dumps(fits)}', 'array<array<array<double>>>')"
+    return points.selectExpr("*", f"posexplode({listed}) AS (fit, centers)")
 
 
 def _with_moments(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add each point's terms of the sums that describe a cluster."""
+    """Add each ``point`` as an array, and its terms of the sums that describe a cluster."""
     terms = (
         f"CAST({quoted(name)} * {WEIGHT} AS {_EXACT}) AS moment_{axis}"
         for axis, name in enumerate(features)
     )
     squares = _squared_distance(features, (0.0,) * len(features))
-    return points.selectExpr("*", *terms, f"{WEIGHT} * {squares} AS second_moment")
+    point = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>) AS point"
+    return points.selectExpr("*", point, *terms, f"{WEIGHT} * {squares} AS second_moment")
 
 
 def _sum_clusters(assigned: DataFrame, width: int) -> dict[int, dict[int, Cluster]]:
@@ -271,31 +262,22 @@ def _sum_clusters(assigned: DataFrame, width: int) -> dict[int, dict[int, Cluste
     return fits
 
 
-def _has_settled(clustering: Clustering, tolerance: float) -> bool:
+def _has_settled(clustering: Clustering) -> bool:
     gain = sum(
         cluster.size * math.dist(cluster.mean, clustering.centers[index]) ** 2
         for index, cluster in clustering.clusters.items()
     )
-    return gain <= tolerance * clustering.squared_error + _TIE_MARGIN**2
+    return gain <= _TOLERANCE * clustering.squared_error + _TIE_MARGIN**2
 
 
-def _squared_distance(features: Sequence[str], center: Sequence[float | str]) -> str:
-    """SQL for a row's squared distance to a center of numbers or of SQL, summed in halves to keep
-    the tree shallow."""
+def _squared_distance(features: Sequence[str], center: Vector) -> str:
+    """SQL for a row's squared distance to a center, summed in halves to keep the tree shallow."""
     half = len(features) // 2
     if not half:
-        coordinate = center[0] if isinstance(center[0], str) else f"{center[0]!r}D"
-        return f"pow({quoted(features[0])} - {coordinate}, 2)"
+        return f"pow({quoted(features[0])} - {center[0]!r}D, 2)"
     parts = (slice(half), slice(half, None))
     return f"({' + '.join(_squared_distance(features[part], center[part]) for part in parts)})"
 
 
-def _first_smallest(distances: Iterable[str]) -> Column:
-    handicapped = _array(
-        f"{distance} * {1 + index * _TIE_MARGIN!r}D" for index, distance in enumerate(distances)
-    )
-    return (F.array_position(handicapped, F.array_min(handicapped)) - 1).cast("int")
-
-
 def _array(numbers: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)")

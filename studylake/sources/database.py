@@ -98,9 +98,10 @@ class JdbcDatabase:
         """Fill a staging table, check it, and swap it in by one transaction. Readers see the old
         rows or the new ones, and a failure leaves the old."""
         staging = f"{table}_loading"
-        self._fill(staging, rows, rows.count() if row_count is None else row_count)
+        row_count = rows.count() if row_count is None else row_count
+        self._fill(staging, rows, row_count)
         old_name, new_name = self._qualified(staging), _identifier(table)
-        if split := _split_column(rows):
+        if row_count > self.rows_per_connection and (split := _split_column(rows)):
             index = _identifier(f"split_{uuid.uuid4().hex}")
             self._execute(f"CREATE INDEX {index} ON {old_name} ({split[0]})")
         if self.url.startswith("jdbc:derby:"):
