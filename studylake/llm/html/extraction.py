@@ -74,8 +74,8 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
     """Leave out what is marked as an advert, a notice, a form and so on.
 
     If that leaves no title and no article element, a mark may be wrong. One is ignored that covers
-    a title and far more text than is left, like a form around the whole page. Failing that, the
-    title of a header within a container is kept.
+    a title with its article element, or with far more text than is left, like a form around the
+    whole page. Failing that, the title of a header within a container is kept.
     """
     clear = [line for line in lines if not line.element.mark]
     titles = [line for line in lines if line.element.is_title]
@@ -85,8 +85,9 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
     for line in lines:
         lengths[line.element.mark] += line.length
     title = max(reversed(titles), key=lambda line: lengths[line.element.mark])
-    mark = title.element.mark
-    if mark.tag != "header" and lengths[mark] > 4 * lengths[None]:
+    mark, article = title.element.mark, title.element.article
+    covers_article = article is not None and article.mark is mark
+    if mark.tag != "header" and (covers_article or lengths[mark] > 4 * lengths[None]):
         return [line for line in lines if line.element.mark in (None, mark)]
     heads_a_container = mark.tag == "header" and not mark.box.is_root
     return [
@@ -141,6 +142,8 @@ def _article(lines: list[Line], stretches: list[Stretch]) -> list[Stretch]:
     for line in lines[main.start : main.stop]:
         boxes[line.element.box] += line.length
     home, title = boxes.most_common(1)[0][0], title_of(main)
+    if title and home.article and not title.element.in_content:
+        title = None
     titled = {line.element.box for line in lines if line.element.is_title}
 
     def continues(box: Element, is_strong: bool) -> bool:
@@ -157,7 +160,7 @@ def _article(lines: list[Line], stretches: list[Stretch]) -> list[Stretch]:
     def belongs(stretch: Stretch) -> bool:
         is_strong = 2 * stretch.peak >= main.peak
         return any(
-            (line is title and not home.article) or continues(line.element.box, is_strong)
+            line is title or continues(line.element.box, is_strong)
             for line in lines[stretch.start : stretch.stop]
         )
 

@@ -10,6 +10,8 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+from studylake.llm.html import hints
+
 # Tags by their part in a page: those that group blocks, the other blocks, those without content,
 # those whose content is not HTML, and those that never hold the article.
 _CONTAINERS = set("article center div form main section td th".split())
@@ -31,19 +33,10 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-
-# Words in a class, id or role by which sites name what surrounds the article.
-_FURNITURE_NAMES = set(
-    """
-    ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply respond share sharing side sidebar social sponsor sponsored
-    subscribe toolbar topbar widget
-    """.split()
-)
+_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
 
 _MOST_LINKED = 0.7
+_BYLINE_LENGTH = 60
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|/?\Z"""
@@ -51,9 +44,6 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE) for tag in _RAW}
-_NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|display:\s*none|aria-hidden=.?true""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*")
 
 
@@ -62,7 +52,8 @@ class Element:
     """An element, with what it inherits from those around it.
 
     ``style`` is equal for containers with the same tags and classes all the way from the root.
-    ``mark`` is the innermost element, up to this one, that is marked as furniture.
+    ``mark`` is the innermost element, up to this one, that is marked as furniture. ``rank`` is
+    the number of the heading that it lies in, or 0.
     """
 
     tag: str
@@ -72,7 +63,9 @@ class Element:
     style: int = 0
     has_class: bool = False
     mark: Self | None = None
+    rank: int = 0
     in_content: bool = False
+    in_code: bool = False
     is_hidden: bool = False
     is_link: bool = False
     is_title: bool = False
@@ -85,28 +78,35 @@ class Element:
         """Whether both are containers of one style, side by side in a third."""
         return self.style == other.style != 0 and self.outer_box is other.outer_box
 
-    def child(self, tag: str, attributes: str) -> Self:
-        naming = {} if tag in ("html", "body") else dict(_NAMING.findall(attributes))
-        names = {word.lower() for word in _NAME_WORD.findall(" ".join(naming.values()))}
-        is_header = tag == "header" or names - {"site", "page"} == {"header"}
-        is_page_header = is_header and not self.in_content
-        is_marked = tag == "form" or is_page_header or not names.isdisjoint(_FURNITURE_NAMES)
+    def child(self, tag: str, attributes: dict[str, str]) -> Self:
+        is_main = tag == "main" or attributes.get("role") == "main"
+        can_be_named = not (self.in_code or is_main or tag in ("html", "body"))
+        is_marked = (
+            tag == "form"
+            or (tag == "header" and not self.in_content)
+            or (can_be_named and hints.names_furniture(tag, attributes, self.in_content))
+        )
+        target = attributes.get("href") if tag == "a" else None
+        leads_away = target is not None and not (self.rank and target.startswith("#"))
+        is_logo = target == "/" and not self.in_content
         child = Element(
             tag,
             self.box,
             article=self.article,
-            mark=self.mark,
-            in_content=self.in_content or tag in ("article", "main", "section"),
+            mark=None if is_main else self.mark,
+            rank=_RANKS.get(tag, self.rank),
+            in_content=self.in_content or is_main or tag in ("article", "section"),
+            in_code=self.in_code or tag in ("code", "pre"),
             is_hidden=self.is_hidden
             or tag in _FURNITURE
             or (is_marked and tag not in _BLOCKS)
-            or bool(attributes and _HIDDEN.search(attributes)),
-            is_link=self.is_link or (tag == "a" and "href" in attributes.lower()),
-            is_title=self.is_title or tag == "h1",
+            or hints.is_invisible(attributes),
+            is_link=self.is_link or leads_away,
+            is_title=(self.is_title or tag == "h1") and not is_logo,
         )
         if tag in _CONTAINERS:
-            child.box, child.outer_box, child.has_class = child, self.box, "class" in naming
-            child.style = hash((self.box.style, tag.replace("th", "td"), naming.get("class")))
+            child.box, child.outer_box, child.has_class = child, self.box, "class" in attributes
+            child.style = hash((self.box.style, tag.replace("th", "td"), attributes.get("class")))
         if tag == "article":
             child.article = child
         if is_marked:
@@ -124,8 +124,9 @@ class Line(NamedTuple):
 
 def strip_markup(page: str) -> list[Line]:
     """The page's blocks in order, with references decoded and white space made single spaces.
-    Scripts, styles, comments, menus, sidebars, footers, controls and hidden elements leave none."""
-    reader, place = _Reader(), 0
+    Scripts, styles, comments, menus, sidebars, footers, controls and hidden elements leave none.
+    Nor does what stands under a heading such as "3 comments" after the start of the text."""
+    reader, place, page_title = _Reader(), 0, ""
     while found := _MARKUP.search(page, place):
         reader.add_text(page[place : found.start()])
         place, tag = found.end(), (found[2] or "").lower()
@@ -134,11 +135,35 @@ def strip_markup(page: str) -> list[Line]:
         elif tag in _RAW_ENDS and not found[3].endswith("/"):
             end = _RAW_ENDS[tag].search(page, place)
             place = end.start() if end else len(page)
+            if tag == "title" and not page_title:
+                page_title = " ".join(_decoded(page[found.end() : place]).split())
         elif tag:
             reader.open(tag, found[3])
     reader.add_text(page[place:])
     reader.end_line()
-    return reader.lines
+    return _with_title(reader.lines, page_title)
+
+
+def _decoded(source: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+
+
+def _with_title(lines: list[Line], page_title: str) -> list[Line]:
+    """Many sites keep the first rank for their own name. A longer heading that makes up a third of
+    the page's title or more is then the article's title."""
+
+    def is_candidate(line: Line) -> bool:
+        is_heading = line.element.rank > 1 and not line.element.mark
+        is_named = is_heading and 3 * len(line.text) >= len(page_title) and line.text in page_title
+        return is_named or line.element.is_title
+
+    candidates = [*filter(is_candidate, lines)]
+    title = max(candidates, key=lambda line: (len(line.text), line.element.is_title), default=None)
+    if title is None or title.element.is_title:
+        return lines
+    for line in candidates:
+        line.element.is_title = line is title
+    return [line._replace(length=len(line.text)) if line is title else line for line in lines]
 
 
 class _Reader:
@@ -150,11 +175,13 @@ class _Reader:
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._has_prose = False
+        self._comments_heading: Element | None = None
 
     def add_text(self, source: str) -> None:
-        if not source or self._open[-1].is_hidden:
+        if not source or self._open[-1].is_hidden or self._comments_heading:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+        text = _decoded(source)
         self._pieces.append(text)
         if not text.isspace():
             self._block, self._after_break = self._open[-1], False
@@ -162,10 +189,19 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_prose = self._block.is_title or self._linked <= _MOST_LINKED * len(text)
-            self.lines.append(Line(text, len(text) if is_prose else 0, self._block))
+            self._add_line(text, self._block)
         self._pieces, self._linked, self._after_break = [], 0, False
 
+    def _add_line(self, text: str, last: Element) -> None:
+        is_sentence = not last.is_link and text.endswith((".", "!", "?")) and text[-3:] != "..."
+        if not (last.is_title or is_sentence or self._linked <= _MOST_LINKED * len(text)):
+            self.lines.append(Line(text, 0, last))
+        elif last.rank > 1 and hints.announces_comments(text):
+            self._comments_heading = last if self._has_prose and last.tag != "a" else None
+        else:
+            self.lines.append(Line(text, len(text), last))
+            self._has_prose = not last.is_title and (self._has_prose or len(text) > _BYLINE_LENGTH)
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
             self.end_line()
@@ -174,10 +210,12 @@ class _Reader:
             self._after_break = True
         if tag in _BLOCKS:
             self.close("p")
+        if self._comments_heading and _RANKS.get(tag, 7) <= self._comments_heading.rank:
+            self._comments_heading = None
         while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self.close(self._open[-1].tag)
         if tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._open.append(self._open[-1].child(tag, attributes))
+            self._open.append(self._open[-1].child(tag, hints.parse_attributes(attributes)))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -185,4 +223,7 @@ class _Reader:
             self.end_line()
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if self._comments_heading and closed is self._comments_heading.box:
+                self._comments_heading = None

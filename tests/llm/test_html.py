@@ -20,6 +20,9 @@ TITLE, FIRST, SHORT, SECOND, LAST = BLOCKS = [
     sentence(*case) for case in enumerate([5, 60, 2, 45, 3])
 ]
 PARTS = {
+    "heading": TITLE,
+    "first": FIRST,
+    "short": SHORT,
     "title": f"<h1>{TITLE}</h1>",
     "start": f"<p>{FIRST}</p><p>{SHORT}</p>",
     "end": f"<p>{SECOND}</p><p>{LAST}</p>",
@@ -63,12 +66,41 @@ LAYOUTS = {
         <ul>{links}</ul>{note}""",
     "hidden": """<div>{title}{start}<p hidden>{note}</p><div style="display: none">{note}</div>
         <script>a = "<p>{note}</p>"</script><!-- <p>{note}</p> -->{end}</div>""",
+    "topics_as_classes": """{title}<div class="post tag-social category-menu">{start}{end}</div>
+        <div class="footer">{note}</div>""",
+    "states_as_classes": """<article>{title}<div class="has-comments no-sidebar">{start}</div>
+        <div class="ad-free">{end}</div></article>""",
+    "anchors": """<article>{title}<p>{first}</p><h2 id="related-work"><a href="#w">{short}</a></h2>
+        <section id="side-effects">{end}</section><section id="related-posts">{note}</section>""",
+    "highlighted_code": """<article>{title}<p>{first}</p>
+        <pre><code><span class="comment">{short}</span></code></pre>{end}</article>""",
+    "title_before_article": "<main>{title}<article>{start}{end}</article></main>",
+    "comments_under_a_heading": "<div>{title}{start}{end}<h3>4 Comments</h3>{talk}</div>",
+    "comments_amid_article": """<article>{title}{start}<section><h3>Comments (4)</h3>{talk}
+        </section>{end}</article>""",
+    "comments_up_to_a_heading": """<article>{title}<p>{first}</p><h2>Reader comments</h2>{talk}
+        <h2>{short}</h2>{end}</article>""",
+    "comment_count_on_top": "<p>{note}</p><article>{title}<h4>4 comments</h4>{start}{end}",
+    "joined_names": """<div><div class="cookiebar">{note}</div>{title}{start}
+        <ins class="adsbygoogle">{note}</ins>{end}<ol class="commentlist"><li>{note}</ol>
+        <div class="discussion">{talk}</div></div>""",
+    "site_name_as_heading": """<div><h1>Site</h1><p>{note}</p></div>
+        <div><h2><a href="/post">{heading}</a></h2>{start}{end}</div><div>{note}</div>""",
+    "logo_as_heading": """<div><h1><a href="/">Site</a></h1><p>{note}</p></div>
+        <div><p>{heading}</p>{start}{end}</div>""",
+    "names_within_values": """<article>{title}<p data-note="display: none">{first}</p>
+        <p title="the id=menu">{short}</p>{end}</article>""",
+    "misnamed_around_main": """<div class="content-sidebar-wrap"><main>{title}{start}{end}</main>
+        <div class="sidebar">{note}</div></div><div>{note} {note}</div>""",
+    "misnamed_around_article": """<div>{note} {note}</div><div class="content-sidebar-wrap">
+        <article>{title}{start}{end}</article><div class="sidebar">{note}</div></div>""",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_every_layout(layout):
-    page = f"<html><head><title>Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}</body>"
+    name = f"{TITLE} | Site" if layout == "site_name_as_heading" else "Site"
+    page = f"<html><head><title>{name}</title></head><body>{LAYOUTS[layout].format(**PARTS)}</body>"
     assert main_text(page).split("\n\n") == BLOCKS
     assert main_text(page.replace("><", ">\n  <")).split("\n\n") == BLOCKS
 
@@ -81,6 +113,7 @@ def test_the_article_is_found_in_every_layout(layout):
         ('<p>see <a href="/x">this</a> page</p><p>cut <a hre', "see this page\n\ncut"),
         ("<article><ul><li>a<li>b</ul><table><tr><th>c<td>d</table></article>", "a\n\nb\n\nc\n\nd"),
         ('<article><h1><a href="/">Title</a></h1><p>Text</p></article>', "Title\n\nText"),
+        ('<p>Text</p><p>See <a href="/x">the whole report</a>.', "Text\n\nSee the whole report."),
         ("</div></p>bare text", "bare text"),
         ("<nav>menu</nav><script>never closed <p>text", ""),
         (f"<p>&#{'9' * 5000};</p>", "�"),
