@@ -3,6 +3,9 @@
 A source is first taken whole as often as it fits its target. For the rest, documents are counted by
 exact length, a knapsack over those counts says how many of each length to add, and a seeded hash
 says which. Only the counts of a source meet in one task: n tokens have at most sqrt(2n) lengths.
+
+The choice comes down to one *cut* for each source and length: the hash up to which documents are
+added. It is found from hashes alone, so the texts can be filtered where they are read.
 """
 
 import zlib
@@ -18,11 +21,19 @@ from studylake.functions.columns import column
 from studylake.llm.columns import columns_except, text_of, unused_name, word_count
 from studylake.llm.knapsack import fit_budget
 from studylake.llm.tasks import ship_library
+from studylake.operators.skew import look_up
 from studylake.workspace import Scratch
 
 _RESULTS = ("size", "source_size", "target", "copies", "taken")
-_CELL = ["source", "size", "shard"]
-_PLAN = "source string, size long, source_size long, target double, epochs long, quota long"
+_LENGTH = ["source", "size"]
+_CELL = [*_LENGTH, "shard"]
+_PLAN = """
+    source string, size long, n_documents long, source_size long, target double, epochs long,
+    quota long
+"""
+
+# What a cut takes in memory, besides the name of its source.
+_CUT_BYTES = 96
 
 # The documents of one source and length are ranked in 2 ** _SHARD_BITS separate shards.
 _SHARD_BITS = 10
@@ -40,6 +51,9 @@ class Mixture:
     ``tokens``; null and negative sizes are 0. Documents are drawn by a hash of ``seed`` and the
     ``identity`` columns, which may be null, so the choice does not depend on partitioning. Rows
     that tie are counted singly and ordered by a hash of all columns. An empty table stays empty.
+
+    The cuts are broadcast if they measure ``max_broadcast_bytes`` or less. Beyond that documents
+    are shuffled to them, with common lengths spread over all tasks, and the result is the same.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (3, 1, 2)
@@ -50,6 +64,7 @@ class Mixture:
     text: str = "text"
     tokens: str | None = None
     identity: Sequence[str] = ("doc_id",)
+    max_broadcast_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -76,30 +91,47 @@ class Mixture:
         drawn = documents.select(
             source.alias("source"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            F.shiftright(draw, 64 - _SHARD_BITS).alias("shard"),
             draw.alias("draw"),
             F.struct("*").alias("document"),
         )
-        order = Window.partitionBy(*_CELL).orderBy("draw", _content_hash(documents))
-        is_added = F.row_number().over(order) <= F.col("quota")
-        copies = F.col("epochs") + is_added.cast("long")
-        planned = drawn.join(self._quotas(drawn), _CELL).withColumn("copies", copies)
+        cuts = self._cuts(drawn.drop("document"))
+        splits_a_tie = F.col("quota").between(1, F.col("count") - 1)
+        cut_bytes, split_ties = cuts.agg(
+            F.zeroifnull(F.sum(F.octet_length("source") + _CUT_BYTES)), F.count_if(splits_a_tie)
+        ).first()
+        if cut_bytes <= self.max_broadcast_bytes:
+            placed = drawn.join(F.broadcast(cuts), _LENGTH)
+        else:
+            key = F.concat_ws(" ", "size", "source")
+            lookup = cuts.withColumn("key", key).drop(*_LENGTH)
+            placed = look_up(drawn.withColumn("key", key), lookup, "key", "n_documents", "draw")
+
+        on_cut, ranked = F.col("draw") == F.col("cut"), placed.withColumn("place", F.lit(1))
+        if split_ties:
+            order = Window.partitionBy(*_LENGTH).orderBy(_content_hash(documents))
+            is_tied = on_cut & splits_a_tie
+            tied = placed.where(is_tied).withColumn("place", F.row_number().over(order))
+            ranked = ranked.where(~is_tied).union(tied)
+        is_added = (F.col("draw") < F.col("cut")) | (on_cut & (F.col("place") <= F.col("quota")))
+        planned = ranked.withColumn("copies", F.col("epochs") + is_added.cast("long"))
         return planned.withColumn("taken", F.col("copies") * F.col("size"))
 
-    def _quotas(self, drawn: DataFrame) -> DataFrame:
-        """How many documents of each shard are added. A length's shards fill up in order."""
+    def _cuts(self, drawn: DataFrame) -> DataFrame:
+        """The plan of each source and length, with its ``cut``, the ``count`` of the rows that have
+        exactly that draw, and the ``quota`` of those that are added."""
         ship_library(drawn.sparkSession)
         with Scratch(drawn.sparkSession) as scratch:
-            cells = scratch.write(drawn.groupBy(*_CELL).count())
-            lengths = cells.groupBy("source", "size").agg(F.sum("count").alias("count"))
+            draws = scratch.write(drawn).withColumn("shard", F.shiftright("draw", 64 - _SHARD_BITS))
+            cells = scratch.write(draws.groupBy(*_CELL).count())
+            lengths = cells.groupBy(*_LENGTH).agg(F.sum("count").alias("n_documents"))
             sizes = cells.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
             by_source = lengths.join(self._targets(sizes), "source").groupBy("source")
             fitted = by_source.applyInArrow(lambda counts: self._fit(counts), _PLAN)
 
-            so_far = F.sum("count").over(Window.partitionBy("source", "size").orderBy("shard"))
-            left = F.col("quota") - (so_far - F.col("count"))
-            quotas = cells.join(fitted, ["source", "size"]).withColumn("quota", left)
-            return scratch.keep(scratch.write(quotas.drop("count")))
+            shards = _where_quota_ends(cells.join(fitted, _LENGTH), "shard").drop("count")
+            within = draws.join(shards, _CELL).groupBy(*fitted.columns, "draw").count()
+            cuts = _where_quota_ends(within, "draw").withColumnRenamed("draw", "cut")
+            return scratch.keep(scratch.write(cuts))
 
     def _targets(self, sizes: DataFrame) -> DataFrame:
         """Add each source's ``target``, given one row a source.
@@ -134,12 +166,21 @@ class Mixture:
         counts = counts.sort_by("size")
         [first] = counts.slice(0, 1).to_pylist()
         epochs, budget = divmod(round(first["target"]), max(first["source_size"], 1))
-        lengths, numbers = counts["size"].to_numpy(), counts["count"].to_numpy()
+        lengths, numbers = counts["size"].to_numpy(), counts["n_documents"].to_numpy()
         random = np.random.default_rng([self.seed, zlib.crc32(first["source"].encode())])
         quota = np.zeros_like(numbers)
         quota[lengths > 0] = fit_budget(lengths[lengths > 0], numbers[lengths > 0], budget, random)
         fitted = counts.append_column("epochs", [np.full_like(quota, epochs)])
-        return fitted.append_column("quota", [quota]).drop_columns("count")
+        return fitted.append_column("quota", [quota])
+
+
+def _where_quota_ends(counts: DataFrame, step: str) -> DataFrame:
+    """Of each length's counts in the order of ``step``, the one at which its ``quota`` runs out,
+    with what is left of that. A quota of nothing runs out at the first."""
+    so_far = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy(step))
+    passed = counts.withColumn("passed", so_far - F.col("count"))
+    last = passed.where("greatest(quota, 1) - passed BETWEEN 1 AND count")
+    return last.withColumn("quota", F.col("quota") - F.col("passed")).drop("passed")
 
 
 def _content_hash(documents: DataFrame) -> Column:

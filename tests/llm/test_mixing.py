@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from studylake.llm.knapsack import fit_budget
 from studylake.llm.mixing import Mixture
 from studylake.llm.queries import source_mix
-from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, stored_texts, words_of
+from studylake.llm.tables import read_documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, plan_of, stored_texts, words_of
 
 
 def plain_targets(sizes):
@@ -107,6 +108,20 @@ def test_the_choice_follows_the_seed_and_not_the_partitions(spark):
     assert first == chosen(1, 7) != chosen(2, 7)
 
 
+def test_texts_are_shuffled_only_if_the_cuts_are_too_large_to_broadcast(unaided, generated_tables):
+    documents = read_documents(unaided, generated_tables)
+    in_place, shuffled = Mixture().apply(documents), Mixture(max_broadcast_bytes=0).apply(documents)
+    assert "hashpartitioning" not in plan_of(in_place)
+    assert "hashpartitioning" in plan_of(shuffled)
+    assert Counter(in_place.collect()) == Counter(shuffled.collect())
+
+
+def test_a_cut_may_fall_among_equal_rows(spark):
+    rows = [(None, "two words", "web")] * 100
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Mixture(share=1.37).apply(documents).count() == 137
+
+
 def test_named_weights_and_given_token_counts(spark):
     rows = [(number, ["code", "web", None, "spam"][number % 4], 10) for number in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, n int")
