@@ -207,6 +207,8 @@ class Lake:
 
 def _content(rows: DataFrame) -> dict[str, int]:
     """The number of rows, and a checksum that does not depend on their order."""
-    hashes = F.xxhash64(*map(column, rows.drop(*DATE_PARTS).columns)).cast("decimal(20, 0)")
+    values = [*map(column, rows.drop(*DATE_PARTS).columns)]
+    # The hash passes over nulls, so by itself it would not tell which column holds a value.
+    hashes = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20, 0)")
     count, checksum = rows.agg(F.count(F.lit(1)), F.sum(hashes)).first()
     return {"rows": count, "checksum": int(checksum or 0)}

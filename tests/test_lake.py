@@ -282,3 +282,13 @@ def test_a_schema_that_lacks_stored_columns_may_not_rewrite_the_lake(fragmented)
     narrow = replace(fragmented, schema=feeds.CLICKS.only("at", "uuid"))
     with pytest.raises(ValueError, match="would drop its columns"):
         compaction.compact(narrow)
+
+
+def test_a_used_load_id_refuses_a_value_that_has_moved_to_another_column(lake, clicks):
+    def with_note(name):
+        notes = {f"custom_{number}": F.lit(None).cast("string") for number in (1, 2)}
+        return clicks.withColumns(notes | {name: F.lit("note")})
+
+    lake.append_once(with_note("custom_1"), "monday")
+    with pytest.raises(ValueError, match="not the same"):
+        lake.append_once(with_note("custom_2"), "monday")
