@@ -5,24 +5,36 @@ the share of all students who follow it. The share decides where the similaritie
 
 Subjects with the same followers are followed together and score alike, so the smallest stands for
 them all until the suggestions are listed.
+
+A student has a score for most of the catalog, which is far too much to shuffle. So the students are
+dealt into *blocks* and the subjects to be scored into *parts*. One task takes a *tile*, a block
+with a part, adds up every similarity in it and lets only each student's best subjects out.
 """
 
+import math
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.times import midnight
-from studylake.operators.ranking import number_rows, top_k_per_group
+from studylake.operators.ranking import top_k_per_group
 from studylake.operators.similarity import equal_items, similar_items
-from studylake.operators.skew import HOT_KEY_ROWS, count_and_look_up, join_in_blocks
+from studylake.operators.skew import count_and_look_up
 from studylake.plans.subjects.follows import distinct_follows
 from studylake.sources.reports import Reports
-from studylake.workspace import checkpoint, materialize
+from studylake.workspace import materialize
 
 # Similarities are added as whole billionths, so that a score does not depend on their order.
 _VOTE_SCALE = 10**9
 
+# A tile holds about this much at most. More data makes more tiles.
+_BLOCK_FOLLOWS = 500_000
+_PART_ENTRIES = 4_000_000
+
 
 def suggest_subjects(
     follows: DataFrame, subjects: DataFrame, cutoff: date, count: int = 10
@@ -32,49 +44,105 @@ def suggest_subjects(
     Only follows of catalog subjects dated before the cut-off are used.
     """
     earlier = distinct_follows(follows.where(F.col("followed_at") < midnight(cutoff)))
-    pairs = checkpoint(earlier.selectExpr("student_id", "bigint(subject_id) AS item"))
+    pairs = materialize(earlier.selectExpr("student_id", "bigint(subject_id) AS item"))
     groups = materialize(equal_items(pairs, subjects.select("subject_id"), listed=count))
     sizes = groups.select("item", "members")
-    held = checkpoint(count_and_look_up(pairs, sizes, "item", spread_by="student_id").dropna())
-    loads = held.groupBy("student_id").count()
-
-    score = F.zeroifnull(F.sum("votes")) / _VOTE_SCALE + F.max("members") / max(loads.count(), 1)
-    scored = (
-        _votes(held, groups)
-        .unionByName(_most_followed(loads, sizes, count), allowMissingColumns=True)
-        .unionByName(held.withColumn("followed", F.lit(True)), allowMissingColumns=True)
-        .groupBy("student_id", "item")
-        .agg(score.alias("score"), F.max("followed").alias("followed"))
-        .where("followed IS NULL")
-    )
-    best = checkpoint(top_k_per_group(scored, ["student_id"], [F.desc("score"), "item"], count))
-    listed = count_and_look_up(best, groups, "item", spread_by="student_id").select(
-        "student_id", F.explode("first_items").alias("subject_id"), "score"
-    )
+    known = count_and_look_up(pairs, sizes, "item", spread_by="student_id").dropna()
+    held = materialize(known.drop("members"))
+    vote = (F.col("similarity") * _VOTE_SCALE).cast("bigint") * F.col("items")
+    model = similar_items(held).join(groups, "item").select("item", "other", vote.alias("vote"))
+
+    best = _best_of_each_part(held, materialize(model), groups, count)
+    listed = best.select("student_id", F.explode("first_items").alias("subject_id"), "score")
     return top_k_per_group(listed, ["student_id"], [F.desc("score"), "subject_id"], count)
 
 
-def _votes(held: DataFrame, groups: DataFrame) -> DataFrame:
-    """What each followed subject gives to each similar one, for every student who follows it."""
-    blocks = F.ceil(F.col("members") / HOT_KEY_ROWS).alias("blocks")
-    votes = (F.col("similarity") * _VOTE_SCALE).cast("bigint") * F.col("items")
-    model = (
-        similar_items(held.select("student_id", "item"))
-        .join(groups, "item")
-        .select("item", blocks, "other", votes.alias("votes"))
-        .join(groups.selectExpr("item AS other", "members"), "other")
+def _best_of_each_part(
+    held: DataFrame, model: DataFrame, groups: DataFrame, count: int
+) -> DataFrame:
+    """The ``first_items`` and ``score`` of each student's ``count`` best groups in every part."""
+    follows, students = held.agg(F.count(F.lit(1)), F.count_distinct("student_id")).first()
+    cores = held.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil((model.count() + groups.count()) / _PART_ENTRIES), 1)
+    blocks = math.ceil(max(follows / _BLOCK_FOLLOWS, cores / parts))
+
+    dealt = held.withColumn("block", _deal("student_id", blocks))
+    voters = dealt.groupBy("block", "student_id").agg(F.collect_list("item").alias("followed"))
+    ballots = (
+        model.groupBy("item", _deal("other", parts).alias("part"))
+        .agg(F.collect_list(F.struct("other", "vote")).alias("ballot"))
+        .selectExpr("item", "part", "ballot.other AS others", "ballot.vote AS votes")
+        .join(dealt.groupBy("item").agg(F.collect_set("block").alias("block")), "item")
+        .withColumn("block", F.explode("block"))
+    )
+    candidates = groups.withColumn("part", _deal("item", parts)).withColumn("block", _each(blocks))
+
+    def by_tile(rows: DataFrame):
+        tiled = rows.withColumn("tile", F.col("block") * parts + F.col("part"))
+        return tiled.drop("block", "part").repartitionById(blocks * parts, "tile").groupBy("tile")
+
+    fields = held.select("student_id").schema.add(groups.schema["first_items"])
+    return (
+        by_tile(voters.withColumn("part", _each(parts)))
+        .cogroup(by_tile(candidates.unionByName(ballots, allowMissingColumns=True)))
+        .applyInArrow(_tile_scorer(students, count), fields.add("score", "double"))
     )
-    voters = held.select("student_id", "item", blocks)
-    voted = join_in_blocks(voters, model, ["item"], "blocks", spread_by="student_id")
-    return voted.selectExpr("student_id", "other AS item", "members", "votes")
 
 
-def _most_followed(loads: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """For each student, all subjects that could rank without votes: the most followed ones, as many
-    as the student follows and ``count`` more."""
-    popular = number_rows(sizes, [F.desc("members"), "item"], "place")
-    places = loads.selectExpr("student_id", f"explode(sequence(1, count + {count})) AS place")
-    return count_and_look_up(places, popular, "place", "student_id").dropna().drop("place")
+def _deal(key: str, hands: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(hands)).cast("int")
+
+
+def _each(hands: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(hands - 1)))
+
+
+def _tile_scorer(students: int, count: int) -> Callable:
+    """The task for one tile. It is sent by value, so executors need not have this package."""
+
+    def score_tile(voters: pa.Table, subjects: pa.Table) -> pa.Table:
+        candidates = subjects.filter(subjects["members"].is_valid()).sort_by("item")
+        items, shares = candidates["item"].to_numpy(), candidates["members"].to_numpy() / students
+        places = {item: place for place, item in enumerate(items.tolist())}
+        ballots = {
+            item.as_py(): (np.searchsorted(items, others.values), votes.values.to_numpy())
+            for item, others, votes in zip(subjects["item"], subjects["others"], subjects["votes"])
+            if others.is_valid
+        }
+        everything, popular = np.arange(len(items)), np.argsort(-shares, kind="stable")
+        totals = np.zeros(len(items), np.int64)
+        shape = (len(voters), min(count, len(items)))
+        best, best_scores = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+
+        for row, followed in enumerate(voters["followed"].to_pylist()):
+            # Without votes, only the most followed can rank: ``count`` more than are followed.
+            reach = [popular[: len(followed) + count]]
+            for others, votes in filter(None, map(ballots.get, followed)):
+                np.add.at(totals, others, votes)
+                reach.append(others)
+            is_wide = 16 * sum(map(len, reach)) >= len(items)
+            reached = everything if is_wide else np.unique(np.concatenate(reach))
+            own = [places[item] for item in followed if item in places]
+            totals[own] = -1
+            new = reached[totals[reached] >= 0]
+            scores = totals[new] / _VOTE_SCALE + shares[new]
+            totals[reached] = totals[own] = 0
+
+            bar = np.partition(scores, -count)[-count] if len(scores) > count else 0
+            top = np.flatnonzero(scores >= bar)
+            top = top[np.argsort(-scores[top], kind="stable")[:count]]
+            best[row, : len(top)], best_scores[row, : len(top)] = new[top], scores[top]
+
+        found = np.nonzero(best_scores > -np.inf)
+        return pa.table(
+            {
+                "student_id": voters["student_id"].take(found[0]),
+                "first_items": candidates["first_items"].take(best[found]),
+                "score": best_scores[found],
+            }
+        )
+
+    return score_tile
 
 
 def report_hits(

@@ -18,7 +18,7 @@ from studylake.plans.subjects.queries import recommend_subjects
 from studylake.plans.subjects.suggestions import suggest_subjects
 from studylake.sources.reports import Reports
 from studylake.sources.tables import read_follows, read_sessions, read_table, read_tables
-from tests.support import assert_same_rows, newest_report, sql_rows
+from tests.support import assert_same_rows, newest_report, shuffled_bytes, sql_rows
 
 FORECAST_CUTOFF = date(2024, 2, 12)
 SUGGESTION_CUTOFF = date(2024, 2, 26)
@@ -164,6 +164,36 @@ def test_scores_add_up_every_similarity(spark):
     assert_same_rows(suggest_subjects(dated, catalog, SUGGESTION_CUTOFF), expected)
 
 
+def random_follows(spark, students: int, subjects: int):
+    """Eight follows for each student, with small subject ids the most followed, and the catalog."""
+    follows = spark.range(8 * students).select(
+        F.expr("string(id div 8) AS student_id"),
+        F.expr(f"int({subjects} * pow(pmod(xxhash64(id), 9973) / 9973, 2)) AS subject_id"),
+        midnight(FORECAST_CUTOFF).alias("followed_at"),
+    )
+    return follows, spark.range(subjects).toDF("subject_id")
+
+
+def test_suggestions_need_disk_for_the_follows_and_not_for_every_score(spark):
+    follows, catalog = random_follows(spark, students=5000, subjects=400)
+    rows = []
+
+    def suggest():
+        rows.extend(suggest_subjects(follows, catalog, SUGGESTION_CUTOFF).collect())
+
+    assert shuffled_bytes(spark, suggest) < 300 * follows.count()
+    assert len(rows) == 10 * 5000
+
+
+@pytest.mark.parametrize(("subjects", "part_entries"), [(15, 10), (3000, 200)])
+def test_suggestions_do_not_depend_on_the_tiles(spark, monkeypatch, subjects, part_entries):
+    follows, catalog = random_follows(spark, 1000, subjects)
+    whole = sorted(suggest_subjects(follows, catalog, SUGGESTION_CUTOFF).collect())
+    monkeypatch.setattr("studylake.plans.subjects.suggestions._BLOCK_FOLLOWS", 3000)
+    monkeypatch.setattr("studylake.plans.subjects.suggestions._PART_ENTRIES", part_entries)
+    assert sorted(suggest_subjects(follows, catalog, SUGGESTION_CUTOFF).collect()) == whole
+
+
 def test_suggestions_hit_more_students_than_the_most_followed_subjects(spark, large_tables):
     earlier, later = followed(large_tables, "<"), followed(large_tables, ">=")
     followers = Counter(subject for own in earlier.values() for subject in own)
