@@ -1,18 +1,25 @@
-"""Rewrite the small files that frequent appends leave in the lake as few large ones."""
+"""Rewrite the small files that frequent appends leave in the lake as few large ones.
 
+The rows already lie under their days, so a task reads some whole files of one day and writes them
+as one. A day is shuffled only if its files have to be cut to come near the target size.
+"""
+
+import heapq
 import json
 import logging
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.times import DATE_PARTS, date_literal
-from studylake.operators.combine import empty_table, small_table
+from studylake.operators.combine import empty_table, small_table, union_all
 from studylake.plans.lake.counts import count_by_day
+from studylake.session import overriding
 from studylake.sources.files import Files
 from studylake.sources.lake import Lake, lake_day
 from studylake.workspace import checkpoint
@@ -21,6 +28,13 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Whole files are merged if no new file then gets more than so many times the target size.
+_TOLERANCE = 1.25
+# Each merged file adds a scan to the plan, so a large lake is staged by several jobs.
+_FILES_PER_JOB = 128
+# As the size of a scan's task and the cost of opening a file, this gives each task one whole file.
+_WHOLE_FILE = "1t"
+
 _FILE_NUMBER = "target_file_number"
 _IS_FIRST = "first_of_day"
 _TO_REPLACE = "_to_replace"
@@ -28,11 +42,16 @@ _TO_REPLACE = "_to_replace"
 
 @dataclass(frozen=True)
 class _Day:
-    """A day to compact, and the number of files that it gets."""
+    """A day to compact, and the number of files that it gets.
+
+    Attributes:
+        merges: The names of the old files that make up each new one. Empty if they have to be cut.
+    """
 
     day: date | None
     rows: int
     files: int
+    merges: list[list[str]]
 
 
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -43,26 +62,32 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     Nothing else may write during a compaction.
     """
     finish_interrupted(lake)
-    inventory = checkpoint(take_inventory(lake))
-    days = []
-    for day, rows, files, size in inventory.select(lake_day(), "rows", "files", "bytes").collect():
-        needed = math.ceil(size / target_file_bytes)
-        if files > needed:
-            days.append(_Day(day, rows, needed))
+    inventory = checkpoint(_inventory_with_listing(lake))
+    needed = F.ceil(F.col("bytes") / target_file_bytes)
+    due = inventory.where(F.col("files") > needed).select(lake_day(), "rows", needed, "listing")
+    days = [
+        _Day(day, rows, files, _pack(listing, files, _TOLERANCE * target_file_bytes))
+        for day, rows, files, listing in due.collect()
+    ]
     if days:
         _rewrite(lake, days)
     lake.reports.add("compaction", days=len(days), files=sum(each.files for each in days))
-    return inventory
+    return inventory.drop("listing")
 
 
 def take_inventory(lake: Lake) -> DataFrame:
     """Each day's ``rows``, ``files`` and ``bytes``. No column of the files is read."""
+    return _inventory_with_listing(lake).drop("listing")
+
+
+def _inventory_with_listing(lake: Lake) -> DataFrame:
     size = F.col("_metadata.file_size").alias("size")
     files = lake.read().groupBy(*DATE_PARTS, "_metadata.file_name", size).count()
     return files.groupBy(*DATE_PARTS).agg(
         F.sum("count").alias("rows"),
         F.count(F.lit(1)).cast("int").alias("files"),
         F.sum("size").alias("bytes"),
+        F.collect_list(F.struct("size", "file_name")).alias("listing"),
     )
 
 
@@ -89,13 +114,29 @@ def finish_interrupted(lake: Lake) -> None:
         _publish(lake, json.loads(note))
 
 
+def _pack(listing: list[tuple[int, str]], files: int, max_bytes: float) -> list[list[str]]:
+    """Share out old files among new ones, always the largest that is left to the emptiest. Returns
+    their names, or nothing if a new file would be too large."""
+    packs = [(0, number, []) for number in range(files)]
+    for size, name in sorted(listing, reverse=True):
+        filled, number, names = packs[0]
+        if filled + size > max_bytes:
+            return []
+        names.append(name)
+        heapq.heapreplace(packs, (filled + size, number, names))
+    return [names for _, _, names in packs]
+
+
 def _rewrite(lake: Lake, days: list[_Day]) -> None:
     lake.require_declared_columns()
     lake.declare()
     expected = {str(each.day or ""): each.rows for each in days}
-    numbered = _with_file_numbers(lake, days)
-    laid_out = numbered.repartitionById(sum(each.files for each in days), _FILE_NUMBER)
-    _stage(lake, laid_out.drop(_FILE_NUMBER))
+    files_per_job = max(_FILES_PER_JOB, lake.spark.sparkContext.defaultParallelism)
+    with _a_task_per_file(lake.spark):
+        for number, batch in enumerate(_batches(days, files_per_job)):
+            laid_out = _with_file_numbers(lake, batch)
+            marked = laid_out.withColumn(_IS_FIRST, F.col(_FILE_NUMBER) == 0).drop(_FILE_NUMBER)
+            _stage(lake, marked, "append" if number else "overwrite")
     _verify(_staged(lake).read(), expected)
     files = Files(lake.spark)
     files.write_note(_staged(lake, _TO_REPLACE).path, "the days still have their old files")
@@ -107,12 +148,49 @@ def _staged(lake: Lake, part: str = "") -> Lake:
     return replace(lake, path=f"{lake.path}/_compaction/new/{part}")
 
 
-def _stage(lake: Lake, laid_out: DataFrame) -> None:
+def _stage(lake: Lake, laid_out: DataFrame, mode: str = "overwrite") -> None:
     writer = laid_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(_staged(lake).path, mode="overwrite", partitionBy=[_IS_FIRST, *DATE_PARTS])
+    writer.parquet(_staged(lake).path, mode=mode, partitionBy=[_IS_FIRST, *DATE_PARTS])
+
+
+def _batches(days: list[_Day], files: int) -> list[list[_Day]]:
+    """Runs of days that get about so many files together."""
+    batches: dict[int, list[_Day]] = {}
+    for each, start in zip(days, accumulate((each.files for each in days), initial=0)):
+        batches.setdefault(start // files, []).append(each)
+    return list(batches.values())
+
+
+@contextmanager
+def _a_task_per_file(spark: SparkSession) -> Iterator[None]:
+    """The settings for a write in which each task streams its rows into one file."""
+    with (
+        # Sorting a task's rows by the day that they all share would only spill them.
+        overriding(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+        # A union of one-task tables would otherwise run as a single task.
+        overriding(spark, "spark.sql.unionOutputPartitioning", "false"),
+        # This lets the tables of the union share their compiled code.
+        overriding(spark, "spark.sql.codegen.useIdInClassName", "false"),
+    ):
+        yield
 
 
 def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
+    """The rows of the days in one task for each new file, with its number in its day from 0."""
+    stored, day, name = lake.read(), lake_day(), F.col("_metadata.file_name")
+    tables = [
+        stored.where(day.eqNullSafe(date_literal(each.day)) & name.isin(names))
+        .withColumn(_FILE_NUMBER, F.lit(number))
+        .coalesce(1)
+        for each in days
+        for number, names in enumerate(each.merges)
+    ]
+    if to_cut := [each for each in days if not each.merges]:
+        tables.append(_deal_rows(lake, to_cut))
+    return union_all(tables)
+
+
+def _deal_rows(lake: Lake, days: list[_Day]) -> DataFrame:
     """Deal each day's rows over its files by their position, which copies of a row do not share."""
     starts = accumulate((each.files for each in days), initial=0)
     plan = small_table(
@@ -121,13 +199,13 @@ def _with_file_numbers(lake: Lake, days: list[_Day]) -> DataFrame:
         "_day date, _first_file int, _files int",
     )
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    number = F.col("_first_file") + F.pmod(_FILE_NUMBER, "_files")
+    task = F.col("_first_file") + F.col(_FILE_NUMBER)
     return (
         lake.read_days([each.day for each in days])
         .withColumn(_FILE_NUMBER, place)
         .join(F.broadcast(plan), lake_day().eqNullSafe(F.col("_day")))
-        .withColumn(_FILE_NUMBER, number.cast("int"))
-        .withColumn(_IS_FIRST, F.col(_FILE_NUMBER) == F.col("_first_file"))
+        .withColumn(_FILE_NUMBER, F.pmod(_FILE_NUMBER, "_files").cast("int"))
+        .repartitionById(sum(each.files for each in days), task)
         .drop(*plan.columns)
     )
 
@@ -141,8 +219,12 @@ def _publish(lake: Lake, expected: dict[str, int]) -> None:
     """
     files, to_replace = Files(lake.spark), _staged(lake, _TO_REPLACE).path
     if files.read_note(to_replace):
-        first_files = _staged(lake, f"{_IS_FIRST}=true").read()
-        lake.overwrite_partitions(first_files.repartition(*DATE_PARTS))
+        with (
+            _a_task_per_file(lake.spark),
+            overriding(lake.spark, "spark.sql.files.maxPartitionBytes", _WHOLE_FILE),
+            overriding(lake.spark, "spark.sql.files.openCostInBytes", _WHOLE_FILE),
+        ):
+            lake.overwrite_partitions(_staged(lake, f"{_IS_FIRST}=true").read())
         files.write_note(to_replace, "")
     lake.move_in(_staged(lake, f"{_IS_FIRST}=false").path)
     days = [date.fromisoformat(day) if day else None for day in expected]

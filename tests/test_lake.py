@@ -16,7 +16,7 @@ from studylake.sources.files import Files
 from studylake.sources.lake import Lake
 from studylake.sources.reports import Reports
 from studylake.sources.tables import STREAM_LINES, read_table
-from tests.support import Stopped, assert_same_rows, data_files, stop_at_call
+from tests.support import Stopped, assert_same_rows, data_files, shuffled_bytes, stop_at_call
 
 
 @pytest.fixture
@@ -227,6 +227,57 @@ def test_a_large_day_of_equal_rows_is_split_by_the_target_size(spark, lake):
     assert_same_rows(report, [(2024, 1, 1, 600, 0, 6, 3)])
 
 
+def write_day(lake: Lake, day: int, rows: int, files: int) -> int:
+    """Add files of equal size to a day of January, and return the size of the whole day."""
+    folder = f"{lake.path}/year=2024/month=1/day={day}"
+    events = lake.spark.range(rows, numPartitions=files).selectExpr(
+        f"make_timestamp_ntz(2024, 1, {day}, 0, 0, 0) AS event_at",
+        "sha2(string(id), 256) AS event_uuid",
+    )
+    events.write.parquet(folder, mode="append")
+    return sum(path.stat().st_size for path in data_files(folder))
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_small_files_are_merged_side_by_side_without_a_shuffle(spark, lake, files):
+    size = max(write_day(lake, day, rows=12_000, files=6) for day in (1, 2))
+    rows = lake.read().collect()
+    assert shuffled_bytes(spark, lambda: compaction.compact(lake, size // files + 1)) < size / 20
+    assert list(files_per_day(lake).values()) == [files, files]
+    assert Counter(lake.read().collect()) == Counter(rows)
+
+
+def test_each_compacted_file_has_one_task_however_scans_are_split(unaided, lake, monkeypatch):
+    lake = replace(lake, spark=unaided)
+    unaided.conf.set("parquet.block.size", "50000")
+    unaided.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    for day in (1, 2, 3):
+        write_day(lake, day, rows=6000, files=2)
+    tasks, stage = [], compaction._stage
+
+    def counting(lake, rows, *mode):
+        tasks.append(rows.rdd.getNumPartitions())
+        stage(lake, rows, *mode)
+
+    monkeypatch.setattr(compaction, "_stage", counting)
+    compaction.compact(lake)
+    assert tasks[0] == 3 and list(files_per_day(lake).values()) == [1, 1, 1]
+    assert unaided.conf.get("spark.sql.files.maxPartitionBytes") == "100000"
+
+
+@pytest.mark.parametrize("files_per_job", [1, 128])
+def test_an_oversized_file_is_cut_while_other_days_are_merged(lake, monkeypatch, files_per_job):
+    monkeypatch.setattr(compaction, "_FILES_PER_JOB", files_per_job)
+    for day in range(1, 7):
+        write_day(lake, day, rows=10, files=4)
+    target = write_day(lake, 3, rows=6000, files=1) // 3 + 1
+    rows = lake.read().collect()
+    compaction.compact(lake, target)
+    assert sorted(files_per_day(lake).values()) == [1, 1, 1, 1, 1, 3]
+    assert max(path.stat().st_size for path in data_files(lake.path)) < 1.25 * target
+    assert Counter(lake.read().collect()) == Counter(rows)
+
+
 @pytest.mark.parametrize(("step", "call"), [("_verify", 1), ("_publish", 1), ("_verify", 2)])
 def test_a_stopped_compaction_loses_and_doubles_no_row(fragmented, clicks, monkeypatch, step, call):
     monkeypatch.setattr(compaction, step, stop_at_call(getattr(compaction, step), call))
