Shuffle only possible copies by id in dedupe_events

Symptom: dedupe_events shuffled 850 MB to deduplicate a million clicks stored in 63 MB.
Evidence: All 35 columns of every row were sorted and shuffled by event id (445 MB) and then again by day (405 MB), although most events have no copy.
Fix: Count hashes of the ids first and put the repeated ones in a Bloom filter of at most 2^20 words. Only rows that pass it are grouped by their exact id; the others go straight to the lake.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 474 s, shuffle 8.51 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.98 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 210 MB; at 6 GB of input CPU 2488 -> 1645 s, shuffle 51.20 -> 20.25 GB, spill 17.54 -> 0.00 GB, read 11.87 -> 11.92 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1040 -> 538 MB; with hot keys, at 1 GB of input CPU 560 -> 452 s, shuffle 8.43 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.97 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 671 -> 210 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With 30 million keys about three in a hundred other rows pass, and with fewer almost none.
@@ -19,6 +19,21 @@ def probably_among(
     This is a blocked Bloom filter (Putze, Sanders and Singler, 2007): each key sets some bits of
     one 64-bit word. Only the words are broadcast, at most ``words`` however many keys there are.
     """
+    bloom, passes = _bloom_filter(wanted, keys, words)
+    return rows.join(bloom, passes, "left_semi")
+
+
+def flag_probably_among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows, with a column ``flag`` that says whether :func:`probably_among` passes them."""
+    bloom, passes = _bloom_filter(wanted, keys, words)
+    matched = rows.join(bloom, passes, "left")
+    return matched.withColumn(flag, F.col("_word").isNotNull()).drop(*bloom.columns)
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The filter's words, ready to be broadcast, and the join condition of the rows that pass."""
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(words))
     places = (F.shiftright(hashed, 58 - 6 * turn).bitwiseAND(63) for turn in range(_BITS_PER_KEY))
@@ -26,4 +41,4 @@ def probably_among(
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return F.broadcast(bloom), passes

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from studylake.functions.columns import nulls_last
 from studylake.functions.keys import student_of
 from studylake.functions.times import DATE_PARTS
+from studylake.operators.membership import flag_probably_among
 from studylake.plans.lake.compaction import finish_interrupted
 from studylake.sources.lake import Lake, lake_day
 from studylake.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
+# Bounds what is broadcast. A fuller filter sends more rows to the exact comparison and loses none.
+_FILTER_WORDS = 1 << 20
+_IS_SUSPECT = "_is_suspect"
+
 
 def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     """Erase all clicks of the students, given as distinct ``student_id`` values.
@@ -60,12 +65,17 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
 def drop_copies(events: DataFrame) -> DataFrame:
     """Keep one whole row of each ``event_uuid``, the earliest, with the number of its ``copies``.
 
-    Rows without an id cannot be told apart, so all of them stay.
+    Rows without an id cannot be told apart, so all of them stay. The hashes of the ids are counted
+    first, so that a whole row is shuffled only if it may have a copy.
     """
     has_id = F.col("event_uuid").isNotNull()
+    hashed = events.withColumn("_id_hash", F.xxhash64("event_uuid"))
+    repeated = hashed.where(has_id).groupBy("_id_hash").count().where(F.col("count") > 1)
+    flagged = flag_probably_among(hashed, repeated, ["_id_hash"], _IS_SUSPECT, _FILTER_WORDS)
+    may_have_copy = has_id & F.col(_IS_SUSPECT)
     earliest = nulls_last("event_at", "user_key", "page_category")
-    identified = (
-        events.where(has_id)
+    compared = (
+        flagged.where(may_have_copy)
         .groupBy("event_uuid")
         .agg(
             F.min_by(F.struct(*events.columns), earliest).alias("kept"),
@@ -73,4 +83,5 @@ def drop_copies(events: DataFrame) -> DataFrame:
         )
         .select("kept.*", "copies")
     )
-    return identified.unionByName(events.where(~has_id).withColumn("copies", F.lit(1)))
+    single = flagged.where(~may_have_copy).select(*events.columns, F.lit(1).alias("copies"))
+    return compared.unionByName(single)

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -209,6 +209,39 @@ def test_dropping_copies_keeps_whole_rows_and_needs_no_second_run(clicks):
     assert_same_rows(upkeep.drop_copies(kept), kept.withColumn("copies", F.lit(1)))
 
 
+def wide_clicks(spark, rows: int):
+    """Clicks of three days and 100 students, each with a made-up note that does not compress."""
+    return spark.range(rows, numPartitions=4).selectExpr(
+        "make_timestamp_ntz(2024, 1, 1 + id % 3, 0, 0, 0) AS event_at",
+        "md5(string(id)) AS event_uuid",
+        "concat('s', id % 100, '@site') AS user_key",
+        "'home' AS page_category",
+        "array_join(transform(sequence(1, 4), n -> sha2(concat(n, id), 512)), '') AS custom_4",
+    )
+
+
+def test_events_without_a_copy_are_not_shuffled_whole(unaided):
+    events = wide_clicks(unaided, 6000).union(wide_clicks(unaided, 60))
+    kept, rows = upkeep.drop_copies(events), []
+    shuffled = shuffled_bytes(unaided, lambda: rows.extend(kept.collect()))
+    assert Counter(row.copies for row in rows) == {1: 5940, 2: 60}
+    assert shuffled < sum(len(row.custom_4) for row in rows) / 10
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_odd_copies_are_dropped_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(upkeep, "_FILTER_WORDS", words)
+    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    alone = [(None, early, "a", "x")] * 2 + [(None,) * 4, ("E", late, "a", "x")]
+    firsts = [("e", early, "b", "x"), ("", late, "a", None), ("f", None, "a", "x")]
+    copies = [("e", late, "a", "x"), ("", None, "a", "x"), ("f", None, None, "x")]
+    schema = "event_uuid string, event_at timestamp_ntz, user_key string, page_category string"
+    hot, pairs = ("hot", early, "a", "x"), [(str(n), early, "a", "x") for n in range(200)]
+    events = spark.createDataFrame(alone + copies + firsts + [hot] * 300 + pairs * 2, schema)
+    expected = [(*row, 1) for row in alone] + [(*row, 2) for row in firsts + pairs] + [(*hot, 300)]
+    assert_same_rows(upkeep.drop_copies(events), expected)
+
+
 def test_compaction_keeps_every_row_and_a_rerun_touches_nothing(fragmented, clicks):
     compaction.compact(fragmented)
     assert set(files_per_day(fragmented).values()) == {1}
