Rewrite days without a shuffle in erase_removed_students

Symptom: erase_removed_students shuffled 638 MB for 77 MB of input, to erase about one click in a hundred.
Evidence: 311 MB were kept rows, regrouped by the day under which they already lay. The join would also shuffle them whole once the removed students outgrow a broadcast. Another 315 MB build the input lake.
Fix: Stream each file's kept rows into a new file, with no shuffle or sort. Only clicks that pass a bounded Bloom filter of the removed students are counted by student and joined to them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 589 -> 604 s, shuffle 6.37 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2400 -> 2253 s, shuffle 38.35 -> 19.17 GB, spill 0.00 -> 0.00 GB, read 11.21 -> 11.21 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 487 -> 210 MB; with hot keys, at 1 GB of input CPU 679 -> 631 s, shuffle 6.42 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -18,26 +18,29 @@ log = logging.getLogger(__name__)
 # Bounds what is broadcast. A fuller filter sends more rows to the exact comparison and loses none.
 _FILTER_WORDS = 1 << 20
 _IS_SUSPECT = "_is_suspect"
+_STUDENT = "_student"
 
 
 def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     """Erase all clicks of the students, given as distinct ``student_id`` values.
 
-    Only days that hold such clicks are rewritten. Returns ``rows_kept``, counted from the lake
-    afterwards, and ``rows_erased`` for each ``event_date`` that the lake had.
+    Only days that hold such clicks are rewritten, and only the clicks that pass a Bloom filter of
+    the students are joined to them. Returns ``rows_kept``, counted from the lake afterwards, and
+    ``rows_erased`` for each ``event_date`` that the lake had.
     """
     finish_interrupted(lake)
     students = materialize(students)
-    by_student = student_of("user_key") == F.col("student_id")
+    is_suspect, by_student = F.col(_IS_SUSPECT), F.col(_STUDENT) == F.col("student_id")
     event_date = lake_day().alias("event_date")
     before = checkpoint(
-        lake.read()
-        .groupBy(event_date, "user_key")
+        _flag_suspects(lake.read(), students)
+        .groupBy(event_date, is_suspect, F.when(is_suspect, F.col(_STUDENT)).alias(_STUDENT))
         .count()
         .join(students, by_student, "left")
         .groupBy("event_date")
         .agg(
             F.sum("count").alias("rows"),
+            F.sum(is_suspect.cast("int") * F.col("count")).alias("suspects"),
             F.sum(F.col("student_id").isNotNull().cast("int") * F.col("count")).alias("erased"),
         )
     )
@@ -45,8 +48,12 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     thinned = [day.event_date for day in affected if day.erased < day.rows]
     if thinned:
         lake.require_declared_columns()
-        kept = lake.read_days(thinned).join(students, by_student, "left_anti")
-        lake.replace_days(kept.drop(*DATE_PARTS))
+        kept = _flag_suspects(lake.read_days(thinned), students).where(~is_suspect)
+        if with_false_suspects := [day.event_date for day in affected if day.erased < day.suspects]:
+            suspects = _flag_suspects(lake.read_days(with_false_suspects), students)
+            cleared = suspects.where(is_suspect).join(students, by_student, "left_anti")
+            kept = kept.unionByName(cleared.hint("rebalance", *DATE_PARTS))
+        lake.replace_days(kept.drop(*DATE_PARTS, _STUDENT, _IS_SUSPECT), file_by_file=True)
     for day in affected:
         if day.erased == day.rows:
             lake.replace_with_nothing(day.event_date)
@@ -62,6 +69,14 @@ def erase_students(lake: Lake, students: DataFrame) -> DataFrame:
     )
 
 
+def _flag_suspects(clicks: DataFrame, students: DataFrame) -> DataFrame:
+    """Add each click's student, and whether that may be one of ``students``."""
+    keyed = clicks.withColumn(_STUDENT, student_of("user_key"))
+    wanted = students.select(F.col("student_id").alias(_STUDENT))
+    flagged = flag_probably_among(keyed, wanted, [_STUDENT], _IS_SUSPECT, _FILTER_WORDS)
+    return flagged.withColumn(_IS_SUSPECT, F.col(_IS_SUSPECT) & F.col(_STUDENT).isNotNull())
+
+
 def drop_copies(events: DataFrame) -> DataFrame:
     """Keep one whole row of each ``event_uuid``, the earliest, with the number of its ``copies``.
 

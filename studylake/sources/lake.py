@@ -14,6 +14,7 @@ from studylake.functions.columns import column, require_distinct_names
 from studylake.functions.times import DATE_PARTS, add_date_parts, date_literal
 from studylake.operators.combine import empty_table
 from studylake.operators.records import DeclaredSchema
+from studylake.session import overriding
 from studylake.sources.files import Files
 from studylake.sources.reports import Reports
 
@@ -143,10 +144,25 @@ class Lake:
         if has_changed:
             files.write_note(f"{self.path}/_columns.json", columns.json())
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace each day that occurs in ``rows`` and leave all other days' files alone."""
+    def replace_days(self, rows: DataFrame, file_by_file: bool = False) -> None:
+        """Replace each day that occurs in ``rows`` and leave all other days' files alone.
+
+        Args:
+            file_by_file: For rows that are read from a lake, and so lie under their days already.
+                They are not shuffled: each task streams one old file, or a split of a large one,
+                into a new file.
+        """
         self.declare()
-        self.overwrite_partitions(self._by_day(rows))
+        if not file_by_file:
+            self.overwrite_partitions(self._by_day(rows))
+            return
+        with (
+            # At this cost Spark packs no two files, which may be of two days, into one task.
+            overriding(self.spark, "spark.sql.files.openCostInBytes", "1t"),
+            # Sorting a task's rows by the day that they all share would only take memory.
+            overriding(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+        ):
+            self.overwrite_partitions(add_date_parts(rows, self.schema.stored_date_column))
 
     def overwrite_partitions(self, laid_out: DataFrame) -> None:
         """:meth:`replace_days` for rows that already have date parts and a division into tasks."""

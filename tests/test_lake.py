@@ -242,6 +242,35 @@ def test_odd_copies_are_dropped_however_full_the_filter_is(spark, monkeypatch, w
     assert_same_rows(upkeep.drop_copies(events), expected)
 
 
+def test_erasing_shuffles_no_kept_click_and_adds_no_file(unaided, lake):
+    lake, events = replace(lake, spark=unaided), wide_clicks(unaided, 6000)
+    lake.append(events)
+    files, size = files_per_day(lake), sum(path.stat().st_size for path in data_files(lake.path))
+    gone = small_table(unaided, [("s7",)], "student_id string")
+    assert shuffled_bytes(unaided, lambda: upkeep.erase_students(lake, gone)) < size / 20
+    assert_same_rows(lake.read().select(events.columns), events.where("user_key != 's7@site'"))
+    assert files_per_day(lake) == files
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 20])
+def test_odd_clicks_are_erased_exactly_however_full_the_filter_is(spark, lake, monkeypatch, words):
+    monkeypatch.setattr(upkeep, "_FILTER_WORDS", words)
+    days = [date(2024, 1, 1), None, date(2024, 1, 2), date(2024, 1, 3)]
+    staying = [None, None, "Gone@site", "gone @site", *(f"s{n}@site" for n in range(46))]
+    leaving = ["gone@site", "gone@site", "gone@a@b", "gone", "@site", ""]
+    keys = [staying + leaving, staying * 2 + leaving, staying, leaving]
+    rows = [(day, key) for day, day_keys in zip(days, keys) for key in day_keys]
+    lake.append(small_table(spark, rows, "event_at timestamp_ntz, user_key string"))
+    untouched = {path for path in data_files(lake.path) if path.parent.name == "day=2"}
+    ids = ["gone", "", None, *(f"other{n}" for n in range(400))]
+    gone = spark.createDataFrame([(each,) for each in ids], "student_id string")
+
+    assert_same_rows(upkeep.erase_students(lake, gone), zip(days, [50, 100, 50, 0], [6, 6, 0, 6]))
+    stored = lake.read().select(F.to_date("event_at"), "user_key")
+    assert_same_rows(stored, [(day, key) for day, key in rows if key in staying])
+    assert untouched < data_files(lake.path)
+
+
 def test_compaction_keeps_every_row_and_a_rerun_touches_nothing(fragmented, clicks):
     compaction.compact(fragmented)
     assert set(files_per_day(fragmented).values()) == {1}
