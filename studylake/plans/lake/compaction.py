@@ -7,13 +7,14 @@ as one. A day is shuffled only if its files have to be cut to come near the targ
 import heapq
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.functions.times import DATE_PARTS, date_literal
@@ -63,7 +64,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     """
     finish_interrupted(lake)
     inventory = checkpoint(_inventory_with_listing(lake))
-    needed = F.ceil(F.col("bytes") / target_file_bytes)
+    needed = _files_needed(target_file_bytes)
     due = inventory.where(F.col("files") > needed).select(lake_day(), "rows", needed, "listing")
     days = [
         _Day(day, rows, files, _pack(listing, files, _TOLERANCE * target_file_bytes))
@@ -75,9 +76,34 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     return inventory.drop("listing")
 
 
-def take_inventory(lake: Lake) -> DataFrame:
-    """Each day's ``rows``, ``files`` and ``bytes``. No column of the files is read."""
-    return _inventory_with_listing(lake).drop("listing")
+def _files_needed(target_file_bytes: int) -> Column:
+    return F.ceil(F.col("bytes") / target_file_bytes)
+
+
+def take_inventory(
+    lake: Lake, prior: DataFrame | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Each day's ``rows``, ``files`` and ``bytes``. No column of the files is read.
+
+    Args:
+        prior: What :func:`compact` has just returned for ``target_file_bytes``. It has verified
+            that the rewritten days still have those rows, so their files are only listed.
+    """
+    if prior is None:
+        return _inventory_with_listing(lake).drop("listing")
+    listed = (
+        lake.list_files()
+        .groupBy(lake_day().alias("date"))
+        .agg(F.count(F.lit(1)).cast("int").alias("files_now"), F.sum("size").alias("bytes_now"))
+    )
+    # The other days keep their figures, which unlike the listing leave out files without rows.
+    was_rewritten = F.col("files") > _files_needed(target_file_bytes)
+    return listed.join(F.broadcast(prior), lake_day().eqNullSafe(F.col("date"))).select(
+        *DATE_PARTS,
+        "rows",
+        F.when(was_rewritten, F.col("files_now")).otherwise(F.col("files")).alias("files"),
+        F.when(was_rewritten, F.col("bytes_now")).otherwise(F.col("bytes")).alias("bytes"),
+    )
 
 
 def _inventory_with_listing(lake: Lake) -> DataFrame:
@@ -93,16 +119,15 @@ def _inventory_with_listing(lake: Lake) -> DataFrame:
 
 def compact_and_report(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the click lake and count each day's rows, events and files before and after."""
-    before = compact(lake, target_file_bytes).select(
-        lake_day().alias("date"), F.col("files").alias("files_before")
-    )
-    after = take_inventory(lake).select(
+    prior = compact(lake, target_file_bytes)
+    before = prior.select(lake_day().alias("date"), F.col("files").alias("files_before"))
+    after = take_inventory(lake, prior, target_file_bytes).select(
         lake_day().alias("date_after"), F.col("files").alias("files_after")
     )
     return (
         count_by_day(lake.read())
-        .join(before, lake_day().eqNullSafe(F.col("date")))
-        .join(after, lake_day().eqNullSafe(F.col("date_after")))
+        .join(F.broadcast(before), lake_day().eqNullSafe(F.col("date")))
+        .join(F.broadcast(after), lake_day().eqNullSafe(F.col("date_after")))
         .drop("date", "date_after")
     )
 
@@ -137,7 +162,8 @@ def _rewrite(lake: Lake, days: list[_Day]) -> None:
             laid_out = _with_file_numbers(lake, batch)
             marked = laid_out.withColumn(_IS_FIRST, F.col(_FILE_NUMBER) == 0).drop(_FILE_NUMBER)
             _stage(lake, marked, "append" if number else "overwrite")
-    _verify(_staged(lake).read(), expected)
+    with _counts_from_footers(lake.spark):
+        _verify(_staged(lake).read(), expected)
     files = Files(lake.spark)
     files.write_note(_staged(lake, _TO_REPLACE).path, "the days still have their old files")
     files.write_note(lake.compaction_note, json.dumps(expected))
@@ -228,14 +254,31 @@ def _publish(lake: Lake, expected: dict[str, int]) -> None:
         files.write_note(to_replace, "")
     lake.move_in(_staged(lake, f"{_IS_FIRST}=false").path)
     days = [date.fromisoformat(day) if day else None for day in expected]
-    _verify(lake.read_days(days), expected)
+    with _counts_from_footers(lake.spark):
+        _verify(lake.read_days(days), expected)
     _stage(lake, empty_table(lake.spark, lake.read().schema).withColumn(_IS_FIRST, F.lit(True)))
     files.write_note(lake.compaction_note, "")
 
 
+@contextmanager
+def _counts_from_footers(spark: SparkSession) -> Iterator[None]:
+    """The settings under which Spark takes a folder's row count from its files' footers. They hold
+    for tables that are both opened and counted within the block."""
+    with (
+        overriding(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        # Only the newer of Spark's two Parquet readers can do so.
+        overriding(spark, "spark.sql.sources.useV1SourceList", ""),
+    ):
+        yield
+
+
 def _verify(rows: DataFrame, expected: dict[str, int]) -> None:
     """``expected`` has each day's rows under its date, and the undated ones under empty text."""
-    found = {str(day or ""): count for day, count in rows.groupBy(lake_day()).count().collect()}
+    # Footers answer a count only if it is grouped by exactly the partition columns.
+    folders = rows.groupBy(*(name for name in (_IS_FIRST, *DATE_PARTS) if name in rows.columns))
+    found: Counter[str] = Counter()
+    for day, count in folders.count().select(lake_day(), "count").collect():
+        found[str(day or "")] += count
     if found != expected:
         days = sorted({day or "no date" for day, _ in found.items() ^ expected.items()})
         raise RuntimeError(f"compaction changed the row count of {', '.join(days)}")

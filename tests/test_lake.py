@@ -16,7 +16,14 @@ from studylake.sources.files import Files
 from studylake.sources.lake import Lake
 from studylake.sources.reports import Reports
 from studylake.sources.tables import STREAM_LINES, read_table
-from tests.support import Stopped, assert_same_rows, data_files, shuffled_bytes, stop_at_call
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    executed_plan,
+    shuffled_bytes,
+    stop_at_call,
+)
 
 
 @pytest.fixture
@@ -309,6 +316,44 @@ def test_small_files_are_merged_side_by_side_without_a_shuffle(spark, lake, file
     assert Counter(lake.read().collect()) == Counter(rows)
 
 
+def test_compaction_verifies_by_footers_and_reports_from_one_scan(spark, lake, monkeypatch):
+    target = write_day(lake, 1, rows=600, files=6) // 2 + 1
+    frame = type(spark.range(0))
+    plans, collect = [], frame.collect
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    report = compaction.compact_and_report(lake, target)
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans[-2:]] == [True, True]
+    assert executed_plan(report).count("FileScan parquet") == 1
+    assert_same_rows(report, [(2024, 1, 1, 600, 600, 6, 2)])
+
+
+def test_files_without_rows_count_in_no_inventory(lake):
+    for day in (1, 2, 3):
+        lake.replace_with_nothing(date(2024, 1, day))
+    write_day(lake, 2, rows=10, files=1)
+    write_day(lake, 3, rows=10, files=2)
+    prior = compaction.compact(lake)
+    inventory = compaction.take_inventory(lake, prior)
+    assert_same_rows(prior.select("day", "files"), [(2, 1), (3, 2)])
+    assert_same_rows(inventory.select("day", "rows", "files"), [(2, 10, 1), (3, 10, 1)])
+    assert_same_rows(inventory, compaction.take_inventory(lake))
+
+
+@pytest.mark.parametrize(
+    ("ids", "expected"), [([], []), ([None, "", "e", "e"], [(None, None, None, 8, 2, 2, 1)])]
+)
+def test_a_lake_without_a_dated_row_is_compacted(spark, lake, ids, expected):
+    rows = [(each, None) for each in ids]
+    for _ in range(2):
+        lake.append(small_table(spark, rows, "event_uuid string, event_at timestamp_ntz"))
+    assert_same_rows(compaction.compact_and_report(lake), expected)
+
+
 def test_each_compacted_file_has_one_task_however_scans_are_split(unaided, lake, monkeypatch):
     lake = replace(lake, spark=unaided)
     unaided.conf.set("parquet.block.size", "50000")
